@@ -1,0 +1,100 @@
+"""Following who has the ball, live."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from pitchframe.functions.clock import LONGEST_FRAME_MILLIS, is_on_time, utc_day
+from pitchframe.operators.frames import frame_owners
+from pitchframe.operators.running import RunNumber, with_running
+from pitchframe.session import cached
+from pitchframe.sources import versions
+from pitchframe.sources.tables import HistoryTable
+from pitchframe.streaming.feeds import with_watermark
+from pitchframe.streaming.job import Feeds, LiveJob, each_batch
+
+_LONGEST_GAP_MICROS = LONGEST_FRAME_MILLIS * 1000
+
+_SCHEMA = (
+    "match_id bigint, first_frame_id bigint, last_frame_id bigint, owner_id bigint, team string, "
+    "frame_count bigint, day date"
+)
+
+
+def _continues(last: Column, piece: Column) -> Column:
+    soon = piece["first_micros"] - last["last_micros"] <= _LONGEST_GAP_MICROS
+    return soon & last["owner_id"].eqNullSafe(piece["owner_id"])
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Join pieces of spells, be they single frames or unfinished spells, into whole ones."""
+    spell_no = RunNumber(F.struct("owner_id", "first_micros", "last_micros"), _continues)
+    return (
+        with_running(pieces, ["match_id"], ["first_frame_id"], through={"spell_no": spell_no})
+        .groupBy("match_id", "spell_no", "owner_id", "team")
+        .agg(
+            *(F.min(name).alias(name) for name in ("first_frame_id", "first_micros")),
+            *(F.max(name).alias(name) for name in ("last_frame_id", "last_micros")),
+            F.sum("frame_count").alias("frame_count"),
+        )
+        .select(*pieces.columns)
+    )
+
+
+@dataclass(frozen=True, eq=False)
+class LivePossession(LiveJob):
+    """Writes each spell of one owner, or of a loose ball, once it can no longer change.
+
+    The stream makes frames final, keyed by frame. Each batch of them is then joined to the spells
+    left open by the batch before, block by block, so even a backlog of one endless match is spread
+    over the cluster. A gap in the recording ends a spell, which leaves nothing open for idle matches.
+    """
+
+    watermarked = ("tracking",)
+
+    @property
+    def table(self) -> HistoryTable:
+        keys = ["match_id", "first_frame_id"]
+        return HistoryTable(self.spark, f"{self.folder}/spells", _SCHEMA, keys, "day")
+
+    @property
+    def open_spells(self) -> str:
+        """The folder of unfinished spells, with one version per batch."""
+        return f"{self.folder}/open-spells"
+
+    def _absorb(self, frames: DataFrame, batch_id: int) -> None:
+        micros = F.unix_micros("ts")
+        final_until = frames.agg(F.max(micros)).first()[0]
+        if final_until is None:
+            return
+        pieces = frames.where(F.col("match_id").isNotNull()).select(
+            "match_id",
+            "owner_id",
+            "team",
+            *(F.col("frame_id").alias(name) for name in ("first_frame_id", "last_frame_id")),
+            *(micros.alias(name) for name in ("first_micros", "last_micros")),
+            F.lit(1).cast("bigint").alias("frame_count"),
+        )
+        saved = versions.newest_first(self.spark, self.open_spells)
+        if carried := next((version for version in saved if version.number < batch_id), None):
+            pieces = pieces.unionByName(self.spark.read.schema(pieces.schema).parquet(carried.path))
+
+        is_over = F.col("last_micros") + _LONGEST_GAP_MICROS <= final_until
+        day = utc_day(F.timestamp_micros("last_micros"))
+        with cached(join_pieces(pieces)) as spells:
+            self.table.merge(spells.where(is_over).withColumn("day", day))
+            with versions.new_version(self.spark, self.open_spells, batch_id) as path:
+                spells.where(~is_over).write.parquet(path)
+
+    def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
+        # Late rows and heartbeats belong to no match, but still show how far the clock has got.
+        tracking = with_watermark(feeds["tracking"])
+        counting = tracking.withColumn("match_id", F.when(is_on_time(), F.col("match_id")))
+        return {"spells": each_batch(frame_owners(counting, clock="ts"), self._absorb)}
+
+    def result(self) -> DataFrame:
+        return self.table.read().drop("day")
