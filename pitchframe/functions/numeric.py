@@ -18,7 +18,7 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def is_finite(value: Column) -> Column:
     """Whether ``value`` is a usable number; false for null, NaN and the infinities."""
-    return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
+    return F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False))
 
 
 def finite(value: Column) -> Column:

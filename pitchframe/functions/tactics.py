@@ -52,12 +52,8 @@ STRATEGIES = (
 FALLBACK_STRATEGY = "Carry ball into space"
 
 
-def _feature(name: str) -> Column:
-    return finite(F.col(name))
-
-
 def _weighted_sum(weights: Mapping[str, float], base: float = 0.0) -> Column:
-    return sum((_feature(name) * weight for name, weight in weights.items()), F.lit(base))
+    return finite(sum((F.col(name) * weight for name, weight in weights.items()), F.lit(base)))
 
 
 def pass_score() -> Column:
@@ -78,19 +74,19 @@ def goal_probability() -> Column:
 
 def fatigue_risk() -> Column:
     """The risk of exhaustion, which grows with spent stamina, time, pressure and distance."""
-    spent = 1.0 - _feature("stamina") / 100.0
-    time = _feature("match_minute") / 132.0
-    pressure = _feature("nearby_defenders") * 0.04
-    ground = _feature("distance_goal") / 500.0
-    return clip(spent + time + pressure + ground, *FATIGUE_RISK_RANGE)
+    spent = 1.0 - F.col("stamina") / 100.0
+    time = F.col("match_minute") / 132.0
+    pressure = F.col("nearby_defenders") * 0.04
+    ground = F.col("distance_goal") / 500.0
+    return clip(finite(spent + time + pressure + ground), *FATIGUE_RISK_RANGE)
 
 
 def pass_chance() -> Column:
     """The chance of completing a pass, from accuracy, stamina and pressure alone."""
-    skill = _feature("passing_accuracy") / 100.0
-    freshness = _feature("stamina") / 360.0
-    pressure = _feature("nearby_defenders") * 0.08
-    return clip(skill + freshness - pressure, *PASS_CHANCE_RANGE)
+    skill = F.col("passing_accuracy") / 100.0
+    freshness = F.col("stamina") / 360.0
+    pressure = F.col("nearby_defenders") * 0.08
+    return clip(finite(skill + freshness - pressure), *PASS_CHANCE_RANGE)
 
 
 def classify_pass(probability: Column, threshold: float = 0.5) -> Column:

@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,9 @@ def logistic_baseline(situations: DataFrame) -> DataFrame:
     coefficients = [None] * len(terms)
     if count := rows.count():
         assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-        model = LogisticRegression(labelCol="pass_success", tol=1e-14, maxIter=500).fit(assembled)
+        # Newton's method gets there in about a dozen passes, several times fewer than L-BFGS.
+        newton = GeneralizedLinearRegression(family="binomial", labelCol="pass_success", maxIter=40)
+        model = newton.fit(assembled)
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return small_table(
         situations.sparkSession,

@@ -70,11 +70,6 @@ def newest(predictors: DataFrame, count: int = 1) -> list[Predictor]:
     return found
 
 
-def newest_saved(spark: SparkSession, data_dir: str) -> Predictor:
-    """The newest predictor in a data folder's ``predictors`` table."""
-    return newest(load(spark, data_dir, "predictors"))[0]
-
-
 def in_groups(predictors: DataFrame, size: int) -> Iterator[list[Predictor]]:
     """All predictors of a table of any length, at most ``size`` at a time."""
     while group := _top(predictors, size):
@@ -105,3 +100,10 @@ def load_predictor(spark: SparkSession, model_dir: str) -> Predictor:
     if predictor is None:
         raise FileNotFoundError(f"there is no complete model in {model_dir}")
     return predictor
+
+
+def chosen_predictor(spark: SparkSession, data_dir: str, model_dir: str | None) -> Predictor:
+    """The model in ``model_dir`` or, without one, the newest in the data's ``predictors`` table."""
+    if model_dir:
+        return load_predictor(spark, model_dir)
+    return newest(load(spark, data_dir, "predictors"))[0]

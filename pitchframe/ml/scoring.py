@@ -26,8 +26,8 @@ def prediction(predictor: Predictor, features: Sequence[Column] | None = None) -
     means, scales = map(np.array, predictor.scaler)
     layers, forward = network.layers_of(predictor.parameters), network.forward
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in OUTPUTS), F.ArrowUDFType.SCALAR)
-    def run_network(*columns):
+    @F.arrow_udf(", ".join(f"{name} double" for name in OUTPUTS))
+    def run_network(*columns: pa.Array) -> pa.Array:
         inputs = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
         with np.errstate(invalid="ignore", over="ignore"):
             outputs = forward(layers, (inputs - means) / scales)
@@ -42,15 +42,21 @@ def strategy(predicted: Column) -> Column:
     return recommend_strategy(*(predicted[name] for name in OUTPUTS), F.col("nearby_defenders"))
 
 
+def with_outputs(situations: DataFrame, predictor: Predictor) -> DataFrame:
+    """Add the three ``OUTPUTS``, in place of any labels of the same names."""
+    outputs = {name: F.col("_predicted")[name] for name in OUTPUTS}
+    predicted = situations.withColumn("_predicted", prediction(predictor))
+    return predicted.withColumns(outputs).drop("_predicted")
+
+
+def with_strategy(scored: DataFrame) -> DataFrame:
+    """Add ``recommended_strategy`` to situations that have the ``OUTPUTS`` of any model."""
+    return scored.withColumn("recommended_strategy", strategy(F.struct(*OUTPUTS)))
+
+
 def advise(situations: DataFrame, predictor: Predictor) -> DataFrame:
     """Add the ``ADVICE`` columns. A situation that cannot be scored stays, with nulls."""
-    predicted = F.col("_predicted")
-    advice = {name: predicted[name] for name in OUTPUTS}
-    return (
-        situations.withColumn("_predicted", prediction(predictor))
-        .withColumns({**advice, "recommended_strategy": strategy(predicted)})
-        .drop("_predicted")
-    )
+    return with_strategy(with_outputs(situations, predictor))
 
 
 def predict_labelled(situations: DataFrame, predictor: Predictor) -> DataFrame:

@@ -67,8 +67,8 @@ def with_stepwise(
 def _summarize(rule: StepRule, steps: Column) -> Column:
     kind = DataType.fromDDL(rule.transition_type)
 
-    @F.arrow_udf(kind, F.ArrowUDFType.SCALAR)
-    def summarize_blocks(blocks):
+    @F.arrow_udf(kind)
+    def summarize_blocks(blocks: pa.Array) -> pa.Array:
         return pa.array([rule.summarize(block) for block in _split(blocks)], to_arrow_type(kind))
 
     return summarize_blocks(steps)
@@ -77,8 +77,8 @@ def _summarize(rule: StepRule, steps: Column) -> Column:
 def _replay(rule: StepRule, lead_in: Column, steps: Column) -> Column:
     kind = ArrayType(DataType.fromDDL(rule.result_type))
 
-    @F.arrow_udf(kind, F.ArrowUDFType.SCALAR)
-    def replay_blocks(lead_ins, blocks):
+    @F.arrow_udf(kind)
+    def replay_blocks(lead_ins: pa.Array, blocks: pa.Array) -> pa.Array:
         results = []
         for transitions, block in zip(lead_ins.to_pylist(), _split(blocks), strict=True):
             state = rule.start

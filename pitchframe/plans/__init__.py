@@ -1,6 +1,9 @@
 """Ready-to-run jobs. Each takes a session and a folder of input tables and returns a DataFrame.
 
 A job that writes also takes ``out_dir``. Without it, the job writes to a new folder under
-``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states in plain DuckDB SQL what its
-jobs return, and the tests hold the two against each other.
+``spark.checkpoint.dir``. A job that uses the newest predictor also takes ``model_dir``, to use the
+model trained into that folder instead.
+
+Beside each module, ``<module>_sql`` states in plain DuckDB SQL what its jobs return, and the tests
+hold the two against each other.
 """

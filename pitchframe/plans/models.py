@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.ml import advice, evaluation
-from pitchframe.ml.predictor import newest, newest_saved
+from pitchframe.ml.predictor import chosen_predictor, newest
 from pitchframe.ml.scoring import advise, distinct_requests, predict_labelled
 from pitchframe.schemas import FEATURES
 from pitchframe.session import output_folder
@@ -18,32 +18,36 @@ from pitchframe.sources.tables import replace_table
 log = logging.getLogger(__name__)
 
 
-def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer every scoring request with the newest predictor, and write the answers to a table."""
     requests = distinct_requests(load(spark, data_dir, "scoring_requests"), "match_id")
-    answers = advise(requests, newest_saved(spark, data_dir)).drop(*FEATURES)
+    answers = advise(requests, chosen_predictor(spark, data_dir, model_dir)).drop(*FEATURES)
     written = replace_table(answers, output_folder(spark, out_dir, "answers"))
     received, scored = written.agg(F.count("*"), F.count("recommended_strategy")).first()
     log.info("%d of %d requests could not be scored", received - scored, received)
     return written
 
 
-def predict_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_batch(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The newest predictor's outputs for the labelled table, beside the true labels."""
-    return predict_labelled(load(spark, data_dir, "situations"), newest_saved(spark, data_dir))
+    return predict_labelled(load(spark, data_dir, "situations"), chosen_predictor(spark, data_dir, model_dir))
 
 
-def match_advice(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_advice(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Advise the ball carrier at every decision moment of tracked play, and write it to a table."""
     play = load_all(spark, data_dir, "tracking", "roster", "match_rules")
-    advised = advice.match_advice(*play, newest_saved(spark, data_dir))
+    advised = advice.match_advice(*play, chosen_predictor(spark, data_dir, model_dir))
     return replace_table(advised, output_folder(spark, out_dir, "match-advice"))
 
 
-def advice_vs_action(spark: SparkSession, data_dir: str) -> DataFrame:
+def advice_vs_action(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """What the newest predictor would have advised, against what players did."""
     play = load_all(spark, data_dir, "match_events", "tracking", "roster", "match_rules")
-    return advice.advice_vs_action(*play, newest_saved(spark, data_dir))
+    return advice.advice_vs_action(*play, chosen_predictor(spark, data_dir, model_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,16 +65,18 @@ def pass_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.pass_roc_area(*load_all(spark, data_dir, "situations", "predictors"))
 
 
-def metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+def metrics_by_slice(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Where the newest predictor is weak, by pressure and match phase."""
     situations = load(spark, data_dir, "situations")
-    return evaluation.metrics_by_slice(situations, newest_saved(spark, data_dir))
+    return evaluation.metrics_by_slice(situations, chosen_predictor(spark, data_dir, model_dir))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Which features each output of the newest predictor depends on."""
     situations = load(spark, data_dir, "situations")
-    return evaluation.feature_importance(situations, newest_saved(spark, data_dir))
+    return evaluation.feature_importance(situations, chosen_predictor(spark, data_dir, model_dir))
 
 
 def predictor_strategy_changes(spark: SparkSession, data_dir: str) -> DataFrame:

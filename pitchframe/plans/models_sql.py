@@ -87,7 +87,7 @@ GROUP BY CUBE (nearby_defenders, quarter) HAVING count(*) > 0
 
 _MASKED = " UNION ALL ".join(
     f"""SELECT '{name}' AS feature, * REPLACE ((SELECT feature_means[{index}] FROM newest) AS {name})
-    FROM labelled"""
+    FROM widened"""
     for index, name in enumerate(FEATURE_NAMES, start=1)
 )
 
@@ -95,6 +95,9 @@ _LOSS_PER_LABEL = """unnest(['pass_success', 'goal_probability', 'fatigue_risk']
     unnest([avg(pass_error ** 2), avg(goal_error ** 2), avg(fatigue_error ** 2)])"""
 
 FEATURE_IMPORTANCE = f"""{_with_errors("newest")},
+widened AS (
+    SELECT * REPLACE ({", ".join(f"{name}::DOUBLE AS {name}" for name in FEATURE_NAMES)})
+    FROM labelled),
 masked AS ({_MASKED}),
 masked_losses AS (
     SELECT feature, {_LOSS_PER_LABEL} AS masked_loss

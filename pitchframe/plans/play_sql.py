@@ -5,7 +5,7 @@ from pitchframe.plans.tracking_sql import WITH_NEAREST_OPPONENTS
 
 PLAYER_TOTALS = f"""{WITH_ALL_ROWS},
 parts AS (
-    SELECT player_id AS id, match_id, action_type, outcome, NULL AS taken FROM played
+    SELECT player_id AS id, match_id, action_type, outcome, NULL::VARCHAR AS taken FROM played
     UNION ALL SELECT receiver_id, match_id, NULL, NULL, outcome FROM played)
 SELECT id AS player_id, count(DISTINCT match_id) AS match_count,
     count(*) FILTER (action_type = 'pass') AS passes,

@@ -15,7 +15,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # join unsplit whenever the next step could have reused its partitioning.
 JOB_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-SESSION_DEFAULTS = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(

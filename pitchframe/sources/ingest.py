@@ -40,12 +40,16 @@ def delivered(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
     return feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
 
-def _daily_deliveries(rows: DataFrame) -> DataFrame:
-    """The distinct rows, as first received, with ``deliveries``: their copies per day received."""
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each as first received."""
     content = [name for name in rows.columns if name != "received_at"]
-    return rows.groupBy(*content, utc_day("received_at").alias("received_day")).agg(
-        F.min("received_at").alias("received_at"), F.count("*").alias("deliveries")
-    )
+    return rows.groupBy(*content).agg(F.min("received_at").alias("received_at"))
+
+
+def _record_deliveries(rows: DataFrame, ledger: HistoryTable) -> None:
+    """Count ``rows``, copies included, per day received: no grouping of days changes that."""
+    daily = rows.withColumn("received_day", utc_day("received_at")).groupBy(*ledger.keys)
+    ledger.merge(daily.agg(F.count("*").alias("deliveries")))
 
 
 def tracking_fault(pitch: Pitch = PITCH) -> Column:
@@ -83,15 +87,14 @@ class TrackingStore:
 
     def load(self, feed: DataFrame, first_day: date, last_day: date) -> None:
         """Load what was received on these days, which must be over."""
-        judged = _daily_deliveries(delivered(feed, first_day, last_day)).withColumns(
+        received = delivered(feed, first_day, last_day)
+        judged = _first_deliveries(received).withColumns(
             {"day": utc_day("ts"), "reason": tracking_fault(self.pitch)}
         )
         with cached(judged) as rows:
             self.history.merge(rows.where(F.col("reason").isNull()))
             self.quarantine.merge(rows.where(F.col("reason").isNotNull()))
-            self.deliveries.merge(
-                rows.groupBy(*self.deliveries.keys).agg(F.sum("deliveries").alias("deliveries"))
-            )
+        _record_deliveries(received, self.deliveries)
 
     def report(self) -> DataFrame:
         """For each match, what became of its delivered rows."""
@@ -156,7 +159,7 @@ class EventStore:
     folder: str
 
     def _table(self, name: str) -> HistoryTable:
-        schema = f"{TABLES['match_events']}, status string, deliveries bigint, event_day date"
+        schema = f"{TABLES['match_events']}, status string, event_day date"
         return HistoryTable(self.spark, f"{self.folder}/{name}", schema, EVENT_KEY, "event_day")
 
     @property
@@ -167,18 +170,29 @@ class EventStore:
     def quarantine(self) -> HistoryTable:
         return self._table("quarantine")
 
+    @property
+    def deliveries(self) -> HistoryTable:
+        schema = "received_day date, match_id bigint, seq bigint, deliveries bigint"
+        keys = ("received_day", *EVENT_KEY)
+        return HistoryTable(self.spark, f"{self.folder}/deliveries", schema, keys)
+
     def load(self, feed: DataFrame, roster: DataFrame, first_day: date, last_day: date) -> None:
         """Load what was received on these days, which must be over.
 
         An event keeps its first verdict, even if the roster has changed when it is loaded again.
         """
-        events = _daily_deliveries(delivered(feed, first_day, last_day))
+        received = delivered(feed, first_day, last_day)
+        events = _first_deliveries(received).withColumn("event_day", utc_day("ts"))
         is_ok = F.col("status") == "ok"
-        with cached(validate_events(events, roster).withColumn("event_day", utc_day("ts"))) as rows:
+        with cached(validate_events(events, roster)) as rows:
             self.history.merge(rows.where(is_ok), unless_in=[self.quarantine])
             self.quarantine.merge(rows.where(~is_ok), unless_in=[self.history])
+        _record_deliveries(received, self.deliveries)
 
     def report(self) -> DataFrame:
         """Every loaded event with its day, its status and how often it was delivered."""
         loaded = self.history.read().unionByName(self.quarantine.read())
-        return loaded.select(*EVENT_KEY, "event_day", "status", "deliveries")
+        counts = self.deliveries.read().groupBy(*EVENT_KEY)
+        return loaded.select(*EVENT_KEY, "event_day", "status").join(
+            counts.agg(F.sum("deliveries").alias("deliveries")), list(EVENT_KEY)
+        )
