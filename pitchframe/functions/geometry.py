@@ -74,8 +74,7 @@ def is_located(point: Column) -> Column:
 
 def squared_distance(start: Column, end: Column) -> Column:
     """The squared Euclidean distance; null unless both points are located."""
-    dx, dy = end["x"] - start["x"], end["y"] - start["y"]
-    return dx * dx + dy * dy
+    return (end["x"] - start["x"]) ** 2 + (end["y"] - start["y"]) ** 2
 
 
 def distance(start: Column, end: Column) -> Column:

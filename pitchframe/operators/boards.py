@@ -1,11 +1,14 @@
-"""What spectators read: commentary lines and scoreboards."""
+"""What spectators read: commentary lines, goal banners and scoreboards."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions import actions
+from pitchframe.functions.clock import match_minute
 from pitchframe.functions.teams import by_team, other_team, team_name
 from pitchframe.functions.text import fill, or_unknown, percent
 from pitchframe.operators import tallies
@@ -15,6 +18,7 @@ from pitchframe.operators.rules import (
     is_full_time,
     passes_per_goal,
     progress,
+    ready_to_score,
     setting,
     target_score,
 )
@@ -22,7 +26,7 @@ from pitchframe.operators.tallies import of_team
 from pitchframe.operators.timeline import match_states
 from pitchframe.schemas import EVENT_KEY, OUTPUTS
 
-# The commentary line for each kind of event.
+# The commentary line once an event is over, for each kind of event.
 COMMENTARY = {
     "carry": "{team} carries ball",
     "completed": "{team} random pass {progress}/{due}",
@@ -34,6 +38,24 @@ COMMENTARY = {
     "full_time": "FULL TIME - Red {score_a} - {score_b} Blue",
 }
 
+# The commentary line as the ball is struck, by how the event goes on to end.
+KICK_COMMENTARY = {
+    "carry": COMMENTARY["carry"],
+    "completed": "{team} random pass toward #{shirt}",
+    "intercepted": COMMENTARY["intercepted"],
+    "blocked": "{team} early shot is blocked by {other} #{shirt}",
+    "wide": "{team} shoots early and sends it wide ({progress}/{due})",
+    "goal": "{team} shoots after required passes",
+}
+
+# The caption beside the prediction: for a shot that was due, and for any other action.
+DUE_SHOT_CAPTION = "Shoot after user passes"
+ACTION_CAPTION = "Random {action_type}"
+
+# The lines of the banner for a goal, and the one that is added when it ends the match.
+GOAL_BANNER = {"scorer_text": "{team} team scored", "score_text": "{score_a} - {score_b}"}
+FULL_TIME_BANNER = "Red {score_a} - {score_b} Blue"
+
 # The panels of the scoreboard, from left to right.
 SCOREBOARD = {
     "score_text": "Red {goals_a} - {goals_b} Blue",
@@ -48,38 +70,73 @@ OWNER = "{team} #{shirt} {role}"
 NO_OWNER = "Loose ball"
 
 
-def _with_commentary(states: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add ``commentary`` to events that carry the state after them, as in ``match_states``."""
-    team, goals = F.col("team"), F.col("goals")
-    decides = (goals == target_score(team)) & is_full_time(F.col("score_a"), F.col("score_b"))
-    kind = (
-        F.when(actions.is_carry(), "carry")
-        .when(actions.is_completed() & (goals >= target_score(team)), "kept")
-        .when(actions.is_goal() & decides, "full_time")
-        .otherwise(F.col("outcome"))
-    )
+def _is_deciding_goal() -> Column:
+    reaches_target = F.col("goals") == target_score(F.col("team"))
+    return actions.is_goal() & reaches_target & is_full_time(F.col("score_a"), F.col("score_b"))
+
+
+def _ending() -> Column:
+    return F.when(actions.is_carry(), "carry").otherwise(F.col("outcome"))
+
+
+def _with_line(
+    states: DataFrame, roster: DataFrame, kind: Column, lines: Mapping[str, str]
+) -> DataFrame:
+    """Add the ``commentary`` for ``kind`` to events that carry the state after them."""
+    team = F.col("team")
     words = {
         "team": team_name(team),
         "other": team_name(other_team(team)),
-        "progress": progress(team, goals, F.col("streak")),
+        "progress": progress(team, F.col("goals"), F.col("streak")),
         "due": passes_per_goal(team),
         "shirt": or_unknown(F.col("shirt_number")),
     }
-    lines = (F.when(F.col("kind") == key, fill(line, **words)) for key, line in COMMENTARY.items())
+    chosen = (F.when(F.col("kind") == key, fill(line, **words)) for key, line in lines.items())
     shirts = roster.select(F.col("player_id").alias("receiver_id"), "shirt_number")
     return (
         states.join(shirts, "receiver_id", "left")
         .withColumn("kind", kind)
-        .withColumn("commentary", F.coalesce(*lines))
+        .withColumn("commentary", F.coalesce(*chosen))
     )
 
 
+def _with_commentary(states: DataFrame, roster: DataFrame) -> DataFrame:
+    needs_no_goal = F.col("goals") >= target_score(F.col("team"))
+    kind = (
+        F.when(actions.is_completed() & needs_no_goal, "kept")
+        .when(_is_deciding_goal(), "full_time")
+        .otherwise(_ending())
+    )
+    return _with_line(states, roster, kind, COMMENTARY)
+
+
 def event_commentary(events: DataFrame, rules: DataFrame, roster: DataFrame) -> DataFrame:
     """The line for every event; null for a pass or shot whose outcome was not recorded."""
     states = match_states(events, rules, "action_type", "receiver_id")
     return _with_commentary(states, roster).select(*EVENT_KEY, "commentary")
 
 
+def kick_commentary(events: DataFrame, rules: DataFrame, roster: DataFrame) -> DataFrame:
+    """The ``caption`` and the line that are shown for every event while the ball is on its way."""
+    was_ready = ready_to_score(F.col("team"), F.col("goals_before"), F.col("streak_before"))
+    caption = F.when(actions.is_shot() & was_ready, DUE_SHOT_CAPTION)
+    states = match_states(events, rules, "action_type", "receiver_id")
+    return _with_line(states, roster, _ending(), KICK_COMMENTARY).select(
+        *EVENT_KEY, caption.otherwise(fill(ACTION_CAPTION)).alias("caption"), "commentary"
+    )
+
+
+def goal_banners(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """The banner for every goal with its minute; ``full_time_text`` only for a deciding one."""
+    scorer = team_name(F.col("team"))
+    return match_states(events.where(actions.is_goal()), rules, "elapsed_s").select(
+        *EVENT_KEY,
+        match_minute(F.col("elapsed_s"), F.col("match_seconds")).alias("match_minute"),
+        *(fill(line, team=scorer).alias(name) for name, line in GOAL_BANNER.items()),
+        F.when(_is_deciding_goal(), fill(FULL_TIME_BANNER)).alias("full_time_text"),
+    )
+
+
 def with_last_commentary(totals: DataFrame, roster: DataFrame) -> DataFrame:
     """Add to ``match_totals`` the ``commentary`` on each match's last event."""
 

@@ -9,9 +9,10 @@ Applications to Solution of Large Systems of Equations and to PageRank Computati
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.operators.passing import completed_passes
@@ -57,18 +58,20 @@ def _settle(
 ) -> tuple[DataFrame, float]:
     """The converged ranks and their sum."""
     names = [f"rank_{sweep}" for sweep in range(_SWEEPS_PER_CHECKPOINT + 1)]
-    changes = [F.col(later) - F.col(earlier) for earlier, later in zip(names, names[1:])]
+    changes = [F.col(later) - F.col(earlier) for earlier, later in pairwise(names)]
     summaries = (
         F.sum(names[-1]).alias("total"),
         F.sum(F.abs(changes[-1])).alias("movement"),
         F.count_if(F.abs(changes[-1]) > tolerance * F.col(names[-1])).alias("unsettled"),
         F.array(*(F.sum(a * b) for a in changes for b in changes)).alias("products"),
     )
+    sweeps = [_sweep(names[:done], names[done], damping) for done in range(1, len(names))]
+    receiver = F.col("receiver_id").alias("player_id")
     assured_movement, extrapolating = math.inf, True
     for _ in range(_MOST_CHECKPOINTS):
         history = ranks.withColumnRenamed("rank", names[0])
-        for name in names[1:]:
-            history = _sweep(shares, history, damping, name)
+        for sweep in sweeps:
+            history = history.join(shares, "player_id").groupBy(receiver).agg(*sweep)
         history = checkpointed(history)
         found = history.agg(*summaries).first()
         if not found.unsettled:
@@ -83,19 +86,14 @@ def _settle(
     raise RuntimeError(f"the ranks did not settle to within {tolerance}")
 
 
-def _sweep(shares: DataFrame, history: DataFrame, damping: float, name: str) -> DataFrame:
-    """Pass the last column of ``history`` along the links, and add the outcome as ``name``."""
-    earlier = history.columns[1:]
+def _sweep(earlier: list[str], name: str, damping: float) -> list[Column]:
+    """Aggregates over the links into a player: their ``earlier`` ranks, and the next as ``name``."""
     is_loop = F.col("player_id") == F.col("receiver_id")
     received = F.sum(F.col(earlier[-1]) * F.col("share"))
-    return (
-        history.join(shares, "player_id")
-        .groupBy(F.col("receiver_id").alias("player_id"))
-        .agg(
-            *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in earlier),
-            ((1.0 - damping) + damping * received).alias(name),
-        )
-    )
+    return [
+        *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in earlier),
+        ((1.0 - damping) + damping * received).alias(name),
+    ]
 
 
 def _least_change(products: list[float]) -> np.ndarray:

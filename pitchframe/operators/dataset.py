@@ -74,6 +74,18 @@ def preview(situations: DataFrame, rows: int = 5) -> DataFrame:
     return situations.orderBy("situation_id").limit(rows)
 
 
+def dataset_counts(split: DataFrame, *by: str) -> DataFrame:
+    """The sizes of a split table and of its classes. Training rows include those that validate."""
+    is_test = F.col("subset") == "test"
+    return split.groupBy(*by).agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(~is_test).alias("training_rows"),
+        F.count_if(is_test).alias("test_rows"),
+        F.count_if(F.col("pass_success") == 1).alias("pass_success_rows"),
+        F.count_if(F.col("pass_success") == 0).alias("pass_failure_rows"),
+    )
+
+
 def describe(situations: DataFrame) -> str:
     """The number of situations and the first few of them, for people to read."""
     first_rows = preview(situations).toArrow().to_pandas().to_string(index=False)

@@ -18,38 +18,53 @@ from pitchframe.schemas import FRAME_KEY
 
 
 def assemble_frames(
-    tracking: DataFrame, frame_columns: Sequence[str] = (), player_columns: Sequence[str] = ()
+    tracking: DataFrame, player_columns: Sequence[str] = (), frame_columns: Sequence[str] = ()
 ) -> DataFrame:
     """One row per frame with its distinct ``players``: id, team, position and ``player_columns``.
 
-    On a stream, name the watermarked ``ts`` among ``frame_columns`` to get each frame once.
+    ``frame_columns`` are those that all rows of a frame share. A stream is also grouped by its
+    watermarked ``ts``, so that frames can be closed.
     """
+    keys = (*FRAME_KEY, "ts") if tracking.isStreaming else FRAME_KEY
     player = F.struct("player_id", "team", "x", "y", *player_columns)
-    return tracking.groupBy(*FRAME_KEY, *frame_columns).agg(F.collect_set(player).alias("players"))
+    shared = (F.min(name).alias(name) for name in frame_columns)
+    return tracking.groupBy(*keys).agg(F.collect_set(player).alias("players"), *shared)
 
 
-def each_player(frames: DataFrame, among: Column | str = "players") -> DataFrame:
-    """One row per ``player`` of each frame, which keeps the whole frame at hand."""
-    return frames.withColumn("player", F.explode(among)).withColumn(
-        "player_id", F.col("player.player_id")
+def _located_against(team: Column) -> Column:
+    return F.filter("players", lambda other: (other["team"] != team) & is_located(other))
+
+
+def each_player(frames: DataFrame) -> DataFrame:
+    """One row per ``player`` of each frame, with their located ``opponents``."""
+    # Going team by team picks out the opponents twice per frame instead of once per player.
+    side = F.col("side")
+    return (
+        frames.withColumn("side", F.explode(F.lit(list(TEAMS))))
+        .withColumn("opponents", _located_against(side))
+        .withColumn("player", F.explode(F.filter("players", lambda own: own["team"] == side)))
+        .withColumn("player_id", F.col("player.player_id"))
+        .drop("side")
     )
 
 
 def each_carrier(frames: DataFrame) -> DataFrame:
     """Like ``each_player``, for those who have the ball. A faulty frame may have several."""
-    return each_player(frames, F.filter("players", lambda player: player["has_ball"]))
-
-
-def at_moments(moments: DataFrame, frames: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach to rows that name a frame and a ``player_id`` that frame and, if seen, the ``player``."""
-    named = F.filter("players", lambda player: player["player_id"] == F.col("player_id"))
-    return moments.join(frames, list(FRAME_KEY), how).withColumn("player", F.get(named, 0))
+    return (
+        frames.withColumn("player", F.explode(F.filter("players", lambda one: one["has_ball"])))
+        .withColumn("player_id", F.col("player.player_id"))
+        .withColumn("opponents", _located_against(F.col("player.team")))
+    )
 
 
-def opponents() -> Column:
-    """The located opponents of ``player`` in the frame."""
-    return F.filter(
-        "players", lambda other: (other["team"] != F.col("player.team")) & is_located(other)
+def at_moments(moments: DataFrame, frames: DataFrame, keep_untracked: bool = False) -> DataFrame:
+    """Like ``each_player``, for the frame and ``player_id`` that each of ``moments`` names."""
+    how, explode = ("left", F.explode_outer) if keep_untracked else ("inner", F.explode)
+    named = F.filter("players", lambda one: one["player_id"] == F.col("player_id"))
+    return (
+        moments.join(frames, list(FRAME_KEY), how)
+        .withColumn("player", explode(named))
+        .withColumn("opponents", _located_against(F.col("player.team")))
     )
 
 
@@ -66,7 +81,7 @@ def teammates() -> Column:
 def pressure(pitch: Pitch = PITCH) -> Column:
     """How many opponents are within the press radius of ``player``; null if not located."""
     player = F.col("player")
-    pressing = F.filter(opponents(), lambda other: distance(player, other) <= pitch.press_radius)
+    pressing = F.filter("opponents", lambda other: distance(player, other) <= pitch.press_radius)
     return F.when(is_located(player), F.size(pressing))
 
 
@@ -76,7 +91,7 @@ def closest_opponent(point: Column, tolerance: float = 0.0) -> Column:
     Distances within ``tolerance`` of the smallest are tied, and ties go by roster order.
     """
     measured = F.transform(
-        opponents(),
+        "opponents",
         lambda other: F.struct(
             distance(point, other).alias("distance"), other["player_id"].alias("player_id")
         ),

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pitchframe.functions import actions
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.functions.tactics import goal_probability
+from pitchframe.functions.teams import other_team
 from pitchframe.operators.frames import assemble_frames, at_moments, closest_opponent
 from pitchframe.operators.running import Latest, with_running
 from pitchframe.operators.situations import event_situations
-from pitchframe.schemas import EVENT_KEY, TRACKING_KEY
+from pitchframe.operators.spatial import acting_keeper
+from pitchframe.schemas import EVENT_KEY, FRAME_KEY, TRACKING_KEY
 from pitchframe.sources.inputs import small_table
 
 
@@ -35,7 +37,7 @@ def shot_blocker(events: DataFrame, tracking: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        at_moments(blocked, assemble_frames(tracking), "left")
+        at_moments(blocked, assemble_frames(tracking), keep_untracked=True)
         .withColumn("nearest", closest_opponent(F.col("player")))
         .select(
             *EVENT_KEY,
@@ -47,6 +49,17 @@ def shot_blocker(events: DataFrame, tracking: DataFrame) -> DataFrame:
     )
 
 
+def wide_shot_restarts(events: DataFrame, tracking: DataFrame, pitch: Pitch = PITCH) -> DataFrame:
+    """Who restarts play after each wide shot: the defenders' acting keeper, if they were tracked."""
+    wide = (
+        events.where(actions.is_wide())
+        .select(*EVENT_KEY, "frame_id", other_team(F.col("team")).alias("team"))
+        .distinct()
+    )
+    restarts = wide.join(acting_keeper(tracking, pitch), [*FRAME_KEY, "team"], "left")
+    return restarts.select(*EVENT_KEY, "team", "keeper_id")
+
+
 def expected_goals(
     events: DataFrame,
     tracking: DataFrame,

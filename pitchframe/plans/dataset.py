@@ -23,6 +23,10 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_rows(load(spark, data_dir, "situations"))
 
 
+def _split(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    return split_three_ways(_training_rows(spark, data_dir), ["situation_id"], "pass_success", seed)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_requests(load(spark, data_dir, "scoring_requests"))
 
@@ -80,8 +84,12 @@ def strategy_mix_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Deal the complete situations into fit, validation and stratified test rows of exact sizes."""
-    split = split_three_ways(_training_rows(spark, data_dir), ["situation_id"], "pass_success", seed)
-    return split.select("situation_id", "pass_success", "subset")
+    return _split(spark, data_dir, seed).select("situation_id", "pass_success", "subset")
+
+
+def dataset_counts(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The split sizes and class balance that training would see, for each level of pressure."""
+    return dataset.dataset_counts(_split(spark, data_dir, seed), "nearby_defenders")
 
 
 def fit_scaler(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,17 @@ def event_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
     return boards.event_commentary(*_events_and_rules(spark, data_dir), roster)
 
 
+def kick_commentary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The caption and commentary line for every event while the ball is on its way."""
+    roster = load(spark, data_dir, "roster")
+    return boards.kick_commentary(*_events_and_rules(spark, data_dir), roster)
+
+
+def goal_banners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The banner for every goal, with the final score on the one that ends its match."""
+    return boards.goal_banners(*_events_and_rules(spark, data_dir))
+
+
 def scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest scoreboard of every match, as text."""
     shown = load_all(spark, data_dir, "tracking", "roster", "prediction_log")

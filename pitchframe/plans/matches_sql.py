@@ -110,6 +110,27 @@ SELECT match_id, seq, CASE
 FROM states LEFT JOIN roster ON roster.player_id = receiver_id
 """
 
+KICK_COMMENTARY = f"""{_WITH_STATES}
+SELECT match_id, seq,
+    if(action_type = 'shot' AND goals_before < target AND streak_before >= due,
+        'Shoot after user passes', 'Random ' || action_type) AS caption,
+    side || CASE WHEN action_type = 'carry' THEN ' carries ball'
+        WHEN outcome = 'completed' THEN ' random pass toward #' || shirt
+        WHEN outcome = 'intercepted' THEN printf(' pass intercepted by %s #%s', other_side, shirt)
+        WHEN outcome = 'blocked' THEN printf(' early shot is blocked by %s #%s', other_side, shirt)
+        WHEN outcome = 'wide' THEN printf(' shoots early and sends it wide (%d/%d)', progress, due)
+        WHEN outcome = 'goal' THEN ' shoots after required passes' END AS commentary
+FROM (SELECT states.*, coalesce(shirt_number::VARCHAR, '?') AS shirt
+    FROM states LEFT JOIN roster ON roster.player_id = receiver_id)
+"""
+
+GOAL_BANNERS = f"""{_WITH_STATES}
+SELECT match_id, seq, {minute()} AS match_minute, side || ' team scored' AS scorer_text,
+    score_a || ' - ' || score_b AS score_text,
+    if(is_over AND NOT was_over, 'Red ' || score_text || ' Blue', NULL) AS full_time_text
+FROM states WHERE outcome = 'goal'
+"""
+
 WITH_TEAM_TOTALS = f"""{_WITH_STATES},
 teams AS (
     SELECT match_id, team, count(*) FILTER (outcome = 'goal') AS goals,

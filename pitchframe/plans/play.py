@@ -58,6 +58,11 @@ def shot_blocker(spark: SparkSession, data_dir: str) -> DataFrame:
     return shooting.shot_blocker(*_both_feeds(spark, data_dir))
 
 
+def wide_shot_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gets the ball after each wide shot."""
+    return shooting.wide_shot_restarts(*_both_feeds(spark, data_dir))
+
+
 def expected_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's goals against the summed goal probability of its shots."""
     return shooting.expected_goals(*_both_feeds(spark, data_dir, "roster", "match_rules"))

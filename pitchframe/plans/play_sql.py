@@ -1,7 +1,7 @@
 """What the jobs in ``play`` return, in DuckDB SQL."""
 
 from pitchframe.plans.shared_sql import GOAL_PROBABILITY, PASS_CHANCE, WITH_ALL_ROWS
-from pitchframe.plans.tracking_sql import WITH_NEAREST_OPPONENTS
+from pitchframe.plans.tracking_sql import ACTING_KEEPERS, WITH_NEAREST_OPPONENTS
 
 PLAYER_TOTALS = f"""{WITH_ALL_ROWS},
 parts AS (
@@ -80,6 +80,13 @@ SELECT match_id, seq, receiver_id AS recorded_id, opponent_id AS nearest_id,
 FROM played LEFT JOIN nearest USING (match_id, frame_id, player_id) WHERE outcome = 'blocked'
 """
 
+WIDE_SHOT_RESTARTS = f"""{WITH_ALL_ROWS}
+SELECT e.match_id, seq, if(e.team = 'A', 'B', 'A') AS team, keeper_id
+FROM played e LEFT JOIN ({ACTING_KEEPERS}) k
+    ON k.match_id = e.match_id AND k.frame_id = e.frame_id AND k.team <> e.team
+WHERE outcome = 'wide'
+"""
+
 EXPECTED_GOALS = f"""{WITH_ALL_ROWS}
 SELECT match_id, team, count(*) AS shots, count(*) FILTER (outcome = 'goal') AS goals,
     sum({GOAL_PROBABILITY}) AS expected_goals

@@ -11,9 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# One match or player can hold a third of a feed. Without this setting Spark leaves a skewed
-# join unsplit whenever the next step could have reused its partitioning.
-JOB_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+JOB_DEFAULTS = {
+    # One match or player can hold a third of a feed. Without this, Spark leaves a skewed join
+    # unsplit whenever the next step could have reused its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Feeds compress to a few bytes a row, so even a megabyte is worth sharing between cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
+# On a cluster, streaming state is kept on disk so that it may outgrow the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,12 +48,27 @@ def build_session(
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the settings the jobs rely on, except those its owner has set."""
-    for name, value in JOB_DEFAULTS.items():
+    for name, value in (JOB_DEFAULTS | ({} if _is_local(spark) else CLUSTER_DEFAULTS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]:
+    """Change one of the session's settings for a ``with`` block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -49,7 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchframe-"))
     return spark.sparkContext.getCheckpointDir()

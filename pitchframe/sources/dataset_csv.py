@@ -100,15 +100,17 @@ class UploadStore:
     spark: SparkSession
     folder: str
 
+    def _table(self, name: str, columns: str) -> HistoryTable:
+        folder, schema = f"{self.folder}/{name}", f"file_id bigint, line_no bigint, {columns}"
+        return HistoryTable(self.spark, folder, schema, LINE_KEY, narrow_by="file_id")
+
     @property
     def accepted(self) -> HistoryTable:
-        schema = f"file_id bigint, line_no bigint, {DATASET}"
-        return HistoryTable(self.spark, f"{self.folder}/accepted", schema, LINE_KEY)
+        return self._table("accepted", DATASET)
 
     @property
     def quarantine(self) -> HistoryTable:
-        schema = "file_id bigint, line_no bigint, status string, line_text string"
-        return HistoryTable(self.spark, f"{self.folder}/quarantine", schema, LINE_KEY)
+        return self._table("quarantine", "status string, line_text string")
 
     def import_lines(self, lines: DataFrame) -> None:
         """Sort uploaded lines into the two tables. Lines imported before are not added again."""

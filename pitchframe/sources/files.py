@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -32,6 +32,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path, which must be unused and on the same file system."""
+    system, location = _locate(spark, path)
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file. An existing file is an error and stays as it is."""
     system, location = _locate(spark, path)

@@ -6,6 +6,7 @@ Rows are stored under the UTC day on which they happened, however late they were
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
@@ -46,6 +47,13 @@ def _first_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*content).agg(F.min("received_at").alias("received_at"))
 
 
+def _ledger(spark: SparkSession, folder: str, ids: Sequence[str]) -> HistoryTable:
+    """The table of ``deliveries`` by ``ids`` and ``received_day``."""
+    schema = ", ".join(["received_day date", *(f"{name} bigint" for name in (*ids, "deliveries"))])
+    keys = ("received_day", *ids)
+    return HistoryTable(spark, f"{folder}/deliveries", schema, keys, narrow_by="received_day")
+
+
 def _record_deliveries(rows: DataFrame, ledger: HistoryTable) -> None:
     """Count ``rows``, copies included, per day received: no grouping of days changes that."""
     daily = rows.withColumn("received_day", utc_day("received_at")).groupBy(*ledger.keys)
@@ -81,9 +89,7 @@ class TrackingStore:
 
     @property
     def deliveries(self) -> HistoryTable:
-        schema = "received_day date, match_id bigint, deliveries bigint"
-        keys = ("received_day", "match_id")
-        return HistoryTable(self.spark, f"{self.folder}/deliveries", schema, keys)
+        return _ledger(self.spark, self.folder, ["match_id"])
 
     def load(self, feed: DataFrame, first_day: date, last_day: date) -> None:
         """Load what was received on these days, which must be over."""
@@ -172,9 +178,7 @@ class EventStore:
 
     @property
     def deliveries(self) -> HistoryTable:
-        schema = "received_day date, match_id bigint, seq bigint, deliveries bigint"
-        keys = ("received_day", *EVENT_KEY)
-        return HistoryTable(self.spark, f"{self.folder}/deliveries", schema, keys)
+        return _ledger(self.spark, self.folder, EVENT_KEY)
 
     def load(self, feed: DataFrame, roster: DataFrame, first_day: date, last_day: date) -> None:
         """Load what was received on these days, which must be over.

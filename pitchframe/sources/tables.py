@@ -6,9 +6,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pitchframe.functions.numeric import all_of
 from pitchframe.sources import files, versions
 
 _REVISION = "_revision"
@@ -32,7 +34,8 @@ class HistoryTable:
     """A plain Parquet table of facts that never change, with one row per key.
 
     Merging appends the rows whose key is absent. A repeated merge adds nothing, and one that was
-    cut short adds the rest. ``partition`` names a column that all copies of a row agree on.
+    cut short adds the rest. It looks only at stored rows within the new rows' range of
+    ``partition`` and of ``narrow_by``, two columns on which all copies of a row must agree.
     """
 
     spark: SparkSession
@@ -40,6 +43,7 @@ class HistoryTable:
     schema: str
     keys: Sequence[str]
     partition: str | None = None
+    narrow_by: str | None = None
 
     def read(self) -> DataFrame:
         """All stored rows; none before the first merge."""
@@ -51,19 +55,23 @@ class HistoryTable:
 
         ``rows`` must be distinct by key. They are read twice, so cache them if they are costly.
         """
-        stored = self.read()
-        rows = rows.select(*stored.columns)
-        known = reduce(DataFrame.unionByName, (table.read() for table in unless_in), stored)
-        if any(files.child_names(self.spark, table.folder) for table in (self, *unless_in)):
-            # The range rules out most partitions or row groups, so the cost follows the new rows.
-            column = F.col(self.partition or self.keys[0])
-            low, high = rows.agg(F.min(column), F.max(column)).first()
-            nearby = known.where(column.between(F.lit(low), F.lit(high)))
-            rows = rows.join(nearby, list(self.keys), "left_anti").select(*stored.columns)
+        filled = [one for one in (self, *unless_in) if files.child_names(self.spark, one.folder)]
+        if filled:
+            nearby = self._within_range_of(rows)
+            known = (table.read().where(nearby).select(*self.keys) for table in filled)
+            rows = rows.join(reduce(DataFrame.union, known), list(self.keys), "left_anti")
         partitions = [self.partition] if self.partition else []
         # Rebalancing writes few files per partition and still splits a very large one.
-        writer = rows.hint("rebalance", *partitions).write.partitionBy(partitions)
-        writer.mode("append").parquet(self.folder)
+        new = rows.select(*StructType.fromDDL(self.schema).names).hint("rebalance", *partitions)
+        new.write.partitionBy(partitions).mode("append").parquet(self.folder)
+
+    def _within_range_of(self, rows: DataFrame) -> Column:
+        """A filter that prunes partitions and row groups, so a merge costs what its rows do."""
+        names = [name for name in (self.partition, self.narrow_by) if name]
+        if not names:
+            return F.lit(True)
+        ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        return all_of(F.col(name).between(*ends) for name, ends in zip(names, ranges, strict=True))
 
 
 @dataclass(frozen=True)

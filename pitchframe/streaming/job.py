@@ -1,20 +1,19 @@
-"""What the live jobs have in common, and how a recorded feed is played through one."""
+"""What the live jobs have in common."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pitchframe.session import cached
-from pitchframe.sources import versions
+from pitchframe.functions.clock import utc_day
+from pitchframe.session import cached, overridden
+from pitchframe.sources.tables import HistoryTable
 from pitchframe.streaming.feeds import Inbox
 
 Feeds = Mapping[str, DataFrame]
@@ -41,6 +40,10 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The output so far."""
 
+    def inbox(self, table: str) -> Inbox:
+        """The job's own folder for a feed, for when it has no other source."""
+        return Inbox(self.spark, f"{self.folder}/inbox/{table}", table)
+
     def start(self, feeds: Feeds, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with a ``trigger`` such as ``processingTime="5 seconds"``."""
         return [
@@ -76,44 +79,49 @@ class AppendingJob(LiveJob):
         return self.spark.read.parquet(f"{self.folder}/rows")
 
 
+@dataclass(frozen=True)
+class TimedTable:
+    """A ``HistoryTable`` for a stream's output, kept by the time ``ts`` of each row.
+
+    A batch covers a short time, so merging it skips nearly all that is stored.
+    """
+
+    spark: SparkSession
+    folder: str
+    schema: str
+    keys: Sequence[str]
+
+    @property
+    def _history(self) -> HistoryTable:
+        # Parquet keeps no usable statistics for Spark's default timestamps, but does for integers.
+        schema = f"{self.schema}, micros bigint, day date"
+        return HistoryTable(self.spark, self.folder, schema, self.keys, "day", "micros")
+
+    def merge(self, rows: DataFrame) -> None:
+        """Add the rows that are not there yet."""
+        timed = rows.withColumns({"micros": F.unix_micros("ts"), "day": utc_day("ts")})
+        with cached(timed) as once:
+            self._history.merge(once)
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._history.read().drop("micros", "day")
+
+
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
-    """A writer that computes each batch once and hands it over. ``handle`` must be repeatable."""
+    """A writer that computes each batch once and gives it to ``handle``, which must be repeatable.
+
+    Empty batches are skipped, except for the first, which lets ``handle`` create its tables.
+    """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            # State is committed only by reading a batch to its end, which a handler might not.
-            rows.count()
-            handle(rows, batch_id)
+            if rows.count() or batch_id == 0:
+                # Stateful queries switch adaptive execution off. The count has committed their
+                # state, and what follows is batch work whose skewed joins need splitting.
+                with overridden(rows.sparkSession, "spark.sql.adaptive.enabled", True):
+                    handle(rows, batch_id)
 
     return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
-
-
-def replay(job: LiveJob, recordings: Mapping[str, DataFrame], instalments: int = 3) -> DataFrame:
-    """Play recorded feeds through a live job in order of delivery, and return its final output.
-
-    This backfills a live table from an archive. The job is stopped after each instalment and
-    resumed from its checkpoint for the next. The replay itself can be stopped and run again too.
-    """
-    spark = job.spark
-    inboxes = {table: Inbox(spark, f"{job.folder}/inbox/{table}", table) for table in recordings}
-    feeds = {table: inbox.stream() for table, inbox in inboxes.items()}
-    arrivals = reduce(DataFrame.union, (rows.select("received_at") for rows in recordings.values()))
-    micros = F.unix_micros("received_at")
-    first, last = (value or 0 for value in arrivals.agg(F.min(micros), F.max(micros)).first())
-    cuts = [
-        F.timestamp_micros(F.lit(first + (last + 1 - first) * index // instalments))
-        for index in range(instalments + 1)
-    ]
-
-    played = f"{job.folder}/replayed"
-    for start, end in list(pairwise(cuts))[versions.next_number(spark, played) :]:
-        with versions.new_version(spark, played):
-            for table, rows in recordings.items():
-                due = rows.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-                if end is cuts[-1] and table in job.watermarked:
-                    due = due.unionByName(inboxes[table].end_marker())
-                inboxes[table].deliver(due)
-            job.catch_up(feeds)
-    return job.result()

@@ -8,20 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitchframe.functions.clock import LONGEST_FRAME_MILLIS, is_on_time, utc_day
+from pitchframe.functions.clock import LONGEST_FRAME_MILLIS, is_on_time
 from pitchframe.operators.frames import frame_owners
 from pitchframe.operators.running import RunNumber, with_running
 from pitchframe.session import cached
 from pitchframe.sources import versions
-from pitchframe.sources.tables import HistoryTable
 from pitchframe.streaming.feeds import with_watermark
-from pitchframe.streaming.job import Feeds, LiveJob, each_batch
+from pitchframe.streaming.job import Feeds, LiveJob, TimedTable, each_batch
 
 _LONGEST_GAP_MICROS = LONGEST_FRAME_MILLIS * 1000
 
 _SCHEMA = (
     "match_id bigint, first_frame_id bigint, last_frame_id bigint, owner_id bigint, team string, "
-    "frame_count bigint, day date"
+    "frame_count bigint"
 )
 
 
@@ -57,9 +56,9 @@ class LivePossession(LiveJob):
     watermarked = ("tracking",)
 
     @property
-    def table(self) -> HistoryTable:
+    def table(self) -> TimedTable:
         keys = ["match_id", "first_frame_id"]
-        return HistoryTable(self.spark, f"{self.folder}/spells", _SCHEMA, keys, "day")
+        return TimedTable(self.spark, f"{self.folder}/spells", _SCHEMA, keys)
 
     @property
     def open_spells(self) -> str:
@@ -84,9 +83,9 @@ class LivePossession(LiveJob):
             pieces = pieces.unionByName(self.spark.read.schema(pieces.schema).parquet(carried.path))
 
         is_over = F.col("last_micros") + _LONGEST_GAP_MICROS <= final_until
-        day = utc_day(F.timestamp_micros("last_micros"))
+        ended_at = F.timestamp_micros("last_micros")
         with cached(join_pieces(pieces)) as spells:
-            self.table.merge(spells.where(is_over).withColumn("day", day))
+            self.table.merge(spells.where(is_over).withColumn("ts", ended_at))
             with versions.new_version(self.spark, self.open_spells, batch_id) as path:
                 spells.where(~is_over).write.parquet(path)
 
@@ -97,4 +96,4 @@ class LivePossession(LiveJob):
         return {"spells": each_batch(frame_owners(counting, clock="ts"), self._absorb)}
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read()

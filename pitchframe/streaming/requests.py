@@ -7,15 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pitchframe.functions.clock import utc_day
 from pitchframe.ml.predictor import Predictor
 from pitchframe.ml.scoring import advise, distinct_requests
-from pitchframe.sources.tables import HistoryTable
-from pitchframe.streaming.job import Feeds, LiveJob
+from pitchframe.streaming.job import Feeds, LiveJob, TimedTable
 
 _SCHEMA = (
     "request_id bigint, pass_success_probability double, goal_probability double, "
-    "fatigue_risk double, recommended_strategy string, day date"
+    "fatigue_risk double, recommended_strategy string"
 )
 
 
@@ -23,23 +21,21 @@ _SCHEMA = (
 class LiveRecommendations(LiveJob):
     """Adds one recommendation per request, however late the request or a copy of it arrives.
 
-    Copies are recognised in the output table, under the day on which the request was sent, so
+    Copies are recognised in the output table, at the time when the request was sent, so
     the stream itself keeps no state.
     """
 
     predictor: Predictor
 
     @property
-    def table(self) -> HistoryTable:
-        folder = f"{self.folder}/recommendations"
-        return HistoryTable(self.spark, folder, _SCHEMA, ["request_id"], "day")
+    def table(self) -> TimedTable:
+        return TimedTable(self.spark, f"{self.folder}/recommendations", _SCHEMA, ["request_id"])
 
     def _absorb(self, requests: DataFrame, _: int) -> None:
-        dated = distinct_requests(requests.withColumn("day", utc_day("ts")), "day")
-        self.table.merge(advise(dated, self.predictor))
+        self.table.merge(advise(distinct_requests(requests, "ts"), self.predictor))
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         return {"recommendations": feeds["scoring_requests"].writeStream.foreachBatch(self._absorb)}
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read()

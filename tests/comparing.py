@@ -50,3 +50,8 @@ def values(rows: DataFrame, *columns: str, by: str | list[str]) -> list:
     """One column as a list, or several as a list of tuples, in the order of ``by``."""
     found = [tuple(row) for row in rows.orderBy(by).select(*columns).collect()]
     return found if len(columns) > 1 else [row[0] for row in found]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of ``rows``; the one that was really used, if they have been computed."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]

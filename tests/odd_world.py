@@ -25,7 +25,7 @@ MATCHES = (-1, 0, 1, 2, 3, 4, 2**62)
 
 _ID_STEPS = (1,) * 24 + (2, 4095, 4096, 70_000, 2**30, 2**41)
 _FRAME_MILLIS = (1, 200, 200, 283, 283, 425, 425, 849, 850, 2000, 2001, 3000, 5000, 5001, 400_000)
-_DELAYS = (0, 0, 0, 0, 0, 0, 1, 1, 90, 599.999, 600, 600.001, 100_000)
+_DELAYS = (-4000, 0, 0, 0, 0, 0, 1, 1, 90, 599.999, 600, 600.001, 100_000)
 _XS = (None, -40.0, 55.0, 154.0, 470.0, 480.0, 481.0, 500.0, 500.0, 530.0, 593.0, 655.0, 1045.0)
 _YS = (None, 69.0, 70.0, 182.0, 300.0, 300.0, 300.0, 340.0, 380.0, 424.0, 630.0)
 _STAMINAS = (None, None, -1.0, 0.0, 12.5, 23.99, 24.0, 55.5, 80.25, 100.0, 255.0)

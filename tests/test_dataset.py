@@ -126,6 +126,16 @@ def test_the_split_job_deals_every_complete_row(spark, odd_dir):
     assert split.where("subset = 'test'").count() == math.ceil(split.count() / 5)
 
 
+def test_the_counts_are_those_of_the_split(spark, odd_dir):
+    split = dataset.stratified_split(spark, odd_dir).toArrow().to_pandas()
+    rows = split.merge(run_sql("FROM situations", odd_dir).to_pandas())
+    expected = []
+    for defenders, group in rows.groupby("nearby_defenders"):
+        total, test, passed = len(group), (group.subset == "test").sum(), group.pass_success.sum()
+        expected.append((defenders, total, total - test, test, passed, total - passed))
+    assert sorted(dataset.dataset_counts(spark, odd_dir).collect()) == expected
+
+
 def test_crowded_ranges_of_draws_are_narrowed_down_exactly(spark):
     draw = F.shiftright(random_long(7, "crowded", "id"), 20)
     rows = spark.range(20_000).withColumn("draw", draw)

@@ -12,8 +12,8 @@ from pitchframe.plans import live, live_sql
 from pitchframe.sources.inputs import load_all
 from pitchframe.sources.tables import HistoryTable, KeyedTable, read_table
 from pitchframe.streaming.events import LiveMatchState, PassAccuracy, TeamActivity
-from pitchframe.streaming.feeds import Inbox
 from pitchframe.streaming.possession import LivePossession
+from pitchframe.streaming.replay import replay
 from pitchframe.streaming.requests import LiveRecommendations
 from pitchframe.streaming.tracking import LiveSituations, LowStaminaAlerts, newest_advice
 from tests.building import after, untrained_predictor
@@ -21,13 +21,13 @@ from tests.comparing import assert_same, run_sql, values
 
 
 @pytest.fixture
-def feed(spark, table, folder):
+def feed(table):
     """Deliver rows by feed, and optionally the time, to a job; return the rows left in its state."""
 
     def deliver(job, now=None, **deliveries):
         streams = {}
         for name, rows in deliveries.items():
-            inbox = Inbox(spark, f"{folder}/inbox/{name}", name)
+            inbox = job.inbox(name)
             inbox.deliver(table(name, rows))
             if now is not None:
                 inbox.deliver(inbox.heartbeat(after(now)))
@@ -93,6 +93,19 @@ def test_an_event_counts_once_in_each_of_three_windows(spark, folder, feed):
     assert values(job.result(), "goals", by="window_start") == [1, 1, 1]
 
 
+def test_an_empty_feed_gives_an_empty_table(spark, table, folder):
+    job = LiveMatchState(spark, folder, table("match_rules"))
+    assert replay(job, {"match_events": table("match_events")}).isEmpty()
+
+
+def test_a_backfilled_job_can_go_on_live(spark, table, folder, feed):
+    job = TeamActivity(spark, folder)
+    archive = table("match_events", [dict(seq=10), dict(seq=5000)])
+    assert replay(job, {"match_events": archive}, close=False).count() == 3
+    feed(job, now=9000, match_events=[dict(seq=5001)])
+    assert values(job.result(), "event_count", by="window_start") == [1, 1, 1, 2, 2, 2]
+
+
 def test_predictions_and_passes_pair_up_in_either_order(spark, folder, feed):
     job = PassAccuracy(spark, folder)
     likely, arrives = dict(pass_success_probability=0.5), dict(outcome="completed")
