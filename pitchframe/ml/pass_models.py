@@ -44,7 +44,8 @@ def recorded_passes(
 ) -> DataFrame:
     """The tracked passes with a known outcome, as features and ``pass_success``."""
     passes = event_situations(events.where(actions.is_resolved_pass()), tracking, roster, rules)
-    return passes.select(*EVENT_KEY, *FEATURES, one_if(actions.is_completed()).alias("pass_success"))
+    arrived = one_if(actions.is_completed())
+    return passes.select(*EVENT_KEY, *FEATURES, arrived.alias("pass_success"))
 
 
 def train_from_play(passes: DataFrame, model_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

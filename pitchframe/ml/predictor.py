@@ -41,7 +41,7 @@ class Predictor:
     @classmethod
     def from_row(cls, row: Row) -> Predictor:
         """Read a row of a predictors table, checking that its layers fit together."""
-        layers = [(np.array(weights, float), np.array(biases, float)) for weights, biases in row.layers]
+        layers = [[np.array(part, float) for part in layer] for layer in row.layers]
         expected = [((inputs, units), (units,)) for inputs, units in pairwise(network.LAYER_SIZES)]
         if [(weights.shape, biases.shape) for weights, biases in layers] != expected:
             raise ValueError(f"model {row.model_id} does not have layers of {network.LAYER_SIZES}")

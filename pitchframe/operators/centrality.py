@@ -87,7 +87,7 @@ def _settle(
 
 
 def _sweep(earlier: list[str], name: str, damping: float) -> list[Column]:
-    """Aggregates over the links into a player: their ``earlier`` ranks, and the next as ``name``."""
+    """Aggregates over the links into a player: their ``earlier`` ranks, then the next, ``name``."""
     is_loop = F.col("player_id") == F.col("receiver_id")
     received = F.sum(F.col(earlier[-1]) * F.col("share"))
     return [

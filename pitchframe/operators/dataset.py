@@ -36,7 +36,9 @@ def complete_rows(situations: DataFrame) -> DataFrame:
     return situations.where(has_features() & all_of(is_finite(F.col(name)) for name in LABELS))
 
 
-def label_pass_success(situations: DataFrame, id_column: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def label_pass_success(
+    situations: DataFrame, id_column: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Add ``pass_score``, the row's ``noise`` and the ``pass_success`` that they add up to."""
     score, noise = F.col("pass_score"), F.col("noise")
     luck = random_normal(seed, "pass noise", id_column, tactics.PASS_NOISE_DEVIATION)

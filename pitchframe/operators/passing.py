@@ -51,7 +51,7 @@ def pass_network(events: DataFrame) -> DataFrame:
 def completion_by_pressure(
     events: DataFrame, tracking: DataFrame, pitch: Pitch = PITCH
 ) -> DataFrame:
-    """The share of tracked passes that arrive, by pressing opponents and the passer's exhaustion."""
+    """The share of tracked passes that arrive, by pressing opponents and by exhaustion."""
     return (
         tracked_events(events.where(actions.is_resolved_pass()), tracking, pitch)
         .groupBy(

@@ -47,7 +47,7 @@ def _decisions(answers: DataFrame) -> DataFrame:
 
 
 def refused_answers(answers: DataFrame) -> DataFrame:
-    """The distinct answers that were turned down before their prompt was decided, with the fault."""
+    """The distinct answers turned down before their prompt was decided, with their fault."""
     decided_at = F.coalesce(
         *(F.when(F.col("prompt") == name, F.col(f"decided.{name}.turn")) for name in SETTINGS)
     )

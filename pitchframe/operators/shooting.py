@@ -50,7 +50,7 @@ def shot_blocker(events: DataFrame, tracking: DataFrame) -> DataFrame:
 
 
 def wide_shot_restarts(events: DataFrame, tracking: DataFrame, pitch: Pitch = PITCH) -> DataFrame:
-    """Who restarts play after each wide shot: the defenders' acting keeper, if they were tracked."""
+    """Who restarts play after each wide shot: the defenders' acting keeper, if tracked."""
     wide = (
         events.where(actions.is_wide())
         .select(*EVENT_KEY, "frame_id", other_team(F.col("team")).alias("team"))

@@ -37,7 +37,8 @@ SELECT file_id, line_no, status, v[1]::INT AS stamina, v[2]::INT AS distance_goa
 FROM (SELECT * REPLACE (if(status = 'ok', v, NULL) AS v) FROM judged)
 """
 
-_FATIGUE = "(1 - stamina / 100 + match_minute / 132 + nearby_defenders * 0.04 + distance_goal / 500)"
+_FATIGUE = """(1 - stamina / 100 + match_minute / 132 + nearby_defenders * 0.04
+    + distance_goal / 500)"""
 
 GOAL_AND_FATIGUE_LABELS = f"""{WITH_ALL_ROWS}
 SELECT request_id, {GOAL_PROBABILITY} AS goal_probability,

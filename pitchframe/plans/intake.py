@@ -44,7 +44,7 @@ def ingest_tracking(
 def ingest_match_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Validate the event feed, load it into its history and quarantine, and report on each event."""
+    """Validate the event feed into its history and quarantine, and report on each event."""
     store = ingest.EventStore(spark, output_folder(spark, out_dir, "match-events"))
     feed, roster = load_all(spark, data_dir, "match_events", "roster")
     for first_day, last_day in ingest.instalments(feed, instalments):

@@ -51,7 +51,8 @@ SELECT match_id, team, window_start, count(*) AS event_count,
     count(*) FILTER (outcome = 'completed') AS passes_completed,
     count(*) FILTER (action_type = 'shot') AS shots, count(*) FILTER (outcome = 'goal') AS goals,
     count(*) FILTER (outcome IN ('intercepted', 'blocked')) AS turnovers
-FROM (SELECT *, time_bucket(INTERVAL 10 SECOND, ts) - to_seconds(unnest([0, 10, 20])) AS window_start
+FROM (SELECT *,
+        time_bucket(INTERVAL 10 SECOND, ts) - to_seconds(unnest([0, 10, 20])) AS window_start
     FROM played)
 GROUP BY ALL
 """

@@ -8,7 +8,8 @@ scores AS (
         if(team = 'A', target_a, target_b) AS target, if(team = 'A', due_a, due_b) AS due,
         count(*) FILTER (outcome = 'goal' AND team = 'A') OVER so_far AS score_a,
         count(*) FILTER (outcome = 'goal' AND team = 'B') OVER so_far AS score_b,
-        if(team = 'A', score_a, score_b) AS goals, goals - if(outcome = 'goal', 1, 0) AS goals_before
+        if(team = 'A', score_a, score_b) AS goals,
+        goals - if(outcome = 'goal', 1, 0) AS goals_before
     FROM played JOIN settings USING (match_id)
     WINDOW so_far AS (PARTITION BY match_id ORDER BY seq)),
 states AS (
@@ -148,7 +149,8 @@ summaries AS (
         a.progress AS progress_a, b.progress AS progress_b, a.shots AS shots_a, b.shots AS shots_b,
         {minute("coalesce(elapsed_s, 0)")} AS match_minute,
         CASE WHEN action_type = 'carry' THEN player_id
-            WHEN outcome IN ('completed', 'intercepted', 'blocked') THEN receiver_id END AS owner_id,
+            WHEN outcome IN ('completed', 'intercepted', 'blocked') THEN receiver_id
+        END AS owner_id,
         a.goals >= target_a AND b.goals >= target_b AS finished
     FROM settings JOIN (FROM teams WHERE team = 'A') a USING (match_id)
         JOIN (FROM teams WHERE team = 'B') b USING (match_id)

@@ -32,7 +32,8 @@ def score_requests(
 
 def predict_batch(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The newest predictor's outputs for the labelled table, beside the true labels."""
-    return predict_labelled(load(spark, data_dir, "situations"), chosen_predictor(spark, data_dir, model_dir))
+    situations = load(spark, data_dir, "situations")
+    return predict_labelled(situations, chosen_predictor(spark, data_dir, model_dir))
 
 
 def match_advice(

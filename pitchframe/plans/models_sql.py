@@ -86,7 +86,8 @@ GROUP BY CUBE (nearby_defenders, quarter) HAVING count(*) > 0
 """
 
 _MASKED = " UNION ALL ".join(
-    f"""SELECT '{name}' AS feature, * REPLACE ((SELECT feature_means[{index}] FROM newest) AS {name})
+    f"""SELECT '{name}' AS feature,
+        * REPLACE ((SELECT feature_means[{index}] FROM newest) AS {name})
     FROM widened"""
     for index, name in enumerate(FEATURE_NAMES, start=1)
 )

@@ -70,7 +70,8 @@ GROUP BY ALL
 
 SHOTS_ON_TARGET = """
 SELECT DISTINCT match_id, seq, team, outcome,
-    if(outcome = 'blocked', NULL, abs(end_y - 340)) AS centre_offset, centre_offset <= 58 AS on_target
+    if(outcome = 'blocked', NULL, abs(end_y - 340)) AS centre_offset,
+    centre_offset <= 58 AS on_target
 FROM match_events WHERE action_type = 'shot'
 """
 

@@ -10,7 +10,7 @@ FEATURE_NAMES = ("stamina", "distance_goal", "nearby_defenders", "passing_accura
 
 def clipped(value: str, low: str, high: str) -> str:
     """``value`` held within bounds, with null staying null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def minute(elapsed: str = "elapsed_s") -> str:
@@ -50,7 +50,8 @@ def scored(rows: str, models: str = "newest") -> str:
     for layer, activation in enumerate(["greatest(0, {})"] * 3 + ["1 / (1 + exp(-{}))"], start=1):
         unit = activation.format("list_dot_product(unit, list_append(signal, 1))")
         query = f"""SELECT * REPLACE (CASE WHEN signal IS NOT NULL
-            THEN list_transform(units[{layer}], lambda unit: {unit}) END AS signal) FROM ({query})"""
+            THEN list_transform(units[{layer}], lambda unit: {unit}) END AS signal)
+            FROM ({query})"""
     return f"""(SELECT * EXCLUDE (units, signal), signal[1] AS pass_success_probability,
         signal[2] AS goal_probability, signal[3] AS fatigue_risk FROM ({query}))"""
 

@@ -38,7 +38,8 @@ tied AS (
     FROM choices c LEFT JOIN located o
         ON o.match_id = c.match_id AND o.frame_id = c.frame_id AND o.team <> c.team
     QUALIFY gap IS NULL
-        OR gap <= min(gap) OVER (PARTITION BY c.match_id, c.frame_id, c.player_id, receiver_id) + 1e-9)
+        OR gap <= 1e-9 + min(gap)
+            OVER (PARTITION BY c.match_id, c.frame_id, c.player_id, receiver_id))
 SELECT match_id, frame_id, player_id, receiver_id, min(opponent_id) AS interceptor_id,
     arg_min(gap, opponent_id) AS interceptor_distance
 FROM tied GROUP BY ALL
@@ -89,7 +90,8 @@ timers AS (
     SELECT f.match_id, f.step, if(timer >= 850, 0, timer) + millis
     FROM timers t JOIN on_the_ball f ON f.match_id = t.match_id AND f.step = t.step + 1),
 decisions AS (
-    SELECT match_id, frame_id, row_number() OVER (PARTITION BY match_id ORDER BY step) AS decision_no,
+    SELECT match_id, frame_id,
+        row_number() OVER (PARTITION BY match_id ORDER BY step) AS decision_no,
         owner_id AS player_id, elapsed_s
     FROM timers JOIN on_the_ball USING (match_id, step) WHERE timer >= 850)"""
 
@@ -97,7 +99,8 @@ DECISION_FRAMES = f"{WITH_DECISIONS} SELECT * FROM decisions"
 
 POSSESSION_SPELLS = f"""{WITH_ALL_ROWS},
 marked AS (
-    SELECT *, row_number() OVER play = 1 OR lag(owner_id) OVER play IS DISTINCT FROM owner_id AS starts
+    SELECT *,
+        row_number() OVER play = 1 OR lag(owner_id) OVER play IS DISTINCT FROM owner_id AS starts
     FROM owned WINDOW play AS (PARTITION BY match_id ORDER BY frame_id)),
 numbered AS (
     SELECT *, count(*) FILTER (starts) OVER (PARTITION BY match_id ORDER BY frame_id) AS spell_no
@@ -137,7 +140,8 @@ steps AS MATERIALIZED (
         pow(x - lag(x) OVER own, 2) + pow(y - lag(y) OVER own, 2) AS squared
     FROM tracked WINDOW own AS (PARTITION BY match_id, player_id ORDER BY frame_id))"""
 
-_NEXT_LEVEL = """coalesce(level + seconds * CASE WHEN squared IS NULL THEN 0 WHEN squared <= 3 THEN 1.4e0
+_NEXT_LEVEL = """coalesce(level + seconds * CASE
+    WHEN squared IS NULL THEN 0 WHEN squared <= 3 THEN 1.4e0
     WHEN has_ball THEN -0.9e0 ELSE -0.42e0 END, stamina)"""
 
 STAMINA_CURVES = f"""{_WITH_STEPS},
@@ -152,11 +156,13 @@ SELECT match_id, frame_id, player_id, level AS estimated_stamina FROM levels
 """
 
 PLAYER_WORKLOADS = f"""{_WITH_STEPS}
-SELECT match_id, player_id, count(*) AS frame_count, sum(if(counts, sqrt(squared), 0)) AS distance_px,
+SELECT match_id, player_id, count(*) AS frame_count,
+    sum(if(counts, sqrt(squared), 0)) AS distance_px,
     sum(if(counts AND has_ball, sqrt(squared), 0)) AS distance_with_ball_px,
     sum(if(counts, seconds, 0)) AS tracked_s, distance_px / nullif(tracked_s, 0) AS mean_speed,
     min(stamina) AS min_stamina, count(*) FILTER (stamina < 24) AS exhausted_frames
-FROM (SELECT *, squared IS NOT NULL AND round(seconds * 1000) BETWEEN 1 AND 2000 AS counts FROM steps)
+FROM (SELECT *, squared IS NOT NULL AND round(seconds * 1000) BETWEEN 1 AND 2000 AS counts
+    FROM steps)
 GROUP BY match_id, player_id
 """
 

@@ -25,7 +25,7 @@ TRACKING_FAULTS = ("no_position", "off_pitch", "bad_stamina")
 
 
 def instalments(feed: DataFrame, count: int) -> list[tuple[date, date]]:
-    """Divide the days on which ``feed`` was delivered into ``count`` spans of first and last day."""
+    """Divide the days on which ``feed`` was delivered into ``count`` spans, first to last day."""
     first, last = feed.agg(utc_day(F.min("received_at")), utc_day(F.max("received_at"))).first()
     if first is None:
         return []
@@ -127,7 +127,10 @@ class TrackingStore:
             received.agg(F.sum("deliveries").alias("delivered_rows"))
             .join(per_match, "match_id")
             .select(
-                "match_id", "delivered_rows", repeated.alias("repeated_rows"), *per_match.columns[1:]
+                "match_id",
+                "delivered_rows",
+                repeated.alias("repeated_rows"),
+                *per_match.columns[1:],
             )
         )
 

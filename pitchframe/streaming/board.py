@@ -55,7 +55,8 @@ class LiveBoard(LiveJob):
 
     def _absorb_frames(self, frames: DataFrame, _: int) -> None:
         self._advice.absorb(frames)
-        self._owners.upsert(last_owners(frames.select(*FRAME_KEY, F.inline("players")), self.roster))
+        tracking = frames.select(*FRAME_KEY, F.inline("players"))
+        self._owners.upsert(last_owners(tracking, self.roster))
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         tallies = block_tallies(feeds["match_events"], LAST_EVENT_DETAILS)

@@ -50,7 +50,7 @@ class LivePossession(LiveJob):
 
     The stream makes frames final, keyed by frame. Each batch of them is then joined to the spells
     left open by the batch before, block by block, so even a backlog of one endless match is spread
-    over the cluster. A gap in the recording ends a spell, which leaves nothing open for idle matches.
+    over the cluster. A gap in the recording ends a spell, so nothing stays open for idle matches.
     """
 
     watermarked = ("tracking",)

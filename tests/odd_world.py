@@ -47,7 +47,8 @@ def _frames(random: Random, match_id: int) -> Iterator[dict]:
     start = random.randrange(3000)
     for _ in range(260 if match_id == 1 else random.randrange(1, 50)):
         elapsed_s = millis / 1000
-        yield dict(match_id=match_id, frame_id=frame_id, elapsed_s=elapsed_s, ts=after(start + elapsed_s))
+        ts = after(start + elapsed_s)
+        yield dict(match_id=match_id, frame_id=frame_id, elapsed_s=elapsed_s, ts=ts)
         frame_id += random.choice(_ID_STEPS)
         millis += random.choice(_FRAME_MILLIS)
 
@@ -118,7 +119,8 @@ def _requests(random: Random) -> Iterator[dict]:
 
 def _lines(random: Random) -> Iterator[dict]:
     header = ",".join((*FEATURES, *LABELS))
-    whole_lines = (None, "", " \t\r", ",", header, f" {header}\r", header.upper(), "1;2;3", "x" * 7000)
+    headers = (header, f" {header}\r", header.upper())
+    whole_lines = (None, "", " \t\r", ",", *headers, "1;2;3", "x" * 7000)
     for line_no in range(1, 200):
         fields = ["100", "55", "0", "0", "90", "1", "1.000", "0.25"]
         if line_no % 3:

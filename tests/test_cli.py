@@ -48,6 +48,7 @@ def cluster_session(settings):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    configured = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(configured) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session({}))

@@ -42,7 +42,8 @@ def test_generated_features_are_uniform_and_independent(generated):
 def test_generated_labels_follow_their_rules(generated):
     s, d, n, a, m = (generated[name] for name in FEATURES)
     logit = 2.5 + 0.015 * s + 0.011 * a - 0.11 * d - 0.48 * n - 0.004 * m
-    np.testing.assert_allclose(generated.goal_probability, (1 / (1 + np.exp(-logit))).clip(0.02, 0.96))
+    goal = 1 / (1 + np.exp(-logit))
+    np.testing.assert_allclose(generated.goal_probability, goal.clip(0.02, 0.96))
     fatigue = 1 - s / 100 + m / 132 + 0.04 * n + d / 500
     np.testing.assert_allclose(generated.fatigue_risk, fatigue.clip(0.02, 0.98))
     scores = pass_scores(generated)
@@ -53,7 +54,8 @@ def test_generated_labels_follow_their_rules(generated):
 
 def test_a_situation_depends_only_on_seed_and_id(spark):
     ids = spark.range(300)
-    assert_same(generate_situations(ids.orderBy(F.desc("id")).repartition(7)), generate_situations(ids))
+    scattered = ids.orderBy(F.desc("id")).repartition(7)
+    assert_same(generate_situations(scattered), generate_situations(ids))
     assert generate_situations(ids).intersect(generate_situations(ids, seed=8)).isEmpty()
 
 
@@ -69,7 +71,7 @@ def test_the_export_holds_what_was_generated(spark, small_dir, folder, caplog):
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_pass_labels_add_normal_noise_to_the_score(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    asked = run_sql("SELECT DISTINCT * FROM scoring_requests ORDER BY request_id", data_dir).to_pandas()
+    asked = run_sql("SELECT DISTINCT * FROM scoring_requests ORDER BY 1", data_dir).to_pandas()
     found = dataset.label_pass_success(spark, data_dir).toArrow().sort_by("request_id").to_pandas()
     usable = np.isfinite(asked[list(FEATURES)]).all(axis=1)
     assert found.request_id.equals(asked.request_id)
@@ -96,7 +98,13 @@ def classes(spark, failures, successes):
 
 @pytest.mark.parametrize(
     "failures, successes, test_failures, test_successes, fit",
-    [(818, 782, 164, 156, 1024), (7, 7, 2, 1, 8), (0, 1, 0, 1, 0), (99, 1, 20, 0, 64), (0, 0, 0, 0, 0)],
+    [
+        (818, 782, 164, 156, 1024),
+        (7, 7, 2, 1, 8),
+        (0, 1, 0, 1, 0),
+        (99, 1, 20, 0, 64),
+        (0, 0, 0, 0, 0),
+    ],
 )
 def test_splits_have_exact_sizes(spark, failures, successes, test_failures, test_successes, fit):
     split = splits.split_three_ways(classes(spark, failures, successes), ["id"], "label", seed=7)
@@ -110,7 +118,8 @@ def test_a_split_is_random_but_repeatable(spark):
     rows = classes(spark, 3000, 2000)
 
     def subsets(rows, seed):
-        return np.array(values(splits.split_three_ways(rows, ["id"], "label", seed), "subset", by="id"))
+        dealt = splits.split_three_ways(rows, ["id"], "label", seed)
+        return np.array(values(dealt, "subset", by="id"))
 
     split = subsets(rows, 7)
     assert (subsets(rows.repartition(5), 7) == split).all()
@@ -145,7 +154,8 @@ def test_crowded_ranges_of_draws_are_narrowed_down_exactly(spark):
 
 
 def test_folds_are_even_overall_and_in_each_class(spark):
-    dealt = values(splits.assign_folds(classes(spark, 53, 44), ["id"], "label", 7, 5), "fold", "label", by="id")
+    folds = splits.assign_folds(classes(spark, 53, 44), ["id"], "label", seed=7, folds=5)
+    dealt = values(folds, "fold", "label", by="id")
     for labels in ({0}, {1}, {0, 1}):
         sizes = Counter(fold for fold, label in dealt if label in labels)
         assert sorted(sizes) == [1, 2, 3, 4, 5]

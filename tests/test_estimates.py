@@ -88,7 +88,8 @@ def found_ranks(ranks):
 
 def test_ranks_solve_their_equations(spark, small_dir):
     links = run_sql(play_sql.PASS_NETWORK, small_dir).to_pylist()
-    passes = [(link["passer_id"], link["receiver_id"]) for link in links for _ in range(link["passes"])]
+    ends = [(link["passer_id"], link["receiver_id"]) for link in links]
+    passes = np.repeat(ends, [link["passes"] for link in links], axis=0)
     found = found_ranks(play.pass_network_rank(spark, small_dir))
     np.testing.assert_allclose(found, solved_ranks(passes), rtol=1e-7)
 

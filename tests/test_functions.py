@@ -36,7 +36,8 @@ def test_formulas_match_hand_worked_values(evaluate):
         (70, 25, 2, math.inf, 45): (None, None, 0.770909, None),
         (70, math.nan, 2, 75, 45): (None, None, None, 0.784444),
     }
-    formulas = (tactics.pass_score, tactics.goal_probability, tactics.fatigue_risk, tactics.pass_chance)
+    labels = (tactics.pass_score, tactics.goal_probability, tactics.fatigue_risk)
+    formulas = (*labels, tactics.pass_chance)
     found = evaluate(FEATURES, worked, *(formula() for formula in formulas))
     assert found == [pytest.approx(row, abs=1e-6) for row in worked.values()]
 
@@ -87,7 +88,10 @@ def test_goal_distance_has_the_same_scale_on_any_pitch(evaluate):
 
 
 def test_days_are_utc_days(spark):
-    instants = [datetime(2025, 3, 3, 23, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 59, 59, 5, UTC)]
+    instants = [
+        datetime(2025, 3, 3, 23, 59, 59, 999_999, UTC),
+        datetime(1969, 12, 31, 23, 59, 59, 5, UTC),
+    ]
     days = small_table(spark, zip(instants), "ts timestamp").select(utc_day("ts")).collect()
     assert [day for (day,) in days] == [date(2025, 3, 3), date(1969, 12, 31)]
 

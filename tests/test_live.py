@@ -22,7 +22,7 @@ from tests.comparing import assert_same, run_sql, values
 
 @pytest.fixture
 def feed(table):
-    """Deliver rows by feed, and optionally the time, to a job; return the rows left in its state."""
+    """Deliver rows by feed, and perhaps the time, to a job; return the rows left in its state."""
 
     def deliver(job, now=None, **deliveries):
         streams = {}
@@ -114,7 +114,10 @@ def test_predictions_and_passes_pair_up_in_either_order(spark, folder, feed):
     left = feed(
         job,
         now=9000,
-        prediction_log=[dict(likely, frame_id=2, elapsed_s=62), dict(likely, frame_id=3, elapsed_s=64)],
+        prediction_log=[
+            dict(likely, frame_id=2, elapsed_s=62),
+            dict(likely, frame_id=3, elapsed_s=64),
+        ],
         match_events=[dict(seq=1, outcome="intercepted", delay=500)],
     )
     assert left == 0
@@ -161,10 +164,11 @@ def test_the_live_board_ends_where_the_batch_jobs_do(spark, odd_dir, folder):
         .groupBy("match_id")
         .agg(F.max_by("commentary", "seq").alias("commentary"))
     )
-    expected = boards.scoreboard(events, rules, tracking, roster, advice).join(last_lines, "match_id")
+    panels = boards.scoreboard(events, rules, tracking, roster, advice)
+    expected = panels.join(last_lines, "match_id")
 
     found = {row.match_id: row.asDict() for row in board.collect()}
-    assert len(found) == events.select("match_id").union(tracking.select("match_id")).distinct().count()
+    assert set(found) == {row.match_id for feed in (events, tracking) for row in feed.collect()}
     for row in expected.collect():
         assert row.asDict().items() <= found[row.match_id].items()
     for row in advice.collect():

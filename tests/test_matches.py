@@ -61,7 +61,8 @@ def test_the_last_line_can_be_told_from_the_totals_alone(table, roster):
 
 def test_a_wide_shot_is_no_turnover_and_late_passes_do_not_count(match):
     columns = ("passes", "passes_completed", "shots", "wide", "turnovers")
-    assert values(tallies.team_stats(*match), *columns, by="team") == [(2, 3, 3, 1, 2), (1, 1, 2, 1, 2)]
+    found = values(tallies.team_stats(*match), *columns, by="team")
+    assert found == [(2, 3, 3, 1, 2), (1, 1, 2, 1, 2)]
 
 
 def test_a_match_with_nothing_to_score_is_over_before_it_begins(table, match):

@@ -53,17 +53,20 @@ def test_folds_equal_a_walk_through_the_sequence(spark, sequences):
         return total + (v or 0), latest if v is None else v, since, run + (v != previous), v
 
     before = {f"{name}_before": fold for name, fold in folds.items()}
-    rows = with_running(with_copies(spark, sequences), ["key"], ["position"], before=before, through=folds)
+    copied = with_copies(spark, sequences)
+    rows = with_running(copied, ["key"], ["position"], before=before, through=folds)
     walked = one_by_one(sequences, step, (0, None, 0, 0, "nothing"))
     expected = [(*earlier[:-1], *later[:-1]) for earlier, later in walked]
     assert values(rows, *before, *folds, by=["key", "position"]) == expected
 
 
 def test_a_step_rule_equals_a_walk_through_the_sequence(spark, sequences):
-    rows = with_running(with_copies(spark, sequences), ["key"], ["position"], through={"n": Total(F.lit(1))})
+    copied = with_copies(spark, sequences)
+    rows = with_running(copied, ["key"], ["position"], through={"n": Total(F.lit(1))})
     step = F.coalesce("v", F.lit(-10)).cast("double")
     levels = with_stepwise(rows, ["key"], "position", step, Reservoir(40.0), "level")
-    walked = one_by_one(sequences, lambda level, v: min(40, max(0, level + (-10 if v is None else v))), 0)
+    steps = [(key, at, -10 if v is None else v) for key, at, v in sequences]
+    walked = one_by_one(steps, lambda level, v: min(40, max(0, level + v)), 0)
     assert values(levels, "level", by=["key", "position"]) == [later for _, later in walked]
 
 
@@ -102,7 +105,7 @@ def test_the_decision_timer_does_not_depend_on_the_cuts(sections, interval):
 @settings(max_examples=400, deadline=None, database=None)
 @given(sections_of(st.floats(-100, 100)))
 def test_the_reservoir_does_not_depend_on_the_cuts(sections):
-    walked = accumulate(flat(sections), lambda level, step: min(100, max(0, level + step)), initial=0)
+    walked = accumulate(flat(sections), lambda level, v: min(100, max(0, level + v)), initial=0)
     found = in_stretches(Reservoir(100.0), sections)
     assert found == pytest.approx(list(walked)[1:], abs=1e-9)
     assert all(0 <= level <= 100 for level in found)

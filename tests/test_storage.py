@@ -86,12 +86,13 @@ def test_bad_lines_are_quarantined_with_their_text(spark, table, folder):
     # The damaged line is made up for the test.
     store = UploadStore(spark, folder)
     store.import_lines(table("dataset_lines", [dict(file_id=1, line_no=2, line_text=" 1;2 ")]))
-    assert [tuple(row) for row in store.quarantine.read().collect()] == [(1, 2, "field_count", " 1;2 ")]
+    assert store.quarantine.read().collect() == [(1, 2, "field_count", " 1;2 ")]
 
 
 def test_probabilities_are_judged_on_all_their_digits(table):
     endings = {"1." + "0" * 30: "ok", "1." + "0" * 30 + "1": "out_of_range", "0.5\n": "not_number"}
-    lines = [dict(file_id=1, line_no=n, line_text=f"1,1,1,1,1,1,1,{end}") for n, end in enumerate(endings)]
+    texts = [f"1,1,1,1,1,1,1,{ending}" for ending in endings]
+    lines = [dict(file_id=1, line_no=n, line_text=text) for n, text in enumerate(texts)]
     found = values(parse_lines(table("dataset_lines", lines)), "status", by="line_no")
     assert found == list(endings.values())
 
@@ -99,13 +100,15 @@ def test_probabilities_are_judged_on_all_their_digits(table):
 def test_a_metrics_file_may_span_lines_or_be_missing(spark, tmp_path):
     (tmp_path / "metrics.json").write_text(json.dumps({"rows": 1600.0, "test_mae": 0.03}, indent=2))
     found = read_metrics(spark, str(tmp_path / "metrics.json")).first()
-    assert (found.status, found.total_rows, found.test_mae, found.test_loss) == ("ok", 1600, 0.03, None)
+    assert found.status == "ok"
+    assert (found.total_rows, found.test_mae, found.test_loss) == (1600, 0.03, None)
     assert read_metrics(spark, str(tmp_path / "other.json")).first().status == "missing"
 
 
 def test_only_one_whole_object_is_a_metrics_file(table):
     # The damaged texts are made up for the test.
-    texts = ["{}]", "{},{}", '{},"a":1', "{} x", "null", '"{}"', "[{}]", "{'rows': 1}", '{"rows": 1,}']
+    trailing = ["{}]", "{},{}", '{},"a":1', "{} x"]
+    texts = [*trailing, "null", '"{}"', "[{}]", "{'rows': 1}", '{"rows": 1,}']
     rows = [dict(run_id=n, metrics_json=text) for n, text in enumerate([" {\n} ", *texts])]
     found = values(parse_metrics(table("training_runs", rows)), "status", by="run_id")
     assert found == ["ok"] + ["broken"] * len(texts)
@@ -118,7 +121,8 @@ def test_reports_show_every_figure_and_can_be_found_by_run(spark, request, table
     assert_same(reports.drop("report"), run_sql(runs_sql.REPORT_FIGURES, data_dir))
     assert_same(read_reports(spark, folder), reports.select("run_id", "report"))
 
-    metrics = {run["run_id"]: run for run in run_sql(runs_sql.TRAINING_METRICS, data_dir).to_pylist()}
+    records = run_sql(runs_sql.TRAINING_METRICS, data_dir).to_pylist()
+    metrics = {run["run_id"]: run for run in records}
     for run_id, *figures, report in reports.collect():
         shown = [line.partition(": ")[2] or line for line in report.splitlines()]
         counts = [metrics[run_id][name] for name, kind in METRICS.items() if kind == "bigint"]

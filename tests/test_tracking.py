@@ -61,7 +61,12 @@ def owned_by(table, owners, seconds_apart=1.0):
     return table(
         "tracking",
         [
-            dict(frame_id=frame, elapsed_s=frame * seconds_apart, player_id=owner or 9, has_ball=bool(owner))
+            {
+                "frame_id": frame,
+                "elapsed_s": frame * seconds_apart,
+                "player_id": owner or 9,
+                "has_ball": owner is not None,
+            }
             for frame, owner in enumerate(owners)
         ],
     )
@@ -79,7 +84,8 @@ def test_the_decision_timer_stands_still_while_the_ball_is_loose(table):
 
 
 def test_stamina_is_bounded_at_every_step(table):
-    fresh = [(0, False, None), (0, False, 99.5), (0, False, 1), (9, False, 1), (18, True, 1), (18, False, 1)]
+    resting = [(0, False, None), (0, False, 99.5), (0, False, 1)]
+    fresh = [*resting, (9, False, 1), (18, True, 1), (18, False, 1)]
     spent = [(0, False, 0.5), (9, True, 80), (9, False, None), (None, False, None)]
     rows = [
         dict(player_id=player, frame_id=frame, x=x, y=0, has_ball=has_ball, stamina=reading)
@@ -99,4 +105,5 @@ def test_a_frame_shows_one_whole_prediction(table):
         dict(numbers, frame_id=3, caption=None),
     ]
     shown = prediction_log.latest_prediction(owned_by(table, [1] * 4), table("prediction_log", log))
-    assert values(shown, "caption", by="frame_id") == ["Building first read", "first", "first", None]
+    captions = values(shown, "caption", by="frame_id")
+    assert captions == ["Building first read", "first", "first", None]

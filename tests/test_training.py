@@ -67,7 +67,8 @@ def test_the_metrics_are_those_of_the_saved_model_on_the_test_rows(spark, medium
     assert min(metrics.pass_precision, metrics.pass_recall) >= 0.94
 
     held_out = dataset.stratified_split(spark, medium_dir).where("subset = 'test'")
-    features, labels = matrices(load(spark, medium_dir, "situations").join(held_out, "situation_id", "semi"))
+    situations = load(spark, medium_dir, "situations")
+    features, labels = matrices(situations.join(held_out, "situation_id", "semi"))
     outputs = outputs_of(load_predictor(spark, folder), features)
     assert metrics.test_rows == len(labels) == math.ceil(metrics.total_rows / 5)
     assert metrics.test_loss == pytest.approx(np.square(outputs - labels).mean())
@@ -194,7 +195,8 @@ def tuned_on_one_machine(situations, predictor, updates):
 
 
 def test_fine_tuning_equals_whole_table_updates_on_one_machine(spark, medium_dir, folder):
-    situations, old = load(spark, medium_dir, "situations"), chosen_predictor(spark, medium_dir, None)
+    situations = load(spark, medium_dir, "situations")
+    old = chosen_predictor(spark, medium_dir, None)
     curve = sorted(training.fine_tune_predictor(spark, medium_dir, folder).collect())
     np.testing.assert_allclose(curve, tuned_on_one_machine(situations, old, 10), rtol=1e-9)
 
@@ -247,7 +249,9 @@ def test_a_model_learned_from_play_beats_the_base_rate(spark, medium_dir, folder
     assert len(pass_models.load_pass_model(spark, folder).stages) == 3
 
 
-@pytest.mark.parametrize("labels", [[1], [1, 1, 1], [0, 0, 1, 1]], ids=["one row", "one class", "separable"])
+@pytest.mark.parametrize(
+    "labels", [[1], [1, 1, 1], [0, 0, 1, 1]], ids=["one row", "one class", "separable"]
+)
 def test_the_baseline_answers_where_no_single_maximum_exists(table, labels):
     alike = dict.fromkeys((*FEATURES, *LABELS), 1)
     rows = [dict(alike, stamina=n, pass_success=label) for n, label in enumerate(labels)]
