@@ -83,7 +83,8 @@ def zone_moves(events: DataFrame, tracking: DataFrame, pitch: Pitch = PITCH) ->
     was lost from sight.
     """
     x, y = F.col("x"), F.col("y")
-    positions = tracking.where(pitch.contains(x, y)).select(*TRACKING_KEY, x, y)
+    on_pitch = tracking.where(pitch.contains(x, y))
+    positions = on_pitch.select(*TRACKING_KEY, x, y).dropDuplicates(list(TRACKING_KEY))
     zone = F.struct(
         pitch.cell_along(pitch.to_goal_line(F.col("team"), x)).alias("zone_x"),
         pitch.cell_across(y).alias("zone_y"),

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from pitchframe.functions.clock import LONGEST_FRAME_MILLIS, match_phase, whole_millis
 from pitchframe.functions.geometry import distance, squared_distance
 from pitchframe.functions.numeric import clip, one_if
-from pitchframe.functions.tactics import EXHAUSTED_BELOW, is_exhausted
+from pitchframe.functions.tactics import EXHAUSTED_BELOW, FULL_STAMINA, is_exhausted
 from pitchframe.operators.running import BLOCK, Latest, Total, with_running
 from pitchframe.operators.situations import with_minute
 from pitchframe.operators.stepwise import with_stepwise
 from pitchframe.schemas import TRACKING_KEY
 
-FULL_STAMINA = 100.0
-
 # Stamina gained per second when running with the ball, running without it, and resting.
 CARRYING_RATE = -0.9
 RUNNING_RATE = -0.42

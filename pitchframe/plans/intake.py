@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.operators import setups
 from pitchframe.session import output_folder
-from pitchframe.sources import ingest, versions
-from pitchframe.sources.inputs import load, load_all
+from pitchframe.sources import versions
+from pitchframe.sources.ingest import EventStore, TrackingStore
+from pitchframe.sources.inputs import load
 from pitchframe.sources.tables import read_table, replace_table
 
 
@@ -34,10 +35,8 @@ def ingest_tracking(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = 2
 ) -> DataFrame:
     """Load the tracking feed into its history and quarantine, and report on each match."""
-    store = ingest.TrackingStore(spark, output_folder(spark, out_dir, "tracking"))
-    feed = load(spark, data_dir, "tracking")
-    for first_day, last_day in ingest.instalments(feed, instalments):
-        store.load(feed, first_day, last_day)
+    store = TrackingStore(spark, output_folder(spark, out_dir, "tracking"))
+    store.catch_up(load(spark, data_dir, "tracking"), instalments)
     return store.report()
 
 
@@ -45,8 +44,7 @@ def ingest_match_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, instalments: int = 2
 ) -> DataFrame:
     """Validate the event feed into its history and quarantine, and report on each event."""
-    store = ingest.EventStore(spark, output_folder(spark, out_dir, "match-events"))
-    feed, roster = load_all(spark, data_dir, "match_events", "roster")
-    for first_day, last_day in ingest.instalments(feed, instalments):
-        store.load(feed, roster, first_day, last_day)
+    folder = output_folder(spark, out_dir, "match-events")
+    store = EventStore(spark, folder, load(spark, data_dir, "roster"))
+    store.catch_up(load(spark, data_dir, "match_events"), instalments)
     return store.report()

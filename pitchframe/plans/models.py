@@ -26,7 +26,8 @@ def score_requests(
     answers = advise(requests, chosen_predictor(spark, data_dir, model_dir)).drop(*FEATURES)
     written = replace_table(answers, output_folder(spark, out_dir, "answers"))
     received, scored = written.agg(F.count("*"), F.count("recommended_strategy")).first()
-    log.info("%d of %d requests could not be scored", received - scored, received)
+    level = logging.WARNING if scored < received else logging.INFO
+    log.log(level, "%d of %d requests could not be scored", received - scored, received)
     return written
 
 

@@ -61,12 +61,15 @@ def _is_local(spark: SparkSession) -> bool:
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str | bool) -> Iterator[None]:
     """Change one of the session's settings for a ``with`` block."""
-    earlier = spark.conf.get(name)
+    earlier = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        if earlier is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)
 
 
 def shared_folder(spark: SparkSession) -> str:

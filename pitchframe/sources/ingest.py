@@ -6,9 +6,12 @@ Rows are stored under the UTC day on which they happened, however late they were
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import batched
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,190 +19,172 @@ from pyspark.sql import functions as F
 from pitchframe.functions import actions
 from pitchframe.functions.clock import is_on_time, utc_day
 from pitchframe.functions.geometry import PITCH, Pitch, is_located
-from pitchframe.operators.stamina import FULL_STAMINA
-from pitchframe.schemas import EVENT_KEY, TABLES, TRACKING_KEY
+from pitchframe.functions.tactics import FULL_STAMINA
+from pitchframe.schemas import EVENT_KEY, FRAME_KEY, TABLES, TRACKING_KEY
 from pitchframe.session import cached
 from pitchframe.sources.tables import HistoryTable
 
 TRACKING_FAULTS = ("no_position", "off_pitch", "bad_stamina")
 
+# An instalment is cached while it is sorted into its tables, so large feeds get more of them.
+_ROWS_PER_CORE = 10_000_000
 
-def instalments(feed: DataFrame, count: int) -> list[tuple[date, date]]:
-    """Divide the days on which ``feed`` was delivered into ``count`` spans, first to last day."""
-    first, last = feed.agg(utc_day(F.min("received_at")), utc_day(F.max("received_at"))).first()
-    if first is None:
-        return []
-    days = (last - first).days // count + 1
-    starts = (first + timedelta(days * index) for index in range(count))
-    return [(start, start + timedelta(days - 1)) for start in starts]
 
+@dataclass(frozen=True, eq=False)
+class FeedStore(ABC):
+    """A feed's history, its quarantine, and a ledger of how many rows came on each day."""
 
-def delivered(feed: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The rows received from one UTC day to another, by a filter that reaches the files."""
-    start = datetime.combine(first_day, time(), UTC)
-    end = datetime.combine(last_day + timedelta(1), time(), UTC)
-    return feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-
+    spark: SparkSession
+    folder: str
 
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each as first received."""
-    content = [name for name in rows.columns if name != "received_at"]
-    return rows.groupBy(*content).agg(F.min("received_at").alias("received_at"))
+    feed_table: ClassVar[str]
+    row_key: ClassVar[tuple[str, ...]]
+    ledger_key: ClassVar[tuple[str, ...]]
 
+    @property
+    def history(self) -> HistoryTable:
+        return self._by_day("history", TABLES[self.feed_table])
 
-def _ledger(spark: SparkSession, folder: str, ids: Sequence[str]) -> HistoryTable:
-    """The table of ``deliveries`` by ``ids`` and ``received_day``."""
-    schema = ", ".join(["received_day date", *(f"{name} bigint" for name in (*ids, "deliveries"))])
-    keys = ("received_day", *ids)
-    return HistoryTable(spark, f"{folder}/deliveries", schema, keys, narrow_by="received_day")
+    @property
+    def quarantine(self) -> HistoryTable:
+        return self._by_day("quarantine", f"{TABLES[self.feed_table]}, reason string")
 
+    @abstractmethod
+    def with_reason(self, rows: DataFrame) -> DataFrame:
+        """Add the ``reason`` for which a row is quarantined; null for a good row."""
 
-def _record_deliveries(rows: DataFrame, ledger: HistoryTable) -> None:
-    """Count ``rows``, copies included, per day received: no grouping of days changes that."""
-    daily = rows.withColumn("received_day", utc_day("received_at")).groupBy(*ledger.keys)
-    ledger.merge(daily.agg(F.count("*").alias("deliveries")))
+    def load(self, feed: DataFrame, first_day: date, last_day: date) -> None:
+        """Load what was received on these UTC days. A row that is known keeps its first verdict."""
+        start = datetime.combine(first_day, time(), UTC)
+        end = datetime.combine(last_day + timedelta(1), time(), UTC)
+        received = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+
+        content = [name for name in feed.columns if name != "received_at"]
+        distinct = received.groupBy(*content).agg(F.min("received_at").alias("received_at"))
+        is_good = F.col("reason").isNull()
+        with cached(self.with_reason(distinct).withColumn("day", utc_day("ts"))) as rows:
+            self.history.merge(rows.where(is_good), unless_in=[self.quarantine])
+            self.quarantine.merge(rows.where(~is_good), unless_in=[self.history])
+        # The ledger comes last, so a day that it accounts for in full has been stored in full.
+        daily = received.groupBy(_received_day(), *self.ledger_key)
+        self._ledger.merge(daily.agg(F.count("*").alias("deliveries")))
+
+    def catch_up(self, feed: DataFrame, instalments: int = 2) -> None:
+        """Load the days that are not fully loaded yet, in about so many instalments or more."""
+        loaded = self._deliveries("received_day").withColumnRenamed("deliveries", "count")
+        pending = feed.groupBy(_received_day()).count().subtract(loaded)
+        days = dict(sorted(pending.collect()))
+        capacity = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
+        instalments = max(instalments, math.ceil(sum(days.values()) / capacity))
+        for span in batched(days, max(1, math.ceil(len(days) / instalments))):
+            self.load(feed, span[0], span[-1])
+
+    def _by_day(self, name: str, columns: str) -> HistoryTable:
+        schema = f"{columns}, day date"
+        return HistoryTable(self.spark, f"{self.folder}/{name}", schema, self.row_key, "day")
 
+    @property
+    def _ledger(self) -> HistoryTable:
+        """Counts of delivered rows. A day that grows after its load gets a second, higher one."""
+        counts = (*self.ledger_key, "deliveries")
+        schema = ", ".join(["received_day date", *(f"{name} bigint" for name in counts)])
+        folder, keys = f"{self.folder}/deliveries", ("received_day", *counts)
+        return HistoryTable(self.spark, folder, schema, keys, narrow_by="received_day")
 
-def tracking_fault(pitch: Pitch = PITCH) -> Column:
-    """The first of ``TRACKING_FAULTS`` that a row has, if any. A missing stamina is no fault."""
-    return (
-        F.when(~is_located(F.struct("x", "y")), "no_position")
-        .when(~pitch.contains(F.col("x"), F.col("y")), "off_pitch")
-        .when(~F.col("stamina").between(0, FULL_STAMINA), "bad_stamina")
-    )
+    def _deliveries(self, *by: str) -> DataFrame:
+        """The number of loaded ``deliveries``, copies included."""
+        daily = self._ledger.read().groupBy("received_day", *self.ledger_key)
+        latest = daily.agg(F.max("deliveries").alias("deliveries"))
+        return latest.groupBy(*by).agg(F.sum("deliveries").alias("deliveries"))
 
 
-@dataclass(frozen=True)
-class TrackingStore:
-    """The tracking history, its quarantine, and how many rows were delivered per day and match."""
+def _received_day() -> Column:
+    return utc_day("received_at").alias("received_day")
 
-    spark: SparkSession
-    folder: str
-    pitch: Pitch = PITCH
 
-    @property
-    def history(self) -> HistoryTable:
-        schema = f"{TABLES['tracking']}, day date"
-        return HistoryTable(self.spark, f"{self.folder}/history", schema, TRACKING_KEY, "day")
+@dataclass(frozen=True, eq=False)
+class TrackingStore(FeedStore):
+    """Tracking rows, quarantined for the first of ``TRACKING_FAULTS``. No stamina is no fault."""
 
-    @property
-    def quarantine(self) -> HistoryTable:
-        schema = f"{TABLES['tracking']}, reason string, day date"
-        return HistoryTable(self.spark, f"{self.folder}/quarantine", schema, TRACKING_KEY, "day")
+    pitch: Pitch = PITCH
 
-    @property
-    def deliveries(self) -> HistoryTable:
-        return _ledger(self.spark, self.folder, ["match_id"])
+    feed_table = "tracking"
+    row_key = TRACKING_KEY
+    ledger_key = ("match_id",)
 
-    def load(self, feed: DataFrame, first_day: date, last_day: date) -> None:
-        """Load what was received on these days, which must be over."""
-        received = delivered(feed, first_day, last_day)
-        judged = _first_deliveries(received).withColumns(
-            {"day": utc_day("ts"), "reason": tracking_fault(self.pitch)}
+    def with_reason(self, rows: DataFrame) -> DataFrame:
+        reason = (
+            F.when(~is_located(F.struct("x", "y")), "no_position")
+            .when(~self.pitch.contains(F.col("x"), F.col("y")), "off_pitch")
+            .when(~F.col("stamina").between(0, FULL_STAMINA), "bad_stamina")
         )
-        with cached(judged) as rows:
-            self.history.merge(rows.where(F.col("reason").isNull()))
-            self.quarantine.merge(rows.where(F.col("reason").isNotNull()))
-        _record_deliveries(received, self.deliveries)
+        return rows.withColumn("reason", reason)
 
     def report(self) -> DataFrame:
         """For each match, what became of its delivered rows."""
         stored = F.col("reason").isNull()
-        kinds = {f"{fault}_rows": F.col("reason") == fault for fault in TRACKING_FAULTS}
-        kinds["stored_rows"] = stored
-        per_frame = (
+        fates = {f"{fault}_rows": F.col("reason") == fault for fault in TRACKING_FAULTS}
+        fates["stored_rows"] = stored
+        per_match = (
             self.history.read()
             .unionByName(self.quarantine.read(), allowMissingColumns=True)
-            .groupBy("match_id", "frame_id")
+            .groupBy(*FRAME_KEY)
             .agg(
-                *(F.count_if(kind).alias(name) for name, kind in kinds.items()),
+                *(F.count_if(fate).alias(name) for name, fate in fates.items()),
                 F.count_if(stored & ~is_on_time()).alias("late_rows"),
             )
-        )
-        per_match = per_frame.groupBy("match_id").agg(
-            *(F.sum(name).alias(name) for name in kinds),
-            F.count_if(F.col("stored_rows") > 0).alias("stored_frames"),
-            F.sum("late_rows").alias("late_rows"),
-        )
-        received = self.deliveries.read().groupBy("match_id")
-        repeated = F.col("delivered_rows") - sum(map(F.col, kinds))
-        return (
-            received.agg(F.sum("deliveries").alias("delivered_rows"))
-            .join(per_match, "match_id")
-            .select(
-                "match_id",
-                "delivered_rows",
-                repeated.alias("repeated_rows"),
-                *per_match.columns[1:],
+            .groupBy("match_id")
+            .agg(
+                *(F.sum(name).alias(name) for name in fates),
+                F.count_if(F.col("stored_rows") > 0).alias("stored_frames"),
+                F.sum("late_rows").alias("late_rows"),
             )
         )
+        return per_match.join(self._deliveries("match_id"), "match_id").select(
+            "match_id",
+            F.col("deliveries").alias("delivered_rows"),
+            (F.col("deliveries") - sum(map(F.col, fates))).alias("repeated_rows"),
+            *per_match.columns[1:],
+        )
 
 
-def validate_events(events: DataFrame, roster: DataFrame) -> DataFrame:
-    """Add ``status``: ``ok``, or the first thing that the event lacks or gets wrong."""
-    team = F.col("team")
-    to_teammate = (F.col("receiver_team") == team) & (F.col("receiver_id") != F.col("player_id"))
-    to_opponent = F.col("receiver_team") != team
-    receiver_fits = (
-        F.when(actions.is_completed(), to_teammate)
-        .when(actions.is_turnover(), to_opponent)
-        .otherwise(True)
-    )
-    status = (
-        F.when(~F.col("actor_team").eqNullSafe(team), "unknown_actor")
-        .when(~actions.is_carry() & F.col("outcome").isNull(), "no_outcome")
-        .when(~receiver_fits.eqNullSafe(True), "bad_receiver")
-        .when(actions.ended("goal", "wide") & F.col("end_y").isNull(), "no_end_y")
-        .otherwise("ok")
-    )
-    teams = roster.select("player_id", "team")
-    return (
-        events.join(teams.toDF("player_id", "actor_team"), "player_id", "left")
-        .join(teams.toDF("receiver_id", "receiver_team"), "receiver_id", "left")
-        .select(*events.columns, status.alias("status"))
-    )
-
-
-@dataclass(frozen=True)
-class EventStore:
-    """The event history and its quarantine. Every event ends up in exactly one of them."""
-
-    spark: SparkSession
-    folder: str
-
-    def _table(self, name: str) -> HistoryTable:
-        schema = f"{TABLES['match_events']}, status string, event_day date"
-        return HistoryTable(self.spark, f"{self.folder}/{name}", schema, EVENT_KEY, "event_day")
+@dataclass(frozen=True, eq=False)
+class EventStore(FeedStore):
+    """Events, quarantined for the first thing that they lack or that the ``roster`` rules out."""
 
-    @property
-    def history(self) -> HistoryTable:
-        return self._table("history")
+    roster: DataFrame
 
-    @property
-    def quarantine(self) -> HistoryTable:
-        return self._table("quarantine")
+    feed_table = "match_events"
+    row_key = EVENT_KEY
+    ledger_key = EVENT_KEY
 
-    @property
-    def deliveries(self) -> HistoryTable:
-        return _ledger(self.spark, self.folder, EVENT_KEY)
-
-    def load(self, feed: DataFrame, roster: DataFrame, first_day: date, last_day: date) -> None:
-        """Load what was received on these days, which must be over.
-
-        An event keeps its first verdict, even if the roster has changed when it is loaded again.
-        """
-        received = delivered(feed, first_day, last_day)
-        events = _first_deliveries(received).withColumn("event_day", utc_day("ts"))
-        is_ok = F.col("status") == "ok"
-        with cached(validate_events(events, roster)) as rows:
-            self.history.merge(rows.where(is_ok), unless_in=[self.quarantine])
-            self.quarantine.merge(rows.where(~is_ok), unless_in=[self.history])
-        _record_deliveries(received, self.deliveries)
+    def with_reason(self, rows: DataFrame) -> DataFrame:
+        team, receiving_team = F.col("team"), F.col("receiver_team")
+        to_teammate = (receiving_team == team) & (F.col("receiver_id") != F.col("player_id"))
+        receiver_fits = (
+            F.when(actions.is_completed(), to_teammate)
+            .when(actions.is_turnover(), receiving_team != team)
+            .otherwise(True)
+        )
+        reason = (
+            F.when(~F.col("actor_team").eqNullSafe(team), "unknown_actor")
+            .when(~actions.is_carry() & F.col("outcome").isNull(), "no_outcome")
+            .when(~receiver_fits.eqNullSafe(True), "bad_receiver")
+            .when(actions.ended("goal", "wide") & F.col("end_y").isNull(), "no_end_y")
+        )
+        teams = self.roster.select("player_id", "team")
+        return (
+            rows.join(teams.toDF("player_id", "actor_team"), "player_id", "left")
+            .join(teams.toDF("receiver_id", "receiver_team"), "receiver_id", "left")
+            .select(*rows.columns, reason.alias("reason"))
+        )
 
     def report(self) -> DataFrame:
         """Every loaded event with its day, its status and how often it was delivered."""
-        loaded = self.history.read().unionByName(self.quarantine.read())
-        counts = self.deliveries.read().groupBy(*EVENT_KEY)
-        return loaded.select(*EVENT_KEY, "event_day", "status").join(
-            counts.agg(F.sum("deliveries").alias("deliveries")), list(EVENT_KEY)
+        status = F.coalesce("reason", F.lit("ok"))
+        return (
+            self.history.read()
+            .unionByName(self.quarantine.read(), allowMissingColumns=True)
+            .select(*EVENT_KEY, F.col("day").alias("event_day"), status.alias("status"))
+            .join(self._deliveries(*EVENT_KEY), list(EVENT_KEY))
         )

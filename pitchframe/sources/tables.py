@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -60,10 +61,15 @@ class HistoryTable:
             nearby = self._within_range_of(rows)
             known = (table.read().where(nearby).select(*self.keys) for table in filled)
             rows = rows.join(reduce(DataFrame.union, known), list(self.keys), "left_anti")
+        self._append(rows.select(*StructType.fromDDL(self.schema).names))
+
+    def _append(self, rows: DataFrame) -> None:
         partitions = [self.partition] if self.partition else []
         # Rebalancing writes few files per partition and still splits a very large one.
-        new = rows.select(*StructType.fromDDL(self.schema).names).hint("rebalance", *partitions)
-        new.write.partitionBy(partitions).mode("append").parquet(self.folder)
+        writer = rows.hint("rebalance", *partitions).write.partitionBy(partitions)
+        # Hadoop stages all jobs under attempt 0, and would commit a killed job's files with ours.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").parquet(self.folder)
 
     def _within_range_of(self, rows: DataFrame) -> Column:
         """A filter that prunes partitions and row groups, so a merge costs what its rows do."""

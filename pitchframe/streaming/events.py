@@ -16,7 +16,7 @@ from pitchframe.operators.running import BLOCK
 from pitchframe.operators.tallies import block_tallies, match_totals, team_states
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY
 from pitchframe.sources.tables import KeyedTable
-from pitchframe.streaming.feeds import counted
+from pitchframe.streaming.feeds import counted, each_once
 from pitchframe.streaming.job import AppendingJob, Feeds, LiveJob, each_batch
 
 
@@ -70,9 +70,7 @@ class TeamActivity(AppendingJob):
             "turnovers": F.count_if(actions.is_turnover()),
         }
         return (
-            counted(feeds["match_events"])
-            .select(*EVENT_KEY, "ts", "team", "action_type", "outcome")
-            .dropDuplicates([*EVENT_KEY, "ts"])
+            each_once(counted(feeds["match_events"]), *EVENT_KEY, "team", "action_type", "outcome")
             .groupBy("match_id", "team", F.window("ts", self.length, self.slide))
             .agg(*named(counts))
             .select("match_id", "team", F.col("window.start").alias("window_start"), *counts)
@@ -93,26 +91,20 @@ class PassAccuracy(AppendingJob):
 
     def rows(self, feeds: Feeds) -> DataFrame:
         probability = F.col("pass_success_probability")
-        shown = (
-            counted(feeds["prediction_log"], probability.isNotNull())
-            .select(*FRAME_KEY, "ts", probability)
-            .dropDuplicates([*FRAME_KEY, "ts"])
-        )
-        passes = (
-            counted(feeds["match_events"], actions.is_resolved_pass())
-            .select(*EVENT_KEY, "frame_id", "ts", one_if(actions.is_completed()).alias("arrived"))
-            .dropDuplicates([*EVENT_KEY, "ts"])
-        )
+        predictions = counted(feeds["prediction_log"], probability.isNotNull())
+        shown = each_once(predictions, *FRAME_KEY, probability)
+        resolved = counted(feeds["match_events"], actions.is_resolved_pass())
+        passes = each_once(resolved, *EVENT_KEY, "frame_id", "outcome")
         slack = F.lit(self.tolerance)
         belong_together = [
             *(passes[name] == shown[name] for name in FRAME_KEY),
             shown["ts"].between(passes["ts"] - slack, passes["ts"] + slack),
         ]
-        counts = confusion_counts(probability, F.col("arrived"))
+        counts = confusion_counts(probability, one_if(actions.is_completed()))
         figures = {**counts, "pass_accuracy": confusion_rates(counts)["pass_accuracy"]}
         return (
             passes.join(shown, belong_together)
-            .select(passes["ts"], "arrived", probability)
+            .select(passes["ts"], "outcome", probability)
             .groupBy(F.window("ts", "1 hour"))
             .agg(*named(figures))
             .select(F.col("window.start").alias("hour_start"), *figures)

@@ -18,6 +18,8 @@ from pitchframe.streaming.feeds import Inbox
 
 Feeds = Mapping[str, DataFrame]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True, eq=False)
 class LiveJob(ABC):
@@ -46,12 +48,15 @@ class LiveJob(ABC):
 
     def start(self, feeds: Feeds, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with a ``trigger`` such as ``processingTime="5 seconds"``."""
-        return [
-            (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=f"{self.folder}/checkpoints/{name}"
-            )
-            for name, writer in self.writers(feeds).items()
-        ]
+        # State is never coalesced, so unless a number was chosen it gets one partition per core.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, _PARTITIONS, self.spark.conf.get(_PARTITIONS, cores)):
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start(
+                    checkpointLocation=f"{self.folder}/checkpoints/{name}"
+                )
+                for name, writer in self.writers(feeds).items()
+            ]
 
     def catch_up(self, feeds: Feeds) -> None:
         """Process all that has arrived since the last run, and stop."""

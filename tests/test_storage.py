@@ -1,6 +1,7 @@
 """Outputs can be written again, and a stop never leaves half of one in force."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,8 @@ from pitchframe.sources.metrics_json import parse_metrics, read_metrics
 from pitchframe.sources.tables import HistoryTable, KeyedTable, read_table, replace_table
 from tests.comparing import assert_same, run_sql, values
 
+WHOLE_YEAR = (date(2025, 1, 1), date(2025, 12, 31))
+
 
 def failing(rows):
     return rows.where(F.raise_error("stopped").isNull())
@@ -47,6 +50,13 @@ def test_a_history_table_takes_each_key_once(spark, folder):
     assert values(history.read(), "id", by="id") == list(range(40))
 
 
+def test_what_a_killed_merge_left_behind_is_not_added_by_the_next(spark, folder):
+    spark.range(3).write.parquet(f"{folder}/_temporary/0/task_202503030000_0001_m_000000")
+    history = HistoryTable(spark, folder, "id bigint", ["id"])
+    history.merge(spark.range(3))
+    assert values(history.read(), "id", by="id") == [0, 1, 2]
+
+
 def test_upserts_keep_the_newest_row_across_compactions(spark, folder):
     state = KeyedTable(spark, folder, ["key"], precedence=["frame"], compact_every=2)
     changes = [[(1, 5, "a"), (2, 5, "b")], [(1, 4, "older")], [(3, 1, "c")], [(2, 5, "again")], []]
@@ -169,25 +179,40 @@ def test_a_late_row_joins_its_own_day_and_a_later_copy_is_only_counted(spark, ta
     row = dict(x=100, y=100)
     feed = table("tracking", [row, dict(row, delay=200_000), dict(row, frame_id=2, delay=200_000)])
     store = ingest.TrackingStore(spark, folder)
-    for days in ingest.instalments(feed, 2):
-        store.load(feed, *days)
+    store.catch_up(feed)
     assert [path.name for path in Path(store.history.folder).glob("day=*")] == ["day=2025-03-03"]
     report = store.report().first()
     assert (report.stored_rows, report.repeated_rows, report.late_rows) == (2, 1, 1)
 
 
+def test_only_new_and_grown_days_are_loaded_again(spark, table, folder, monkeypatch):
+    rows = [dict(frame_id=frame, x=100, y=100) for frame in (1, 100_000, 100_001)]
+    store, loaded = ingest.TrackingStore(spark, folder), []
+    store.catch_up(table("tracking", rows[:2]))
+
+    def noting_the_days(self, feed, *days):
+        loaded.append(days)
+        ingest.FeedStore.load(self, feed, *days)
+
+    monkeypatch.setattr(ingest.TrackingStore, "load", noting_the_days)
+    for _ in range(2):
+        store.catch_up(table("tracking", rows))
+    assert loaded == [(date(2025, 3, 5), date(2025, 3, 5))]
+    report = store.report().first()
+    assert (report.delivered_rows, report.stored_rows) == (3, 3)
+
+
 def test_copies_of_an_event_are_counted_across_instalments(spark, table, folder):
     feed = table("match_events", [dict(seq=1, delay=delay) for delay in (0, 0, 80_000, 300_000)])
-    store = ingest.EventStore(spark, folder)
-    for days in ingest.instalments(feed, 2) * 2:
-        store.load(feed, table("roster", [{}]), *days)
+    store = ingest.EventStore(spark, folder, table("roster", [{}]))
+    store.catch_up(feed)
+    store.load(feed, *WHOLE_YEAR)
     assert store.history.read().count() == 1
     assert values(store.report(), "status", "deliveries", by="seq") == [("ok", 4)]
 
 
 def test_an_event_keeps_its_verdict_when_the_roster_changes(spark, odd_dir, table, folder):
-    feed, store = load(spark, odd_dir, "match_events"), ingest.EventStore(spark, folder)
-    (days,) = ingest.instalments(feed, 1)
     for roster in (load(spark, odd_dir, "roster"), table("roster")):
-        store.load(feed, roster, *days)
+        store = ingest.EventStore(spark, folder, roster)
+        store.load(load(spark, odd_dir, "match_events"), *WHOLE_YEAR)
     assert_same(store.report(), run_sql(intake_sql.EVENT_VERDICTS, odd_dir))
