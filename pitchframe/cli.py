@@ -115,4 +115,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("pitchframe").setLevel(logging.INFO)
-    options.action(options)
+    try:
+        options.action(options)
+    except (FileNotFoundError, ValueError) as problem:
+        raise SystemExit(f"pitchframe: {problem}") from problem

@@ -10,7 +10,7 @@ TEAMS = ("A", "B")
 
 def by_team(team: Column, for_a: Column | float | str, for_b: Column | float | str) -> Column:
     """One of two values, chosen by ``team``; null without a team."""
-    return F.when(team == "A", for_a).when(team == "B", for_b)
+    return F.when(team.isin("A"), for_a).when(team.isin("B"), for_b)
 
 
 def team_name(team: Column) -> Column:

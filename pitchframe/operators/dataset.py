@@ -36,6 +36,16 @@ def complete_rows(situations: DataFrame) -> DataFrame:
     return situations.where(has_features() & all_of(is_finite(F.col(name)) for name in LABELS))
 
 
+def assemble_features(situations: DataFrame) -> DataFrame:
+    """Add the model's inputs as the array ``features``, and ``labels`` if the table has them."""
+    arrays = {"features": FEATURES}
+    if set(LABELS) <= set(situations.columns):
+        arrays["labels"] = LABELS
+    return situations.withColumns(
+        {name: F.array(*columns).cast("array<double>") for name, columns in arrays.items()}
+    )
+
+
 def label_pass_success(
     situations: DataFrame, id_column: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:

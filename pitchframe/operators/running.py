@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.numeric import all_of, one_if
 
-# A block spans 4,096 positions and a section 262,144 blocks.
+# A block spans 4,096 positions and a section 262,144 blocks. The only window that covers a whole
+# sequence thus sees at most one row for every billion positions.
 BLOCK_BITS = 12
 SECTION_BITS = 18
 

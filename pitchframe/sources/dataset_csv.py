@@ -102,7 +102,7 @@ class UploadStore:
 
     def _table(self, name: str, columns: str) -> HistoryTable:
         folder, schema = f"{self.folder}/{name}", f"file_id bigint, line_no bigint, {columns}"
-        return HistoryTable(self.spark, folder, schema, LINE_KEY, narrow_by="file_id")
+        return HistoryTable(self.spark, folder, schema, LINE_KEY)
 
     @property
     def accepted(self) -> HistoryTable:

@@ -7,8 +7,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -23,7 +27,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetching the listing as one text, "{path,path}", saves several calls into the JVM per name.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    if listing == "{}":
+        return []
+    entries = listing.split(f"{paths[0].getParent().toString().rstrip('/')}/")[1:]
+    return sorted(entry[:-1] for entry in entries)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -89,7 +89,7 @@ class FeedStore(ABC):
         counts = (*self.ledger_key, "deliveries")
         schema = ", ".join(["received_day date", *(f"{name} bigint" for name in counts)])
         folder, keys = f"{self.folder}/deliveries", ("received_day", *counts)
-        return HistoryTable(self.spark, folder, schema, keys, narrow_by="received_day")
+        return HistoryTable(self.spark, folder, schema, keys)
 
     def _deliveries(self, *by: str) -> DataFrame:
         """The number of loaded ``deliveries``, copies included."""

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchframe.functions.numeric import all_of
 from pitchframe.sources import files, versions
 
 _REVISION = "_revision"
@@ -35,8 +33,9 @@ class HistoryTable:
     """A plain Parquet table of facts that never change, with one row per key.
 
     Merging appends the rows whose key is absent. A repeated merge adds nothing, and one that was
-    cut short adds the rest. It looks only at stored rows within the new rows' range of
-    ``partition`` and of ``narrow_by``, two columns on which all copies of a row must agree.
+    cut short adds the rest. It reads only the partitions that the new rows fall into, and in them
+    only their range of ``narrow_by`` or else of the first key. Copies of a row must agree on that
+    column and on ``partition``, a date or integer.
     """
 
     spark: SparkSession
@@ -56,11 +55,8 @@ class HistoryTable:
 
         ``rows`` must be distinct by key. They are read twice, so cache them if they are costly.
         """
-        filled = [one for one in (self, *unless_in) if files.child_names(self.spark, one.folder)]
-        if filled:
-            nearby = self._within_range_of(rows)
-            known = (table.read().where(nearby).select(*self.keys) for table in filled)
-            rows = rows.join(reduce(DataFrame.union, known), list(self.keys), "left_anti")
+        for known in self._keys_near(rows, [table.folder for table in (self, *unless_in)]):
+            rows = rows.join(known, list(self.keys), "left_anti")
         self._append(rows.select(*StructType.fromDDL(self.schema).names))
 
     def _append(self, rows: DataFrame) -> None:
@@ -71,13 +67,23 @@ class HistoryTable:
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder)
 
-    def _within_range_of(self, rows: DataFrame) -> Column:
-        """A filter that prunes partitions and row groups, so a merge costs what its rows do."""
-        names = [name for name in (self.partition, self.narrow_by) if name]
-        if not names:
-            return F.lit(True)
-        ranges = rows.agg(*(F.array(F.min(name), F.max(name)) for name in names)).first()
-        return all_of(F.col(name).between(*ends) for name, ends in zip(names, ranges, strict=True))
+    def _keys_near(self, rows: DataFrame, folders: Sequence[str]) -> Iterator[DataFrame]:
+        """Each folder's keys that might be among ``rows``. Other partitions are not even listed."""
+        stored = {folder: files.child_names(self.spark, folder) for folder in folders}
+        if not any(stored.values()):
+            return
+        narrowing = F.col(self.narrow_by or self.keys[0])
+        partitions = F.collect_set(self.partition) if self.partition else F.array()
+        low, high, touched = rows.agg(F.min(narrowing), F.max(narrowing), partitions).first()
+        wanted = {f"{self.partition}={value}" for value in touched}
+        for folder, names in stored.items():
+            if self.partition:
+                paths = [f"{folder}/{name}" for name in wanted.intersection(names)]
+            else:
+                paths = [folder] if names else []
+            if paths:
+                nearby = self.spark.read.schema(self.schema).option("basePath", folder)
+                yield nearby.parquet(*paths).where(narrowing.between(low, high)).select(*self.keys)
 
 
 @dataclass(frozen=True)

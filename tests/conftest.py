@@ -49,4 +49,4 @@ def table(spark):
 
 @pytest.fixture
 def folder(tmp_path) -> str:
-    return str(tmp_path / "not" / "there" / "yet")
+    return str(tmp_path / "not there" / "yet, either")

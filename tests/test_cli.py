@@ -42,6 +42,11 @@ def test_jobs_are_listed_and_refuse_folders_they_do_not_use(run, odd_dir):
         run("run", "running_score", odd_dir, "--out-dir", "anywhere")
 
 
+def test_a_missing_model_is_reported_plainly(run, folder):
+    with pytest.raises(SystemExit, match="no complete model"):
+        run("advise", 70, 25, 2, 75, 45, "--model-dir", folder)
+
+
 def cluster_session(settings):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
