@@ -70,7 +70,8 @@ def possession_chains(events: DataFrame) -> DataFrame:
         ["seq"],
         through={"chain_no": chain_no},
     )
-    ending = F.when(actions.ended(*CHAIN_ENDINGS), F.col("outcome")).otherwise("open")
+    # Each of these outcomes closes its chain, so it can only be that of the last event.
+    endings = (F.when(F.bool_or(actions.ended(outcome)), outcome) for outcome in CHAIN_ENDINGS)
     return numbered.groupBy("match_id", "chain_no", "team").agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
@@ -78,5 +79,5 @@ def possession_chains(events: DataFrame) -> DataFrame:
         F.count_if(actions.is_completed()).alias("passes_completed"),
         F.count_distinct("player_id").alias("player_count"),
         (F.max_by("elapsed_s", "seq") - F.min_by("elapsed_s", "seq")).alias("duration_s"),
-        F.max_by(ending, "seq").alias("ending"),
+        F.coalesce(*endings, F.lit("open")).alias("ending"),
     )

@@ -6,13 +6,27 @@ import secrets
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchframe.sources import files, versions
 
 _REVISION = "_revision"
+_MOST_IDS_IN_A_FILTER = 20_000
+
+
+def covering(rows: DataFrame, id_column: str) -> Column:
+    """A filter that lets through at least the ids in ``rows``, for a table to be joined to them.
+
+    While there are few ids it names them, so that a small batch skips most of a large table.
+    Beyond that it lets everything through and leaves the work to the join.
+    """
+    ids = rows.select(id_column).dropna().distinct().limit(_MOST_IDS_IN_A_FILTER + 1).toArrow()
+    if len(ids) > _MOST_IDS_IN_A_FILTER:
+        return F.lit(True)
+    listed = ", ".join(f"{value:d}L" for value in ids[0].to_pylist())
+    return F.expr(f"{id_column} IN ({listed})") if listed else F.lit(False)
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -108,14 +122,11 @@ class KeyedTable:
         if number and number % self.compact_every == 0:
             rows = self._newest(self._revisions().unionByName(rows))
         with versions.new_version(self.spark, self.folder, number) as path:
-            rows.write.parquet(path)
+            rows.sortWithinPartitions(*self.keys).write.parquet(path)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that agree with a row of ``matching`` on its key columns."""
-        rows = self._revisions()
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._newest(rows).drop(_REVISION)
+    def read(self) -> DataFrame:
+        """The current rows. A filter on their keys reaches the files."""
+        return self._newest(self._revisions()).drop(_REVISION)
 
     def _revisions(self) -> DataFrame:
         paths = []
@@ -126,5 +137,7 @@ class KeyedTable:
         raise FileNotFoundError(f"there is no complete table in {self.folder}")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*rows.columns), F.struct(*self.precedence, _REVISION))
-        return rows.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
+        content = F.struct(*(name for name in rows.columns if name not in self.keys))
+        newest = F.max_by(content, F.struct(*self.precedence, _REVISION)).alias("newest")
+        found = rows.groupBy(*self.keys).agg(newest)
+        return found.select(*self.keys, "newest.*").select(*rows.columns)

@@ -14,7 +14,7 @@ from pitchframe.operators.boards import last_owners, scoreboard_panels, with_las
 from pitchframe.operators.prediction_log import FIRST_CAPTION
 from pitchframe.operators.tallies import LAST_EVENT_DETAILS, block_tallies, is_finished
 from pitchframe.schemas import FRAME_KEY
-from pitchframe.sources.tables import KeyedTable
+from pitchframe.sources.tables import KeyedTable, covering
 from pitchframe.streaming.events import updated_totals
 from pitchframe.streaming.job import Feeds, LiveJob, each_batch
 from pitchframe.streaming.tracking import LiveAdvice, live_frames
@@ -51,12 +51,15 @@ class LiveBoard(LiveJob):
     def _absorb_events(self, changed: DataFrame, _: int) -> None:
         totals = updated_totals(changed, f"{self.folder}/tallies", self.rules)
         settings = [name for name in self.rules.columns if name != "match_id"]
-        self._totals.upsert(with_last_commentary(totals, self.roster).drop(*settings))
+        receivers = changed.select(F.col("last_event.receiver_id").alias("player_id"))
+        roster = self.roster.where(covering(receivers, "player_id"))
+        self._totals.upsert(with_last_commentary(totals, roster).drop(*settings))
 
     def _absorb_frames(self, frames: DataFrame, _: int) -> None:
         self._advice.absorb(frames)
         tracking = frames.select(*FRAME_KEY, F.inline("players"))
-        self._owners.upsert(last_owners(tracking, self.roster))
+        roster = self.roster.where(covering(tracking, "player_id"))
+        self._owners.upsert(last_owners(tracking, roster))
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         tallies = block_tallies(feeds["match_events"], LAST_EVENT_DETAILS)

@@ -15,7 +15,7 @@ from pitchframe.ml.evaluation import confusion_counts, confusion_rates, named
 from pitchframe.operators.running import BLOCK
 from pitchframe.operators.tallies import block_tallies, match_totals, team_states
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY
-from pitchframe.sources.tables import KeyedTable
+from pitchframe.sources.tables import KeyedTable, covering
 from pitchframe.streaming.feeds import counted, each_once
 from pitchframe.streaming.job import AppendingJob, Feeds, LiveJob, each_batch
 
@@ -24,7 +24,10 @@ def updated_totals(changed: DataFrame, folder: str, rules: DataFrame) -> DataFra
     """Store a batch of ``changed`` tallies, and return the ``match_totals`` of their matches."""
     tallies = KeyedTable(rules.sparkSession, folder, ["match_id", "team", BLOCK])
     tallies.upsert(changed)
-    return match_totals(tallies.read(matching=changed.select("match_id").distinct()), rules)
+    matches = changed.select("match_id").distinct()
+    nearby = covering(matches, "match_id")
+    touched = tallies.read().where(nearby).join(matches, "match_id", "left_semi")
+    return match_totals(touched, rules.where(nearby))
 
 
 @dataclass(frozen=True, eq=False)

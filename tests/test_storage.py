@@ -15,8 +15,8 @@ from pitchframe.sources import ingest, versions
 from pitchframe.sources.dataset_csv import UploadStore, parse_lines, write_dataset
 from pitchframe.sources.inputs import load, small_table
 from pitchframe.sources.metrics_json import parse_metrics, read_metrics
-from pitchframe.sources.tables import HistoryTable, KeyedTable, read_table, replace_table
-from tests.comparing import assert_same, run_sql, values
+from pitchframe.sources.tables import HistoryTable, KeyedTable, covering, read_table, replace_table
+from tests.comparing import assert_same, plan_of, run_sql, values
 
 WHOLE_YEAR = (date(2025, 1, 1), date(2025, 12, 31))
 
@@ -65,6 +65,16 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, folder):
     assert values(state.read(), "text", by="key") == ["a", "again", "c"]
 
 
+def test_a_few_ids_are_looked_up_and_many_are_left_to_the_join(spark, folder):
+    state = KeyedTable(spark, folder, ["id"])
+    state.upsert(spark.range(-5, 30_000).withColumn("value", F.lit(1)))
+    few = state.read().where(covering(spark.range(-1, 2), "id"))
+    assert "PushedFilters: [In(id" in plan_of(few)
+    assert values(few, "id", by="id") == [-1, 0, 1]
+    assert state.read().where(covering(spark.range(25_000), "id")).count() == 30_005
+    assert state.read().where(covering(spark.range(0), "id")).isEmpty()
+
+
 def test_summaries_are_replaced_match_by_match(spark, odd_dir, small_dir, folder):
     first = matches.match_summary(spark, odd_dir, folder).collect()
     matches.match_summary(spark, small_dir, folder)
