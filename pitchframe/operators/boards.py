@@ -37,6 +37,7 @@ COMMENTARY = {
     "goal": "{team} goal after required passes",
     "full_time": "FULL TIME - Red {score_a} - {score_b} Blue",
 }
+OPENING_LINE = "User match setup ready"
 
 # The commentary line as the ball is struck, by how the event goes on to end.
 KICK_COMMENTARY = {
@@ -154,6 +155,16 @@ def with_last_commentary(totals: DataFrame, roster: DataFrame) -> DataFrame:
     return _with_commentary(states, roster).select(*totals.columns, "commentary")
 
 
+def current_commentary() -> Column:
+    """The ``commentary`` of a row of totals, or what is shown while its match has no event yet."""
+    goalless = fill(COMMENTARY["full_time"], score_a=F.lit(0), score_b=F.lit(0))
+    return (
+        F.when(F.col("last_event").isNotNull(), F.col("commentary"))
+        .when(tallies.is_finished(), goalless)
+        .otherwise(OPENING_LINE)
+    )
+
+
 def last_owners(tracking: DataFrame, roster: DataFrame) -> DataFrame:
     """Each match's last tracked ``frame_id`` and the caption of its ``owner``, if it has one."""
     # The greatest of these is the last frame's first carrier in roster order.

@@ -10,7 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.ml.predictor import Predictor
-from pitchframe.operators.boards import last_owners, scoreboard_panels, with_last_commentary
+from pitchframe.operators.boards import (
+    current_commentary,
+    last_owners,
+    scoreboard_panels,
+    with_last_commentary,
+)
 from pitchframe.operators.prediction_log import FIRST_CAPTION
 from pitchframe.operators.tallies import LAST_EVENT_DETAILS, block_tallies, is_finished
 from pitchframe.schemas import FRAME_KEY
@@ -22,7 +27,7 @@ from pitchframe.streaming.tracking import LiveAdvice, live_frames
 
 @dataclass(frozen=True, eq=False)
 class LiveBoard(LiveJob):
-    """Keeps one board per match that has been seen in either feed.
+    """Keeps one board per match that has been set up or seen in either feed.
 
     Each feed has its own query and its own tables, so a stalled feed does not hold up the other.
     The board shows a frame as soon as it starts to arrive and corrects it as the rest comes in.
@@ -73,12 +78,12 @@ class LiveBoard(LiveJob):
             self._totals.read()
             .join(self._owners.read().drop("frame_id"), "match_id", "full")
             .join(self._advice.result(), "match_id", "left")
-            .join(self.rules, "match_id", "left")
+            .join(self.rules, "match_id", "full")
             .select(
                 "match_id",
                 *scoreboard_panels(),
                 F.coalesce("recommended_strategy", F.lit(FIRST_CAPTION)).alias("advice_text"),
-                "commentary",
+                current_commentary().alias("commentary"),
                 F.lit(self.model_status).alias("model_status"),
                 is_finished().alias("finished"),
             )

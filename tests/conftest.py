@@ -42,6 +42,13 @@ def odd_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("learnable-world")
+    odd_world.write(folder, learnable=11_000)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     return table_builder(spark)

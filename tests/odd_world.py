@@ -22,6 +22,7 @@ from tests.building import ACTION_OF, after, arrow_table, untrained_predictor
 
 PLAYERS = {player: "AB"[player % 2] for player in range(-1, 7)}
 MATCHES = (-1, 0, 1, 2, 3, 4, 2**62)
+UNPLAYED_MATCH = 77
 
 _ID_STEPS = (1,) * 24 + (2, 4095, 4096, 70_000, 2**30, 2**41)
 _FRAME_MILLIS = (1, 200, 200, 283, 283, 425, 425, 849, 850, 2000, 2001, 3000, 5000, 5001, 400_000)
@@ -107,6 +108,19 @@ def _situations(random: Random) -> Iterator[dict]:
         yield {"situation_id": 3 * index - 50, **(row if index != 2 else {})}
 
 
+def _learnable_situations(random: Random, count: int) -> Iterator[dict]:
+    for index in range(count):
+        s, d, n, a, m = features = [random.randint(*bounds) for bounds in FEATURE_RANGES.values()]
+        score = 0.36 * s + 0.56 * a - 8.7 * n - 0.23 * d - 0.055 * m + random.gauss(0, 1.5)
+        logit = 2.5 + 0.015 * s + 0.011 * a - 0.11 * d - 0.48 * n - 0.004 * m
+        goal = min(0.96, max(0.02, 1 / (1 + math.exp(-logit))))
+        fatigue = min(0.98, max(0.02, 1 - s / 100 + m / 132 + 0.04 * n + d / 500))
+        row = dict(zip((*FEATURES, *LABELS), (*features, int(score >= 35), goal, fatigue)))
+        if index % 20 == 0:
+            row[random.choice(list(row))] = None
+        yield {"situation_id": index**3 - 500, **row}
+
+
 def _requests(random: Random) -> Iterator[dict]:
     for request_id in range(200):
         row = {name: random.uniform(*bounds) for name, bounds in FEATURE_RANGES.items()}
@@ -177,7 +191,7 @@ def _rules() -> Iterator[dict]:
         (1, 9, 7, 2, 3, 9000.0),
         (2, 999_999, 1, 1, 1, 0.0),
         (3, 0, -1, 4, 4, 14.0),
-        (77, 1, 1, 1, 1, 60.0),
+        (UNPLAYED_MATCH, 1, 1, 1, 1, 60.0),
     ]
     return (dict(zip(("match_id", *SETTINGS, "match_seconds"), row, strict=True)) for row in stored)
 
@@ -193,8 +207,8 @@ def _answers(random: Random) -> Iterator[dict]:
         }
 
 
-def write(folder: Path, seed: int = 3) -> None:
-    """Write all input tables to ``folder``."""
+def write(folder: Path, seed: int = 3, learnable: int = 0) -> None:
+    """Write all tables to ``folder``. Labels are arbitrary, or follow the rules in so many rows."""
     random = Random(seed)
     frames = [frame for match_id in MATCHES for frame in _frames(random, match_id)]
 
@@ -203,6 +217,7 @@ def write(folder: Path, seed: int = 3) -> None:
         copied = timed + random.choices(timed, k=len(timed) // 5) + timed[:1] * 50
         return random.sample(copied, len(copied))
 
+    situations = _learnable_situations(random, learnable) if learnable else _situations(random)
     tables = {
         "tracking": delivered(_tracking(random, frames)),
         "match_events": delivered(_events(random, frames)),
@@ -210,11 +225,12 @@ def write(folder: Path, seed: int = 3) -> None:
         "scoring_requests": delivered(_requests(random)),
         "setup_answers": delivered(_answers(random)),
         "dataset_lines": delivered(_lines(random)),
-        "situations": _situations(random),
+        "situations": situations,
         "training_runs": _runs(random),
         "predictors": _predictors(),
         "roster": _roster(random),
         "match_rules": _rules(),
+        "orders": ({"o_orderkey": key} for key in (-(2**63), *range(-9, 90), 2**63 - 1)),
     }
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

@@ -59,10 +59,10 @@ def test_a_situation_depends_only_on_seed_and_id(spark):
     assert generate_situations(ids).intersect(generate_situations(ids, seed=8)).isEmpty()
 
 
-def test_the_export_holds_what_was_generated(spark, small_dir, folder, caplog):
+def test_the_export_holds_what_was_generated(spark, odd_dir, folder, caplog):
     with caplog.at_level("INFO", "pitchframe"):
-        situations = dataset.generate_dataset_export(spark, small_dir, folder)
-    ids = run_sql("SELECT o_orderkey AS situation_id FROM orders", small_dir)
+        situations = dataset.generate_dataset_export(spark, odd_dir, folder)
+    ids = run_sql("SELECT o_orderkey AS situation_id FROM orders", odd_dir)
     assert_same(situations.select("situation_id"), ids)
     assert_same(read_dataset(spark, folder), situations.drop("situation_id"), rel=0)
     assert f"{len(ids)} situations" in caplog.text

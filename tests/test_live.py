@@ -16,6 +16,7 @@ from pitchframe.streaming.possession import LivePossession
 from pitchframe.streaming.replay import replay
 from pitchframe.streaming.requests import LiveRecommendations
 from pitchframe.streaming.tracking import LiveSituations, LowStaminaAlerts, newest_advice
+from tests import odd_world
 from tests.building import after, untrained_predictor
 from tests.comparing import assert_same, run_sql, values
 
@@ -168,7 +169,11 @@ def test_the_live_board_ends_where_the_batch_jobs_do(spark, odd_dir, folder):
     expected = panels.join(last_lines, "match_id")
 
     found = {row.match_id: row.asDict() for row in board.collect()}
-    assert set(found) == {row.match_id for feed in (events, tracking) for row in feed.collect()}
+    known = (events, tracking, rules)
+    assert set(found) == {row.match_id for rows in known for row in rows.collect()}
+    unplayed = found[odd_world.UNPLAYED_MATCH]
+    assert (unplayed["score_text"], unplayed["minute_text"]) == ("Red 0 - 0 Blue", "Minute 1")
+    assert unplayed["commentary"] == "User match setup ready"
     for row in expected.collect():
         assert row.asDict().items() <= found[row.match_id].items()
     for row in advice.collect():

@@ -46,6 +46,11 @@ def test_no_more_shuffles_than_needed(spark, small_dir, job, shuffles):
     assert plan_of(job(spark, small_dir)).count("Exchange") == shuffles
 
 
+def test_the_top_passers_are_picked_before_their_team_is_gathered(spark, small_dir):
+    plan = plan_of(play.top_passers_over_expected(spark, small_dir))
+    assert re.search("WindowGroupLimit .* Partial", plan)
+
+
 def test_the_network_runs_once_per_row(spark, small_dir):
     assert plan_of(models.advice_vs_action(spark, small_dir)).count("run_network(") == 1
 

@@ -17,13 +17,13 @@ from pitchframe.ml.stages import SituationNetwork, StrategyAdvisor
 from pitchframe.ml.training import Fit, TrainingSettings, fine_tune
 from pitchframe.operators.dataset import FEATURE_RANGES, complete_rows, generate_situations
 from pitchframe.operators.splits import split_three_ways
-from pitchframe.plans import dataset, training
+from pitchframe.plans import dataset, training, training_sql
 from pitchframe.schemas import FEATURES, LABELS
 from pitchframe.sources import versions
 from pitchframe.sources.dataset_csv import read_dataset
 from pitchframe.sources.inputs import load
 from tests.building import untrained_predictor
-from tests.comparing import assert_same
+from tests.comparing import assert_same, run_sql
 
 BRIEF = TrainingSettings(epochs=3)
 
@@ -61,13 +61,15 @@ def test_a_small_generated_table_is_enough_and_everything_is_saved(spark, folder
     )
 
 
-def test_the_metrics_are_those_of_the_saved_model_on_the_test_rows(spark, medium_dir, folder):
-    metrics = training.train_predictor(spark, medium_dir, folder).first()
+@pytest.mark.parametrize("tables", ["learnable_dir", "medium_dir"])
+def test_the_metrics_are_the_saved_models_on_the_test_rows(spark, request, tables, folder):
+    data_dir = request.getfixturevalue(tables)
+    metrics = training.train_predictor(spark, data_dir, folder).first()
     assert_good(metrics)
     assert min(metrics.pass_precision, metrics.pass_recall) >= 0.94
 
-    held_out = dataset.stratified_split(spark, medium_dir).where("subset = 'test'")
-    situations = load(spark, medium_dir, "situations")
+    held_out = dataset.stratified_split(spark, data_dir).where("subset = 'test'")
+    situations = load(spark, data_dir, "situations")
     features, labels = matrices(situations.join(held_out, "situation_id", "semi"))
     outputs = outputs_of(load_predictor(spark, folder), features)
     assert metrics.test_rows == len(labels) == math.ceil(metrics.total_rows / 5)
@@ -95,6 +97,24 @@ def test_training_does_not_depend_on_how_the_input_is_divided(spark, medium_dir)
     np.testing.assert_allclose(scattered.losses, whole.losses, rtol=1e-9)
 
 
+def test_shards_that_are_lost_are_rebuilt_alike(spark, learnable_dir, monkeypatch):
+    situations = load(spark, learnable_dir, "situations")
+    undisturbed, total = workflows.fit_without_test(situations, BRIEF), shards.ShardedRows.total
+
+    def after_losing_the_cache(self, compute):
+        self.packed.unpersist(blocking=True)
+        return total(self, compute)
+
+    monkeypatch.setattr(shards.ShardedRows, "total", after_losing_the_cache)
+    assert (workflows.fit_without_test(situations, BRIEF).losses == undisturbed.losses).all()
+
+
+def test_as_many_situations_are_generated_as_were_ordered(spark, odd_dir, folder):
+    metrics = training.generate_and_train(spark, odd_dir, folder, BRIEF).first()
+    assert (metrics.total_rows, metrics.training_rows, metrics.test_rows) == (101, 80, 21)
+    assert sum(metrics[-4:]) == metrics.test_rows
+
+
 def test_a_stopped_run_goes_on_to_the_same_history(spark, odd_dir, folder, monkeypatch):
     settings = TrainingSettings(epochs=6)
     unbroken = training.fit_network_history(spark, odd_dir, f"{folder}/a", settings).collect()
@@ -141,16 +161,16 @@ def test_unusable_input_is_refused(table, folder):
         workflows.train_predictor(table("situations", [{"situation_id": 1}]), folder)
 
 
-def test_advice_comes_from_a_model_that_is_trained_once(spark, medium_dir, folder):
-    advice = training.load_or_train(spark, medium_dir, folder).toArrow().sort_by("request_id")
-    again = training.load_or_train(spark, medium_dir, folder, replace(BRIEF, seed=1))
+def test_advice_comes_from_a_model_that_is_trained_once(spark, learnable_dir, folder):
+    advice = training.load_or_train(spark, learnable_dir, folder).toArrow().sort_by("request_id")
+    again = training.load_or_train(spark, learnable_dir, folder, replace(BRIEF, seed=1))
     assert again.toArrow().sort_by("request_id").equals(advice)
 
-    requests = load(spark, medium_dir, "scoring_requests").distinct()
+    requests = load(spark, learnable_dir, "scoring_requests").distinct()
     for name, bounds in FEATURE_RANGES.items():
         requests = requests.where(F.col(name).between(*bounds))
     for labels in (dataset.label_goal_fatigue, dataset.label_pass_success):
-        requests = requests.join(labels(spark, medium_dir), "request_id")
+        requests = requests.join(labels(spark, learnable_dir), "request_id")
     both = advice.to_pandas().merge(requests.toArrow().to_pandas(), on="request_id")
     assert both.usable.all()
     assert (both.goal_probability_x - both.goal_probability_y).abs().mean() <= 0.05
@@ -172,8 +192,8 @@ def test_missing_metrics_do_not_retrain(spark, table, folder):
     assert workflows.model_status(spark, folder) == "ANN trained | metrics not found"
 
 
-def test_every_fold_reaches_the_quality(spark, medium_dir):
-    folds = sorted(training.cross_validate_predictor(spark, medium_dir).collect())
+def test_every_fold_reaches_the_quality(spark, learnable_dir):
+    folds = sorted(training.cross_validate_predictor(spark, learnable_dir).collect())
     assert [fold.fold for fold in folds] == [1, 2, 3, 4, 5]
     for fold in folds:
         assert fold.total_rows == sum(other.test_rows for other in folds)
@@ -246,7 +266,20 @@ def test_a_model_learned_from_play_beats_the_base_rate(spark, medium_dir, folder
     base_rate = found.pass_success[~found.is_test].mean()
     error = ((found.pass_success_probability - found.pass_success) ** 2).mean()
     assert error <= 0.96 * ((base_rate - found.pass_success) ** 2).mean()
-    assert len(pass_models.load_pass_model(spark, folder).stages) == 3
+
+
+def test_a_model_from_play_sees_every_measured_pass_but_learns_from_no_test_row(
+    spark, odd_dir, folder
+):
+    expected = run_sql(training_sql.RECORDED_PASSES, odd_dir)
+    found = training.train_pass_model_from_play(spark, odd_dir, folder).toArrow()
+    assert_same(found.select([0, 1, 2]), expected.select([0, 1, 2]))
+
+    learned_from = expected.to_pandas().merge(found.to_pandas()).query("not is_test")
+    _, scaler, _ = pass_models.load_pass_model(spark, folder).stages
+    np.testing.assert_allclose(scaler.mean, learned_from[list(FEATURES)].mean())
+    surprise = learned_from.pass_success - learned_from.pass_success_probability
+    assert surprise.mean() == pytest.approx(0, abs=1e-4)
 
 
 @pytest.mark.parametrize(
