@@ -1,5 +1,7 @@
 """Live jobs hold back what may still change, release their state and survive a stop."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -94,6 +96,16 @@ def test_an_event_counts_once_in_each_of_three_windows(spark, folder, feed):
     assert values(job.result(), "goals", by="window_start") == [1, 1, 1]
 
 
+def test_instalments_are_of_even_size_despite_a_very_late_row(spark, table, folder):
+    job = TeamActivity(spark, folder)
+    rows = [dict(seq=seq) for seq in range(399)] + [dict(seq=399, delay=9_000_000)]
+    windows = replay(job, {"match_events": table("match_events", rows)}, instalments=4)
+    assert sum(values(windows, "event_count", by="window_start")) == 3 * 399
+    delivered = list(Path(job.inbox("match_events").folder).iterdir())
+    assert len(delivered) == 4
+    assert all(90 <= spark.read.parquet(str(path)).count() <= 110 for path in delivered)
+
+
 def test_an_empty_feed_gives_an_empty_table(spark, table, folder):
     job = LiveMatchState(spark, folder, table("match_rules"))
     assert replay(job, {"match_events": table("match_events")}).isEmpty()
