@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.operators.joins import join_summary
 from pitchframe.operators.passing import completed_passes
 from pitchframe.session import checkpointed
 
@@ -39,7 +40,8 @@ def pass_network_rank(
             F.sum(F.when(~made, F.col("count")).otherwise(0)).alias("passes_received"),
         )
     )
-    shares = links.join(players, F.col("passer_id") == F.col("player_id")).select(
+    outgoing = links.withColumnRenamed("passer_id", "player_id")
+    shares = join_summary(outgoing, players, "player_id").select(
         "player_id", "receiver_id", (F.col("count") / F.col("passes_made")).alias("share")
     )
     # An empty link to themselves carries each player, and their earlier ranks, through a sweep.
@@ -71,7 +73,7 @@ def _settle(
     for _ in range(_MOST_CHECKPOINTS):
         history = ranks.withColumnRenamed("rank", names[0])
         for sweep in sweeps:
-            history = history.join(shares, "player_id").groupBy(receiver).agg(*sweep)
+            history = join_summary(shares, history, "player_id").groupBy(receiver).agg(*sweep)
         history = checkpointed(history)
         found = history.agg(*summaries).first()
         if not found.unsettled:

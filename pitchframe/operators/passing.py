@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions import actions
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.functions.tactics import is_exhausted, pass_chance
+from pitchframe.operators.joins import join_summary
 from pitchframe.operators.situations import tracked_events
 from pitchframe.schemas import EVENT_KEY
 
@@ -33,19 +34,21 @@ def pass_network(events: DataFrame) -> DataFrame:
             F.col(returned).alias("return_passes"),
         )
 
-    # Counting both directions of a pair together saves joining the network to itself.
+    # Counting both directions of a pair together saves looking up the way back.
     ends = ("passer_id", "receiver_id")
     upward = F.col("passer_id") < F.col("receiver_id")
     both_ways = F.array(link("low", "high", "up", "down"), link("high", "low", "down", "up"))
-    all_passes = F.sum("passes").over(Window.partitionBy("match_id", "passer_id"))
-    return (
+    links = (
         completed_passes(events)
         .groupBy("match_id", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
         .agg(F.count_if(upward).alias("up"), F.count_if(~upward).alias("down"))
         .select("match_id", F.inline(both_ways))
         .where(F.col("passes") > 0)
-        .withColumn("passer_share", F.col("passes") / all_passes)
     )
+    passer = ("match_id", "passer_id")
+    totals = links.groupBy(*passer).agg(F.sum("passes").alias("all_passes"))
+    share = F.col("passes") / F.col("all_passes")
+    return join_summary(links, totals, *passer).select(*links.columns, share.alias("passer_share"))
 
 
 def completion_by_pressure(

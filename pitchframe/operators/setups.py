@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.clock import match_length
 from pitchframe.functions.numeric import all_of
+from pitchframe.operators.joins import join_summary
 from pitchframe.operators.rules import SETTINGS, setting
 
 # An optional whole number amid any Unicode white space.
@@ -51,12 +52,9 @@ def refused_answers(answers: DataFrame) -> DataFrame:
     decided_at = F.coalesce(
         *(F.when(F.col("prompt") == name, F.col(f"decided.{name}.turn")) for name in SETTINGS)
     )
+    faulty = judge_answers(answers).where(F.col("fault").isNotNull()).drop("value").distinct()
     return (
-        judge_answers(answers)
-        .where(F.col("fault").isNotNull())
-        .select(*answers.columns, "fault")
-        .distinct()
-        .join(_decisions(answers), "match_id")
+        join_summary(faulty, _decisions(answers), "match_id")
         .where(decided_at.isNull() | (_turn() < decided_at))
         .select(*answers.columns, "fault")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pitchframe.functions import actions
 from pitchframe.functions.numeric import one_if
 from pitchframe.ml.evaluation import confusion_counts, confusion_rates, named
+from pitchframe.operators.joins import join_summary
 from pitchframe.operators.running import BLOCK
 from pitchframe.operators.tallies import block_tallies, match_totals, team_states
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY
@@ -26,7 +27,7 @@ def updated_totals(changed: DataFrame, folder: str, rules: DataFrame) -> DataFra
     tallies.upsert(changed)
     matches = changed.select("match_id").distinct()
     nearby = covering(matches, "match_id")
-    touched = tallies.read().where(nearby).join(matches, "match_id", "left_semi")
+    touched = join_summary(tallies.read().where(nearby), matches, "match_id", how="left_semi")
     return match_totals(touched, rules.where(nearby))
 
 

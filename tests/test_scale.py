@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchframe.operators import boards, decisions, possession, spatial, stamina, timeline
+from pitchframe.operators.joins import join_summary
 from pitchframe.plans import dataset, matches, models, play, tracking
 from pitchframe.session import overridden
 from tests.comparing import plan_of
@@ -63,14 +64,27 @@ def test_the_network_runs_once_per_row(spark, small_dir):
         tracking.possession_spells,
         matches.event_commentary,
         matches.full_time,
+        play.pass_network,
     ],
     ids=lambda job: job.__name__,
 )
-def test_running_values_read_their_feed_once(spark, small_dir, as_if_large, job):
+def test_a_feed_that_is_needed_twice_is_read_once(spark, small_dir, as_if_large, job):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", executed_plan(job(spark, small_dir)))
     assert len([scan for scan in scans if "frame_id" in scan or "seq" in scan]) == 1
 
 
+def test_the_join_of_a_hot_key_to_its_summary_is_split(spark, as_if_large):
+    key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 40_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
+    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    with (
+        overridden(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k"),
+        overridden(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k"),
+    ):
+        assert "skew=true" in executed_plan(joined)
+    assert joined.count() == 40_000
+
+
 def test_a_single_endless_match_is_spread_over_all_tasks(spark, table, as_if_large):
     ids = spark.range(4000).select((F.col("id") * 100).alias("id"))
     player = dict(match_id=1, team="A", player_id=1, receiver_id=2, x=9.0, y=9.0, stamina=50.0)
