@@ -61,3 +61,9 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this run named and made itself. Never pass a caller's path."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
