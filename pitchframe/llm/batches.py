@@ -34,15 +34,26 @@ def portions(column: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
-def batch_function(work: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
-    """Make a column function of ``work``, which gets portions sized by its first argument."""
+def in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Recut batches into portions by their ``text`` column."""
+    return (batch[rows] for batch in batches for rows in portions(batch["text"]))
+
+
+def batch_function(
+    work: Callable[..., pa.Array], return_type: str, filtered_on: bool = False
+) -> Callable[..., Column]:
+    """Make a column function of ``work``, which gets portions sized by its first argument.
+
+    Spark computes a result twice if it is both filtered on and kept. ``filtered_on`` prevents that.
+    """
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = [work(*(column[rows] for column in columns)) for rows in portions(columns[0])]
         return pa.concat_arrays(parts)
 
     apply.__name__ = work.__name__
-    return F.arrow_udf(apply, return_type)
+    function = F.arrow_udf(apply, return_type)
+    return function.asNondeterministic() if filtered_on else function
 
 
 def struct_of(**fields: pa.Array | np.ndarray) -> pa.StructArray:

@@ -97,9 +97,14 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The named rows, in the order named."""
-        places = ranges(self.offsets[rows], self.lengths[rows])
+        places = self.places(rows)
         return places.with_values(self.values[places.values])
 
+    def places(self, rows: np.ndarray) -> Ragged:
+        """Where in ``values`` the named rows lie."""
+        starts = self.offsets[:-1][rows]
+        return ranges(starts, self.offsets[1:][rows] - starts)
+
     def expand(self, table: Ragged) -> Ragged:
         """Replace each value by the whole row of ``table`` that it names."""
         taken = table.take(self.values)
