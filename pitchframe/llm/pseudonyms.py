@@ -13,7 +13,7 @@ from collections.abc import Collection
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import batch_function, struct_of
@@ -53,9 +53,17 @@ def restore(
     return _rewrite(docs, _Rewriter(Permutation.from_secret(secret, step=-1), kinds), text_col)
 
 
+def pseudonymized(text: Column | str, secret: str | bytes, kinds: Collection[str] = KINDS) -> Column:
+    """Just the text that ``pseudonymize`` gives."""
+    return F.coalesce(_changes(text, _Rewriter(Permutation.from_secret(secret), kinds))["text"], text)
+
+
+def _changes(text: Column | str, rewriter: _Rewriter) -> Column:
+    return batch_function(rewriter.changes, _RESULT)(F.make_valid_utf8(text))
+
+
 def _rewrite(docs: DataFrame, rewriter: _Rewriter, text_col: str) -> DataFrame:
-    changes = batch_function(rewriter.changes, _RESULT)(F.make_valid_utf8(text_col))
-    return docs.withColumn("pii_spans", changes).withColumns(
+    return docs.withColumn("pii_spans", _changes(text_col, rewriter)).withColumns(
         {text_col: F.coalesce("pii_spans.text", text_col), "pii_spans": F.col("pii_spans.spans")}
     )
 

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm.byte_pairs import BytePairModel
+from pitchframe.llm.jaccard_join import similarity_classes
+from pitchframe.llm.nn_descent import near_duplicate_vectors
 from pitchframe.llm.packing import pack_along_curve
 from pitchframe.llm.pseudonyms import pseudonymize
+from pitchframe.llm.segmentation import PieceModel, decode, encode_n_best
 from pitchframe.llm.sharding import SlotMap
 from pitchframe.llm.storage import Workspace, load, vocabulary_path
 from pitchframe.llm.token_counts import count_tokens
+from pitchframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from pitchframe.session import output_folder
 
 BYTE_PAIR_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 SHARDS = 24
 # Spark hides settings whose name contains "secret" from its logs.
 SECRET_SETTING = "spark.pitchframe.pseudonyms.secret"
@@ -89,3 +94,45 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     model = BytePairModel.load(vocabulary_path(BYTE_PAIR_FILE))
     counted = count_tokens(load(spark, data_dir, "documents"), model)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def is_held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is in the fifth whose labels are kept back to measure a model."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """Fit a toxicity model on those of ``docs`` that are labelled and not held out."""
+    return fit_toxicity(docs, load(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, and the labelled examples behind it."""
+    docs = load(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(docs, data_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "evidence")
+
+
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, where links need nine tenths of their 3-word shingles in common."""
+    return similarity_classes(load(spark, data_dir, "documents"), width=3, threshold=0.9)
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's four best segmentations, and whether the best decodes to the text again."""
+    model = PieceModel.load(vocabulary_path(PIECE_FILE))
+    encoded = encode_n_best(load(spark, data_dir, "documents"), model, n_best=4)
+    return encoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("bigint").alias("n_pieces"),
+        "piece_ids",
+        "score",
+        "alternatives",
+        (decode("piece_ids", model) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, its class, and the audited recall."""
+    found = near_duplicate_vectors(load(spark, data_dir, "embeddings"))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
