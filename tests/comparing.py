@@ -9,16 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchframe.schemas import TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run ``statement`` over the tables in ``data_dir``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
