@@ -67,7 +67,7 @@ class PieceModel:
             elif library.is_unknown(number) or library.is_control(number):
                 surfaces.append(_UNKNOWN_TEXT.encode() if library.is_unknown(number) else b"")
             else:
-                surfaces.append(piece.replace(WORD_MARK, " ").encode())
+                surfaces.append(piece.encode())
                 if not library.is_unused(number):
                     ids[piece] = number
         if any(re.search(f"[^{WORD_MARK}]{WORD_MARK}", piece) for piece in ids):
@@ -126,9 +126,9 @@ class PieceModel:
         known = (ids.values >= 0) & (ids.values < len(self.surfaces))
         surfaces = self.surfaces.to_binary().take(np.where(known, ids.values, self.unknown_id))
         utf8 = Ragged.of_bytes(surfaces)
-        added = " " if self.adds_leading_space else ""
+        added = WORD_MARK if self.adds_leading_space else ""
         texts = [
-            text.tobytes().decode(errors="replace").removeprefix(added)
+            text.tobytes().decode(errors="replace").removeprefix(added).replace(WORD_MARK, " ")
             for text in Ragged(utf8.values, utf8.offsets[ids.offsets])
         ]
         return pa.array(texts, pa.string(), mask=np.asarray(piece_ids.is_null()))
