@@ -5,6 +5,8 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import batched, chain, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +15,28 @@ from pyspark.sql.types import StructType
 from pitchframe.sources import files, versions
 
 _REVISION = "_revision"
-_MOST_IDS_IN_A_FILTER = 20_000
+_RANGES_IN_A_FILTER = 16
+_BUCKETS_PER_DOUBLING = 128
 
 
 def covering(rows: DataFrame, id_column: str) -> Column:
     """A filter that lets through at least the ids in ``rows``, for a table to be joined to them.
 
-    While there are few ids it names them, so that a small batch skips most of a large table.
-    Beyond that it lets everything through and leaves the work to the join.
+    It names a few ranges of ids, which Parquet statistics can use to skip the rest of the table.
+    However many ids there are, they are reduced to a bounded number of buckets by their magnitude,
+    and the ranges are what lies between the widest gaps.
     """
-    ids = rows.select(id_column).dropna().distinct().limit(_MOST_IDS_IN_A_FILTER + 1).toArrow()
-    if len(ids) > _MOST_IDS_IN_A_FILTER:
-        return F.lit(True)
-    listed = ", ".join(f"{value:d}L" for value in ids[0].to_pylist())
-    return F.expr(f"{id_column} IN ({listed})") if listed else F.lit(False)
+    value = F.col(id_column).cast("double")
+    bucket = F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * _BUCKETS_PER_DOUBLING)
+    extremes = rows.groupBy(bucket).agg(F.min(id_column), F.max(id_column)).dropna()
+    spans = sorted((low, high) for _, low, high in extremes.collect())
+    if not spans:
+        return F.lit(False)
+    gaps = ((before, after) for (_, before), (after, _) in pairwise(spans) if after > before + 1)
+    widest = nlargest(_RANGES_IN_A_FILTER - 1, gaps, key=lambda gap: gap[1] - gap[0])
+    bounds = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
+    ranges = (f"{id_column} >= {low}L AND {id_column} <= {high}L" for low, high in batched(bounds, 2))
+    return F.expr(" OR ".join(ranges))
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:
@@ -105,36 +115,61 @@ class KeyedTable:
     """A table of current state, with one row per key, that takes upserts.
 
     An upsert writes only the changed rows, and reading keeps the newest row of each key. Every
-    ``compact_every``-th upsert writes the whole table, so a read never needs more versions than
-    that. A row with lower ``precedence`` columns never replaces one with higher ones.
+    ``compact_every``-th upsert takes in the ones since the last such, and so on in tiers. A row is
+    thus rewritten, and a read opens versions, only logarithmically often in the number of upserts.
+    A row with lower ``precedence`` columns never replaces one with higher ones.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
     precedence: Sequence[str] = ()
-    compact_every: int = 16
+    compact_every: int = 8
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("a compaction must take in at least two upserts")
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``: all of them or, after a stop, none."""
         number = versions.next_number(self.spark, self.folder)
         rows = changes.withColumn(_REVISION, F.lit(number).cast("bigint"))
-        if number and number % self.compact_every == 0:
-            rows = self._newest(self._revisions().unionByName(rows))
-        with versions.new_version(self.spark, self.folder, number) as path:
+        if (span := self._span(number)) > 1:
+            rows = self._newest(self._revisions(number - span + 1, number).unionByName(rows))
+        with versions.new_version(self.spark, self.folder) as path:
             rows.sortWithinPartitions(*self.keys).write.parquet(path)
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on their keys reaches the files."""
-        return self._newest(self._revisions()).drop(_REVISION)
+    def exists(self) -> bool:
+        """Whether there has been an upsert."""
+        return versions.next_number(self.spark, self.folder) > 0
+
+    def read(self, after: DataFrame | None = None) -> DataFrame:
+        """The current rows, or what they would be ``after`` upserting some more.
 
-    def _revisions(self) -> DataFrame:
+        A filter on their keys reaches the files.
+        """
+        number = versions.next_number(self.spark, self.folder)
+        if not number:
+            raise FileNotFoundError(f"there is no complete table in {self.folder}")
+        rows = self._revisions(0, number)
+        if after is not None:
+            rows = rows.unionByName(after.withColumn(_REVISION, F.lit(number)))
+        return self._newest(rows).drop(_REVISION)
+
+    def _span(self, number: int) -> int:
+        """How many upserts, ending with its own, the version ``number`` holds."""
+        span = 1
+        while (number + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return span
+
+    def _revisions(self, first: int, end: int) -> DataFrame:
+        """The rows of the upserts from ``first`` up to, but not including, ``end``."""
         paths = []
-        for version in versions.newest_first(self.spark, self.folder):
-            paths.append(version.path)
-            if version.number % self.compact_every == 0:
-                return self.spark.read.parquet(*paths)
-        raise FileNotFoundError(f"there is no complete table in {self.folder}")
+        while end > first:
+            paths.append(versions.numbered(self.spark, self.folder, end - 1).path)
+            end -= self._span(end - 1)
+        return self.spark.read.parquet(*paths)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         content = F.struct(*(name for name in rows.columns if name not in self.keys))

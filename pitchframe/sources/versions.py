@@ -1,14 +1,15 @@
 """Replacing an output without deleting anything.
 
-A new result goes into a numbered subfolder, which counts only once its marker file is there.
-Readers take the highest marked version. A job that stops halfway therefore leaves the previous
-result in force, and a mistyped output path cannot destroy data. A folder has one writer at a time.
+A new result goes into a subfolder of its own, and counts once a small file with the next number
+names it. Readers take the highest number, which they find by bisection instead of listing a folder
+that grows. A job that stops halfway therefore leaves the previous result in force, and a mistyped
+output path cannot destroy data. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -17,9 +18,6 @@ from pyspark.sql import SparkSession
 
 from pitchframe.sources import files
 
-MARKER = "_COMPLETE"
-_VERSION_NAME = re.compile(r"v(\d{10})-[0-9a-f]{8}")
-
 
 class Version(NamedTuple):
     """A completely written result."""
@@ -28,12 +26,31 @@ class Version(NamedTuple):
     path: str
 
 
+def _pointer(folder: str, number: int) -> str:
+    return f"{folder}/_versions/{number}"
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """The number that the next version will get. The first is 0."""
+
+    def is_unused(number: int) -> bool:
+        return not files.exists(spark, _pointer(folder, number))
+
+    unused = 0
+    while not is_unused(unused):
+        unused = 2 * unused + 1
+    return bisect_left(range(unused), True, lo=(unused + 1) // 2, key=is_unused)
+
+
+def numbered(spark: SparkSession, folder: str, number: int) -> Version:
+    """An existing version."""
+    return Version(number, f"{folder}/{files.read_bytes(spark, _pointer(folder, number)).decode()}")
+
+
 def newest_first(spark: SparkSession, folder: str) -> Iterator[Version]:
     """The complete versions in ``folder``, from the newest down."""
-    for name in reversed(files.child_names(spark, folder)):
-        match = _VERSION_NAME.fullmatch(name)
-        if match and files.exists(spark, f"{folder}/{name}/{MARKER}"):
-            yield Version(int(match[1]), f"{folder}/{name}")
+    for number in reversed(range(next_number(spark, folder))):
+        yield numbered(spark, folder, number)
 
 
 def current(spark: SparkSession, folder: str) -> Version | None:
@@ -49,17 +66,12 @@ def current_path(spark: SparkSession, folder: str) -> str:
     return version.path
 
 
-def next_number(spark: SparkSession, folder: str) -> int:
-    """The number that the next version will get. The first is 0."""
-    version = current(spark, folder)
-    return version.number + 1 if version else 0
-
-
 @contextmanager
-def new_version(spark: SparkSession, folder: str, number: int | None = None) -> Iterator[str]:
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield an unused path, and put it in force if the ``with`` block ends without error."""
-    if number is None:
-        number = next_number(spark, folder)
-    path = f"{folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-    yield path
-    files.write_bytes(spark, f"{path}/{MARKER}", b"")
+    number = next_number(spark, folder)
+    name = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
+    yield f"{folder}/{name}"
+    draft = f"{_pointer(folder, number)}.{name}"
+    files.write_bytes(spark, draft, name.encode())
+    files.move(spark, draft, _pointer(folder, number))
