@@ -12,6 +12,7 @@ from pitchframe.functions.clock import match_minute
 from pitchframe.functions.teams import by_team, other_team, team_name
 from pitchframe.functions.text import fill, or_unknown, percent
 from pitchframe.operators import tallies
+from pitchframe.operators.joins import join_optional
 from pitchframe.operators.prediction_log import last_predictions
 from pitchframe.operators.rules import (
     SETTINGS,
@@ -95,7 +96,7 @@ def _with_line(
     chosen = (F.when(F.col("kind") == key, fill(line, **words)) for key, line in lines.items())
     shirts = roster.select(F.col("player_id").alias("receiver_id"), "shirt_number")
     return (
-        states.join(shirts, "receiver_id", "left")
+        join_optional(states, shirts, "receiver_id", EVENT_KEY)
         .withColumn("kind", kind)
         .withColumn("commentary", F.coalesce(*chosen))
     )
@@ -128,14 +129,23 @@ def kick_commentary(events: DataFrame, rules: DataFrame, roster: DataFrame) -> D
 
 
 def goal_banners(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """The banner for every goal with its minute; ``full_time_text`` only for a deciding one."""
-    scorer = team_name(F.col("team"))
-    return match_states(events.where(actions.is_goal()), rules, "elapsed_s").select(
+    """The banner for every goal with its minute; ``full_time_text`` only for a deciding one.
+
+    A match with no goals to score is over at once. Its full-time banner has a row without ``seq``.
+    """
+    scorer, goalless = team_name(F.col("team")), {"score_a": F.lit(0), "score_b": F.lit(0)}
+    over_at_once = rules.where(is_full_time(**goalless)).select(
+        "match_id",
+        F.lit(1).alias("match_minute"),
+        fill(FULL_TIME_BANNER, **goalless).alias("full_time_text"),
+    )
+    goals = match_states(events.where(actions.is_goal()), rules, "elapsed_s").select(
         *EVENT_KEY,
         match_minute(F.col("elapsed_s"), F.col("match_seconds")).alias("match_minute"),
         *(fill(line, team=scorer).alias(name) for name, line in GOAL_BANNER.items()),
         F.when(_is_deciding_goal(), fill(FULL_TIME_BANNER)).alias("full_time_text"),
     )
+    return goals.unionByName(over_at_once, allowMissingColumns=True)
 
 
 def with_last_commentary(totals: DataFrame, roster: DataFrame) -> DataFrame:

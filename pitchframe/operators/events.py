@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions import actions
 from pitchframe.functions.clock import match_minute, utc_day
 from pitchframe.functions.teams import attack_direction, team_name
+from pitchframe.operators.joins import join_optional
 from pitchframe.operators.rules import passes_per_goal, target_score
 from pitchframe.schemas import EVENT_KEY
 
@@ -35,7 +36,7 @@ def enrich_events(events: DataFrame, roster: DataFrame, rules: DataFrame) -> Dat
         .distinct()
         .join(rules, "match_id", "left")
         .join(actors, "player_id", "left")
-        .join(receivers, "receiver_id", "left")
+        .transform(join_optional, receivers, "receiver_id", EVENT_KEY)
         .select(
             *EVENT_KEY,
             team_name(team).alias("team_name"),

@@ -1,7 +1,9 @@
-"""Joining skewed rows to a summary of themselves."""
+"""Joins that stay spread over the cluster when a key is hot or often null."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "in
     """
     recomputed = {key: F.col(key).bitwiseXOR(0) for key in keys}
     return rows.withColumns(recomputed).join(summary.withColumns(recomputed), list(keys), how)
+
+
+def join_optional(rows: DataFrame, details: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """Left-join ``details`` on an integer ``key`` that many of the ``rows`` lack.
+
+    Those rows would all be shuffled to one task. They travel under a hash of their ``row_id``
+    instead, and still match nothing.
+    """
+    stand_in = F.coalesce(key, F.xxhash64(*row_id))
+    matches = (stand_in == F.col("details_key")) & F.col(key).isNotNull()
+    joined = rows.join(details.withColumnRenamed(key, "details_key"), matches, "left")
+    return joined.drop("details_key")
