@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions import actions
+from pitchframe.functions.clock import match_minute
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.ml.predictor import Predictor
 from pitchframe.ml.scoring import ADVICE, advise
-from pitchframe.operators.decisions import decision_frames
-from pitchframe.operators.frames import at_moments
-from pitchframe.operators.situations import event_situations, feature_frames, with_features
+from pitchframe.operators.dataset import has_features
+from pitchframe.operators.situations import event_situations, measured_decisions, with_minute
 from pitchframe.schemas import TRACKING_KEY
 
 
@@ -23,11 +23,24 @@ def match_advice(
     pitch: Pitch = PITCH,
 ) -> DataFrame:
     """Advice for the ball carrier at every decision moment; null where a feature is unknown."""
-    moments = decision_frames(tracking).select(*TRACKING_KEY)
-    situations = with_features(at_moments(moments, feature_frames(tracking)), roster, rules, pitch)
+    situations = with_minute(measured_decisions(tracking, roster, pitch), rules)
     return advise(situations, predictor).select(*TRACKING_KEY, *ADVICE)
 
 
+def advice_at_match_length(
+    tracking: DataFrame,
+    roster: DataFrame,
+    match_seconds: float,
+    predictor: Predictor,
+    pitch: Pitch = PITCH,
+) -> DataFrame:
+    """``match_advice`` with one length for all matches, the minute, and whether a row is usable."""
+    minute = match_minute(F.col("elapsed_s"), F.lit(float(match_seconds)))
+    situations = measured_decisions(tracking, roster, pitch).withColumn("match_minute", minute)
+    usable = has_features().alias("usable")
+    return advise(situations, predictor).select(*TRACKING_KEY, "match_minute", usable, *ADVICE)
+
+
 def advice_vs_action(
     events: DataFrame,
     tracking: DataFrame,

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchframe.operators.possession import timed_frames
+from pitchframe.operators.frames import frame_owners
+from pitchframe.operators.possession import with_millis
 from pitchframe.operators.running import BLOCK
 from pitchframe.operators.stepwise import with_stepwise
 from pitchframe.schemas import FRAME_KEY
@@ -89,17 +90,23 @@ def decision_frames(tracking: DataFrame, interval_millis: int = DECISION_MILLIS)
 
     The timer stands still while the ball is loose, and a change of carrier does not reset it.
     """
+    return decisions_among(frame_owners(tracking).drop("team"), interval_millis)
+
+
+def decisions_among(frames: DataFrame, interval_millis: int = DECISION_MILLIS) -> DataFrame:
+    """``decision_frames`` from one row per frame with its ``owner_id``. Other columns are kept."""
     if interval_millis < 1:
         raise ValueError("the interval between decisions must be at least a millisecond")
+    kept = [name for name in frames.columns if name not in (*FRAME_KEY, "owner_id")]
     owned = (
-        timed_frames(tracking)
+        with_millis(frames)
         .where(F.col("owner_id").isNotNull())
-        .select(*FRAME_KEY, BLOCK, F.col("owner_id").alias("player_id"), "elapsed_s", "millis")
+        .select(*FRAME_KEY, BLOCK, F.col("owner_id").alias("player_id"), *kept, "millis")
     )
     timer = DecisionTimer(interval_millis)
     step = F.greatest("millis", F.lit(0))
     return (
         with_stepwise(owned, ["match_id"], "frame_id", step, timer, "decision_no")
         .where(F.col("decision_no") > 0)
-        .select(*FRAME_KEY, "decision_no", "player_id", "elapsed_s")
+        .select(*FRAME_KEY, "decision_no", "player_id", *kept)
     )

@@ -18,19 +18,26 @@ from pitchframe.schemas import FRAME_KEY
 
 
 def assemble_frames(
-    tracking: DataFrame, player_columns: Sequence[str] = (), frame_columns: Sequence[str] = ()
+    tracking: DataFrame,
+    player_columns: Sequence[str] = (),
+    frame_columns: Sequence[str] = (),
+    keys: Sequence[str] = FRAME_KEY,
 ) -> DataFrame:
     """One row per frame with its distinct ``players``: id, team, position and ``player_columns``.
 
-    ``frame_columns`` are those that all rows of a frame share. A stream is also grouped by its
-    watermarked ``ts``, so that frames can be closed.
+    ``frame_columns`` are those that all rows of a frame share. A stream needs its watermarked
+    ``ts`` among the ``keys``, so that frames can be closed.
     """
-    keys = (*FRAME_KEY, "ts") if tracking.isStreaming else FRAME_KEY
     player = F.struct("player_id", "team", "x", "y", *player_columns)
     shared = (F.min(name).alias(name) for name in frame_columns)
     return tracking.groupBy(*keys).agg(F.collect_set(player).alias("players"), *shared)
 
 
+def rows_at(tracking: DataFrame, moments: DataFrame) -> DataFrame:
+    """The tracking rows of the frames that ``moments`` name, so that only those get assembled."""
+    return tracking.join(moments.select(*FRAME_KEY), list(FRAME_KEY), "left_semi")
+
+
 def _located_against(team: Column) -> Column:
     return F.filter("players", lambda other: (other["team"] != team) & is_located(other))
 
@@ -57,6 +64,17 @@ def each_carrier(frames: DataFrame) -> DataFrame:
     )
 
 
+def owner() -> Column:
+    """The one of a frame's ``players`` who owns the ball, as in ``frame_owners``; null if loose."""
+    return F.array_min(F.filter("players", lambda one: one["has_ball"]))
+
+
+def with_owner(frames: DataFrame) -> DataFrame:
+    """Every frame once, with its ``owner`` as the ``player`` and their located ``opponents``."""
+    owned = frames.withColumn("player", owner())
+    return owned.withColumn("opponents", _located_against(F.col("player.team")))
+
+
 def at_moments(moments: DataFrame, frames: DataFrame, keep_untracked: bool = False) -> DataFrame:
     """Like ``each_player``, for the frame and ``player_id`` that each of ``moments`` names."""
     how, explode = ("left", F.explode_outer) if keep_untracked else ("inner", F.explode)

@@ -31,11 +31,14 @@ def possession_spells(tracking: DataFrame) -> DataFrame:
 
 
 def timed_frames(tracking: DataFrame) -> DataFrame:
-    """``frame_owners`` with ``millis``, the time since the match's previous frame or else 0."""
+    """The ``frame_owners``, ``with_millis``."""
+    return with_millis(frame_owners(tracking))
+
+
+def with_millis(frames: DataFrame) -> DataFrame:
+    """Add ``millis`` to one row per frame: the time since the match's previous frame, or else 0."""
     now = whole_millis(F.col("elapsed_s"))
-    frames = with_running(
-        frame_owners(tracking), ["match_id"], ["frame_id"], before={"previous": Latest(now)}
-    )
+    frames = with_running(frames, ["match_id"], ["frame_id"], before={"previous": Latest(now)})
     return frames.withColumn("millis", now - F.coalesce("previous", now)).drop("previous")
 
 
