@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pitchframe.functions import actions
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.functions.tactics import goal_probability
 from pitchframe.functions.teams import other_team
-from pitchframe.operators.frames import assemble_frames, at_moments, closest_opponent
+from pitchframe.operators.frames import assemble_frames, at_moments, closest_opponent, rows_at
 from pitchframe.operators.running import Latest, with_running
 from pitchframe.operators.situations import event_situations
 from pitchframe.operators.spatial import acting_keeper
@@ -37,7 +39,7 @@ def shot_blocker(events: DataFrame, tracking: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        at_moments(blocked, assemble_frames(tracking), keep_untracked=True)
+        at_moments(blocked, assemble_frames(rows_at(tracking, blocked)), keep_untracked=True)
         .withColumn("nearest", closest_opponent(F.col("player")))
         .select(
             *EVENT_KEY,
@@ -49,15 +51,51 @@ def shot_blocker(events: DataFrame, tracking: DataFrame) -> DataFrame:
     )
 
 
-def wide_shot_restarts(events: DataFrame, tracking: DataFrame, pitch: Pitch = PITCH) -> DataFrame:
-    """Who restarts play after each wide shot: the defenders' acting keeper, if tracked."""
+def wide_shot_restarts(
+    events: DataFrame,
+    tracking: DataFrame,
+    pitch: Pitch = PITCH,
+    longest_flight: timedelta = timedelta(seconds=5),
+) -> DataFrame:
+    """Who should restart play after each wide shot, beside who did.
+
+    The restart is the first frame within ``longest_flight`` after the shot in which the defending
+    ``team`` has the ball. ``keeper_id`` is its acting keeper by then, and ``recorded_id`` the player
+    tracked with the ball. Where no restart was tracked, these are null.
+    """
+    flight = longest_flight // timedelta(microseconds=1)
+    period = F.floor(F.unix_micros("ts") / flight)
     wide = (
         events.where(actions.is_wide())
-        .select(*EVENT_KEY, "frame_id", other_team(F.col("team")).alias("team"))
+        .select(*EVENT_KEY, "ts", other_team(F.col("team")).alias("team"))
         .distinct()
     )
-    restarts = wide.join(acting_keeper(tracking, pitch), [*FRAME_KEY, "team"], "left")
-    return restarts.select(*EVENT_KEY, "team", "keeper_id")
+    # A flight ends in the period in which it began or in the next, which makes this an equi-join.
+    flights = wide.withColumn("period", F.explode(F.array(period, period + 1)))
+    touches = tracking.where("has_ball").select(
+        "match_id",
+        "team",
+        period.alias("period"),
+        F.unix_micros("ts").alias("touched"),
+        F.struct("frame_id", F.col("player_id").alias("recorded_id")).alias("touch"),
+    )
+    restarts = (
+        flights.join(touches, ["match_id", "team", "period"])
+        .where((F.col("touched") - F.unix_micros("ts")).between(1, flight))
+        .groupBy(*EVENT_KEY, "team")
+        .agg(F.min("touch").alias("touch"))
+        .select(*EVENT_KEY, "team", "touch.*")
+    )
+    keepers = acting_keeper(rows_at(tracking, restarts), pitch)
+    tracked = restarts.join(keepers, [*FRAME_KEY, "team"], "left")
+    return wide.join(tracked, [*EVENT_KEY, "team"], "left").select(
+        *EVENT_KEY,
+        "team",
+        F.col("frame_id").alias("restart_frame_id"),
+        "keeper_id",
+        "recorded_id",
+        (F.col("keeper_id") == F.col("recorded_id")).alias("agrees"),
+    )
 
 
 def expected_goals(

@@ -81,11 +81,16 @@ SELECT match_id, seq, receiver_id AS recorded_id, opponent_id AS nearest_id,
 FROM played LEFT JOIN nearest USING (match_id, frame_id, player_id) WHERE outcome = 'blocked'
 """
 
-WIDE_SHOT_RESTARTS = f"""{WITH_ALL_ROWS}
-SELECT e.match_id, seq, if(e.team = 'A', 'B', 'A') AS team, keeper_id
-FROM played e LEFT JOIN ({ACTING_KEEPERS}) k
-    ON k.match_id = e.match_id AND k.frame_id = e.frame_id AND k.team <> e.team
-WHERE outcome = 'wide'
+WIDE_SHOT_RESTARTS = f"""{WITH_ALL_ROWS},
+restarts AS (
+    SELECT e.match_id, seq, if(e.team = 'A', 'B', 'A') AS team, t.frame_id, t.player_id
+    FROM played e LEFT JOIN tracked t ON t.match_id = e.match_id AND t.team <> e.team AND has_ball
+        AND t.ts > e.ts AND t.ts <= e.ts + INTERVAL 5 SECOND
+    WHERE outcome = 'wide'
+    QUALIFY row_number() OVER (PARTITION BY e.match_id, seq ORDER BY t.frame_id, t.player_id) = 1)
+SELECT match_id, seq, team, frame_id AS restart_frame_id, keeper_id, player_id AS recorded_id,
+    keeper_id = player_id AS agrees
+FROM restarts LEFT JOIN ({ACTING_KEEPERS}) USING (match_id, frame_id, team)
 """
 
 EXPECTED_GOALS = f"""{WITH_ALL_ROWS}
