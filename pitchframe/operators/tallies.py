@@ -36,13 +36,23 @@ def of_team(total: str, team: str) -> Column:
     return F.coalesce(f"{total}_{team.lower()}", F.lit(0))
 
 
+def event_blocks(events: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """The distinct events of each match, team and block, with what tallies need and ``details``."""
+    rows = events.select(*EVENT_KEY, "team", "action_type", "outcome", *details)
+    return pack_blocks(rows, ["match_id", "team"], "seq")
+
+
 def block_tallies(events: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """Count the distinct events of each match, team and block. Works on a stream as well.
+    """The tallies of the ``event_blocks``."""
+    return tally_blocks(event_blocks(events, details))
+
+
+def tally_blocks(blocks: DataFrame) -> DataFrame:
+    """Count the events in each of the ``event_blocks``.
 
     ``passes_before_goal`` holds, for each goal in the block, the block's completed passes before
-    it. ``last_event`` is the block's last event, with the columns named in ``details``.
+    it. ``last_event`` is the block's last event, with its details.
     """
-    rows = events.select(*EVENT_KEY, "team", "action_type", "outcome", *details)
     counts = (
         F.size(F.filter(MEMBERS, counted)).cast("bigint").alias(name)
         for name, counted in _COUNTED.items()
@@ -53,7 +63,7 @@ def block_tallies(events: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     goal_places = F.array_compact(
         F.transform(build_up, lambda event, place: F.when(actions.is_goal(event), place))
     )
-    return pack_blocks(rows, ["match_id", "team"], "seq").select(
+    return blocks.select(
         "match_id",
         "team",
         BLOCK,

@@ -50,13 +50,14 @@ def build_session(
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session the settings the jobs rely on, except those its owner has set."""
-    for name, value in (JOB_DEFAULTS | ({} if _is_local(spark) else CLUSTER_DEFAULTS)).items():
+    for name, value in (JOB_DEFAULTS | ({} if is_local(spark) else CLUSTER_DEFAULTS)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
@@ -82,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not _is_local(spark):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pitchframe-"))
     return spark.sparkContext.getCheckpointDir()

@@ -17,10 +17,11 @@ from pitchframe.operators.boards import (
     with_last_commentary,
 )
 from pitchframe.operators.prediction_log import FIRST_CAPTION
-from pitchframe.operators.tallies import LAST_EVENT_DETAILS, block_tallies, is_finished
+from pitchframe.operators.tallies import LAST_EVENT_DETAILS, is_finished
 from pitchframe.schemas import FRAME_KEY
 from pitchframe.sources.tables import KeyedTable, covering
 from pitchframe.streaming.events import updated_totals
+from pitchframe.streaming.feeds import counted
 from pitchframe.streaming.job import Feeds, LiveJob, each_batch
 from pitchframe.streaming.tracking import LiveAdvice, live_frames
 
@@ -31,6 +32,7 @@ class LiveBoard(LiveJob):
 
     Each feed has its own query and its own tables, so a stalled feed does not hold up the other.
     The board shows a frame as soon as it starts to arrive and corrects it as the rest comes in.
+    All that depends on the rules is worked out on reading, so panels and commentary always agree.
     """
 
     roster: DataFrame
@@ -39,6 +41,8 @@ class LiveBoard(LiveJob):
     model_status: str
     pitch: Pitch = PITCH
 
+    watermarked = ("tracking",)
+
     @property
     def _totals(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/totals", ["match_id"])
@@ -53,12 +57,10 @@ class LiveBoard(LiveJob):
             self.spark, self.folder, self.roster, self.rules, self.predictor, self.pitch
         )
 
-    def _absorb_events(self, changed: DataFrame, _: int) -> None:
-        totals = updated_totals(changed, f"{self.folder}/tallies", self.rules)
+    def _absorb_events(self, events: DataFrame, _: int) -> None:
+        totals = updated_totals(events, self.folder, self.rules, LAST_EVENT_DETAILS)
         settings = [name for name in self.rules.columns if name != "match_id"]
-        receivers = changed.select(F.col("last_event.receiver_id").alias("player_id"))
-        roster = self.roster.where(covering(receivers, "player_id"))
-        self._totals.upsert(with_last_commentary(totals, roster).drop(*settings))
+        self._totals.upsert(totals.drop(*settings))
 
     def _absorb_frames(self, frames: DataFrame, _: int) -> None:
         self._advice.absorb(frames)
@@ -67,18 +69,29 @@ class LiveBoard(LiveJob):
         self._owners.upsert(last_owners(tracking, roster))
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
-        tallies = block_tallies(feeds["match_events"], LAST_EVENT_DETAILS)
         return {
-            "events": each_batch(tallies, self._absorb_events, "update"),
+            "events": each_batch(feeds["match_events"], self._absorb_events),
             "tracking": each_batch(live_frames(feeds["tracking"]), self._absorb_frames, "update"),
         }
 
     def result(self) -> DataFrame:
-        return (
+        return self._boards(self._owners.read(), self._advice.result())
+
+    def result_at_end(self, recordings: Feeds) -> DataFrame:
+        # Nothing is held back but rows dated ahead, which are all newer than the latest advice.
+        recent = self._advice.since_last_advice(recordings["tracking"])
+        owners = self._owners.read(after=last_owners(counted(recent), self.roster))
+        return self._boards(owners, self._advice.result_at_end(recordings))
+
+    def _boards(self, owners: DataFrame, advice: DataFrame) -> DataFrame:
+        matches = (
             self._totals.read()
-            .join(self._owners.read().drop("frame_id"), "match_id", "full")
-            .join(self._advice.result(), "match_id", "left")
+            .join(owners.drop("frame_id"), "match_id", "full")
             .join(self.rules, "match_id", "full")
+        )
+        return (
+            with_last_commentary(matches, self.roster)
+            .join(advice, "match_id", "left")
             .select(
                 "match_id",
                 *scoreboard_panels(),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -13,30 +14,46 @@ from pitchframe.functions import actions
 from pitchframe.functions.numeric import one_if
 from pitchframe.ml.evaluation import confusion_counts, confusion_rates, named
 from pitchframe.operators.joins import join_summary
-from pitchframe.operators.running import BLOCK
-from pitchframe.operators.tallies import block_tallies, match_totals, team_states
+from pitchframe.operators.running import BLOCK, MEMBERS, block_of
+from pitchframe.operators.tallies import event_blocks, match_totals, tally_blocks, team_states
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY
+from pitchframe.session import cached
 from pitchframe.sources.tables import KeyedTable, covering
 from pitchframe.streaming.feeds import counted, each_once
-from pitchframe.streaming.job import AppendingJob, Feeds, LiveJob, each_batch
+from pitchframe.streaming.job import Feeds, LiveJob, WindowedJob, each_batch
 
 
-def updated_totals(changed: DataFrame, folder: str, rules: DataFrame) -> DataFrame:
-    """Store a batch of ``changed`` tallies, and return the ``match_totals`` of their matches."""
-    tallies = KeyedTable(rules.sparkSession, folder, ["match_id", "team", BLOCK])
-    tallies.upsert(changed)
-    matches = changed.select("match_id").distinct()
-    nearby = covering(matches, "match_id")
-    touched = join_summary(tallies.read().where(nearby), matches, "match_id", how="left_semi")
-    return match_totals(touched, rules.where(nearby))
+def updated_totals(
+    events: DataFrame, folder: str, rules: DataFrame, details: Sequence[str] = ()
+) -> DataFrame:
+    """Add a batch of ``events`` to the blocks in ``folder``; return their matches' ``match_totals``.
+
+    Only the blocks that the batch falls into are read, tallied and written again. Of the other
+    blocks of its matches, only the tallies are read. Adding an event twice changes nothing.
+    """
+    key = ["match_id", "team", BLOCK]
+    blocks = KeyedTable(events.sparkSession, f"{folder}/blocks", key)
+    tallies = KeyedTable(events.sparkSession, f"{folder}/tallies", key)
+    touched = events.select("match_id", "team", block_of("seq").alias(BLOCK)).distinct()
+    nearby = covering(events, "match_id")
+    if blocks.exists():
+        stored = blocks.read().where(nearby).join(touched, key, "left_semi")
+        known = stored.select("match_id", "team", F.inline(MEMBERS))
+        events = known.unionByName(events.select(*known.columns))
+    with cached(event_blocks(events, details)) as changed:
+        blocks.upsert(changed)
+        tallies.upsert(tally_blocks(changed))
+    matches = touched.select("match_id").distinct()
+    current = join_summary(tallies.read().where(nearby), matches, "match_id", how="left_semi")
+    return match_totals(current, rules.where(nearby))
 
 
 @dataclass(frozen=True, eq=False)
 class LiveMatchState(LiveJob):
     """Keeps both teams' score, progress and statistics current, however late an event arrives.
 
-    State is keyed by block of events rather than by match, so no key grows without bound and a
-    late event reopens one block only. As no event is ever too late, no block is ever released.
+    As no event is ever too late, events are kept in a table of blocks and the stream has no state.
+    No row of that table grows without bound, and a late event reopens one block only.
     """
 
     rules: DataFrame
@@ -45,25 +62,25 @@ class LiveMatchState(LiveJob):
     def table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/state", ["match_id", "team"])
 
-    def _absorb(self, changed: DataFrame, _: int) -> None:
-        totals = updated_totals(changed, f"{self.folder}/tallies", self.rules)
-        self.table.upsert(team_states(totals))
+    def _absorb(self, events: DataFrame, _: int) -> None:
+        self.table.upsert(team_states(updated_totals(events, self.folder, self.rules)))
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
-        return {"state": each_batch(block_tallies(feeds["match_events"]), self._absorb, "update")}
+        return {"state": each_batch(feeds["match_events"], self._absorb)}
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
 @dataclass(frozen=True, eq=False)
-class TeamActivity(AppendingJob):
+class TeamActivity(WindowedJob):
     """Appends what each team did in every sliding window in which it acted."""
 
     length: str = "30 seconds"
     slide: str = "10 seconds"
 
     watermarked = ("match_events",)
+    window_start = "window_start"
 
     def rows(self, feeds: Feeds) -> DataFrame:
         counts = {
@@ -82,7 +99,7 @@ class TeamActivity(AppendingJob):
 
 
 @dataclass(frozen=True, eq=False)
-class PassAccuracy(AppendingJob):
+class PassAccuracy(WindowedJob):
     """Appends an hourly confusion matrix of the shown pass probabilities against pass outcomes.
 
     A prediction and a pass pair up if they share a frame and lie within ``tolerance`` of each
@@ -92,6 +109,11 @@ class PassAccuracy(AppendingJob):
     tolerance: timedelta = timedelta(minutes=1)
 
     watermarked = ("prediction_log", "match_events")
+    window_start = "hour_start"
+
+    @property
+    def lookback(self) -> timedelta:
+        return self.tolerance
 
     def rows(self, feeds: Feeds) -> DataFrame:
         probability = F.col("pass_success_probability")

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitchframe.functions.clock import utc_day
-from pitchframe.session import cached, overridden
-from pitchframe.sources.tables import HistoryTable
+from pitchframe.session import cached, is_local, overridden
+from pitchframe.sources import files
+from pitchframe.sources.tables import HistoryTable, replace_table
 from pitchframe.streaming.feeds import Inbox
 
 Feeds = Mapping[str, DataFrame]
@@ -26,12 +29,17 @@ class LiveJob(ABC):
     """Streaming queries that keep their checkpoints and their output in ``folder``.
 
     Feeds are streaming DataFrames from any source, by the name of their table.
+
+    Streaming state is cut into ``state_partitions``, which the first start fixes for the life of
+    the checkpoint. The default is ``spark.sql.shuffle.partitions``, whatever executors happen to be
+    there. Only a local session in which that is unset gets one partition per core instead.
     """
 
     spark: SparkSession
     folder: str
+    state_partitions: int | None = field(default=None, kw_only=True)
 
-    # The feeds whose watermark holds output back until it is final.
+    # The feeds that are read under a watermark, and so must arrive in order of delivery.
     watermarked: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
@@ -42,15 +50,23 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """The output so far."""
 
+    def result_at_end(self, recordings: Feeds) -> DataFrame:
+        """The output if the feeds ended with ``recordings``, with which the job has caught up.
+
+        A job that holds output back adds that from the last recorded rows. Its state is untouched.
+        """
+        return self.result()
+
     def inbox(self, table: str) -> Inbox:
         """The job's own folder for a feed, for when it has no other source."""
         return Inbox(self.spark, f"{self.folder}/inbox/{table}", table)
 
     def start(self, feeds: Feeds, **trigger: str | bool) -> list[StreamingQuery]:
         """Start or resume the job, with a ``trigger`` such as ``processingTime="5 seconds"``."""
-        # State is never coalesced, so unless a number was chosen it gets one partition per core.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with overridden(self.spark, _PARTITIONS, self.spark.conf.get(_PARTITIONS, cores)):
+        partitions = self.state_partitions or self.spark.conf.get(_PARTITIONS, None)
+        if not partitions and is_local(self.spark):
+            partitions = self.spark.sparkContext.defaultParallelism
+        with overridden(self.spark, _PARTITIONS, partitions or self.spark.conf.get(_PARTITIONS)):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
                     checkpointLocation=f"{self.folder}/checkpoints/{name}"
@@ -68,9 +84,31 @@ class LiveJob(ABC):
             for query in queries:
                 query.stop()
 
+    def watermark_micros(self, query: str, batch_id: int) -> int:
+        """The watermark under which a batch runs, which Spark logs before it starts the batch."""
+        entry = files.read_bytes(self.spark, f"{self.folder}/checkpoints/{query}/offsets/{batch_id}")
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
+
+    def provisional(self, rows: DataFrame) -> DataFrame:
+        """Store output that later rows may still change, in place of the last such."""
+        return replace_table(rows, f"{self.folder}/provisional")
+
+
+def later_than(time: Column, micros: int | None) -> Column:
+    """Whether ``time`` is after ``micros``. Every time is after ``None``."""
+    return F.lit(True) if micros is None else time > F.timestamp_micros(F.lit(micros))
 
-class AppendingJob(LiveJob):
-    """A job whose rows are final once written. Spark's file sink writes each exactly once."""
+
+class WindowedJob(LiveJob):
+    """A job that appends time windows once they are final. Spark's file sink writes each once."""
+
+    # The output column with the start of the window.
+    window_start: ClassVar[str]
+
+    @property
+    def lookback(self) -> timedelta:
+        """How long before its start a row can still bear on a window."""
+        return timedelta()
 
     @abstractmethod
     def rows(self, feeds: Feeds) -> DataFrame:
@@ -83,6 +121,14 @@ class AppendingJob(LiveJob):
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/rows")
 
+    def result_at_end(self, recordings: Feeds) -> DataFrame:
+        # Windows become final in order of time, so those after the last written one are open.
+        written, start = self.result(), F.col(self.window_start)
+        last = written.agg(F.max(F.unix_micros(start))).first()[0]
+        is_recent = later_than(F.col("ts") + F.lit(self.lookback), last)
+        recent = {table: rows.where(is_recent) for table, rows in recordings.items()}
+        return written.union(self.provisional(self.rows(recent).where(later_than(start, last))))
+
 
 @dataclass(frozen=True)
 class TimedTable:
@@ -112,18 +158,29 @@ class TimedTable:
         """All rows so far."""
         return self._history.read().drop("micros", "day")
 
+    def last_micros(self) -> int | None:
+        """The latest time in the table, if it has rows. Only its last day is read."""
+        days = [name for name in files.child_names(self.spark, self.folder) if name.startswith("day=")]
+        if not days:
+            return None
+        last_day = self.spark.read.schema("micros bigint").parquet(f"{self.folder}/{days[-1]}")
+        return last_day.agg(F.max("micros")).first()[0]
+
 
 def each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    even_if_empty: bool = False,
 ) -> DataStreamWriter:
     """A writer that computes each batch once and gives it to ``handle``, which must be repeatable.
 
-    Empty batches are skipped, except for the first, which lets ``handle`` create its tables.
+    Empty batches are normally skipped, except for the first, which lets ``handle`` create its tables.
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            if rows.count() or batch_id == 0:
+            if rows.count() or batch_id == 0 or even_if_empty:
                 # Stateful queries switch adaptive execution off. The count has committed their
                 # state, and what follows is batch work whose skewed joins need splitting.
                 with overridden(rows.sparkSession, "spark.sql.adaptive.enabled", True):

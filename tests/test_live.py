@@ -2,6 +2,9 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -11,16 +14,47 @@ from pitchframe.ml.training import TrainingSettings
 from pitchframe.operators import boards, setups
 from pitchframe.operators.situations import build_situations
 from pitchframe.plans import live, live_sql
+from pitchframe.sources import versions
 from pitchframe.sources.inputs import load_all
 from pitchframe.sources.tables import HistoryTable, KeyedTable, read_table
+from pitchframe.streaming.board import LiveBoard
 from pitchframe.streaming.events import LiveMatchState, PassAccuracy, TeamActivity
-from pitchframe.streaming.possession import LivePossession
 from pitchframe.streaming.replay import replay
 from pitchframe.streaming.requests import LiveRecommendations
-from pitchframe.streaming.tracking import LiveSituations, LowStaminaAlerts, newest_advice
+from pitchframe.streaming.spells import LivePossession, LowStaminaAlerts
+from pitchframe.streaming.tracking import LiveSituations, newest_advice
 from tests import odd_world
-from tests.building import after, untrained_predictor
+from tests.building import after, arrow_table, untrained_predictor
 from tests.comparing import assert_same, run_sql, values
+from tests.statements import STATED_JOBS
+
+LIVE_JOBS = [job for job in STATED_JOBS if job.__module__ == live.__name__]
+CUT = 2995
+
+
+@pytest.fixture(scope="module")
+def growing(odd_dir, tmp_path_factory):
+    """The awkward league as received until ``CUT``, and then whole.
+
+    In one more match, the cut falls inside a frame, a spell, an episode of exhaustion and a window,
+    and between a pass and its prediction.
+    """
+    seconds = [dict(match_id=9, frame_id=second) for second in range(CUT - 700, CUT + 9)]
+    carrier = dict(player_id=2, x=500.0, y=300.0, stamina=9.0, has_ball=True)
+    marker = dict(player_id=1, team="B", x=510.0, y=300.0, delay=3)
+    added = {
+        "tracking": [frame | player for frame in seconds for player in (carrier, marker)],
+        "match_events": [dict(at, seq=at["frame_id"], outcome="completed") for at in seconds],
+        "prediction_log": [dict(at, pass_success_probability=0.9, delay=3) for at in seconds],
+    }
+    early, whole = (tmp_path_factory.mktemp(name) for name in ("early", "whole"))
+    for path in Path(odd_dir).iterdir():
+        rows = pa.concat_tables([pq.read_table(path), arrow_table(path.stem, added.get(path.stem, []))])
+        pq.write_table(rows, whole / path.name)
+        if "received_at" in rows.column_names:
+            rows = rows.filter(pc.field("received_at") <= after(CUT))
+        pq.write_table(rows, early / path.name)
+    return str(early), str(whole)
 
 
 @pytest.fixture
@@ -114,11 +148,58 @@ def test_an_empty_feed_gives_an_empty_table(spark, table, folder):
 def test_a_backfilled_job_can_go_on_live(spark, table, folder, feed):
     job = TeamActivity(spark, folder)
     archive = table("match_events", [dict(seq=10), dict(seq=5000)])
-    assert replay(job, {"match_events": archive}, close=False).count() == 3
+    assert replay(job, {"match_events": archive}).count() == 6
+    assert job.result().count() == 3
     feed(job, now=9000, match_events=[dict(seq=5001)])
     assert values(job.result(), "event_count", by="window_start") == [1, 1, 1, 2, 2, 2]
 
 
+@pytest.mark.parametrize("job", LIVE_JOBS, ids=lambda job: job.__name__)
+def test_a_second_run_takes_what_the_feed_has_gained(spark, growing, folder, job):
+    for data_dir in growing:
+        assert_same(job(spark, data_dir, folder), run_sql(STATED_JOBS[job], data_dir))
+
+
+def test_a_row_slipped_into_the_past_is_counted_or_refused_but_never_lost(spark, table, folder):
+    known, tied, backdated = (dict(seq=seq, frame_id=at, outcome="goal") for seq, at in enumerate((9, 9, 1)))
+    watermarked = TeamActivity(spark, f"{folder}/activity")
+    patient = LiveMatchState(spark, f"{folder}/state", table("match_rules"))
+
+    def goals(job, *rows):
+        return replay(job, {"match_events": table("match_events", rows)}).agg(F.max("goals")).first()[0]
+
+    assert goals(watermarked, known) == goals(patient, known) == 1
+    assert goals(watermarked, known, tied) == 2
+    assert goals(patient, known, tied, backdated) == 3
+    with pytest.raises(ValueError, match="has changed"):
+        goals(watermarked, known, tied, backdated)
+
+
+def test_match_state_keeps_nothing_in_the_stream_and_rewrites_one_block(spark, table, folder, feed):
+    job = LiveMatchState(spark, folder, table("match_rules"))
+    history = [dict(match_id=match, seq=seq) for match in range(5) for seq in (1, 5000, 9000)]
+    assert feed(job, match_events=history) == 0
+    assert feed(job, match_events=[dict(match_id=3, seq=5001)]) == 0
+    for part in ("blocks", "tallies"):
+        assert values(read_table(spark, f"{folder}/{part}"), "match_id", "block", by="block") == [(3, 1)]
+    assert versions.current(spark, job.table.folder).number == 1
+
+
+def test_the_number_of_state_partitions_can_be_chosen(spark, folder, feed):
+    feed(TeamActivity(spark, folder, state_partitions=3), match_events=[dict(seq=1)])
+    assert len(list(Path(folder, "checkpoints/rows/state/0").glob("[0-9]*"))) == 3
+
+
+def test_commentary_and_finished_agree_after_the_rules_change(spark, table, folder):
+    goal = table("match_events", [dict(seq=1, outcome="goal")])
+    expected = {1: ("FULL TIME - Red 1 - 0 Blue", True), 2: ("Red goal after required passes", False)}
+    for target, shown in expected.items():
+        rules = table("match_rules", [dict(red_target_score=target, blue_target_score=0)])
+        job = LiveBoard(spark, folder, table("roster"), rules, untrained_predictor(), "untrained")
+        board = replay(job, {"match_events": goal, "tracking": table("tracking")})
+        assert values(board, "commentary", "finished", by="match_id") == [shown]
+
+
 def test_predictions_and_passes_pair_up_in_either_order(spark, folder, feed):
     job = PassAccuracy(spark, folder)
     likely, arrives = dict(pass_success_probability=0.5), dict(outcome="completed")
@@ -164,8 +245,10 @@ def test_a_stop_between_write_and_commit_loses_and_repeats_nothing(
     assert_same(job(spark, odd_dir, folder), run_sql(statement, odd_dir))
 
 
-def test_the_live_board_ends_where_the_batch_jobs_do(spark, odd_dir, folder):
-    board = live.live_match_board(spark, odd_dir, folder, TrainingSettings(epochs=2))
+def test_a_restarted_live_board_ends_where_the_batch_jobs_do(spark, growing, folder):
+    early_dir, odd_dir = growing
+    live.live_match_board(spark, early_dir, folder, TrainingSettings(epochs=2))
+    board = live.live_match_board(spark, odd_dir, folder)
     names = ("match_events", "tracking", "roster", "match_rules", "setup_answers")
     events, tracking, roster, stored, answers = load_all(spark, odd_dir, *names)
     rules = setups.merge_answers(stored, answers)
