@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -20,17 +22,25 @@ from pitchframe.session import checkpointed
 from pitchframe.sources import versions
 from pitchframe.sources.inputs import small_table
 
+log = logging.getLogger(__name__)
+
 
-def logistic_baseline(situations: DataFrame) -> DataFrame:
-    """The maximum-likelihood logistic rule for ``pass_success``, on unscaled features."""
+def logistic_baseline(situations: DataFrame, most_passes: int = 40) -> DataFrame:
+    """The maximum-likelihood logistic rule for ``pass_success``, on unscaled features.
+
+    If it has not converged after ``most_passes``, as when the classes can be separated perfectly,
+    the last estimate is returned with a warning.
+    """
     rows = complete_rows(situations)
     terms = ("intercept", *FEATURES)
     coefficients = [None] * len(terms)
     if count := rows.count():
         assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
         # Newton's method gets there in about a dozen passes, several times fewer than L-BFGS.
-        newton = GeneralizedLinearRegression(family="binomial", labelCol="pass_success", maxIter=40)
-        model = newton.fit(assembled)
+        newton = GeneralizedLinearRegression(family="binomial", labelCol="pass_success")
+        model = newton.setMaxIter(most_passes).fit(assembled)
+        if model.summary.numIterations >= most_passes:
+            log.warning("the logistic rule has not converged in %d passes", most_passes)
         coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     return small_table(
         situations.sparkSession,
