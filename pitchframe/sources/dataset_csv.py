@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchframe.functions.numeric import all_of
 from pitchframe.schemas import DATASET, FEATURES, LABELS
 from pitchframe.session import cached
-from pitchframe.sources import versions
+from pitchframe.sources import files
 from pitchframe.sources.tables import HistoryTable
 
 COLUMNS = (*FEATURES, *LABELS)
@@ -26,6 +27,8 @@ WHOLE_NUMBER_RANGES = {
     "pass_success": (0, 1),
 }
 
+_CURRENT, _MARKER = "current", "_DATASET_EXPORT"
+
 _PADDING = " \t\r"
 _WHOLE_NUMBER = r"\A-?[0-9]++\z"
 _DECIMAL_NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
@@ -36,17 +39,31 @@ _PROBABILITY = r"\A(0++(\.[0-9]++)?|0*+1(\.0++)?|-0++(\.0++)?)\z"
 def write_dataset(situations: DataFrame, folder: str) -> str:
     """Export the features and labels, with a header and no id, in place of any earlier export.
 
-    Returns the folder that holds just the new files.
+    The files are always in ``<folder>/current``, which is returned. They are written on the side
+    and swapped in when complete. The earlier export moves to ``<folder>/_retired``, which readers
+    skip for its underscore. Nothing else in ``folder`` is touched.
     """
-    with versions.new_version(situations.sparkSession, folder) as path:
-        situations.select(*COLUMNS).write.csv(path, header=True)
-    return path
+    spark, current, name = situations.sparkSession, f"{folder}/{_CURRENT}", uuid.uuid4().hex
+    replacing = files.exists(spark, current)
+    if replacing and not files.exists(spark, f"{current}/{_MARKER}"):
+        raise FileExistsError(f"{current} is in the way, and is not an earlier export")
+    staged, retired = f"{folder}/_staged/{name}", f"{folder}/_retired/{name}"
+    situations.select(*COLUMNS).write.csv(staged, header=True)
+    files.write_bytes(spark, f"{staged}/{_MARKER}", b"")
+    if replacing:
+        files.make_folder(spark, f"{folder}/_retired")
+        files.move(spark, current, retired)
+    try:
+        files.move(spark, staged, current)
+    finally:
+        if replacing and not files.exists(spark, current):
+            files.move(spark, retired, current)
+    return current
 
 
 def read_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Read the current export in ``folder``. A damaged line is an error, not a row of nulls."""
-    path = versions.current_path(spark, folder)
-    return spark.read.csv(path, schema=DATASET, header=True, mode="FAILFAST")
+    return spark.read.csv(f"{folder}/{_CURRENT}", schema=DATASET, header=True, mode="FAILFAST")
 
 
 def _field(name: str) -> Column:
