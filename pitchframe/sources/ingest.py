@@ -20,9 +20,10 @@ from pitchframe.functions import actions
 from pitchframe.functions.clock import is_on_time, utc_day
 from pitchframe.functions.geometry import PITCH, Pitch, is_located
 from pitchframe.functions.tactics import FULL_STAMINA
+from pitchframe.operators.joins import join_optional
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY, TABLES, TRACKING_KEY
 from pitchframe.session import cached
-from pitchframe.sources.tables import HistoryTable
+from pitchframe.sources.tables import HistoryTable, KeyedTable
 
 TRACKING_FAULTS = ("no_position", "off_pitch", "bad_stamina")
 
@@ -32,7 +33,7 @@ _ROWS_PER_CORE = 10_000_000
 
 @dataclass(frozen=True, eq=False)
 class FeedStore(ABC):
-    """A feed's history, its quarantine, and a ledger of how many rows came on each day."""
+    """A feed's history, its quarantine, a ledger of deliveries, and their number on each day."""
 
     spark: SparkSession
     folder: str
@@ -57,22 +58,25 @@ class FeedStore(ABC):
         """Load what was received on these UTC days. A row that is known keeps its first verdict."""
         start = datetime.combine(first_day, time(), UTC)
         end = datetime.combine(last_day + timedelta(1), time(), UTC)
-        received = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+        instalment = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
         content = [name for name in feed.columns if name != "received_at"]
-        distinct = received.groupBy(*content).agg(F.min("received_at").alias("received_at"))
         is_good = F.col("reason").isNull()
-        with cached(self.with_reason(distinct).withColumn("day", utc_day("ts"))) as rows:
-            self.history.merge(rows.where(is_good), unless_in=[self.quarantine])
-            self.quarantine.merge(rows.where(~is_good), unless_in=[self.history])
-        # The ledger comes last, so a day that it accounts for in full has been stored in full.
-        daily = received.groupBy(_received_day(), *self.ledger_key)
-        self._ledger.merge(daily.agg(F.count("*").alias("deliveries")))
+        with cached(instalment) as received:
+            distinct = received.groupBy(*content).agg(F.min("received_at").alias("received_at"))
+            with cached(self.with_reason(distinct).withColumn("day", utc_day("ts"))) as rows:
+                self.history.merge(rows.where(is_good), unless_in=[self.quarantine])
+                self.quarantine.merge(rows.where(~is_good), unless_in=[self.history])
+            daily = received.groupBy(_received_day(), *self.ledger_key)
+            self._ledger.merge(daily.agg(F.count("*").alias("deliveries")))
+            # The counts come last, so a day that they account for in full has been stored in full.
+            self._loaded_days.upsert(_rows_per_day(received))
 
     def catch_up(self, feed: DataFrame, instalments: int = 2) -> None:
         """Load the days that are not fully loaded yet, in about so many instalments or more."""
-        loaded = self._deliveries("received_day").withColumnRenamed("deliveries", "count")
-        pending = feed.groupBy(_received_day()).count().subtract(loaded)
+        pending = _rows_per_day(feed)
+        if self._loaded_days.exists():
+            pending = pending.subtract(self._loaded_days.read())
         days = dict(sorted(pending.collect()))
         capacity = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
         instalments = max(instalments, math.ceil(sum(days.values()) / capacity))
@@ -89,7 +93,11 @@ class FeedStore(ABC):
         counts = (*self.ledger_key, "deliveries")
         schema = ", ".join(["received_day date", *(f"{name} bigint" for name in counts)])
         folder, keys = f"{self.folder}/deliveries", ("received_day", *counts)
-        return HistoryTable(self.spark, folder, schema, keys)
+        return HistoryTable(self.spark, folder, schema, keys, "received_day")
+
+    @property
+    def _loaded_days(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/loaded-days", ["received_day"])
 
     def _deliveries(self, *by: str) -> DataFrame:
         """The number of loaded ``deliveries``, copies included."""
@@ -102,6 +110,10 @@ def _received_day() -> Column:
     return utc_day("received_at").alias("received_day")
 
 
+def _rows_per_day(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(_received_day()).count()
+
+
 @dataclass(frozen=True, eq=False)
 class TrackingStore(FeedStore):
     """Tracking rows, quarantined for the first of ``TRACKING_FAULTS``. No stamina is no fault."""
@@ -173,9 +185,10 @@ class EventStore(FeedStore):
             .when(actions.ended("goal", "wide") & F.col("end_y").isNull(), "no_end_y")
         )
         teams = self.roster.select("player_id", "team")
+        receivers = teams.toDF("receiver_id", "receiver_team")
         return (
             rows.join(teams.toDF("player_id", "actor_team"), "player_id", "left")
-            .join(teams.toDF("receiver_id", "receiver_team"), "receiver_id", "left")
+            .transform(join_optional, receivers, "receiver_id", EVENT_KEY)
             .select(*rows.columns, reason.alias("reason"))
         )
 

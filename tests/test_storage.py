@@ -11,12 +11,14 @@ from pitchframe.ml.runs import read_reports
 from pitchframe.operators.rules import SETTINGS
 from pitchframe.plans import dataset, dataset_sql, intake, intake_sql, matches, runs, runs_sql
 from pitchframe.schemas import FEATURES, LABELS, METRICS
-from pitchframe.sources import ingest, versions
+from pitchframe.sources import files, ingest, versions
 from pitchframe.sources.dataset_csv import UploadStore, parse_lines, write_dataset
 from pitchframe.sources.inputs import load, small_table
 from pitchframe.sources.metrics_json import parse_metrics, read_metrics
 from pitchframe.sources.tables import HistoryTable, KeyedTable, covering, read_table, replace_table
+from pitchframe.sources.workspace import Workspace
 from tests.comparing import assert_same, plan_of, run_sql, values
+from tests.event_log import logged_stages
 
 WHOLE_YEAR = (date(2025, 1, 1), date(2025, 12, 31))
 
@@ -65,16 +67,37 @@ def test_upserts_keep_the_newest_row_across_compactions(spark, folder):
     assert values(state.read(), "text", by="key") == ["a", "again", "c"]
 
 
-def test_a_few_ids_are_looked_up_and_many_are_left_to_the_join(spark, folder):
+def test_compaction_leaves_older_tiers_alone_and_lists_no_folder(spark, folder, monkeypatch):
+    monkeypatch.delattr(files, "child_names")
+    state, written = KeyedTable(spark, folder, ["id"], compact_every=2), []
+    for number in range(7):
+        state.upsert(spark.range(number, number + 1))
+        written.append(read_table(spark, folder).count())
+    assert written == [1, 2, 1, 4, 1, 2, 1]
+    assert values(state.read(), "id", by="id") == list(range(7))
+
+
+def test_a_batch_of_any_size_reads_only_its_ranges_of_ids(spark, folder):
     state = KeyedTable(spark, folder, ["id"])
-    state.upsert(spark.range(-5, 30_000).withColumn("value", F.lit(1)))
-    few = state.read().where(covering(spark.range(-1, 2), "id"))
-    assert "PushedFilters: [In(id" in plan_of(few)
-    assert values(few, "id", by="id") == [-1, 0, 1]
-    assert state.read().where(covering(spark.range(25_000), "id")).count() == 30_005
+    state.upsert(spark.range(-5, 60_000).withColumn("value", F.lit(1)))
+    far = small_table(spark, [[-(2**63)], [59_000], [2**63 - 1], [None]], "id bigint")
+    for count in (0, 3, 25_000):
+        wanted = state.read().where(covering(spark.range(-1, count - 1).union(far), "id"))
+        assert "PushedFilters: [Or(" in plan_of(wanted)
+        assert values(wanted, "id", by="id") == [*range(-1, count - 1), 59_000]
+    scattered = spark.range(0, 60_000, 701)
+    assert scattered.where(covering(scattered, "id")).count() == scattered.count()
     assert state.read().where(covering(spark.range(0), "id")).isEmpty()
 
 
+def test_a_workspace_keeps_only_what_results_need(spark):
+    with Workspace(spark, "test") as workspace:
+        stored, kept, released = workspace.store(spark.range(1)), *map(workspace.keep, [spark.range(2)] * 2)
+        paths = [table.inputFiles()[0] for table in (stored, kept, released)]
+        workspace.release(released)
+    assert [files.exists(spark, path) for path in paths] == [False, True, False]
+
+
 def test_summaries_are_replaced_match_by_match(spark, odd_dir, small_dir, folder):
     first = matches.match_summary(spark, odd_dir, folder).collect()
     matches.match_summary(spark, small_dir, folder)
@@ -89,6 +112,25 @@ def test_an_export_is_plain_csv(table, folder):
     assert file.read_text().splitlines() == [header, "70,,,,,,0.30000000000000004,", ",,,,,,,"]
 
 
+def test_an_export_replaces_the_last_one_unless_it_fails(spark, table, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    first, second = (table("situations", [dict(stamina=value)] * value) for value in (3, 2))
+    paths = {write_dataset(rows, str(tmp_path)) for rows in (first, second)}
+    with pytest.raises(Exception, match="stopped"):
+        write_dataset(failing(first), str(tmp_path))
+    assert paths == {f"{tmp_path}/current"}
+    everything = dict(path=str(tmp_path), recursiveFileLookup=True, pathGlobFilter="*.csv")
+    for source in (dict(path=paths.pop()), everything):
+        assert values(spark.read.csv(**source, header=True), "stamina", by="stamina") == ["2", "2"]
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_an_export_does_not_displace_what_it_did_not_write(table, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        write_dataset(table("situations"), str(tmp_path))
+
+
 @pytest.mark.parametrize(
     "job, statement",
     [
@@ -212,6 +254,30 @@ def test_only_new_and_grown_days_are_loaded_again(spark, table, folder, monkeypa
     assert (report.delivered_rows, report.stored_rows) == (3, 3)
 
 
+def test_an_instalment_reads_the_feed_once(spark, table, folder):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    feed = table("match_events", [dict(seq=seq) for seq in range(10)])
+    store = ingest.EventStore(spark, folder, table("roster", [{}]))
+    store.load(feed.mapInArrow(counting, feed.schema), *WHOLE_YEAR)
+    assert reads.value == store.report().count() == 10
+
+
+def test_catching_up_with_nothing_new_reads_no_ledger(spark, odd_dir, folder, tmp_path):
+    feed = load(spark, odd_dir, "match_events")
+    store = ingest.EventStore(spark, folder, load(spark, odd_dir, "roster"))
+    store.catch_up(feed)
+    with logged_stages(spark, tmp_path) as stages:
+        store.catch_up(feed)
+    days = len(list(Path(folder, "deliveries").glob("received_day=*")))
+    assert sum(task.scanned for tasks in stages for task in tasks) == feed.count() + days
+
+
 def test_copies_of_an_event_are_counted_across_instalments(spark, table, folder):
     feed = table("match_events", [dict(seq=1, delay=delay) for delay in (0, 0, 80_000, 300_000)])
     store = ingest.EventStore(spark, folder, table("roster", [{}]))
