@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.functions.clock import LONGEST_FRAME_MILLIS, match_phase, whole_millis
-from pitchframe.functions.geometry import distance, squared_distance
-from pitchframe.functions.numeric import clip, one_if
+from pitchframe.functions.geometry import distance
 from pitchframe.functions.tactics import EXHAUSTED_BELOW, FULL_STAMINA, is_exhausted
-from pitchframe.operators.running import BLOCK, Latest, Total, with_running
+from pitchframe.operators.running import MEMBERS, Latest, pack_blocks, with_running
 from pitchframe.operators.situations import with_minute
-from pitchframe.operators.stepwise import with_stepwise
+from pitchframe.operators.stepwise import replay_blocks
 from pitchframe.schemas import TRACKING_KEY
 
 # Stamina gained per second when running with the ball, running without it, and resting.
@@ -28,6 +27,7 @@ STILL_SQUARED_DISTANCE = 3.0
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 _APPEARANCE = ["match_id", "player_id"]
+_MOMENT = ("x", "y", "elapsed_s", "has_ball")
 
 
 @dataclass(frozen=True)
@@ -75,6 +75,90 @@ class Reservoir:
         return levels
 
 
+@dataclass(frozen=True)
+class StaminaEstimate:
+    """A ``StepRule`` whose steps are a block's tracking rows of one player, in any order.
+
+    A state is the level, which is ``None`` before the first reading, and the last moment. A block
+    cannot know its first change, which depends on the moment before it. So its transition has its
+    ``first`` and ``last`` moments, what its other changes do to a level (``rest``), and the level
+    that it ends with if it is entered without one (``fresh``).
+    """
+
+    still: float
+    reservoir: Reservoir = Reservoir(FULL_STAMINA)
+
+    start = (None, None)
+    result_type = "double"
+    transition_type = (
+        "struct<first: array<double>, last: array<double>, fresh: double, "
+        f"rest: {Reservoir.transition_type}>"
+    )
+
+    def summarize(self, steps: dict[str, np.ndarray]) -> dict:
+        order, moments = _in_frame_order(steps)
+        changes = self._changes(moments)
+        fresh = _from_first_reading(changes, steps["stamina"][order])
+        return {
+            "first": moments[0].tolist(),
+            "last": moments[-1].tolist(),
+            "fresh": None if np.isnan(fresh).all() else self.reservoir.replay(0.0, _known(fresh))[-1],
+            "rest": self.reservoir.summarize(_known(changes)),
+        }
+
+    def compose(self, first: dict, second: dict) -> dict:
+        return {
+            "first": first["first"],
+            "last": second["last"],
+            "fresh": self.advance((first["fresh"], first["last"]), second)[0],
+            "rest": self.reservoir.compose(first["rest"], self._whole(first["last"], second)),
+        }
+
+    def advance(self, state: tuple, transition: dict) -> tuple:
+        level, last = state
+        if level is None:
+            return transition["fresh"], transition["last"]
+        return self.reservoir.advance(level, self._whole(last, transition)), transition["last"]
+
+    def replay(self, state: tuple, steps: dict[str, np.ndarray]) -> np.ndarray:
+        """The level at each row, or NaN where its change is unknown."""
+        (level, last), (order, moments) = state, _in_frame_order(steps)
+        if level is None:
+            changes = _from_first_reading(self._changes(moments), steps["stamina"][order])
+        else:
+            changes = self._changes(np.vstack([last, moments]))[1:]
+        levels = self.reservoir.replay(level or 0.0, _known(changes))
+        return np.where(np.isnan(changes), np.nan, levels)[np.argsort(order)]
+
+    def _whole(self, before: list[float], transition: dict) -> dict:
+        """What all of a stretch does to a level, given the moment ``before`` it."""
+        entry = _known(self._changes(np.array([before, transition["first"]])))
+        return self.reservoir.compose(self.reservoir.summarize(entry), transition["rest"])
+
+    def _changes(self, moments: np.ndarray) -> np.ndarray:
+        """The change that leads to each moment; unknown for the first."""
+        along, across, seconds, _ = np.diff(moments, axis=0, prepend=np.nan).T
+        moved = along**2 + across**2
+        effort = np.where(moments[:, 3], CARRYING_RATE, RUNNING_RATE)
+        rate = np.where(moved <= self.still, RESTING_RATE, effort)
+        return np.where(np.isnan(moved), 0.0, rate) * seconds
+
+
+def _in_frame_order(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(rows["frame_id"])
+    return order, np.column_stack([rows[name] for name in _MOMENT])[order]
+
+
+def _from_first_reading(changes: np.ndarray, readings: np.ndarray) -> np.ndarray:
+    """The first reading enters as the change that fills an empty reservoir."""
+    is_reading = ~np.isnan(readings)
+    return np.where(np.cumsum(is_reading) > is_reading, changes, readings)
+
+
+def _known(changes: np.ndarray) -> np.ndarray:
+    return np.where(np.isnan(changes), 0.0, changes).clip(-FULL_STAMINA, FULL_STAMINA)
+
+
 def low_stamina(tracking: DataFrame, below: float = EXHAUSTED_BELOW) -> DataFrame:
     """The moments at which a player's stamina reading is under ``below``."""
     exhausted = tracking.where(is_exhausted(F.col("stamina"), below))
@@ -82,12 +166,9 @@ def low_stamina(tracking: DataFrame, below: float = EXHAUSTED_BELOW) -> DataFram
 
 
 def _movements(tracking: DataFrame) -> DataFrame:
-    """Each row with the player's ``previous`` row in the match and their ``earlier_readings``."""
-    before = {
-        "previous": Latest(F.struct("x", "y", "elapsed_s")),
-        "earlier_readings": Total(one_if(F.col("stamina").isNotNull())),
-    }
-    rows = tracking.select(*TRACKING_KEY, "elapsed_s", "x", "y", "stamina", "has_ball")
+    """Each row with the player's ``previous`` row in the match."""
+    before = {"previous": Latest(F.struct("x", "y", "elapsed_s"))}
+    rows = tracking.select(*TRACKING_KEY, *_MOMENT, "stamina")
     return with_running(rows, _APPEARANCE, ["frame_id"], before=before)
 
 
@@ -96,24 +177,9 @@ def stamina_curve(tracking: DataFrame, still: float = STILL_SQUARED_DISTANCE) ->
 
     The estimate is held within 0 and 100 at every step, so a rest at full stamina is not banked.
     """
-    moved = squared_distance(F.col("previous"), F.struct("x", "y"))
-    rate = (
-        F.when(moved.isNull(), 0.0)
-        .when(moved <= still, RESTING_RATE)
-        .when(F.col("has_ball"), CARRYING_RATE)
-        .otherwise(RUNNING_RATE)
-    )
-    # The first reading enters as the step that fills an empty reservoir; until then it is null.
-    change = F.when(
-        F.col("earlier_readings") > 0, rate * (F.col("elapsed_s") - F.col("previous.elapsed_s"))
-    ).otherwise(F.col("stamina"))
-    changes = _movements(tracking).select(
-        *TRACKING_KEY, BLOCK, clip(change, -FULL_STAMINA, FULL_STAMINA).alias("change")
-    )
-    step = F.coalesce("change", F.lit(0.0))
-    levels = with_stepwise(changes, _APPEARANCE, "frame_id", step, Reservoir(FULL_STAMINA), "level")
-    estimate = F.when(F.col("change").isNotNull(), F.col("level"))
-    return levels.select(*TRACKING_KEY, estimate.alias("estimated_stamina"))
+    blocks = pack_blocks(tracking.select(*TRACKING_KEY, *_MOMENT, "stamina"), _APPEARANCE, "frame_id")
+    levels = replay_blocks(blocks, _APPEARANCE, F.col(MEMBERS), StaminaEstimate(still), "level")
+    return levels.select(*TRACKING_KEY, F.nanvl("level", F.lit(None)).alias("estimated_stamina"))
 
 
 def player_workload(tracking: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ true entry state, and then all blocks replay their own steps in parallel.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import Any, Protocol
 
 import numpy as np
@@ -21,7 +22,7 @@ from pitchframe.operators.running import BLOCK, MEMBERS, SECTION, section_of
 
 
 class StepRule(Protocol):
-    """How a state moves through a sequence of numeric steps."""
+    """How a state moves through a sequence of steps."""
 
     start: Any
     transition_type: str
@@ -52,15 +53,23 @@ def with_stepwise(
     others = [column for column in rows.columns if column not in (*group, position)]
     member = F.struct(position, step.alias("step"), *others)
     blocks = rows.groupBy(*group).agg(F.sort_array(F.collect_list(member)).alias(MEMBERS))
-    steps = F.col(MEMBERS)["step"]
+    return replay_blocks(blocks, keys, F.col(MEMBERS)["step"], rule, name).select(*rows.columns, name)
 
+
+def replay_blocks(
+    blocks: DataFrame, keys: Sequence[str], steps: Column, rule: StepRule, name: str
+) -> DataFrame:
+    """One row per member of the packed ``blocks``, with the result of ``rule`` as ``name``.
+
+    ``steps`` has an element per member. If those are structs, ``rule`` gets an array per field.
+    """
+    group = [*keys, BLOCK]
     transitions = blocks.select(*group, _summarize(rule, steps).alias("transition"))
     return (
         blocks.join(_lead_ins(transitions, keys, rule), group, "left")
         .withColumn(name, _replay(rule, F.col("lead_in"), steps))
         .select(*group, F.inline_outer(F.arrays_zip(MEMBERS, name)))
         .select(*group, f"{MEMBERS}.*", name)
-        .select(*rows.columns, name)
     )
 
 
@@ -90,9 +99,13 @@ def _replay(rule: StepRule, lead_in: Column, steps: Column) -> Column:
     return replay_blocks(lead_in, steps)
 
 
-def _split(lists: pa.ListArray) -> np.ndarray:
-    """Each list as a NumPy view on the batch."""
-    return lists.to_numpy(zero_copy_only=False)
+def _split(lists: pa.ListArray) -> Sequence:
+    """Each list as a NumPy view on the batch or, for structs, as one such view per field."""
+    if not pa.types.is_struct(lists.type.value_type):
+        return lists.to_numpy(zero_copy_only=False)
+    fields = dict(zip(lists.type.value_type.names, map(np.asarray, lists.values.flatten())))
+    bounds = pairwise(lists.offsets.to_pylist())
+    return [{name: field[start:end] for name, field in fields.items()} for start, end in bounds]
 
 
 def _lead_ins(transitions: DataFrame, keys: Sequence[str], rule: StepRule) -> DataFrame:
