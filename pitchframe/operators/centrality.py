@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from pitchframe.operators.joins import join_summary
 from pitchframe.operators.passing import completed_passes
-from pitchframe.session import checkpointed
+from pitchframe.session import cached
+from pitchframe.sources.workspace import Workspace
 
 _SWEEPS_PER_CHECKPOINT = 8
 _MOST_CHECKPOINTS = 200
+_LINKS_PER_SALT = 4096
 
 
 def pass_network_rank(
@@ -30,35 +32,55 @@ def pass_network_rank(
 
     Sweeps go on until none changes a player's rank by more than ``tolerance`` of it.
     """
-    links = checkpointed(completed_passes(events).groupBy("passer_id", "receiver_id").count())
+    with Workspace(events.sparkSession, "pass-network-rank") as workspace:
+        links = workspace.store(completed_passes(events).groupBy("passer_id", "receiver_id").count())
+        players = workspace.keep(_players(links))
+        start = players.select("player_id", "salts", F.lit(1.0).alias("rank"))
+        with cached(_salted_shares(links, players)) as shares:
+            ranks, total = _settle(shares, start, damping, tolerance, workspace)
+
+    # The rank of players who never pass is spread evenly, like the undamped part. Leaving it
+    # out of the sweeps changes only the total.
+    centrality = (F.col("rank") / total).alias("centrality")
+    return players.join(ranks, "player_id").select(*players.drop("salts").columns, centrality)
+
+
+def _players(links: DataFrame) -> DataFrame:
+    """Each player's passes, and over how many ``salts`` their outgoing links are spread."""
     made = F.col("end") == 0
-    players = (
+    return (
         links.select("count", F.posexplode(F.array("passer_id", "receiver_id")).alias("end", "id"))
         .groupBy(F.col("id").alias("player_id"))
         .agg(
             F.sum(F.when(made, F.col("count")).otherwise(0)).alias("passes_made"),
             F.sum(F.when(~made, F.col("count")).otherwise(0)).alias("passes_received"),
+            (F.floor(F.count_if(made) / _LINKS_PER_SALT) + 1).alias("salts"),
         )
     )
+
+
+def _salted_shares(links: DataFrame, players: DataFrame) -> DataFrame:
+    """Each link's share of its passer's passes, partitioned and sorted once for all sweeps."""
     outgoing = links.withColumnRenamed("passer_id", "player_id")
     shares = join_summary(outgoing, players, "player_id").select(
-        "player_id", "receiver_id", (F.col("count") / F.col("passes_made")).alias("share")
+        "player_id",
+        F.pmod(F.xxhash64("receiver_id"), "salts").alias("salt"),
+        "receiver_id",
+        (F.col("count") / F.col("passes_made")).alias("share"),
     )
     # An empty link to themselves carries each player, and their earlier ranks, through a sweep.
-    loops = players.select("player_id", F.col("player_id").alias("receiver_id"), F.lit(0.0))
-    start = players.select("player_id", F.lit(1.0).alias("rank"))
-    ranks, total = _settle(checkpointed(shares.union(loops)), start, damping, tolerance)
-
-    # The rank of players who never pass is spread evenly, like the undamped part. Leaving it
-    # out of the sweeps changes only the total.
-    centrality = (F.col("rank") / total).alias("centrality")
-    return players.join(ranks, "player_id").select(*players.columns, centrality)
+    loops = players.select("player_id", F.lit(0), "player_id", F.lit(0.0))
+    spark = links.sparkSession
+    wanted = links.count() // _LINKS_PER_SALT + 1
+    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    key = ("player_id", "salt")
+    return shares.union(loops).repartition(partitions, *key).sortWithinPartitions(*key)
 
 
 def _settle(
-    shares: DataFrame, ranks: DataFrame, damping: float, tolerance: float
+    shares: DataFrame, ranks: DataFrame, damping: float, tolerance: float, workspace: Workspace
 ) -> tuple[DataFrame, float]:
-    """The converged ranks and their sum."""
+    """The converged ranks and their sum. Each checkpoint replaces the one before."""
     names = [f"rank_{sweep}" for sweep in range(_SWEEPS_PER_CHECKPOINT + 1)]
     changes = [F.col(later) - F.col(earlier) for earlier, later in pairwise(names)]
     summaries = (
@@ -67,14 +89,17 @@ def _settle(
         F.count_if(F.abs(changes[-1]) > tolerance * F.col(names[-1])).alias("unsettled"),
         F.array(*(F.sum(a * b) for a in changes for b in changes)).alias("products"),
     )
-    sweeps = [_sweep(names[:done], names[done], damping) for done in range(1, len(names))]
+    sweeps = [_sweep(["salts", *names[:done]], names[done], damping) for done in range(1, len(names))]
     receiver = F.col("receiver_id").alias("player_id")
-    assured_movement, extrapolating = math.inf, True
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    assured_movement, extrapolating, history = math.inf, True, None
     for _ in range(_MOST_CHECKPOINTS):
-        history = ranks.withColumnRenamed("rank", names[0])
+        superseded, history = history, ranks.withColumnRenamed("rank", names[0])
         for sweep in sweeps:
-            history = join_summary(shares, history, "player_id").groupBy(receiver).agg(*sweep)
-        history = checkpointed(history)
+            flows = shares.join(history.withColumn("salt", each_salt), ["player_id", "salt"])
+            history = flows.groupBy(receiver).agg(*sweep)
+        history = workspace.keep(history)
+        workspace.release(superseded)
         found = history.agg(*summaries).first()
         if not found.unsettled:
             return history.select("player_id", F.col(names[-1]).alias("rank")), found.total or 1.0
@@ -84,7 +109,7 @@ def _settle(
         assured_movement = found.movement * damping**_SWEEPS_PER_CHECKPOINT
         weights = _least_change(found.products) if extrapolating else np.eye(len(changes))[-1]
         blend = sum(F.col(name) * weight for name, weight in zip(names[1:], weights.tolist()))
-        ranks = history.select("player_id", blend.alias("rank"))
+        ranks = history.select("player_id", "salts", blend.alias("rank"))
     raise RuntimeError(f"the ranks did not settle to within {tolerance}")
 
 

@@ -102,7 +102,8 @@ def test_ranks_solve_their_equations(spark, small_dir):
         pytest.param([(n, n + 1) for n in range(14)] + [(14, 12)], id="long chain"),
     ],
 )
-def test_ranks_settle_on_awkward_networks(table, passes):
+def test_ranks_settle_on_awkward_networks(table, passes, monkeypatch):
+    monkeypatch.setattr(centrality, "_LINKS_PER_SALT", 2)
     ignored = [(1, 1), (None, 2), (1, None)]
     rows = [
         dict(seq=seq, outcome="completed", player_id=passer, receiver_id=receiver)
@@ -118,3 +119,10 @@ def test_threat_flows_back_along_an_attack(table):
     places = [dict(frame_id=seq, x=x, y=100) for seq, (x, _) in enumerate(moves)]
     threat = shooting.zone_goal_threat(table("match_events", events), table("tracking", places))
     assert values(threat, "zone_x", "threat", by="zone_x") == [(0, 1.0), (5, 0.0), (9, 0.5)]
+
+
+def test_roc_areas_that_stay_in_doubt_are_an_error(spark):
+    rows = [(1, label, (0.5 + label * 2**-53,)) for label in (0, 1)]
+    schema = "model_id int, pass_success int, predicted struct<pass_success_probability: double>"
+    with pytest.raises(RuntimeError, match="too close together"):
+        evaluation.roc_areas(small_table(spark, rows, schema))
