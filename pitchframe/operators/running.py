@@ -66,6 +66,16 @@ class Latest(Fold):
         return F.coalesce(later, earlier)
 
 
+class Greatest(Fold):
+    """The greatest value of a column so far."""
+
+    def scan(self, state, ordered, frame):
+        return F.max(state).over(frame)
+
+    def merge(self, earlier, later):
+        return F.greatest(earlier, later)
+
+
 class CountSince(Fold):
     """How many rows were ``counted`` since the last row that is a ``reset``."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.operators import boards, events, possession, tallies, timeline
+from pitchframe.operators import boards, both_feeds, events, possession, tallies, timeline
 from pitchframe.session import output_folder
 from pitchframe.sources.inputs import load, load_all
 from pitchframe.sources.tables import KeyedTable, replace_table
@@ -88,3 +88,14 @@ def scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest scoreboard of every match, as text."""
     shown = load_all(spark, data_dir, "tracking", "roster", "prediction_log")
     return boards.scoreboard(*_events_and_rules(spark, data_dir), *shown)
+
+
+def match_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the board showed in every tracked frame."""
+    tracking = load(spark, data_dir, "tracking")
+    return both_feeds.match_replay(tracking, *_events_and_rules(spark, data_dir))
+
+
+def reconcile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of ball owner beside the pass or shot behind it, and what does not add up."""
+    return both_feeds.reconcile(*load_all(spark, data_dir, "tracking", "match_events"))

@@ -130,6 +130,9 @@ SELECT match_id, seq, {minute()} AS match_minute, side || ' team scored' AS scor
     score_a || ' - ' || score_b AS score_text,
     if(is_over AND NOT was_over, 'Red ' || score_text || ' Blue', NULL) AS full_time_text
 FROM states WHERE outcome = 'goal'
+UNION ALL BY NAME
+SELECT match_id, 1 AS match_minute, 'Red 0 - 0 Blue' AS full_time_text
+FROM settings WHERE target_a <= 0 AND target_b <= 0
 """
 
 WITH_TEAM_TOTALS = f"""{_WITH_STATES},
@@ -183,3 +186,53 @@ FROM summaries JOIN settings s USING (match_id) SEMI JOIN played USING (match_id
     LEFT JOIN last_frames f USING (match_id) LEFT JOIN last_shown USING (match_id)
     LEFT JOIN roster ON roster.player_id = f.owner_id
 """
+
+REPLAYED_BOARDS = f"""{WITH_ALL_ROWS},
+scored AS (
+    SELECT *, count(*) FILTER (outcome = 'goal' AND team = 'A') OVER so_far AS goals_a,
+        count(*) FILTER (outcome = 'goal' AND team = 'B') OVER so_far AS goals_b,
+        count(*) FILTER (action_type = 'shot' AND team = 'A') OVER so_far AS tries_a,
+        count(*) FILTER (action_type = 'shot' AND team = 'B') OVER so_far AS tries_b,
+        last_value(if(outcome = 'goal', ts, NULL) IGNORE NULLS) OVER so_far AS goal_ts
+    FROM played WINDOW so_far AS (PARTITION BY match_id ORDER BY seq)),
+boards AS (
+    SELECT match_id, seq AS last_seq, goals_a, goals_b, tries_a, tries_b, goal_ts,
+        count(*) FILTER (outcome = 'completed' AND team = 'A')
+            OVER (PARTITION BY match_id, goals_a ORDER BY seq) AS streak_a,
+        count(*) FILTER (outcome = 'completed' AND team = 'B')
+            OVER (PARTITION BY match_id, goals_b ORDER BY seq) AS streak_b
+    FROM scored),
+frames AS (
+    SELECT *, (SELECT max(seq) FROM played e
+        WHERE e.match_id = f.match_id AND e.frame_id < f.frame_id) AS last_seq
+    FROM owned f)
+SELECT match_id, frame_id, {minute()} AS match_minute, owner_id, last_seq,
+    coalesce(goals_a, 0) AS score_a, coalesce(goals_b, 0) AS score_b,
+    coalesce(tries_a, 0) AS shots_a, coalesce(tries_b, 0) AS shots_b,
+    if(score_a < coalesce(red_target_score, 2), coalesce(streak_a, 0), 0) AS progress_a,
+    if(score_b < coalesce(blue_target_score, 1), coalesce(streak_b, 0), 0) AS progress_b,
+    score_a >= coalesce(red_target_score, 2) AND score_b >= coalesce(blue_target_score, 1)
+        AS finished,
+    coalesce(ts < goal_ts + INTERVAL 1400 MILLISECOND, false) AS goal_flash
+FROM frames LEFT JOIN boards USING (match_id, last_seq) LEFT JOIN match_rules USING (match_id)
+"""
+
+RECONCILED_FEEDS = f"""{WITH_ALL_ROWS},
+transfers AS (
+    SELECT match_id, lag(frame_id) OVER play AS from_frame_id, frame_id AS to_frame_id,
+        lag(owner_id) OVER play AS from_id, owner_id AS to_id
+    FROM owned WHERE owner_id IS NOT NULL WINDOW play AS (PARTITION BY match_id ORDER BY frame_id)
+    QUALIFY from_id <> to_id AND ts - lag(ts) OVER play <= INTERVAL 2 SECOND),
+kicks AS (SELECT * FROM played WHERE action_type IN ('pass', 'shot')),
+paired AS (
+    SELECT t.match_id, seq, from_frame_id, to_frame_id, from_id, to_id,
+        CASE WHEN seq IS NULL THEN 'no_event' WHEN player_id <> from_id THEN 'other_actor'
+            WHEN receiver_id <> to_id THEN 'other_receiver' ELSE 'agreed' END AS status
+    FROM transfers t LEFT JOIN kicks k
+        ON k.match_id = t.match_id AND frame_id >= from_frame_id AND frame_id < to_frame_id
+    QUALIFY row_number() OVER (PARTITION BY t.match_id, from_frame_id ORDER BY seq) = 1)
+SELECT * FROM paired
+UNION ALL BY NAME
+SELECT match_id, seq, 'no_transfer' AS status
+FROM kicks SEMI JOIN owned USING (match_id, frame_id) ANTI JOIN paired USING (match_id, seq)
+"""

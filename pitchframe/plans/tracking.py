@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchframe.operators import decisions, possession, prediction_log, situations, spatial, stamina
+from pitchframe.operators import (
+    decisions,
+    formation,
+    possession,
+    prediction_log,
+    situations,
+    spatial,
+    stamina,
+)
 from pitchframe.sources.inputs import load, load_all
 
 
@@ -93,3 +101,8 @@ def stamina_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
 def stamina_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's low, middle and high stamina over all matches."""
     return stamina.stamina_quantiles(load(spark, data_dir, "tracking"))
+
+
+def team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How high, long, wide and compact each team stands with and without the ball."""
+    return formation.team_shape(*load_all(spark, data_dir, "tracking", "roster"))

@@ -177,3 +177,38 @@ STAMINA_READINGS = f"""{WITH_ALL_ROWS}
 SELECT player_id, list(stamina ORDER BY stamina) AS readings
 FROM tracked WHERE stamina IS NOT NULL GROUP BY player_id
 """
+
+# A side of the hull is a line between two spots that has all others on its left or on itself.
+# Thousandths of a pixel are whole numbers, which makes that test exact.
+TEAM_SHAPES = f"""{WITH_ALL_ROWS},
+placed AS (
+    SELECT match_id, frame_id, t.team, x, y,
+        sqrt(pow(x - home_x, 2) + pow(y - home_y, 2)) AS strayed
+    FROM tracked t LEFT JOIN roster USING (player_id)
+    WHERE x BETWEEN 55 AND 1045 AND y BETWEEN 70 AND 630),
+spots AS (
+    SELECT DISTINCT match_id, frame_id, team, (x * 1000)::BIGINT AS x, (y * 1000)::BIGINT AS y
+    FROM placed),
+sides AS (
+    SELECT match_id, frame_id, team, (p.x * q.y - q.x * p.y) / 2e6 AS swept
+    FROM spots p JOIN spots q USING (match_id, frame_id, team)
+        JOIN spots r USING (match_id, frame_id, team)
+    GROUP BY match_id, frame_id, team, p.x, p.y, q.x, q.y
+    HAVING bool_and([(q.x - p.x) * (r.y - p.y) - (q.y - p.y) * (r.x - p.x),
+        (r.x - p.x) * (q.x - r.x) + (r.y - p.y) * (q.y - r.y)] >= [0, 0])),
+hulls AS (SELECT match_id, frame_id, team, sum(swept) AS area FROM sides GROUP BY ALL),
+shapes AS (
+    SELECT match_id, frame_id, team, avg(abs(x - if(team = 'A', 55, 1045))) AS depth,
+        max(x) - min(x) AS length, max(y) - min(y) AS width,
+        sum(strayed) AS total_strayed, count(strayed) AS with_home
+    FROM placed GROUP BY match_id, frame_id, team)
+SELECT match_id, s.team,
+    CASE WHEN o.team = s.team THEN 'attacking' WHEN o.team <> s.team THEN 'defending'
+        ELSE 'loose' END AS phase,
+    count(*) AS frame_count, avg(depth) AS mean_depth, avg(length) AS mean_length,
+    avg(width) AS mean_width, avg(coalesce(area, 0)) AS mean_area,
+    sum(total_strayed) / sum(with_home) AS mean_home_distance
+FROM shapes s LEFT JOIN hulls USING (match_id, frame_id, team)
+    JOIN owned o USING (match_id, frame_id)
+GROUP BY ALL
+"""

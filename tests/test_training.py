@@ -17,7 +17,7 @@ from pitchframe.ml.stages import SituationNetwork, StrategyAdvisor
 from pitchframe.ml.training import Fit, TrainingSettings, fine_tune
 from pitchframe.operators.dataset import FEATURE_RANGES, complete_rows, generate_situations
 from pitchframe.operators.splits import split_three_ways
-from pitchframe.plans import dataset, training, training_sql
+from pitchframe.plans import dataset, tracking, training, training_sql
 from pitchframe.schemas import FEATURES, LABELS
 from pitchframe.sources import versions
 from pitchframe.sources.dataset_csv import read_dataset
@@ -25,7 +25,7 @@ from pitchframe.sources.inputs import load
 from tests.building import untrained_predictor
 from tests.comparing import assert_same, run_sql
 
-BRIEF = TrainingSettings(epochs=3)
+BRIEF = TrainingSettings(epochs=3, shard_rows=2500)
 
 
 def matrices(situations):
@@ -77,6 +77,43 @@ def test_the_metrics_are_the_saved_models_on_the_test_rows(spark, request, table
     assert metrics.false_positives == ((outputs[:, 0] >= 0.5) & (labels[:, 0] == 0)).sum()
 
 
+def test_many_shards_reach_the_quality(spark, folder):
+    situations, settings = generate_situations(spark.range(50_000)), TrainingSettings(shard_rows=1250)
+    metrics = workflows.train_predictor(situations, folder, settings).first()
+    assert metrics.training_rows == 32 * settings.shard_rows
+    assert_good(metrics)
+    assert min(metrics.pass_precision, metrics.pass_recall) >= 0.94
+
+
+def test_the_row_that_opens_another_shard_hardly_changes_the_curve(spark):
+    settings = replace(BRIEF, shard_rows=4000)
+    below, above = (
+        workflows.fit_without_test(generate_situations(spark.range(rows)), settings)
+        for rows in (4000, 4001)
+    )
+    np.testing.assert_allclose(above.losses, below.losses, rtol=0.15)
+
+
+def test_advice_from_nothing_trains_once_and_follows_the_match_length(spark, small_dir, folder):
+    advice = training.advice_from_nothing(spark, small_dir, folder)
+    again = training.advice_from_nothing(spark, small_dir, folder, rows=50, settings=BRIEF)
+    assert_same(again, advice, rel=0)
+    assert read_dataset(spark, f"{folder}/data").count() == 1600
+
+    moments = tracking.decision_frames(spark, small_dir).toArrow().to_pandas()
+    features = tracking.build_situations(spark, small_dir).drop("match_minute").toArrow().to_pandas()
+    found = advice.toArrow().to_pandas().merge(moments).merge(features)
+    assert len(found) == len(moments)
+    assert found.status_line.str.contains("data 1600 rows").all()
+    assert (found.match_minute == np.minimum(np.floor(found.elapsed_s / 60 * 90) + 1, 90)).all()
+    assert (found.usable == found[list(FEATURES)].notna().all(axis=1)).all()
+    assert (found.usable == found.recommended_strategy.notna()).all()
+    for name, bounds in FEATURE_RANGES.items():
+        found = found[found[name].between(*bounds)]
+    passes = found[list(FEATURES)].astype(float) @ [0.36, -0.23, -8.7, 0.56, -0.055] >= 35
+    assert ((found.pass_success_probability >= 0.5) == passes).mean() >= 0.94
+
+
 def test_test_rows_have_no_influence_on_the_model(spark, odd_dir, folder):
     rows = complete_rows(load(spark, odd_dir, "situations"))
     split = split_three_ways(rows, ["situation_id"], "pass_success", BRIEF.seed)
@@ -226,10 +263,9 @@ def test_fine_tuning_equals_whole_table_updates_on_one_machine(spark, medium_dir
     assert np.square(outputs_of(new, features) - labels).mean() == pytest.approx(curve[-1].loss)
 
 
-def test_many_shards_are_summed_in_a_tree(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(shards, "MOST_SHARD_ROWS", 1)
+def test_many_shards_are_summed_in_a_tree(spark, odd_dir):
     situations = load(spark, odd_dir, "situations")
-    _, curve = fine_tune(situations, untrained_predictor(), updates=2)
+    _, curve = fine_tune(situations, untrained_predictor(), updates=2, shard_rows=1)
     expected = tuned_on_one_machine(situations, untrained_predictor(), 2)
     np.testing.assert_allclose(sorted(curve.collect()), expected, rtol=1e-9)
 
@@ -290,3 +326,10 @@ def test_the_baseline_answers_where_no_single_maximum_exists(table, labels):
     rows = [dict(alike, stamina=n, pass_success=label) for n, label in enumerate(labels)]
     found = pass_models.logistic_baseline(table("situations", rows)).collect()
     assert [row.row_count for row in found] == [len(labels)] * 6
+
+
+def test_a_baseline_that_has_not_converged_is_reported(spark, small_dir, caplog):
+    pass_models.logistic_baseline(load(spark, small_dir, "situations"))
+    assert "not converged" not in caplog.text
+    pass_models.logistic_baseline(load(spark, small_dir, "situations"), most_passes=2)
+    assert "not converged in 2 passes" in caplog.text
