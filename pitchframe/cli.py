@@ -10,9 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from pitchframe.ml import workflows
-from pitchframe.ml.predictor import load_predictor
 from pitchframe.ml.scoring import ADVICE, advise
-from pitchframe.ml.training import DEFAULT_SETTINGS, TrainingSettings
+from pitchframe.ml.training import TrainingSettings
 from pitchframe.operators.dataset import DEFAULT_ROWS, DEFAULT_SEED, describe, generate_situations
 from pitchframe.plans import dataset, intake, live, matches, models, play, runs, tracking, training
 from pitchframe.schemas import FEATURES
@@ -20,6 +19,9 @@ from pitchframe.session import build_session
 from pitchframe.sources.dataset_csv import write_dataset
 from pitchframe.sources.inputs import small_table
 
+_JOB_OPTIONS = ("out_dir", "model_dir", "rows", "match_seconds")
+_TRAINING_OPTIONS = ("epochs", "seed", "shard_rows")
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job in ``pitchframe.plans`` by name."""
@@ -36,13 +38,24 @@ def _list_jobs(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _settings(options: argparse.Namespace) -> TrainingSettings:
+    return TrainingSettings(**_given(options, _TRAINING_OPTIONS))
+
+
+def _given(options: argparse.Namespace, names: Sequence[str]) -> dict:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    chosen = {"out_dir": options.out_dir, "model_dir": options.model_dir}
-    folders = {name: folder for name, folder in chosen.items() if folder}
-    for name in folders.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters.keys()
+    if "settings" in accepted:
+        arguments = {**_given(options, _JOB_OPTIONS), "settings": _settings(options)}
+    else:
+        arguments = _given(options, _JOB_OPTIONS + _TRAINING_OPTIONS)
+    for name in arguments.keys() - accepted:
         raise SystemExit(f"{options.job} takes no --{name.replace('_', '-')}")
-    result = job(build_session(options.master), options.data_dir, **folders)
+    result = job(build_session(options.master), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -57,7 +70,7 @@ def _generate(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     spark, model_dir = build_session(options.master), options.model_dir
-    settings = TrainingSettings(epochs=options.epochs, seed=options.seed)
+    settings = _settings(options)
     if options.table:
         workflows.train_predictor(spark.read.parquet(options.table), model_dir, settings)
     else:
@@ -69,7 +82,9 @@ def _advise(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     schema = ", ".join(f"{name} double" for name in FEATURES)
     situation = small_table(spark, [[getattr(options, name) for name in FEATURES]], schema)
-    advice = advise(situation, load_predictor(spark, options.model_dir))
+    folders = options.model_dir, options.dataset_dir
+    predictor = workflows.load_or_generate(spark, options.rows, *folders, _settings(options))
+    advice = advise(situation, predictor)
     advice.select(*ADVICE).show(truncate=False, vertical=True)
     print(workflows.model_status(spark, options.model_dir))
 
@@ -92,21 +107,26 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out-dir", help="where a job that writes keeps its tables")
     run.add_argument("--model-dir", help="advise with this model instead of the newest saved one")
     run.add_argument("--save", help="write the result to this new folder instead of showing it")
+    run.add_argument("--rows", type=int, help="situations to generate if there is no model")
+    run.add_argument("--match-seconds", type=float, help="the seconds that stand for 90 minutes")
+    run.add_argument("--seed", type=int)
 
     generate = command("generate", _generate, "generate labelled situations as CSV")
     train = command("train", _train, "train, evaluate and save the model")
-    for generating in (generate, train):
-        generating.add_argument("--rows", type=int, default=DEFAULT_ROWS)
-        generating.add_argument("--seed", type=int, default=DEFAULT_SEED)
-        generating.add_argument("--dataset-dir", default="data")
     train.add_argument("--table", help="learn from this Parquet table instead of generated rows")
-    train.add_argument("--epochs", type=int, default=DEFAULT_SETTINGS.epochs)
-
-    ask = command("advise", _advise, "ask the saved model about one situation")
+    ask = command("advise", _advise, "ask the model about a situation, training it if it is missing")
     for name in FEATURES:
         ask.add_argument(name, type=float)
+
+    for generating in (generate, train, ask):
+        generating.add_argument("--rows", type=int, default=DEFAULT_ROWS)
+        generating.add_argument("--seed", type=int, default=DEFAULT_SEED)
+        generating.add_argument("--dataset-dir", default="data")
     for modelling in (train, ask):
         modelling.add_argument("--model-dir", default="models")
+    for learning in (run, train, ask):
+        learning.add_argument("--epochs", type=int)
+        learning.add_argument("--shard-rows", type=int, help="rows learned from between averagings")
     return parser
 
 
@@ -117,5 +137,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("pitchframe").setLevel(logging.INFO)
     try:
         options.action(options)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileExistsError, FileNotFoundError, ValueError) as problem:
         raise SystemExit(f"pitchframe: {problem}") from problem

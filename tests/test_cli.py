@@ -5,9 +5,13 @@ from types import SimpleNamespace
 import pytest
 
 from pitchframe import cli
+from pitchframe.ml.workflows import model_report
+from pitchframe.operators.dataset import generate_situations
+from pitchframe.plans.tracking import decision_frames
 from pitchframe.session import shared_folder
 from pitchframe.sources.dataset_csv import read_dataset
 from pitchframe.sources.tables import read_table
+from tests.comparing import assert_same
 
 
 @pytest.fixture
@@ -42,9 +46,28 @@ def test_jobs_are_listed_and_refuse_folders_they_do_not_use(run, odd_dir):
         run("run", "running_score", odd_dir, "--out-dir", "anywhere")
 
 
-def test_a_missing_model_is_reported_plainly(run, folder):
+def test_a_missing_model_is_reported_plainly(run, odd_dir, folder):
     with pytest.raises(SystemExit, match="no complete model"):
-        run("advise", 70, 25, 2, 75, 45, "--model-dir", folder)
+        run("run", "match_advice", odd_dir, "--model-dir", folder)
+
+
+def test_asking_for_advice_trains_a_missing_model(run, folder):
+    options = ("--model-dir", folder, "--dataset-dir", f"{folder}/data", "--epochs", 1)
+    assert "data 90 rows" in run("advise", 70, 25, 2, 75, 45, "--rows", 90, *options)
+
+
+def test_run_options_reach_the_job(spark, run, odd_dir, folder):
+    options = ("--rows", 80, "--epochs", 2, "--seed", 0, "--match-seconds", 1)
+    folders = ("--model-dir", folder, "--save", f"{folder}/advice")
+    run("run", "advice_from_nothing", odd_dir, *options, *folders)
+    assert "Epochs trained: 2" in model_report(spark, folder)
+    generated = generate_situations(spark.range(80), seed=0).drop("situation_id")
+    assert_same(read_dataset(spark, f"{folder}/data"), generated)
+    advice = spark.read.parquet(f"{folder}/advice")
+    timed = advice.join(decision_frames(spark, odd_dir), ["match_id", "frame_id"])
+    assert timed.where("match_minute != least(floor(elapsed_s / 15 * 90) + 1, 90)").isEmpty()
+    with pytest.raises(SystemExit, match="takes no --epochs"):
+        run("run", "running_score", odd_dir, "--epochs", 2)
 
 
 def cluster_session(settings):
