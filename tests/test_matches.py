@@ -2,7 +2,7 @@
 
 import pytest
 
-from pitchframe.operators import boards, setups, tallies, timeline
+from pitchframe.operators import boards, events, possession, setups, tallies, timeline
 from tests.comparing import values
 
 PLAY = [
@@ -52,9 +52,9 @@ def test_commentary_follows_the_play(match, roster):
 
 def test_the_last_line_can_be_told_from_the_totals_alone(table, roster):
     lengths = range(1, len(PLAY) + 1)
-    events = table("match_events", [row for count in lengths for row in first_events(count, count)])
+    played = table("match_events", [row for count in lengths for row in first_events(count, count)])
     rules = table("match_rules", [dict(SETUP, match_id=count) for count in lengths])
-    totals = tallies.match_totals(tallies.block_tallies(events, tallies.LAST_EVENT_DETAILS), rules)
+    totals = tallies.match_totals(tallies.block_tallies(played, tallies.LAST_EVENT_DETAILS), rules)
     lines = values(boards.with_last_commentary(totals, roster), "commentary", by="match_id")
     assert lines == [line for *_, line in PLAY]
 
@@ -71,6 +71,73 @@ def test_a_match_with_nothing_to_score_is_over_before_it_begins(table, match):
     assert found == [(True, 13), (True, None)]
 
 
+def test_priors_follow_the_teams_state_before_each_event(match):
+    found = values(timeline.action_priors(*match), "team_state", "shoot_prior", by="seq")
+    building, ready, done = ("building", 0.12), ("ready", 0.76), ("target_reached", 0.12)
+    assert found == [*[building] * 6, ready, building, building, done, done, building, ready]
+
+
+def test_each_way_of_breaking_the_rules_is_named(table, match):
+    assert timeline.rule_breaches(*match).isEmpty()
+    play = [("A", "goal"), ("A", "goal"), ("B", "completed"), ("B", None), ("B", "goal"), ("A", None)]
+    rows = [dict(seq=seq, team=team, outcome=outcome) for seq, (team, outcome) in enumerate(play)]
+    breaches = timeline.rule_breaches(table("match_events", rows), match[1])
+    assert values(breaches, "seq", "breach", by="seq") == [
+        (0, "early_goal"),
+        (1, "goal_over_target"),
+        (3, "ready_without_shot"),
+        (5, "after_full_time"),
+    ]
+
+
+def test_attacks_end_with_a_shot_or_an_interception(match):
+    chains = possession.possession_chains(match[0])
+    assert values(chains, "team", "first_seq", "last_seq", "ending", by="chain_no") == [
+        ("A", 1, 2, "intercepted"),
+        ("B", 3, 3, "wide"),
+        ("A", 4, 4, "blocked"),
+        ("B", 5, 5, "intercepted"),
+        ("A", 6, 7, "goal"),
+        ("B", 8, 9, "intercepted"),
+        ("A", 10, 11, "wide"),
+        ("B", 12, 13, "goal"),
+    ]
+
+
+def test_the_summary_just_before_the_deciding_goal(table, match):
+    summary = tallies.match_summary(table("match_events", first_events(12)), match[1]).first()
+    assert summary.asDict() == {
+        **dict(match_id=1, score_a=1, score_b=0, target_a=1, target_b=1, progress_a=0, progress_b=1),
+        **dict(shots_a=3, shots_b=1, match_minute=10, owner_id=12, finished=False),
+    }
+
+
+def test_an_event_gets_its_receiver_and_its_own_teams_rules(match, roster):
+    columns = ("team_name", "attack_direction", "receiver_number", "passes_per_goal", "match_minute")
+    found = values(events.enrich_events(match[0], roster, match[1]), *columns, by="seq")
+    assert found[1:3] == [("Red", 1, 8, 2, 2), ("Blue", -1, None, 1, 3)]
+
+
+def test_the_lines_while_the_ball_is_on_its_way(match, roster):
+    found = values(boards.kick_commentary(*match, roster), "caption", "commentary", by="seq")
+    assert [found[seq - 1] for seq in (1, 3, 4, 7, 8)] == [
+        ("Random pass", "Red random pass toward #?"),
+        ("Random shot", "Blue shoots early and sends it wide (0/1)"),
+        ("Random shot", "Red early shot is blocked by Blue #?"),
+        ("Shoot after user passes", "Red shoots after required passes"),
+        ("Random carry", "Blue carries ball"),
+    ]
+
+
+def test_full_time_has_a_banner_even_if_no_goal_was_needed(table, match):
+    rules = table("match_rules", [SETUP, dict(match_id=2, red_target_score=0, blue_target_score=0)])
+    assert boards.goal_banners(match[0], rules).orderBy("match_id", "seq").collect() == [
+        (1, 7, 6, "Red team scored", "1 - 0", None),
+        (1, 13, 10, "Blue team scored", "1 - 1", "Red 1 - 1 Blue"),
+        (2, None, 1, None, None, "Red 0 - 0 Blue"),
+    ]
+
+
 def test_only_answers_before_the_deciding_one_are_refused(table):
     typed = ["2.5", "-1", "99999999999", " 3 ", "nonsense", "5"]
     rows = [dict(answer_id=n, prompt="red_target_score", typed_text=t) for n, t in enumerate(typed)]

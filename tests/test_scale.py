@@ -5,11 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pitchframe.operators import boards, decisions, possession, spatial, stamina, timeline
+from pitchframe.operators import boards, decisions, events, possession, spatial, stamina, timeline
 from pitchframe.operators.joins import join_summary
 from pitchframe.plans import dataset, matches, models, play, tracking
 from pitchframe.session import overridden
+from pitchframe.sources.ingest import EventStore
+from pitchframe.streaming.spells import LowStaminaAlerts
+from tests.building import KICK_OFF
 from tests.comparing import plan_of
+from tests.event_log import logged_stages
 
 
 @pytest.fixture
@@ -65,6 +69,7 @@ def test_the_network_runs_once_per_row(spark, small_dir):
         matches.event_commentary,
         matches.full_time,
         play.pass_network,
+        models.match_advice,
     ],
     ids=lambda job: job.__name__,
 )
@@ -73,6 +78,14 @@ def test_a_feed_that_is_needed_twice_is_read_once(spark, small_dir, as_if_large,
     assert len([scan for scan in scans if "frame_id" in scan or "seq" in scan]) == 1
 
 
+@pytest.mark.parametrize(
+    "job", [play.shot_blocker, play.wide_shot_restarts, play.expected_goals], ids=lambda job: job.__name__
+)
+def test_only_the_frames_of_shots_are_assembled(spark, small_dir, job):
+    below = re.split(r"partial_collect_set|partial_min\(struct\(centre_offset", plan_of(job(spark, small_dir)))[1]
+    assert "LeftSemi" in below.partition("FileScan")[0]
+
+
 def test_the_join_of_a_hot_key_to_its_summary_is_split(spark, as_if_large):
     key = F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 40_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id"))
@@ -105,3 +118,35 @@ def test_a_single_endless_match_is_spread_over_all_tasks(spark, table, as_if_lar
         tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
         assert len(tasks) == 4000
         assert tasks.value_counts().max() < 1000
+
+
+def test_no_stage_gathers_the_null_receivers_or_one_players_readings(
+    spark, table, as_if_large, folder, tmp_path
+):
+    size, number = 40_000, F.col("id")
+    instant = F.timestamp_seconds(1_700_000_000 + number)
+
+    def numbered(name, row, **columns):
+        rows = table(name, [row]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(size))))
+        rows = rows.withColumns(dict(columns, frame_id=number * 25, ts=instant, received_at=instant))
+        rows.drop("id").write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    carries = numbered("match_events", dict(seq=1), match_id=number, player_id=number)
+    readings = numbered("tracking", dict(stamina=9.0))
+    roster, rules = table("roster", [{}]), table("match_rules", [{}])
+    with logged_stages(spark, tmp_path) as stages:
+        for rows in (
+            events.enrich_events(carries, roster, rules),
+            boards.event_commentary(carries, rules, roster),
+            EventStore(spark, folder, roster).with_reason(carries),
+        ):
+            assert len(rows.toArrow()) == size
+        alerts = LowStaminaAlerts(spark, f"{folder}/alerts")
+        inbox = alerts.inbox("tracking")
+        inbox.deliver(readings.union(inbox.heartbeat(KICK_OFF)))
+        alerts.catch_up({"tracking": inbox.stream()})
+    assert alerts.result().first().readings == size
+    shuffled = [[task.shuffled for task in tasks] for tasks in stages]
+    large = [counts for counts in shuffled if sum(counts) >= size / 2]
+    assert len(large) > 8 and all(max(counts) < sum(counts) / 4 for counts in large)
