@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pitchframe.llm.batches import whole_text
 from pitchframe.llm.components import connected_components, with_component
 from pitchframe.llm.shingle_sets import Shingling, least_difference
-from pitchframe.llm.storage import Workspace, broadcast_if_few
+from pitchframe.llm.storage import broadcast_if_few
 from pitchframe.operators.joins import join_summary
+from pitchframe.sources.workspace import Workspace
 
 _GROUPS_PER_STRIPE = 512
 _DIGEST = ("digest_high", "digest_low")

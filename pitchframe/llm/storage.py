@@ -1,16 +1,14 @@
-"""Where corpus jobs find their inputs and keep their intermediate tables."""
+"""Where corpus jobs find their tables and vocabularies."""
 
 from __future__ import annotations
 
 import os
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import PORTION_BYTES
-from pitchframe.session import output_folder, prepare
-from pitchframe.sources import files
+from pitchframe.session import prepare
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MOST_BROADCAST_IDS = 4_000_000
@@ -28,38 +26,6 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Workspace:
-    """The tables that one run of an operator writes to cut its lineage.
-
-    They lie in a new folder under ``spark.checkpoint.dir``, so they outlive any executor. Leaving
-    the ``with`` block removes the intermediate tables and leaves those that results still read.
-    """
-
-    def __init__(self, spark: SparkSession, job: str) -> None:
-        self._spark = spark
-        self._folder = output_folder(spark, None, job)
-        self._numbers = count()
-
-    def __enter__(self) -> Workspace:
-        return self
-
-    def __exit__(self, *_) -> None:
-        files.remove_own(self._spark, f"{self._folder}/intermediate")
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back, for use inside the ``with`` block."""
-        return self._write(rows, "intermediate")
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and read them back, for use after the ``with`` block too."""
-        return self._write(rows, "kept")
-
-    def _write(self, rows: DataFrame, shelf: str) -> DataFrame:
-        path = f"{self._folder}/{shelf}/{next(self._numbers)}"
-        rows.write.parquet(path, compression="zstd")
-        return self._spark.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Let a stored list of ids filter texts where they lie, if it is short enough to broadcast.
 
