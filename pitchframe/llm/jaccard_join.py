@@ -3,8 +3,8 @@
 With shingles ordered rarest first, two similar sets must share one among their first few, their
 prefix. Documents with the same prefix and size would pass the same filters, so they are collapsed
 into a group (Bouros et al., "Spatio-textual similarity joins", 2012). Pairs of groups are filtered
-by size and position, expanded into pairs of members, filtered by parity bitmaps and verified on the
-whole texts. Copies take part once. No filter can lose a link, barring a collision of 64-bit hashes.
+by size, position and parity bitmaps, expanded into pairs of members, and verified on the whole
+texts. Copies take part once. No filter can lose a link, barring a collision of 64-bit hashes.
 
 A document's set holds its distinct runs of ``width`` words, split at ASCII white space, with A to Z
 lower-cased. With fewer words it is the one shingle of them all. A null or wordless text has the
@@ -15,20 +15,22 @@ a link. Columns other than the integer id and the text are ignored.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import whole_text
 from pitchframe.llm.components import connected_components, with_component
-from pitchframe.llm.shingle_sets import Shingling, least_difference
+from pitchframe.llm.shingle_sets import FOLDED_WORDS, Shingling, least_difference
 from pitchframe.llm.storage import broadcast_if_few
 from pitchframe.operators.joins import join_summary
 from pitchframe.sources.workspace import Workspace
 
 _GROUPS_PER_STRIPE = 512
+_PAIRS_PER_SET = 32
 _DIGEST = ("digest_high", "digest_low")
 
 
@@ -64,7 +66,7 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is null or the smallest of its class."""
+    """The rows of ``docs``, unchanged, whose id is null or the smallest of its class."""
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
         join = _GroupedJoin(docs, width, threshold, id_col, text_col, workspace)
         surplus = workspace.keep(join.components().select(F.col("node").alias(id_col)))
@@ -87,7 +89,8 @@ def similar_pairs(
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
         join = _GroupedJoin(docs, width, threshold, id_col, text_col, workspace)
         unconnected = join.members.withColumn("component_id", F.col("doc_id"))
-        pairs = join.verify(join.pairs_between_classes(unconnected))
+        candidates, _ = join.pairs_between_classes(unconnected)
+        pairs = join.verify(candidates)
         return Links(workspace.keep(pairs), workspace.keep(join.roles.select("doc_id", "original")))
 
 
@@ -119,20 +122,30 @@ class _GroupedJoin:
         self.sizes = profiles.selectExpr("doc_id", "bigint(size) AS n_shingles")
         self._profiles = profiles.where("size > 0 AND doc_id IS NOT NULL")
         self.roles = workspace.store(self._find_roles())
-        self.members = self.roles.where("doc_id = original").select("doc_id", "leader")
+        self.members = self.roles.where("doc_id = original").select("doc_id", "leader", "folded")
         self._postings = workspace.store(self._shared_postings())
 
     def components(self) -> DataFrame:
-        """The components of all links, in the form of ``connected_components``."""
+        """The components of all links, in the form of ``connected_components``.
+
+        Where large classes are still apart, a few of the many pairs between them are enough to join
+        them. So pairs are examined in growing rations, and the last takes all that are left.
+        """
         copies = self.roles.where("doc_id != original").select("doc_id", "original")
-        early = self.verify(self._pairs_with_pivots()).select("doc_id", "other_id")
-        classes = connected_components(copies.union(early), self._workspace)
-        members = self._workspace.store(with_component(self.members, "doc_id", classes))
-        late = self.verify(self.pairs_between_classes(members)).select("doc_id", "other_id")
-        return connected_components(classes.union(late), self._workspace)
+        classes = self._joined(copies, self._pairs_with_pivots())
+        ration, complete = _PAIRS_PER_SET * self.members.count(), False
+        while not complete:
+            members = self._workspace.store(with_component(self.members, "doc_id", classes))
+            pairs, complete = self.pairs_between_classes(members, ration)
+            classes, ration = self._joined(classes, pairs), 8 * ration
+        return classes
+
+    def _joined(self, known_links: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = self.verify(pairs).select("doc_id", "other_id")
+        return connected_components(known_links.union(links), self._workspace)
 
     def _find_roles(self) -> DataFrame:
-        keys = self._profiles.select("doc_id", "group", *_DIGEST)
+        keys = self._profiles.select("doc_id", "group", "folded", *_DIGEST)
         originals = keys.groupBy(*_DIGEST).agg(F.min("doc_id").alias("original"))
         leaders = keys.groupBy("group").agg(F.min("doc_id").alias("leader"))
         roles = join_summary(join_summary(keys.distinct(), originals, *_DIGEST), leaders, "group")
@@ -165,58 +178,75 @@ class _GroupedJoin:
         across = join_summary(self._postings, pivots, "shingle").where(
             "leader != pivot.leader AND size <= pivot.reach AND pivot.size <= reach"
         )
-        pairs = self.members.where("doc_id != leader").union(across.select("leader", "pivot.leader"))
+        within = self.members.where("doc_id != leader").select("doc_id", "leader")
+        pairs = within.union(across.select("leader", "pivot.leader"))
         nearest = F.min_by("other_id", F.struct("difference", "other_id"))
         chosen = F.explode(F.array_distinct(F.array(nearest, F.min("other_id"))))
         return self._plausible(pairs).groupBy("doc_id").agg(chosen.alias("other_id"))
 
-    def pairs_between_classes(self, members: DataFrame) -> DataFrame:
-        """Every pair of ``members`` with different ``component_id`` that could be a link."""
-        low, high = F.min("component_id"), F.max("component_id")
-        # A group whose members lie in several classes has none, and is also paired with itself.
-        groups = members.groupBy("leader").agg(F.when(low == high, low).alias("class"))
-        divided = groups.where("class IS NULL").select("leader", "leader")
-        group_pairs = self._group_pairs(join_summary(self._postings, groups, "leader")).union(divided)
-        others = members.select("doc_id", "leader", "component_id")
+    def pairs_between_classes(
+        self, members: DataFrame, ration: float = math.inf
+    ) -> tuple[DataFrame, bool]:
+        """The pairs of ``members`` with different ``component_id`` that could be links.
+
+        Beyond the ``ration``, only some members get theirs. The flag says whether all did.
+        """
+        groups = self._workspace.store(_describe_groups(members))
+        divided = groups.where("class IS NULL").selectExpr("leader", "leader", "members", "members")
+        group_pairs = self._group_pairs(groups).union(divided)
+        due = group_pairs.agg(F.expr("sum(double(members) * other_members)")).first()[0] or 0
+        one_in = math.ceil(due / ration) if due > ration else 1
+
+        def is_drawn(id_col: str) -> Column:
+            return F.xxhash64(id_col) % one_in == 0
+
+        ends = members.select("doc_id", "leader", "component_id")
         pairs = (
-            group_pairs.distinct()
-            .join(members, "leader")
-            .join(others.toDF("other_id", "other_leader", "other_component_id"), "other_leader")
+            group_pairs.where(is_drawn("leader") | (F.col("members") > 1))
+            .select("leader", "other_leader")
+            .distinct()
+            .join(ends.where(is_drawn("doc_id")), "leader")
+            .join(ends.toDF("other_id", "other_leader", "other_component_id"), "other_leader")
             .where("component_id != other_component_id")
         )
         ordered = pairs.selectExpr("greatest(doc_id, other_id)", "least(doc_id, other_id)")
-        return self._plausible(ordered).drop("difference")
+        return self._plausible(ordered).drop("difference"), one_in == 1
 
-    def _group_pairs(self, postings: DataFrame) -> DataFrame:
-        """The pairs of groups, not of one ``class``, that pass the filters at a shared shingle.
+    def _group_pairs(self, groups: DataFrame) -> DataFrame:
+        """The pairs of ``groups``, not of one class, that pass the filters at a shared shingle.
 
         Groups in a shingle's commonest class need not meet each other, so only the rest probe it.
-        A long posting list is dealt into stripes, each of which gets a copy of the probes.
+        A long posting list is dealt into stripes, each of which gets a copy of the probes. All the
+        filters are conditions of the join, so a pair that fails one never becomes a row.
         """
-        tallies = postings.groupBy("shingle", "class").count()
-        rank = F.when(F.isnotnull("class"), F.struct("count", "class"))
-        shingles = tallies.groupBy("shingle").agg(
-            F.max(rank).alias("commonest"), F.sum("count").alias("total")
-        )
-        contested = shingles.where("total > coalesce(commonest.count, 1)").selectExpr(
-            "shingle", "commonest.class AS commonest", f"total div {_GROUPS_PER_STRIPE} AS last_stripe"
-        )
-        postings = self._workspace.store(join_summary(postings, contested, "shingle"))
-        outsider = F.expr("(class = commonest) IS NOT TRUE")
-        probes = postings.where(outsider).withColumn(
-            "stripe", F.expr("explode(sequence(0, last_stripe))")
-        )
-        lists = postings.withColumns(
-            {"outsider": outsider, "stripe": F.expr("pmod(xxhash64(leader), last_stripe + 1)")}
+        contested = _contested(self._postings.join(groups.select("leader", "class"), "leader"))
+        postings = self._workspace.store(contested.join(groups.drop("class"), "leader"))
+        every_stripe = F.expr("explode(sequence(0, stripes - 1))")
+        probes = postings.where("outsider").withColumn("stripe", every_stripe)
+        lists = postings.withColumn("stripe", F.pmod(F.xxhash64("leader"), "stripes"))
+        difference = sum(
+            F.expr(f"bit_count(a.all_{word} & ~b.any_{word} | b.all_{word} & ~a.any_{word})")
+            for word in range(FOLDED_WORDS)
         )
+        # Few rows can mean much work here, so Spark must not merge the partitions by their size.
+        tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        probes, lists = (side.repartition(tasks, "shingle", "stripe") for side in (probes, lists))
         return (
             probes.alias("a")
             .join(lists.alias("b").hint("merge"), ["shingle", "stripe"])
             .where("a.size <= b.reach AND b.size <= a.reach AND (a.class = b.class) IS NOT TRUE")
             .where("a.leader < b.leader OR NOT b.outsider")
-            .selectExpr("a.leader", "b.leader AS other_leader")
+            .where(self._allows(difference, "a.size", "b.size"))
+            .select("a.leader", "b.leader", "a.members", "b.members")
+            .toDF("leader", "other_leader", "members", "other_members")
         )
 
+    def _allows(self, difference: Column, size: str, other_size: str) -> Column:
+        """Whether two sets can link although ``difference`` shingles are in only one of them."""
+        together = F.col(size).cast("bigint") + F.col(other_size)
+        slack = together * (self._below - self._above)
+        return difference.cast("bigint") * (self._below + self._above) <= slack
+
     def _plausible(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ids whose bitmaps allow a link, with their least ``difference``."""
         bitmaps = self._profiles.select("doc_id", "size", "parity")
@@ -227,8 +257,7 @@ class _GroupedJoin:
             .join(bitmaps.toDF("other_id", "other_size", "other_parity"), "other_id")
             .withColumn("difference", least_difference("parity", "other_parity"))
         )
-        allowed = (F.col("size").cast("bigint") + F.col("other_size")) * (self._below - self._above)
-        close = compared.where(F.col("difference") * (self._below + self._above) <= allowed)
+        close = compared.where(self._allows(F.col("difference"), "size", "other_size"))
         return close.select("doc_id", "other_id", "difference")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
@@ -237,6 +266,33 @@ class _GroupedJoin:
         named = pairs.select("doc_id").union(pairs.select("other_id"))
         texts = self._docs.join(broadcast_if_few(named), "doc_id", "left_semi").hint("merge")
         both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-        overlap = self._shingling.overlap("text", "other_text").alias("overlap")
-        measured = both.select("doc_id", "other_id", overlap).select("doc_id", "other_id", "overlap.*")
+        overlaps = both.withColumn("overlap", self._shingling.overlap("text", "other_text"))
+        measured = overlaps.select("doc_id", "other_id", "overlap.*")
         return measured.where(F.col("intersection") * self._below >= F.col("union") * self._above)
+
+
+def _describe_groups(members: DataFrame) -> DataFrame:
+    """Each group's ``members``, their ``class`` if they have just one, and their parity bits.
+
+    A bit that ``all`` of one group have and not ``any`` of another tells every such pair apart.
+    """
+    low, high, folded = F.min("component_id"), F.max("component_id"), F.col("folded")
+    return members.groupBy("leader").agg(
+        F.count("*").alias("members"),
+        F.when(low == high, low).alias("class"),
+        *(F.bit_and(folded[word]).alias(f"all_{word}") for word in range(FOLDED_WORDS)),
+        *(F.bit_or(folded[word]).alias(f"any_{word}") for word in range(FOLDED_WORDS)),
+    )
+
+
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of shingles that several classes share, and which are outside the commonest."""
+    commonest = F.max(F.when(F.isnotnull("class"), F.struct("count", "class"))).alias("commonest")
+    tallies = postings.groupBy("shingle", "class").count()
+    shingles = tallies.groupBy("shingle").agg(commonest, F.sum("count").alias("total"))
+    shared = shingles.where("total > coalesce(commonest.count, 1)")
+    return join_summary(postings, shared, "shingle").select(
+        *postings.columns,
+        F.expr("(class = commonest.class) IS NOT TRUE").alias("outsider"),
+        F.ceil(F.col("total") / _GROUPS_PER_STRIPE).alias("stripes"),
+    )

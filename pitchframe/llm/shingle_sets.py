@@ -21,7 +21,11 @@ from pitchframe.llm.words import shingle_hashes
 # The table of shingle frequencies has between 2 ** 16 and 2 ** 24 counters, at most 64 MB.
 _FEWEST_COUNTER_BITS, _MOST_COUNTER_BITS = 16, 24
 _STRIPES = 64
-_PROFILE = "size int, digest_high bigint, digest_low bigint, prefix array<bigint>, parity binary"
+FOLDED_WORDS = 8
+_PROFILE = """
+    size int, digest_high bigint, digest_low bigint, prefix array<bigint>,
+    parity binary, folded array<bigint>
+"""
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class Shingling:
         Any fixed order of shingles gives the same links. This table only has to keep the common
         ones out of prefixes, and counters that are shared by many rare ones do that well enough.
         """
-        bits = int(np.clip((4 * docs.count()).bit_length(), _FEWEST_COUNTER_BITS, _MOST_COUNTER_BITS))
+        bits = min(max((4 * docs.count()).bit_length(), _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counters = np.zeros(1 << bits, np.uint32)
@@ -68,7 +72,10 @@ class Shingling:
         return np.frombuffer(b"".join(stripes.sort_by("stripe")["counters"].to_pylist()), np.uint32)
 
     def profile(self, text: Column | str, frequencies: np.ndarray) -> Column:
-        """A set's ``size``, 128-bit digest, ``prefix`` of rarest shingles and ``parity`` bitmap."""
+        """A set's ``size``, 128-bit digest, ``prefix`` of rarest shingles and ``parity`` bitmap.
+
+        The bitmap also comes ``folded`` to a fixed number of words, which a join can compare.
+        """
 
         def profile_sets(texts: pa.Array) -> pa.Array:
             profiles = []
@@ -85,6 +92,7 @@ class Shingling:
                 digest_low=pa.array(lows),
                 prefix=pa.array(prefixes, pa.list_(pa.int64())),
                 parity=pa.array(parities),
+                folded=pa.array(map(_as_words, parities), pa.list_(pa.int64())),
             )
 
         return batch_function(profile_sets, _PROFILE)(text)
@@ -127,15 +135,21 @@ def _stripe_rows(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 
 def _parity(shingles: np.ndarray) -> bytes:
-    """Two to four bits per shingle, each set if an odd number of shingles falls on it."""
-    bits = max(64, 2 << len(shingles).bit_length())
+    """At least two bits per shingle, each set if an odd number of shingles falls on it."""
+    bits = max(64 * FOLDED_WORDS, 2 << len(shingles).bit_length())
     return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1 == 1).tobytes()
 
 
-def _differing_bits(parity: bytes, other: bytes) -> int:
-    width = min(len(parity), len(other))
-    both = parity + other
+def _folded(parity: bytes, width: int) -> int:
     folded = 0
-    for start in range(0, len(both), width):
-        folded ^= int.from_bytes(both[start : start + width])
-    return folded.bit_count()
+    for start in range(0, len(parity), width):
+        folded ^= int.from_bytes(parity[start : start + width])
+    return folded
+
+
+def _as_words(parity: bytes) -> np.ndarray:
+    return np.frombuffer(_folded(parity, 8 * FOLDED_WORDS).to_bytes(8 * FOLDED_WORDS), np.int64)
+
+
+def _differing_bits(parity: bytes, other: bytes) -> int:
+    return _folded(parity + other, min(len(parity), len(other))).bit_count()

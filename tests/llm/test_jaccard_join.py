@@ -18,7 +18,8 @@ from tests.llm.samples import ODD_TEXTS, components, documents, prose, with_clas
 
 def shingles(text, width):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, len(words) > 0))}
+    count = max(len(words) - width + 1, len(words) > 0)
+    return {tuple(words[at : at + width]) for at in range(count)}
 
 
 def links_by_brute_force(rows, width, threshold):
@@ -76,20 +77,44 @@ def test_no_link_between_different_sets_is_lost(spark, rows):
     assert sorted(found.pairs.collect()) == sorted(expected)
 
 
-def test_a_large_family_is_connected_without_verifying_all_its_pairs(spark, monkeypatch):
-    random = Random(10)
-    base = prose(random, 200)
-    texts = [base] * 1000 + [edited(random, base) for _ in range(1500)]
-    plausible, examined = jaccard_join._GroupedJoin._plausible, []
+@pytest.fixture
+def examined(monkeypatch):
+    """The number of pairs that each step expands."""
+    plausible, counts = jaccard_join._GroupedJoin._plausible, []
 
     def counting(self, pairs):
-        examined.append(pairs.toDF("one", "other").distinct().count())
+        counts.append(pairs.toDF("one", "other").distinct().count())
         return plausible(self, pairs)
 
     monkeypatch.setattr(jaccard_join._GroupedJoin, "_plausible", counting)
-    kept = drop_near_duplicates(documents(spark, enumerate(texts)))
+    return counts
+
+
+def test_large_families_above_and_just_below_the_threshold_are_not_expanded(spark, examined):
+    random = Random(10)
+    base, template = prose(random, 200), prose(random, 400).split()
+    near_copies = [base] * 1000 + [edited(random, base) for _ in range(1500)]
+    filled_in = []
+    for number in range(800):
+        blanks = random.sample(range(5, 395, 5), 8)
+        words = (str(number) if at in blanks else word for at, word in enumerate(template))
+        filled_in.append(" ".join(words))
+    apart = list(enumerate(filled_in, start=2500))
+    kept = drop_near_duplicates(documents(spark, [*enumerate(near_copies), *apart]))
+    links = [link[:2] for link in links_by_brute_force(apart, 5, 0.8)]
+    expected = {0, *components(dict(apart), links).values()}
+    assert values(kept, "doc_id", by="doc_id") == sorted(expected)
+    assert sum(examined) < 10 * len(near_copies)
+
+
+def test_a_family_that_no_pivot_connects_is_joined_by_rations(spark, examined, monkeypatch):
+    random = Random(14)
+    base = prose(random, 200)
+    no_pairs = small_table(spark, [], "doc_id bigint, other_id bigint")
+    monkeypatch.setattr(jaccard_join._GroupedJoin, "_pairs_with_pivots", lambda _: no_pairs)
+    kept = drop_near_duplicates(documents(spark, [(n, edited(random, base)) for n in range(1000)]))
     assert values(kept, "doc_id", by="doc_id") == [0]
-    assert sum(examined) < 10 * len(texts)
+    assert sum(examined) < 25_000
 
 
 def test_null_ids_wordless_texts_and_repeats_of_a_kept_row_stay(spark):
