@@ -46,7 +46,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences of 1,024 tokens, with their ids and a checksum of them."""
+    """The pieces of ``docs`` in sequences of 1,024 tokens, with their ids and a checksum."""
     pieces = pack_along_curve(docs, BytePairModel.load(vocabulary_path(BYTE_PAIR_FILE)))
     return pieces.select(
         "doc_id",
@@ -69,13 +69,15 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every document's shard and its place there, ``slot``, with shards of nearly equal bytes.
 
-    The slot map is kept in ``out_dir``. If that already holds one, it is rebalanced.
+    Equal texts share a shard if they fit in one. The slot map is kept in ``out_dir``, and if that
+    already holds one, it is rebalanced.
     """
     slot_map = SlotMap(spark, output_folder(spark, out_dir, "slot-map"))
     docs = slot_map.slotted(load(spark, data_dir, "documents").select("doc_id", "text"))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     with Workspace(spark, "sharding") as workspace:
         records = workspace.keep(docs.withColumn("text_crc32", checksum).drop("text"))
+    records = slot_map.with_copies_together(records, SHARDS)
     version = slot_map.rebalance(records, SHARDS)
     return slot_map.place(records, version).select(
         "doc_id",
@@ -111,7 +113,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and the labelled examples behind it."""
     docs = load(spark, data_dir, "documents")
     scored = score_toxicity(docs, toxicity_model(docs, data_dir))
-    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "evidence")
+    held_out = is_held_out().alias("held_out")
+    return scored.select("doc_id", held_out, "score", "predicted", "evidence")
 
 
 def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:

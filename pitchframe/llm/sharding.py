@@ -33,24 +33,48 @@ class SlotMap:
         if not 1 <= self.slots <= MOST_SLOTS:
             raise ValueError(f"the number of slots must lie between 1 and {MOST_SLOTS}")
 
-    def slotted(self, docs: DataFrame, key_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """Add each record's ``size``, ``record_hash`` and ``virtual_slot``.
+    def slotted(
+        self, docs: DataFrame, key_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
+        """Add each record's ``size``, ``text_hash``, ``record_hash`` and ``virtual_slot``.
 
         The size is that of the UTF-8 text, none if it is null, plus a fixed overhead. Records with
         the same key share a slot, repeated rows included. A record whose key is null is hashed by
         its text. Other columns pass through, unless a new one has their name and replaces them.
         """
-        record_hash = F.xxhash64(key_col, text_col)
-        slot_hash = F.when(F.isnull(key_col), record_hash).otherwise(F.xxhash64(key_col))
+        text_hash = F.xxhash64(text_col)
+        slot_hash = F.when(F.isnull(key_col), text_hash).otherwise(F.xxhash64(key_col))
         text_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
         return docs.withColumns(
             {
                 "size": text_bytes + RECORD_OVERHEAD_BYTES,
-                "record_hash": record_hash,
-                "virtual_slot": F.pmod(slot_hash, F.lit(self.slots)).cast("int"),
+                "text_hash": text_hash,
+                "record_hash": F.xxhash64(key_col, text_hash),
+                "virtual_slot": self._slot_of(slot_hash),
             }
         )
 
+    def with_copies_together(self, records: DataFrame, shards: int) -> DataFrame:
+        """Slot the slotted ``records`` by their text instead, so that copies share a shard.
+
+        Even shards come first. Copies stay spread by their key if they outweigh an even share of
+        ``shards``, or if large groups would leave less than half the bytes to level the shards
+        with. A group is large from a fiftieth of a share, so their list is safe to broadcast.
+        """
+        total, size = records.agg(F.sum("size")).first()[0] or 0, F.col("size")
+        texts = records.groupBy("text_hash").agg(F.sum(size).alias("size"))
+        large = texts.where(size > total / shards / 50)
+        with_lighter = F.sum(size).over(Window.orderBy(size, "text_hash"))
+        judged = large.withColumn("spread", (size > total / shards) | (with_lighter > total / 2))
+        heavy = judged.where("spread").selectExpr("text_hash AS heavy_hash")
+        by_text = F.when(heavy["heavy_hash"].isNull(), self._slot_of(F.col("text_hash")))
+        marked = records.join(F.broadcast(heavy), F.col("text_hash") == heavy["heavy_hash"], "left")
+        slot = by_text.otherwise(F.col("virtual_slot"))
+        return marked.withColumn("virtual_slot", slot).drop(heavy["heavy_hash"])
+
+    def _slot_of(self, hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(self.slots)).cast("int")
+
     def read(self, version: int | None = None) -> DataFrame:
         """One version of the map, by default the newest.
 
@@ -83,27 +107,31 @@ class SlotMap:
         totals = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
         weighed = before.join(F.broadcast(totals), "virtual_slot", "left").fillna({"bytes": 0})
         edited = _deal_released(_release_excess(weighed, shards, tolerance), shards)
-        replace_table(edited.select("virtual_slot", "shard", "previous_shard", "bytes"), self.folder)
+        replace_table(edited, self.folder)
         return version
 
     def place(self, records: DataFrame, version: int | None = None) -> DataFrame:
         """Add to slotted ``records`` their ``shard`` and their ``position`` in it, gapless from 0.
 
-        A shard is ordered by slot and then by record hash. Positions are counted slot by slot, so
-        no task has to see a whole shard. Columns that already have these names are replaced.
+        A shard is ordered by slot and then by record hash. Positions are counted in sixteen parts
+        per slot, so no task has to see a whole one. Columns that have these names are replaced.
         """
-        counts = records.groupBy("virtual_slot").count()
-        slots = self.read(version).join(F.broadcast(counts), "virtual_slot")
-        running = F.sum("count").over(Window.partitionBy("shard").orderBy("virtual_slot"))
-        origins = slots.select("virtual_slot", "shard", (running - F.col("count")).alias("position"))
-        in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("record_hash"))
-        placed = records.drop("shard", "position").join(F.broadcast(origins), "virtual_slot")
-        return placed.withColumn("position", F.col("position") + in_slot - 1)
+        section = F.col("virtual_slot") * 16 + F.shiftright("record_hash", 60)
+        counts = records.groupBy("virtual_slot", section.alias("section")).count()
+        sections = counts.join(F.broadcast(self.read(version)), "virtual_slot")
+        running = F.sum("count").over(Window.partitionBy("shard").orderBy("section"))
+        origins = sections.select("section", "shard", (running - F.col("count")).alias("position"))
+        unplaced = records.drop("shard", "position")
+        placed = unplaced.join(F.broadcast(origins), section == origins["section"])
+        in_section = F.row_number().over(Window.partitionBy(section).orderBy("record_hash"))
+        position = F.col("position") + in_section - 1
+        return placed.drop(origins["section"]).withColumn("position", position)
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
     """Write placed records to a new ``folder``, with a subfolder for each shard."""
-    placed.sortWithinPartitions("shard", "position").write.partitionBy("shard").parquet(folder)
+    ordered = placed.hint("rebalance", "shard").sortWithinPartitions("shard", "position")
+    ordered.write.partitionBy("shard").parquet(folder)
 
 
 def _release_excess(slots: DataFrame, shards: int, tolerance: float) -> DataFrame:

@@ -48,11 +48,23 @@ def test_rebalancing_edits_few_slots_and_keeps_every_version(spark, folder):
         assert max(loads.values()) < 1.01 * min(loads.values())
 
 
+@pytest.mark.parametrize("shards, least_whole", [(2, 201), (64, 130)])
+def test_copies_share_a_shard_as_far_as_even_shards_allow(spark, folder, shards, least_whole):
+    slot_map = SlotMap(spark, folder)
+    records = slot_map.with_copies_together(slot_map.slotted(corpus(spark, 20_000)), shards)
+    slot_map.rebalance(records, shards)
+    placed = slot_map.place(records).collect()
+    shards_per_text = Counter(text for text, _ in {(row.text, row.shard) for row in placed})
+    assert list(shards_per_text.values()).count(1) >= least_whole
+    assert max(loads_of(placed).values()) < 1.05 * min(loads_of(placed).values())
+
+
 def test_odd_and_repeated_rows_are_all_placed_and_written(spark, folder):
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "no id"), (None, None)]
     slot_map = SlotMap(spark, f"{folder}/map", slots=64)
-    docs = with_clashing(documents(spark, rows), "size", "shard", "position", "count", "bytes")
-    records = slot_map.slotted(docs)
+    names = ("size", "shard", "position", "count", "bytes", "section", "heavy_hash")
+    docs = with_clashing(documents(spark, rows), *names)
+    records = slot_map.with_copies_together(slot_map.slotted(docs), 3)
     slot_map.rebalance(records, 3)
     write_shards(slot_map.place(records), f"{folder}/shards")
     written = spark.read.parquet(f"{folder}/shards").collect()
