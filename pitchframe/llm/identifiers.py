@@ -16,6 +16,12 @@ from pitchframe.llm.feistel import Permutation
 
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
 
+_MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+_MONTH_NUMBERS = {name: n for n, month in enumerate(_MONTHS, 1) for name in (month, month[:3])}
+_MONTH = "|".join(_MONTH_NUMBERS)
 # The parts of a US social security number: area, group and serial.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
 # The values of an IPv4 octet by its number of digits.
@@ -103,18 +109,39 @@ def _ip_address(value: str, permutation: Permutation) -> str | None:
 
 
 def _date(value: str, permutation: Permutation) -> str | None:
-    """Reads year-month-day, day.month.year and month/day/year, and links across the three."""
-    numbers = re.findall(r"\d+", value)
-    order = "Ymd" if len(numbers[0]) == 4 else "dmY" if "." in value else "mdY"
+    """Permutes among the dates that can be written in the same order and with the same widths.
+
+    For zero-padded numbers those are all dates, so such dates stay linked across notations.
+    """
+    fields = re.findall(r"\w+", value)
+    order = _field_order(value)
+    numbers = {part: _MONTH_NUMBERS.get(text) or int(text) for part, text in zip(order, fields)}
     try:
-        day = date(*(int(numbers[order.index(part)]) for part in "Ymd"))
+        day = date(**numbers)
     except ValueError:
         return None
-    if not FIRST_DATE <= day <= LAST_DATE:
-        return None
-    days = permutation.number((day - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1, "date")
-    image = FIRST_DATE + timedelta(days)
-    return _refill(value, r"\d+", (image.strftime(f"%{part}") for part in order))
+    while FIRST_DATE <= day <= LAST_DATE:
+        days = (day - FIRST_DATE).days, (LAST_DATE - FIRST_DATE).days + 1
+        day = FIRST_DATE + timedelta(permutation.number(*days, "date"))
+        written = [_written_like(text, getattr(day, part)) for part, text in zip(order, fields)]
+        image = _refill(value, r"\w+", written)
+        if list(map(len, written)) == list(map(len, fields)) and _field_order(image) == order:
+            return image
+    return None
+
+
+def _field_order(value: str) -> tuple[str, str, str]:
+    """Between slashes the month comes first, unless that number is too large to be one."""
+    first = re.match(r"\w+", value)[0]
+    if first.isalpha() or ("/" in value and len(first) <= 2 and int(first) <= 12):
+        return "month", "day", "year"
+    return ("year", "month", "day") if len(first) == 4 else ("day", "month", "year")
+
+
+def _written_like(field: str, number: int) -> str:
+    if field.isdigit():
+        return str(number).zfill(len(field))
+    return _MONTHS[number - 1][:3] if len(field) == 3 else _MONTHS[number - 1]
 
 
 def _email(value: str, permutation: Permutation) -> str | None:
@@ -139,6 +166,8 @@ FORMATS = (
     Format("phone", r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}", _phone),
     Format("phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
+    Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date),
+    Format("date", r"\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}", _date),
+    Format("date", rf"\d\d? (?:{_MONTH}) \d{{4}}|(?:{_MONTH}) \d\d?, \d{{4}}", _date),
 )
 KINDS = tuple(dict.fromkeys(entry.kind for entry in FORMATS))

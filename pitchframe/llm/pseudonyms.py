@@ -8,7 +8,7 @@ Whoever holds the secret can undo the replacement, so this is not anonymisation.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +53,12 @@ def restore(
     return _rewrite(docs, _Rewriter(Permutation.from_secret(secret, step=-1), kinds), text_col)
 
 
-def pseudonymized(text: Column | str, secret: str | bytes, kinds: Collection[str] = KINDS) -> Column:
+def pseudonymized(
+    text: Column | str, secret: str | bytes, kinds: Collection[str] = KINDS
+) -> Column:
     """Just the text that ``pseudonymize`` gives."""
-    return F.coalesce(_changes(text, _Rewriter(Permutation.from_secret(secret), kinds))["text"], text)
+    rewriter = _Rewriter(Permutation.from_secret(secret), kinds)
+    return F.coalesce(_changes(text, rewriter)["text"], text)
 
 
 def _changes(text: Column | str, rewriter: _Rewriter) -> Column:
@@ -97,7 +100,7 @@ class _Rewriter:
                 rewritten[row] = "".join(parts) + text[done:]
         return struct_of(text=pa.array(rewritten, pa.string()), spans=pa.array(spans, _SPANS))
 
-    def _find(self, text: str):
+    def _find(self, text: str) -> Iterator[tuple[str, int, str]]:
         """The kind, start and pseudonym of each valid value. Lines without a hint are skipped."""
         line_end = 0
         while hint := self._hint.search(text, line_end):

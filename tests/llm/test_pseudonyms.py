@@ -21,7 +21,7 @@ VALID = {
     "ssn": ("123-45-6789",),
     "phone": ("+1 (012) 555-0123", "212-555-0199", "+12125550100", "+44 20 7946 0958"),
     "ip_address": ("192.0.2.17",),
-    "date": ("2024-02-29", "31.12.1999", "07/04/1976"),
+    "date": ("2024-02-29", "31.12.1999", "7/4/1976", "25/12/1990", "3 May 2001", "March 13, 1988"),
     "email": ("Jo.Doe42@mail.example.com",),
 }
 INVALID = (
@@ -70,13 +70,15 @@ def test_valid_values_become_other_valid_values_and_come_back(spark):
 
 
 def test_equal_values_stay_linked_however_they_are_written(spark):
-    cards, phones = ("4111111111111111", "4111 1111 1111 1111"), ("+1 212 555 0199", "(212) 555-0199")
+    cards = ("4111111111111111", "4111 1111 1111 1111")
+    phones = ("+1 212 555 0199", "(212) 555-0199")
     texts = [*cards, *phones, "2001-02-03T10:00", "03.02.2001"]
     found = values(rewritten(spark, texts), "text", by="doc_id")
     digits = [re.sub(r"\D", "", text) for text in found]
     assert digits[0] == digits[1] and digits[2] == "1" + digits[3]
     assert found[4] == datetime.strptime(found[5], "%d.%m.%Y").strftime("%Y-%m-%dT10:00")
-    assert not set(values(rewritten(spark, texts, "another secret"), "text", by="doc_id")) & set(found)
+    with_other_secret = values(rewritten(spark, texts, "another secret"), "text", by="doc_id")
+    assert not set(with_other_secret) & set(found)
 
 
 def test_values_in_a_row_are_each_found(spark):
@@ -108,8 +110,10 @@ def test_the_job_leaves_no_valid_value_in_place(spark, medium_dir):
     assert "Exchange" not in plan_of(result)
     pattern = r"\+1 \(\d{3}\) \d{3}-\d{4}|[\w.]+@[\w.]+\w|\b\d+\.\d+\.\d+\.\d+\b|\b\d{16}\b"
     originals = values(load(spark, medium_dir, "documents"), "text", by="doc_id")
-    for original, (text, replaced) in zip(originals, values(result, "text", "n_replaced", by="doc_id")):
-        personal = [it for it in re.findall(pattern, original) if not it.isdigit() or passes_luhn(it)]
+    found = values(result, "text", "n_replaced", by="doc_id")
+    for original, (text, replaced) in zip(originals, found, strict=True):
+        candidates = re.findall(pattern, original)
+        personal = [value for value in candidates if not value.isdigit() or passes_luhn(value)]
         assert replaced == len(personal)
         assert not any(value in text for value in personal)
         assert re.sub(pattern, "", text) == re.sub(pattern, "", original)
