@@ -100,7 +100,7 @@ def near_duplicate_vectors(
 
 
 class _NeighbourGraph:
-    """The neighbour lists of distinct vectors, as stored rows of ``node``, ``other``, ``cosine``."""
+    """The neighbour lists of distinct vectors, as rows of ``node``, ``other`` and ``cosine``."""
 
     def __init__(self, nodes: DataFrame, descent: Descent, workspace: Workspace) -> None:
         self._nodes, self._descent, self._workspace = nodes, descent, workspace
@@ -118,15 +118,16 @@ class _NeighbourGraph:
             cells = self._neighbourhood_cells(number)
             if number == 0 or recall < descent.recall:
                 cells = cells.unionByName(self._projection_cells(number))
+            superseded = self._edges, self._lists
             self._edges = self._workspace.store(self._improved(self._offers(cells, number)))
             self._lists = self._workspace.store(self._describe_lists())
+            self._workspace.release(*superseded)
             recall = self.audit(self._lists, up_to=descent.most_neighbours)
             before, links = links, self._lists.agg(F.sum("links")).first()[0] or 0
-            if number and recall >= descent.recall and links - before <= descent.settled_share * links:
+            settled = number > 0 and links - before <= descent.settled_share * links
+            if settled and recall >= descent.recall:
                 return number + 1
-        raise RuntimeError(
-            f"the search has not settled in {descent.most_passes} passes; its recall is {recall:.3f}"
-        )
+        raise RuntimeError(f"unsettled after {descent.most_passes} passes; recall is {recall:.3f}")
 
     def audit(self, found: DataFrame, up_to: float = math.inf) -> float:
         """The mean share of their true links that the probes have; 1 if they have none."""
@@ -194,8 +195,9 @@ class _NeighbourGraph:
         return cells.withColumn("order", F.xxhash64("cell", "node", F.lit(number)))
 
     def _offers(self, cells: DataFrame, number: int) -> DataFrame:
-        """The candidates that ``cells`` yield. A hot cell is dealt into parts, anew in each pass."""
-        parts = cells.groupBy("cell").agg(F.ceil(F.count("*") / _MOST_VECTORS_PER_CELL).alias("parts"))
+        """The candidates from ``cells``. A hot cell is dealt into parts, anew in each pass."""
+        needed = F.ceil(F.count("*") / _MOST_VECTORS_PER_CELL)
+        parts = cells.groupBy("cell").agg(needed.alias("parts"))
         part = F.pmod(F.xxhash64(F.lit(number), "node", "cell"), "parts")
         bounded = join_summary(cells, parts.where("parts > 1"), "cell", how="left").select(
             F.xxhash64("cell", part).alias("cell"), "node", "order"
@@ -220,11 +222,10 @@ class _NeighbourGraph:
 
     def _room(self, links: Column) -> Column:
         """The size of a list: doubled until ``links`` no longer saturate it, up to the largest."""
-        descent = self._descent
-        room = F.lit(descent.most_neighbours)
-        for doublings in reversed(range((descent.most_neighbours // descent.neighbours).bit_length())):
-            size = descent.neighbours << doublings
-            room = F.when(links < size, size).otherwise(room)
+        fewest, most = self._descent.neighbours, self._descent.most_neighbours
+        room = F.lit(most)
+        for doublings in reversed(range((most // fewest).bit_length())):
+            room = F.when(links < fewest << doublings, fewest << doublings).otherwise(room)
         return room
 
 

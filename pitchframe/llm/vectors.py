@@ -33,7 +33,9 @@ def _unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True), given.lengths
 
 
-def _cosines(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray):
+def _cosines(
+    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """All cosines between two sets of unit rows; minus infinity where dimensions differ."""
     width = min(left.shape[1], right.shape[1])
     products = left[:, :width] @ right[:, :width].T
@@ -41,6 +43,14 @@ def _cosines(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_
     return products
 
 
+def _nearest(cosines: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows and columns of each row's ``wanted`` largest cosines, if they reach its floor."""
+    columns = np.argsort(-cosines, axis=1, kind="stable")[:, : wanted.max()]
+    reach_floor = np.take_along_axis(cosines, columns, axis=1) >= floors[:, None]
+    rows, ranks = np.nonzero(reach_floor & (np.arange(columns.shape[1]) < wanted[:, None]))
+    return rows, columns[rows, ranks]
+
+
 def sign_codes(vector: Column | str, count: int, seed: tuple[int, ...]) -> Column:
     """``count`` codes whose bits say on which side of a random plane the vector lies."""
 
@@ -72,15 +82,11 @@ def local_joins(members: DataFrame, threshold: float, fewest: int, most: int) ->
                     run = slice(start, min(start + _JOIN_SIDE, cell.stop))
                     cosines = _cosines(rows[run], sizes[run], rows[run], sizes[run])
                     np.fill_diagonal(cosines, -np.inf)
-                    wanted = fewest
                     if (linked := cosines >= threshold).any():
-                        wanted = np.clip(linked.sum(axis=1, keepdims=True), fewest, most)
-                        bridges.append(local_components(*(nodes[run][at] for at in linked.nonzero())))
-                    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :most]
-                    best = np.take_along_axis(cosines, nearest, axis=1)
-                    offered = (best >= floors[run, None]) & (np.arange(best.shape[1]) < wanted)
-                    takers = np.repeat(nodes[run], offered.sum(axis=1))
-                    offers.append((takers, nodes[run][nearest[offered]], best[offered]))
+                        bridges.append(local_components(*nodes[run][np.argwhere(linked).T]))
+                    wanted = np.clip(linked.sum(axis=1), fewest, most)
+                    taker, other = _nearest(cosines, wanted, floors[run])
+                    offers.append((nodes[run][taker], nodes[run][other], cosines[taker, other]))
             names = ["node", "other", "cosine"]
             yield pa.record_batch([np.concatenate(column) for column in zip(*offers)], names)
             ends = [np.concatenate(column) for column in zip(*bridges)]
