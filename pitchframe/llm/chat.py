@@ -149,11 +149,12 @@ def format_conversations(
         return F.sort_array(F.collect_list(F.when(when, F.struct(*fields))))
 
     is_text = F.col("kind") == "text"
-    attachment = "number", "kind", "uri", "start", "length", F.col("tokens").alias("expanded_tokens")
+    is_trained = is_text & F.col("role").isin(*trained_roles)
+    tokens = F.col("tokens").alias("expanded_tokens")
     return segments.groupBy("conv_id", "example").agg(
         F.array_join(in_order(F.lit(True), "start", "segment")["segment"], "").alias("formatted"),
-        in_order(is_text & F.col("role").isin(*trained_roles), "start", "length").alias("loss_spans"),
-        in_order(~is_text, *attachment).alias("attachments"),
+        in_order(is_trained, "start", "length").alias("loss_spans"),
+        in_order(~is_text, "number", "kind", "uri", "start", "length", tokens).alias("attachments"),
         F.sum("tokens").alias("attachment_tokens"),
     )
 
@@ -174,7 +175,7 @@ def _parts(turns: DataFrame, content_col: str) -> Column:
 
 
 def _segments(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
-    """One row per part: its ``segment`` of the output, markers included, and where its body lies."""
+    """One row per part: its ``segment`` of the output, with markers, and where its body lies."""
     example = Window.partitionBy("conv_id", "example")
     order = F.row_number().over(example.orderBy(F.col("turn").asc_nulls_last(), "role", "parts"))
     parts = typed.withColumn("turn", order).select(
@@ -185,7 +186,8 @@ def _segments(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
         F.size("parts").alias("n_parts"),
         F.posexplode("parts").alias("index", "part"),
     )
-    flat = parts.withColumn("flat", flattener.visit(F.col("part"))).select("*", "flat.*", "part.uri")
+    visited = parts.withColumn("flat", flattener.visit(F.col("part")))
+    flat = visited.select("*", "flat.*", "part.uri")
 
     so_far = example.orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
     index = F.col("index")

@@ -31,7 +31,7 @@ _RUNGS = (1, 2, 3, *(step << shift for shift in range(29) for step in (4, 5, 6,
 class _PrefixArray:
     """The sums of ``symbol[i] * base ** i`` over every prefix, modulo one prime.
 
-    They are held as sums inside blocks and sums of whole blocks, which spares a division per symbol.
+    Holding them as sums inside blocks and sums of whole blocks spares a division per symbol.
     """
 
     def __init__(self, symbols: np.ndarray, prime: int, base: int) -> None:

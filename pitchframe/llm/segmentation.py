@@ -135,7 +135,7 @@ class PieceModel:
 
     def _words(self, texts: pa.Array) -> tuple[Ragged, Ragged]:
         """Each normalised text as numbers of words, and the code points of each word."""
-        normalized = [self.normalizer.normalize(text) for text in texts.cast(pa.binary()).to_pylist()]
+        normalized = map(self.normalizer.normalize, texts.cast(pa.binary()).to_pylist())
         utf8 = Ragged.of_bytes(pa.array(normalized, pa.binary()))
         mark = WORD_MARK.encode()
         marks = np.flatnonzero(utf8.values == mark[0])
@@ -216,8 +216,10 @@ def segmentations(piece_ids: Column, alternatives: Column) -> Column:
         rest = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))
         return F.concat(F.slice(ids, 1, edit["start"]), edit["ids"], rest)
 
-    others = F.transform(alternatives, lambda it: F.aggregate(F.reverse(it.edits), piece_ids, apply))
-    return F.concat(F.array(piece_ids), others)
+    def spell_out(alternative: Column) -> Column:
+        return F.aggregate(F.reverse(alternative["edits"]), piece_ids, apply)
+
+    return F.concat(F.array(piece_ids), F.transform(alternatives, spell_out))
 
 
 def decode(piece_ids: Column | str, model: PieceModel) -> Column:

@@ -29,7 +29,7 @@ from pitchframe.sources.workspace import Workspace
 
 # Added to a neighbour's cosine distance, so that an identical example does not silence the others.
 _SOFTENING = 0.05
-# Abuse tends to be repeated, so a term's second use in a text is evidence too; further ones are not.
+# Abuse tends to be repeated, so a term's second use in a text is evidence too, but no later one.
 _USES_PER_TEXT = 2
 _VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
@@ -42,8 +42,8 @@ class ToxicitySettings:
 
     The examples are a sample, by a hash of their id, of at most ``most_examples`` labelled
     documents with at most ``most_postings`` vocabulary terms between them. The vocabulary has at
-    most ``most_terms`` terms. Each is at least ``least_lift`` times as common in toxic examples as in
-    the others, and about a share of ``false_discovery_rate`` of them is so by chance.
+    most ``most_terms`` terms. Each is at least ``least_lift`` times as common in toxic examples as
+    in the others, and about a share of ``false_discovery_rate`` of them is so by chance.
     """
 
     neighbours: int = 7
@@ -87,7 +87,8 @@ class ToxicityModel:
             return self.index.nearest(np.frombuffer(terms, np.int64), np.frombuffer(weights), k)
 
         queries = zip(dimensions, unit_weights(dimensions, counts, self.idf))
-        rows, cosines = zip(*(search(terms.tobytes(), weights.tobytes()) for terms, weights in queries))
+        answers = (search(terms.tobytes(), weights.tobytes()) for terms, weights in queries)
+        rows, cosines = zip(*answers)
         found = Ragged(np.concatenate(rows), offsets_of([len(each) for each in rows]))
         return found, np.minimum(np.concatenate(cosines), 1.0)
 
@@ -174,7 +175,7 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> Vocabular
 
     texts = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     total, toxic = (F.lit(count * _USES_PER_TEXT) for count in texts)
-    partial = examples.select("text", "toxic").mapInArrow(tally, "term long, uses long, marked long")
+    partial = examples.mapInArrow(tally, "term bigint, uses bigint, marked bigint")
     terms = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("uses", "marked")))
     uses, marked = F.col("uses"), F.col("marked")
     commoner = marked * (total - toxic) >= (uses - marked) * toxic * settings.least_lift
@@ -229,7 +230,8 @@ def _indexed(
     keyed = counted.withColumn("first", F.array_min("dimensions")).toArrow()
     table = keyed.sort_by([("first", "ascending"), ("draw", "ascending")])
     dimensions = Ragged.of_lists(table["dimensions"].combine_chunks())
-    weights = unit_weights(dimensions, Ragged.of_lists(table["counts"].combine_chunks()).values, idf)
+    counts = Ragged.of_lists(table["counts"].combine_chunks())
+    weights = unit_weights(dimensions, counts.values, idf)
     index = BlockMaxIndex.build(dimensions, weights.values, vocabulary.dimensions)
     ids, labels = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
     return ToxicityModel(vocabulary, idf, index, ids, labels, neighbours)
@@ -245,14 +247,14 @@ def _calibrated(model: ToxicityModel, counted: DataFrame) -> ToxicityModel:
         return pa.array(model.votes(rows, cosines, others))
 
     vote = batch_function(vote_without_self, "double")("dimensions", "counts", "doc_id")
-    votes, labels = (column.to_numpy() for column in counted.select(vote, "toxic").toArrow().columns)
+    votes, labels = map(np.asarray, counted.select(vote, "toxic").toArrow().columns)
     order = np.lexsort((labels, votes))
     slope, intercept = platt_curve(votes[order], labels[order] == 1)
     return replace(model, slope=slope, intercept=intercept)
 
 
 def platt_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit, with Platt's softened targets to keep them finite."""
+    """The slope and intercept of a logistic fit, kept finite by Platt's softened targets."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
     inputs = np.column_stack([votes, np.ones_like(votes)])
     curve = np.zeros(2)

@@ -16,7 +16,8 @@ _SYLLABLES = ("ka", "lo", "mi", "nu", "ré", "sta", "the", "ön", "vi", "zu", "i
 def prose(random: Random, words: int, syllables: Iterable[str] = _SYLLABLES) -> str:
     """So many invented words."""
     syllables = list(syllables)
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    invented = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    return " ".join(invented)
 
 
 ODD_TEXTS = (

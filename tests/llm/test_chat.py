@@ -6,22 +6,20 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from pitchframe.llm.chat import format_conversations, read_spans, read_turns
+from pitchframe.llm.chat import PART_FIELDS, format_conversations, read_spans, read_turns
 from pitchframe.sources.inputs import small_table
 from tests.comparing import plan_of, values
 from tests.llm.samples import ODD_TEXTS, with_clashing
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-PART = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
+PART = ", ".join(f"{name}: {kind}" for name, kind in PART_FIELDS.items())
 TYPED_TURNS = f"conv_id bigint, turn bigint, role string, parts array<struct<{PART}>>"
 
 
 def read_back(chats):
     """Each example's turns and trained texts, as they are read from its formatted text."""
-    found = chats.withColumns(
-        {"turns": read_turns(chats.formatted), "loss": read_spans(chats.formatted, chats.loss_spans)}
-    )
-    return values(found, "turns", "loss", by=["conv_id", "example"])
+    turns, loss = read_turns(chats.formatted), read_spans(chats.formatted, chats.loss_spans)
+    return values(chats, turns, loss, by=["conv_id", "example"])
 
 
 def test_parts_become_numbered_placeholders_with_their_costs(spark):
@@ -65,7 +63,8 @@ def test_missing_and_unknown_parts_have_defaults(spark):
 def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
     fragments = ("<", "\\", "|", "<|end|>", "<|turn|>", "</s>", "s>", "[", "/INST]", "[INST]", "$0")
     texts = ["".join(chosen) for chosen in product(fragments, repeat=3)]
-    rows = [(n, turn, role, text) for n, text in enumerate(texts) for turn, role in enumerate((text, "assistant"))]
+    rows = [(n, 0, text, text) for n, text in enumerate(texts)]
+    rows += [(n, 1, "assistant", text) for n, text in enumerate(texts)]
     chats = format_conversations(small_table(spark, rows, TURNS))
     assert read_back(chats) == [([(text, text), ("assistant", text)], [text]) for text in texts]
     for formatted in values(chats, "formatted", by="conv_id"):
@@ -86,7 +85,9 @@ def test_odd_tied_and_repeated_rows_are_all_turns(spark):
 
 
 def test_an_endless_conversation_is_cut_into_examples_with_one_shuffle(spark):
-    turns = spark.range(5000).selectExpr("id div 5000 conv_id", "id turn", "'user' role", "'hi' text")
+    turns = spark.range(5000).selectExpr(
+        "id div 5000 AS conv_id", "id AS turn", "'user' AS role", "'hi' AS text"
+    )
     chats = format_conversations(turns, turns_per_example=100)
     sizes = chats.withColumn("turns", F.size(read_turns(chats.formatted)))
     assert values(sizes, "turns", by="example") == [100] * 50

@@ -34,7 +34,8 @@ def test_spans_have_equal_hashes_exactly_if_they_are_equal(spark):
 
 
 def test_a_span_outside_its_text_has_no_hash(spark):
-    rows = [("abc", [0, -1, 2, None, 3, 0], [3, 1, 2, 1, 0]), (None, [0, 0], [0, 1]), ("a", None, [1])]
+    rows = [("abc", [0, -1, 2, None, 3, 0], [3, 1, 2, 1, 0]), (None, [0, 0], [0, 1])]
+    rows.append(("a", None, [1]))
     spans = small_table(spark, rows, "text string, starts array<bigint>, lengths array<bigint>")
     found = spans.coalesce(1).select(span_hashes("text", "starts", "lengths")).collect()
     assert [[value is not None for value in row[0]] for row in found] == [
@@ -78,7 +79,8 @@ def test_likeness_is_the_share_of_a_common_beginning_and_end(spark):
         f"#{text}#": 0,
         "": 0,
     }
-    rows = [*((text, other) for other in shares), (text, text[:half] + "#" + text[half + 1 :]), ("", None)]
+    rows = [(text, other) for other in (*shares, text[:half] + "#" + text[half + 1 :])]
+    rows.append(("", None))
     pairs = small_table(spark, rows, "text string, other string").coalesce(1)
     found = pairs.select(likeness(fingerprint("text"), fingerprint("other"))).collect()
     *measured, one_edit, both_empty = (row[0] for row in found)

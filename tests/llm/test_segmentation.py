@@ -74,7 +74,7 @@ def test_every_segmentation_of_odd_and_repeated_rows_decodes_to_its_text(spark,
 def test_decoding_follows_the_library_and_survives_bad_ids(spark, model):
     library = model.normalizer
     good = [library.encode(" Hello  wörld 🦩", add_bos=True, add_eos=True), [0], [229], []]
-    lists = small_table(spark, [[ids] for ids in (*good, [None, -1, 10**6], None)], "ids array<int>")
+    lists = small_table(spark, zip([*good, [None, -1, 10**6], None]), "ids array<int>")
     found = [row[0] for row in lists.coalesce(1).select(decode("ids", model)).collect()]
     assert found == [*map(library.decode, good), library.decode([0, 0, 0]), None]
 

@@ -15,8 +15,8 @@ from tests.llm.samples import ODD_TEXTS, documents, with_clashing
 
 FRAGMENTS = (
     *("'s", "'S", "'", "'re", "ll", " ", "  ", "\n", "\t", " ", "　", "\u0085", "\x1c"),
-    *("a", "aaa", "The", "é", "1", "000", "²", "!", "....", "中", "😀", "\0", "<|endoftext|>", "<|"),
-    "endoftext|>",
+    *("a", "aaa", "The", "é", "1", "000", "²", "!", "....", "中", "😀", "\0"),
+    *("<|endoftext|>", "<|", "endoftext|>"),
 )
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 
