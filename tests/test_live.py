@@ -49,7 +49,8 @@ def growing(odd_dir, tmp_path_factory):
     }
     early, whole = (tmp_path_factory.mktemp(name) for name in ("early", "whole"))
     for path in Path(odd_dir).iterdir():
-        rows = pa.concat_tables([pq.read_table(path), arrow_table(path.stem, added.get(path.stem, []))])
+        more = arrow_table(path.stem, added.get(path.stem, []))
+        rows = pa.concat_tables([pq.read_table(path), more])
         pq.write_table(rows, whole / path.name)
         if "received_at" in rows.column_names:
             rows = rows.filter(pc.field("received_at") <= after(CUT))
@@ -161,12 +162,14 @@ def test_a_second_run_takes_what_the_feed_has_gained(spark, growing, folder, job
 
 
 def test_a_row_slipped_into_the_past_is_counted_or_refused_but_never_lost(spark, table, folder):
-    known, tied, backdated = (dict(seq=seq, frame_id=at, outcome="goal") for seq, at in enumerate((9, 9, 1)))
+    shots = [dict(seq=seq, frame_id=at, outcome="goal") for seq, at in enumerate((9, 9, 1))]
+    known, tied, backdated = shots
     watermarked = TeamActivity(spark, f"{folder}/activity")
     patient = LiveMatchState(spark, f"{folder}/state", table("match_rules"))
 
     def goals(job, *rows):
-        return replay(job, {"match_events": table("match_events", rows)}).agg(F.max("goals")).first()[0]
+        result = replay(job, {"match_events": table("match_events", rows)})
+        return result.agg(F.max("goals")).first()[0]
 
     assert goals(watermarked, known) == goals(patient, known) == 1
     assert goals(watermarked, known, tied) == 2
@@ -181,7 +184,8 @@ def test_match_state_keeps_nothing_in_the_stream_and_rewrites_one_block(spark, t
     assert feed(job, match_events=history) == 0
     assert feed(job, match_events=[dict(match_id=3, seq=5001)]) == 0
     for part in ("blocks", "tallies"):
-        assert values(read_table(spark, f"{folder}/{part}"), "match_id", "block", by="block") == [(3, 1)]
+        written = read_table(spark, f"{folder}/{part}")
+        assert values(written, "match_id", "block", by="block") == [(3, 1)]
     assert versions.current(spark, job.table.folder).number == 1
 
 
@@ -192,8 +196,8 @@ def test_the_number_of_state_partitions_can_be_chosen(spark, folder, feed):
 
 def test_commentary_and_finished_agree_after_the_rules_change(spark, table, folder):
     goal = table("match_events", [dict(seq=1, outcome="goal")])
-    expected = {1: ("FULL TIME - Red 1 - 0 Blue", True), 2: ("Red goal after required passes", False)}
-    for target, shown in expected.items():
+    expected = [("FULL TIME - Red 1 - 0 Blue", True), ("Red goal after required passes", False)]
+    for target, shown in enumerate(expected, start=1):
         rules = table("match_rules", [dict(red_target_score=target, blue_target_score=0)])
         job = LiveBoard(spark, folder, table("roster"), rules, untrained_predictor(), "untrained")
         board = replay(job, {"match_events": goal, "tracking": table("tracking")})
