@@ -114,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     generate = command("generate", _generate, "generate labelled situations as CSV")
     train = command("train", _train, "train, evaluate and save the model")
     train.add_argument("--table", help="learn from this Parquet table instead of generated rows")
-    ask = command("advise", _advise, "ask the model about a situation, training it if it is missing")
+    ask = command("advise", _advise, "ask the model about a situation, training it if need be")
     for name in FEATURES:
         ask.add_argument(name, type=float)
 

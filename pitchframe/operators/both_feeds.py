@@ -100,6 +100,7 @@ def reconcile(tracking: DataFrame, events: DataFrame) -> DataFrame:
         },
     )
     unbroken = F.unix_micros("ts") - F.unix_micros("held.ts") <= LONGEST_FRAME_MILLIS * 1000
+    changes_hands = unbroken & (owner_id != F.col("held.owner_id"))
     transfer = F.struct(
         F.col("frame_id").alias("to_frame_id"),
         F.col("held.owner_id").alias("from_id"),
@@ -114,7 +115,7 @@ def reconcile(tracking: DataFrame, events: DataFrame) -> DataFrame:
     transfers = (
         merged.groupBy("match_id", F.col("held.frame_id").alias("from_frame_id"))
         .agg(
-            F.max(F.when(unbroken & (owner_id != F.col("held.owner_id")), transfer)).alias("transfer"),
+            F.max(F.when(changes_hands, transfer)).alias("transfer"),
             F.min(F.when(seq.isNotNull(), F.struct(seq, "player_id", "receiver_id"))).alias("kick"),
         )
         .where(F.col("transfer").isNotNull())

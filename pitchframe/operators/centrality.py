@@ -32,8 +32,9 @@ def pass_network_rank(
 
     Sweeps go on until none changes a player's rank by more than ``tolerance`` of it.
     """
+    passes = completed_passes(events)
     with Workspace(events.sparkSession, "pass-network-rank") as workspace:
-        links = workspace.store(completed_passes(events).groupBy("passer_id", "receiver_id").count())
+        links = workspace.store(passes.groupBy("passer_id", "receiver_id").count())
         players = workspace.keep(_players(links))
         start = players.select("player_id", "salts", F.lit(1.0).alias("rank"))
         with cached(_salted_shares(links, players)) as shares:
@@ -89,7 +90,7 @@ def _settle(
         F.count_if(F.abs(changes[-1]) > tolerance * F.col(names[-1])).alias("unsettled"),
         F.array(*(F.sum(a * b) for a in changes for b in changes)).alias("products"),
     )
-    sweeps = [_sweep(["salts", *names[:done]], names[done], damping) for done in range(1, len(names))]
+    sweeps = [_sweep(names[:done], names[done], damping) for done in range(1, len(names))]
     receiver = F.col("receiver_id").alias("player_id")
     each_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     assured_movement, extrapolating, history = math.inf, True, None
@@ -118,7 +119,7 @@ def _sweep(earlier: list[str], name: str, damping: float) -> list[Column]:
     is_loop = F.col("player_id") == F.col("receiver_id")
     received = F.sum(F.col(earlier[-1]) * F.col("share"))
     return [
-        *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in earlier),
+        *(F.max(F.when(is_loop, F.col(column))).alias(column) for column in ("salts", *earlier)),
         ((1.0 - damping) + damping * received).alias(name),
     ]
 

@@ -60,7 +60,7 @@ def team_shape(tracking: DataFrame, roster: DataFrame, pitch: Pitch = PITCH) ->
     rows = tracking.join(homes, "player_id", "left").withColumn("strayed", strayed)
 
     team, x, y = F.col("team"), F.col("own.x"), F.col("own.y")
-    own = F.filter("players", lambda one: (one["team"] == team) & pitch.contains(one["x"], one["y"]))
+    own = F.filter("players", lambda one: (one.team == team) & pitch.contains(one.x, one.y))
     owning = owner()["team"]
     phase = F.when(owning == team, "attacking").when(owning != team, "defending").otherwise("loose")
     from_home = F.array_compact("own.strayed")

@@ -19,7 +19,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "in
     return rows.withColumns(recomputed).join(summary.withColumns(recomputed), list(keys), how)
 
 
-def join_optional(rows: DataFrame, details: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+def join_optional(
+    rows: DataFrame, details: DataFrame, key: str, row_id: Sequence[str]
+) -> DataFrame:
     """Left-join ``details`` on an integer ``key`` that many of the ``rows`` lack.
 
     Those rows would all be shuffled to one task. They travel under a hash of their ``row_id``

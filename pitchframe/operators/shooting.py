@@ -60,8 +60,8 @@ def wide_shot_restarts(
     """Who should restart play after each wide shot, beside who did.
 
     The restart is the first frame within ``longest_flight`` after the shot in which the defending
-    ``team`` has the ball. ``keeper_id`` is its acting keeper by then, and ``recorded_id`` the player
-    tracked with the ball. Where no restart was tracked, these are null.
+    ``team`` has the ball. ``keeper_id`` is its acting keeper by then, and ``recorded_id`` the
+    player tracked with the ball. Where no restart was tracked, these are null.
     """
     flight = longest_flight // timedelta(microseconds=1)
     period = F.floor(F.unix_micros("ts") / flight)

@@ -99,10 +99,11 @@ class StaminaEstimate:
         order, moments = _in_frame_order(steps)
         changes = self._changes(moments)
         fresh = _from_first_reading(changes, steps["stamina"][order])
+        level = self.reservoir.replay(0.0, _known(fresh))[-1]
         return {
             "first": moments[0].tolist(),
             "last": moments[-1].tolist(),
-            "fresh": None if np.isnan(fresh).all() else self.reservoir.replay(0.0, _known(fresh))[-1],
+            "fresh": None if np.isnan(fresh).all() else level,
             "rest": self.reservoir.summarize(_known(changes)),
         }
 
@@ -177,7 +178,8 @@ def stamina_curve(tracking: DataFrame, still: float = STILL_SQUARED_DISTANCE) ->
 
     The estimate is held within 0 and 100 at every step, so a rest at full stamina is not banked.
     """
-    blocks = pack_blocks(tracking.select(*TRACKING_KEY, *_MOMENT, "stamina"), _APPEARANCE, "frame_id")
+    rows = tracking.select(*TRACKING_KEY, *_MOMENT, "stamina")
+    blocks = pack_blocks(rows, _APPEARANCE, "frame_id")
     levels = replay_blocks(blocks, _APPEARANCE, F.col(MEMBERS), StaminaEstimate(still), "level")
     return levels.select(*TRACKING_KEY, F.nanvl("level", F.lit(None)).alias("estimated_stamina"))
 

@@ -53,7 +53,8 @@ def with_stepwise(
     others = [column for column in rows.columns if column not in (*group, position)]
     member = F.struct(position, step.alias("step"), *others)
     blocks = rows.groupBy(*group).agg(F.sort_array(F.collect_list(member)).alias(MEMBERS))
-    return replay_blocks(blocks, keys, F.col(MEMBERS)["step"], rule, name).select(*rows.columns, name)
+    replayed = replay_blocks(blocks, keys, F.col(MEMBERS)["step"], rule, name)
+    return replayed.select(*rows.columns, name)
 
 
 def replay_blocks(

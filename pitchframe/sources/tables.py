@@ -5,8 +5,10 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from heapq import nlargest
 from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +37,7 @@ def covering(rows: DataFrame, id_column: str) -> Column:
     gaps = ((before, after) for (_, before), (after, _) in pairwise(spans) if after > before + 1)
     widest = nlargest(_RANGES_IN_A_FILTER - 1, gaps, key=lambda gap: gap[1] - gap[0])
     bounds = sorted([spans[0][0], *chain(*widest), spans[-1][1]])
-    ranges = (f"{id_column} >= {low}L AND {id_column} <= {high}L" for low, high in batched(bounds, 2))
-    return F.expr(" OR ".join(ranges))
+    return reduce(or_, (F.col(id_column).between(*span) for span in batched(bounds, 2)))
 
 
 def replace_table(rows: DataFrame, folder: str) -> DataFrame:

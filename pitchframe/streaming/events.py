@@ -26,7 +26,7 @@ from pitchframe.streaming.job import Feeds, LiveJob, WindowedJob, each_batch
 def updated_totals(
     events: DataFrame, folder: str, rules: DataFrame, details: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a batch of ``events`` to the blocks in ``folder``; return their matches' ``match_totals``.
+    """Add a batch of ``events`` to the blocks in ``folder``, and return their ``match_totals``.
 
     Only the blocks that the batch falls into are read, tallied and written again. Of the other
     blocks of its matches, only the tallies are read. Adding an event twice changes nothing.

@@ -69,7 +69,7 @@ class LiveJob(ABC):
         with overridden(self.spark, _PARTITIONS, partitions or self.spark.conf.get(_PARTITIONS)):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
-                    checkpointLocation=f"{self.folder}/checkpoints/{name}"
+                    checkpointLocation=self._checkpoint(name)
                 )
                 for name, writer in self.writers(feeds).items()
             ]
@@ -84,9 +84,12 @@ class LiveJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _checkpoint(self, query: str) -> str:
+        return f"{self.folder}/checkpoints/{query}"
+
     def watermark_micros(self, query: str, batch_id: int) -> int:
         """The watermark under which a batch runs, which Spark logs before it starts the batch."""
-        entry = files.read_bytes(self.spark, f"{self.folder}/checkpoints/{query}/offsets/{batch_id}")
+        entry = files.read_bytes(self.spark, f"{self._checkpoint(query)}/offsets/{batch_id}")
         return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
 
     def provisional(self, rows: DataFrame) -> DataFrame:
@@ -160,7 +163,8 @@ class TimedTable:
 
     def last_micros(self) -> int | None:
         """The latest time in the table, if it has rows. Only its last day is read."""
-        days = [name for name in files.child_names(self.spark, self.folder) if name.startswith("day=")]
+        names = files.child_names(self.spark, self.folder)
+        days = [name for name in names if name.startswith("day=")]
         if not days:
             return None
         last_day = self.spark.read.schema("micros bigint").parquet(f"{self.folder}/{days[-1]}")
@@ -175,7 +179,7 @@ def each_batch(
 ) -> DataStreamWriter:
     """A writer that computes each batch once and gives it to ``handle``, which must be repeatable.
 
-    Empty batches are normally skipped, except for the first, which lets ``handle`` create its tables.
+    Empty batches are normally skipped, but the first always lets ``handle`` create its tables.
     """
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,6 @@ from pitchframe.streaming.feeds import counted, each_once
 from pitchframe.streaming.job import Feeds, LiveJob, TimedTable, each_batch, later_than
 
 _QUERY = "spells"
-_BATCH_FILE = "_batch"
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,7 +96,7 @@ class SpellJob(LiveJob):
     def _absorb(self, moments: DataFrame, batch_id: int) -> None:
         carried = versions.current(self.spark, self.open_spells)
         # The open spells are written last, so a batch that left them has been absorbed in full.
-        if carried and int(files.read_bytes(self.spark, f"{carried.path}/{_BATCH_FILE}")) == batch_id:
+        if carried and files.exists(self.spark, f"{carried.path}/_batch-{batch_id}"):
             return
         is_over = F.col("last_micros") + self._gap_micros <= self.watermark_micros(_QUERY, batch_id)
         ended_at = F.timestamp_micros("last_micros")
@@ -105,7 +104,7 @@ class SpellJob(LiveJob):
             self.table.merge(spells.where(is_over).withColumn("ts", ended_at))
             with versions.new_version(self.spark, self.open_spells) as path:
                 spells.where(~is_over).write.parquet(path)
-                files.write_bytes(self.spark, f"{path}/{_BATCH_FILE}", b"%d" % batch_id)
+                files.write_bytes(self.spark, f"{path}/_batch-{batch_id}", b"")
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         moments = self.moments(feeds["tracking"])
@@ -117,7 +116,8 @@ class SpellJob(LiveJob):
     def result_at_end(self, recordings: Feeds) -> DataFrame:
         written, carried = self.result(), versions.current(self.spark, self.open_spells)
         last_open = self.spark.read.parquet(carried.path).agg(F.max("last_micros")).first()[0]
-        unseen = all_of(later_than(F.col("ts"), last) for last in (last_open, self.table.last_micros()))
+        last_written = self.table.last_micros()
+        unseen = later_than(F.col("ts"), last_open) & later_than(F.col("ts"), last_written)
         remaining = self.spells(self.moments(recordings["tracking"].where(unseen)), carried)
         return written.union(self.provisional(remaining.select(*written.columns)))
 

@@ -79,7 +79,7 @@ def test_priors_follow_the_teams_state_before_each_event(match):
 
 def test_each_way_of_breaking_the_rules_is_named(table, match):
     assert timeline.rule_breaches(*match).isEmpty()
-    play = [("A", "goal"), ("A", "goal"), ("B", "completed"), ("B", None), ("B", "goal"), ("A", None)]
+    play = zip("AABBBA", ["goal", "goal", "completed", None, "goal", None])
     rows = [dict(seq=seq, team=team, outcome=outcome) for seq, (team, outcome) in enumerate(play)]
     breaches = timeline.rule_breaches(table("match_events", rows), match[1])
     assert values(breaches, "seq", "breach", by="seq") == [
@@ -107,14 +107,16 @@ def test_attacks_end_with_a_shot_or_an_interception(match):
 def test_the_summary_just_before_the_deciding_goal(table, match):
     summary = tallies.match_summary(table("match_events", first_events(12)), match[1]).first()
     assert summary.asDict() == {
-        **dict(match_id=1, score_a=1, score_b=0, target_a=1, target_b=1, progress_a=0, progress_b=1),
-        **dict(shots_a=3, shots_b=1, match_minute=10, owner_id=12, finished=False),
+        **dict(match_id=1, score_a=1, score_b=0, target_a=1, target_b=1),
+        **dict(progress_a=0, progress_b=1, shots_a=3, shots_b=1),
+        **dict(match_minute=10, owner_id=12, finished=False),
     }
 
 
 def test_an_event_gets_its_receiver_and_its_own_teams_rules(match, roster):
-    columns = ("team_name", "attack_direction", "receiver_number", "passes_per_goal", "match_minute")
-    found = values(events.enrich_events(match[0], roster, match[1]), *columns, by="seq")
+    columns = ("team_name", "attack_direction", "receiver_number", "passes_per_goal")
+    enriched = events.enrich_events(match[0], roster, match[1])
+    found = values(enriched, *columns, "match_minute", by="seq")
     assert found[1:3] == [("Red", 1, 8, 2, 2), ("Blue", -1, None, 1, 3)]
 
 

@@ -79,10 +79,13 @@ def test_a_feed_that_is_needed_twice_is_read_once(spark, small_dir, as_if_large,
 
 
 @pytest.mark.parametrize(
-    "job", [play.shot_blocker, play.wide_shot_restarts, play.expected_goals], ids=lambda job: job.__name__
+    "job",
+    [play.shot_blocker, play.wide_shot_restarts, play.expected_goals],
+    ids=lambda job: job.__name__,
 )
 def test_only_the_frames_of_shots_are_assembled(spark, small_dir, job):
-    below = re.split(r"partial_collect_set|partial_min\(struct\(centre_offset", plan_of(job(spark, small_dir)))[1]
+    frame_aggregate = r"partial_collect_set|partial_min\(struct\(centre_offset"
+    below = re.split(frame_aggregate, plan_of(job(spark, small_dir)))[1]
     assert "LeftSemi" in below.partition("FileScan")[0]
 
 
@@ -128,8 +131,8 @@ def test_no_stage_gathers_the_null_receivers_or_one_players_readings(
 
     def numbered(name, row, **columns):
         rows = table(name, [row]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(size))))
-        rows = rows.withColumns(dict(columns, frame_id=number * 25, ts=instant, received_at=instant))
-        rows.drop("id").write.parquet(f"{folder}/{name}")
+        columns.update(frame_id=number * 25, ts=instant, received_at=instant)
+        rows.withColumns(columns).drop("id").write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     carries = numbered("match_events", dict(seq=1), match_id=number, player_id=number)

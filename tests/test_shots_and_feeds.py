@@ -15,7 +15,8 @@ def player(player_id, team, x, y, **more):
 def test_the_posts_belong_to_the_goal_mouth_and_a_blocked_shot_has_no_verdict(table):
     ends = [("goal", 282.0), ("wide", 398.0), ("goal", 398.5), ("blocked", 340.0), ("wide", None)]
     rows = [dict(seq=seq, outcome=outcome, end_y=y) for seq, (outcome, y) in enumerate(ends)]
-    shots = shooting.shot_on_target(table("match_events", [*rows, dict(seq=9, outcome="completed")]))
+    rows.append(dict(seq=9, outcome="completed"))
+    shots = shooting.shot_on_target(table("match_events", rows))
     assert values(shots, "on_target", by="seq") == [True, True, False, None, None]
 
 
@@ -35,7 +36,7 @@ def test_the_blocker_is_the_opponent_nearest_to_the_shooter(table):
 
 def test_the_keeper_is_chosen_when_a_wide_shot_arrives(table):
     def frame(frame_id, owner, seven_y, eight_y):
-        spots = [player(1, "A", 900, 340), player(7, "B", 990, seven_y), player(8, "B", 990, eight_y)]
+        spots = player(1, "A", 90, 340), player(7, "B", 990, seven_y), player(8, "B", 990, eight_y)
         return [dict(at, frame_id=frame_id, has_ball=at["player_id"] == owner) for at in spots]
 
     # The defenders swap places during the first flight, and the wrong one takes the second ball.
@@ -53,7 +54,8 @@ def test_the_keeper_is_chosen_when_a_wide_shot_arrives(table):
 
 def test_expected_goals_add_up_the_tracked_shots(table):
     frame = [player(1, "A", 865, 300, stamina=60.0), player(2, "B", 900, 300)]
-    shots = [dict(seq=1, outcome="goal"), dict(seq=2, frame_id=1, outcome="wide"), dict(seq=3, outcome="goal")]
+    shots = [dict(seq=1, outcome="goal"), dict(seq=2, frame_id=1, outcome="wide")]
+    shots.append(dict(seq=3, outcome="goal"))
     found = shooting.expected_goals(
         table("match_events", shots),
         table("tracking", frame),
@@ -66,7 +68,7 @@ def test_expected_goals_add_up_the_tracked_shots(table):
 
 def test_the_replayed_board_counts_an_event_from_the_next_frame_on(table):
     moments = [(1, 1), (2, 2), (4, 4.399), (5, 4.4)]
-    frames = [dict(frame_id=number, elapsed_s=time, has_ball=number < 3) for number, time in moments]
+    frames = [dict(frame_id=at, elapsed_s=time, has_ball=at < 3) for at, time in moments]
     events = table("match_events", [dict(seq=1, outcome="completed"), dict(seq=3, outcome="goal")])
     rules = table("match_rules", [dict(red_target_score=1, blue_target_score=0)])
     columns = ("owner_id", "last_seq", "score_a", "progress_a", "finished", "goal_flash")
@@ -81,7 +83,7 @@ def test_the_replayed_board_counts_an_event_from_the_next_frame_on(table):
 
 def test_reconciling_names_what_is_missing_and_who_differs(table):
     owners = {1: 1, 2: None, 3: 2, 4: 3, 5: 4, 6: 5, 9: 6}
-    frames = [dict(frame_id=at, player_id=one or 1, has_ball=bool(one)) for at, one in owners.items()]
+    frames = [dict(frame_id=at, player_id=n or 1, has_ball=bool(n)) for at, n in owners.items()]
     kicks = [(1, 2, 1, None), (2, 2, 1, 2), (3, 4, 9, 4), (4, 5, 4, 9), (5, 6, 5, 6), (6, 7, 5, 6)]
     events = [
         dict(seq=seq, frame_id=at, player_id=actor, receiver_id=receiver, outcome="completed")

@@ -92,7 +92,8 @@ def test_a_batch_of_any_size_reads_only_its_ranges_of_ids(spark, folder):
 
 def test_a_workspace_keeps_only_what_results_need(spark):
     with Workspace(spark, "test") as workspace:
-        stored, kept, released = workspace.store(spark.range(1)), *map(workspace.keep, [spark.range(2)] * 2)
+        stored = workspace.store(spark.range(1))
+        kept, released = workspace.keep(stored), workspace.keep(stored)
         paths = [table.inputFiles()[0] for table in (stored, kept, released)]
         workspace.release(released)
     assert [files.exists(spark, path) for path in paths] == [False, True, False]

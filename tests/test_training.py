@@ -78,7 +78,8 @@ def test_the_metrics_are_the_saved_models_on_the_test_rows(spark, request, table
 
 
 def test_many_shards_reach_the_quality(spark, folder):
-    situations, settings = generate_situations(spark.range(50_000)), TrainingSettings(shard_rows=1250)
+    situations = generate_situations(spark.range(50_000))
+    settings = TrainingSettings(shard_rows=1250)
     metrics = workflows.train_predictor(situations, folder, settings).first()
     assert metrics.training_rows == 32 * settings.shard_rows
     assert_good(metrics)
@@ -101,8 +102,8 @@ def test_advice_from_nothing_trains_once_and_follows_the_match_length(spark, sma
     assert read_dataset(spark, f"{folder}/data").count() == 1600
 
     moments = tracking.decision_frames(spark, small_dir).toArrow().to_pandas()
-    features = tracking.build_situations(spark, small_dir).drop("match_minute").toArrow().to_pandas()
-    found = advice.toArrow().to_pandas().merge(moments).merge(features)
+    features = tracking.build_situations(spark, small_dir).drop("match_minute")
+    found = advice.toArrow().to_pandas().merge(moments).merge(features.toArrow().to_pandas())
     assert len(found) == len(moments)
     assert found.status_line.str.contains("data 1600 rows").all()
     assert (found.match_minute == np.minimum(np.floor(found.elapsed_s / 60 * 90) + 1, 90)).all()
