@@ -20,7 +20,7 @@ from pitchframe.llm.words import shingle_hashes
 
 # The table of shingle frequencies has between 2 ** 16 and 2 ** 24 counters, at most 64 MB.
 _FEWEST_COUNTER_BITS, _MOST_COUNTER_BITS = 16, 24
-_STRIPES = 64
+_COUNTERS_PER_STRIPE = 1 << 14
 FOLDED_WORDS = 8
 _PROFILE = """
     size int, digest_high bigint, digest_low bigint, prefix array<bigint>,
@@ -57,7 +57,7 @@ class Shingling:
             for batch in in_portions(batches):
                 shingles = shingle_hashes(batch["text"], self.width).values.view(np.int64)
                 np.add.at(counters, _counter_of(shingles, counters), np.uint32(1))
-            yield from _stripe_rows(dict(enumerate(counters.reshape(_STRIPES, -1))))
+            yield from _stripe_rows(dict(enumerate(counters.reshape(-1, _COUNTERS_PER_STRIPE))))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = defaultdict(np.uint64)

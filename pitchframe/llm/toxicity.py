@@ -109,14 +109,15 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the ``docs`` whose integer id has a ``toxic`` mark of 0 or 1 in ``labels``.
 
-    Document frequencies are counted over all ``docs``. Null ids and marks are ignored. Copies of a
-    text are one example, and an id or text that is marked both ways counts as toxic. With no toxic
-    example, or no telling term, the model warns and scores every text 0.
+    Document frequencies are counted over all ``docs``. Null ids and other marks are ignored. Copies
+    of a text are one example, and an id or text that is marked both ways counts as toxic. With no
+    toxic example, or no telling term, the model warns and scores every text 0.
     """
     corpus = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), whole_text(text_col).alias("text")
     )
-    marks = labels.select(F.col(id_col).alias("doc_id"), F.col("toxic").cast("int")).dropna()
+    marks = labels.select(F.col(id_col).alias("doc_id"), F.col("toxic").cast("int"))
+    marks = marks.where(F.col("toxic").isin(0, 1))
     with Workspace(docs.sparkSession, "toxicity") as workspace:
         examples = workspace.store(_sample_examples(corpus, marks, settings.most_examples))
         vocabulary = _telling_terms(examples, settings)
