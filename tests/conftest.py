@@ -19,6 +19,11 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
+        # On a local disk, the default manager starts a process for every rename of a checkpoint.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         # Far from UTC and not a whole hour off, so that nothing can lean on the session's zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
