@@ -29,8 +29,10 @@ from pitchframe.llm.storage import broadcast_if_few
 from pitchframe.operators.joins import join_summary
 from pitchframe.sources.workspace import Workspace
 
-_GROUPS_PER_STRIPE = 512
+_SETS_PER_STRIPE = 512
 _PAIRS_PER_SET = 32
+# A shingle with at most this many sets makes so few pairs that they need no bitmaps or rations.
+_SETS_IN_A_SHORT_LIST = 16
 _DIGEST = ("digest_high", "digest_low")
 
 
@@ -192,9 +194,12 @@ class _GroupedJoin:
         Beyond the ``ration``, only some members get theirs. The flag says whether all did.
         """
         groups = self._workspace.store(_describe_groups(members))
-        divided = groups.where("class IS NULL").selectExpr("leader", "leader", "members", "members")
-        group_pairs = self._group_pairs(groups).union(divided)
-        due = group_pairs.agg(F.expr("sum(double(members) * other_members)")).first()[0] or 0
+        classed = self._postings.join(groups.select("leader", "class", "members"), "leader")
+        postings = self._workspace.store(_contested(classed))
+        divided = groups.where("class IS NULL").select("leader", "leader", "members", "members")
+        many = self._pairs_in_long_lists(postings.where("is_long"), groups).union(divided)
+        group_pairs = many.union(_filtered_pairs(postings.where("NOT is_long")))
+        due = many.agg(F.expr("sum(double(members) * other_members)")).first()[0] or 0
         one_in = math.ceil(due / ration) if due > ration else 1
 
         def is_drawn(id_col: str) -> Column:
@@ -212,34 +217,14 @@ class _GroupedJoin:
         ordered = pairs.selectExpr("greatest(doc_id, other_id)", "least(doc_id, other_id)")
         return self._plausible(ordered).drop("difference"), one_in == 1
 
-    def _group_pairs(self, groups: DataFrame) -> DataFrame:
-        """The pairs of ``groups``, not of one class, that pass the filters at a shared shingle.
-
-        Groups in a shingle's commonest class need not meet each other, so only the rest probe it.
-        A long posting list is dealt into stripes, each of which gets a copy of the probes. All the
-        filters are conditions of the join, so a pair that fails one never becomes a row.
-        """
-        contested = _contested(self._postings.join(groups.select("leader", "class"), "leader"))
-        postings = self._workspace.store(contested.join(groups.drop("class"), "leader"))
-        every_stripe = F.expr("explode(sequence(0, stripes - 1))")
-        probes = postings.where("outsider").withColumn("stripe", every_stripe)
-        lists = postings.withColumn("stripe", F.pmod(F.xxhash64("leader"), "stripes"))
+    def _pairs_in_long_lists(self, postings: DataFrame, groups: DataFrame) -> DataFrame:
+        """``_filtered_pairs`` that the groups' folded parity bitmaps allow as well."""
         difference = sum(
             F.expr(f"bit_count(a.all_{word} & ~b.any_{word} | b.all_{word} & ~a.any_{word})")
             for word in range(FOLDED_WORDS)
         )
-        # Few rows can mean much work here, so Spark must not merge the partitions by their size.
-        tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        probes, lists = (side.repartition(tasks, "shingle", "stripe") for side in (probes, lists))
-        return (
-            probes.alias("a")
-            .join(lists.alias("b").hint("merge"), ["shingle", "stripe"])
-            .where("a.size <= b.reach AND b.size <= a.reach AND (a.class = b.class) IS NOT TRUE")
-            .where("a.leader < b.leader OR NOT b.outsider")
-            .where(self._allows(difference, "a.size", "b.size"))
-            .select("a.leader", "b.leader", "a.members", "b.members")
-            .toDF("leader", "other_leader", "members", "other_members")
-        )
+        with_bitmaps = postings.join(groups.drop("class", "members"), "leader")
+        return _filtered_pairs(with_bitmaps, self._allows(difference, "a.size", "b.size"))
 
     def _allows(self, difference: Column, size: str, other_size: str) -> Column:
         """Whether two sets can link although ``difference`` shingles are in only one of them."""
@@ -287,12 +272,33 @@ def _describe_groups(members: DataFrame) -> DataFrame:
 
 def _contested(postings: DataFrame) -> DataFrame:
     """The postings of shingles that several classes share, and which are outside the commonest."""
-    commonest = F.max(F.when(F.isnotnull("class"), F.struct("count", "class"))).alias("commonest")
-    tallies = postings.groupBy("shingle", "class").count()
-    shingles = tallies.groupBy("shingle").agg(commonest, F.sum("count").alias("total"))
-    shared = shingles.where("total > coalesce(commonest.count, 1)")
+    commonest = F.max(F.when(F.isnotnull("class"), F.struct("sets", "class"))).alias("commonest")
+    tallies = postings.groupBy("shingle", "class").agg(F.sum("members").alias("sets"))
+    shingles = tallies.groupBy("shingle").agg(commonest, F.sum("sets").alias("sets"))
+    shared = shingles.where("sets > coalesce(commonest.sets, 0)")
     return join_summary(postings, shared, "shingle").select(
         *postings.columns,
         F.expr("(class = commonest.class) IS NOT TRUE").alias("outsider"),
-        F.ceil(F.col("total") / _GROUPS_PER_STRIPE).alias("stripes"),
+        (F.col("sets") > _SETS_IN_A_SHORT_LIST).alias("is_long"),
+        F.ceil(F.col("sets") / _SETS_PER_STRIPE).alias("stripes"),
+    )
+
+
+def _filtered_pairs(postings: DataFrame, also: Column | bool = True) -> DataFrame:
+    """The pairs of groups ``a`` and ``b``, not of one class, that pass the filters at a shingle.
+
+    Groups in a shingle's commonest class need not meet each other, so only the rest probe it. A
+    long posting list is dealt into stripes, each of which gets a copy of the probes. All the
+    filters are conditions of the join, so a pair that fails one never becomes a row.
+    """
+    every_stripe = F.expr("explode(sequence(0, stripes - 1))")
+    probes = postings.where("outsider").withColumn("stripe", every_stripe)
+    lists = postings.withColumn("stripe", F.pmod(F.xxhash64("leader"), "stripes"))
+    return (
+        probes.alias("a")
+        .join(lists.alias("b").hint("merge"), ["shingle", "stripe"])
+        .where("a.size <= b.reach AND b.size <= a.reach AND (a.class = b.class) IS NOT TRUE")
+        .where(F.expr("a.leader < b.leader OR NOT b.outsider") & also)
+        .select("a.leader", "b.leader", "a.members", "b.members")
+        .toDF("leader", "other_leader", "members", "other_members")
     )

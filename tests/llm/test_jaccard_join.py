@@ -56,7 +56,7 @@ def rows():
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
 def test_classes_are_those_of_all_links(spark, rows, monkeypatch, width, threshold):
-    monkeypatch.setattr(jaccard_join, "_GROUPS_PER_STRIPE", 8)
+    monkeypatch.setattr(jaccard_join, "_SETS_PER_STRIPE", 8)
     links = [link[:2] for link in links_by_brute_force(rows, width, threshold)]
     classes = components(dict(rows), links)
     found = similarity_classes(documents(spark, rows), width, threshold)
