@@ -273,10 +273,13 @@ def _describe_groups(members: DataFrame) -> DataFrame:
 def _contested(postings: DataFrame) -> DataFrame:
     """The postings of shingles that several classes share, and which are outside the commonest."""
     commonest = F.max(F.when(F.isnotnull("class"), F.struct("sets", "class"))).alias("commonest")
-    tallies = postings.groupBy("shingle", "class").agg(F.sum("members").alias("sets"))
-    shingles = tallies.groupBy("shingle").agg(commonest, F.sum("sets").alias("sets"))
+    figures = F.sum("sets").alias("sets"), F.min("smallest").alias("smallest")
+    weighed = postings.withColumnsRenamed({"members": "sets", "size": "smallest"})
+    tallies = weighed.groupBy("shingle", "class").agg(*figures)
+    shingles = tallies.groupBy("shingle").agg(commonest, *figures)
     shared = shingles.where("sets > coalesce(commonest.sets, 0)")
-    return join_summary(postings, shared, "shingle").select(
+    within_reach = join_summary(postings, shared, "shingle").where("smallest <= reach")
+    return within_reach.select(
         *postings.columns,
         F.expr("(class = commonest.class) IS NOT TRUE").alias("outsider"),
         (F.col("sets") > _SETS_IN_A_SHORT_LIST).alias("is_long"),
