@@ -31,7 +31,7 @@ from pitchframe.sources.workspace import Workspace
 _SOFTENING = 0.05
 # Abuse tends to be repeated, so a term's second use in a text is evidence too, but no later one.
 _USES_PER_TEXT = 2
-_VERDICT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+_JUDGEMENT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 _log = logging.getLogger(__name__)
 
@@ -67,7 +67,7 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -math.inf
 
-    def verdict(self, text: Column | str) -> Column:
+    def judge(self, text: Column | str) -> Column:
         """A text's ``score``, and as ``evidence`` the examples that voted, nearest first."""
 
         def judge_texts(texts: pa.Array) -> pa.Array:
@@ -77,7 +77,7 @@ class ToxicityModel:
             evidence = rows.with_values(struct_of(doc_id=ids, toxic=labels, cosine=cosines))
             return struct_of(score=scores, evidence=evidence.to_lists())
 
-        return batch_function(judge_texts, _VERDICT, filtered_on=True)(whole_text(text))
+        return batch_function(judge_texts, _JUDGEMENT, filtered_on=True)(whole_text(text))
 
     def nearest(self, dimensions: Ragged, counts: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
         """For each counted text, the rows of its ``k`` nearest examples, and their cosines."""
@@ -138,7 +138,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     stay repeated, and other columns pass through unless a new one has their name and replaces them.
     """
     score = F.col("evidence.score")
-    return docs.withColumn("evidence", model.verdict(text_col)).withColumns(
+    return docs.withColumn("evidence", model.judge(text_col)).withColumns(
         {
             "score": score,
             "predicted": (score >= 0.5).cast("int"),
@@ -149,7 +149,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, unchanged, that score below 0.5."""
-    return docs.where(model.verdict(text_col)["score"] < 0.5)
+    return docs.where(model.judge(text_col)["score"] < 0.5)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
