@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchframe.functions.clock import whole_millis
 from pitchframe.operators.frames import frame_owners
-from pitchframe.operators.possession import with_millis
-from pitchframe.operators.running import BLOCK
-from pitchframe.operators.stepwise import with_stepwise
+from pitchframe.operators.running import MEMBERS, pack_blocks
+from pitchframe.operators.stepwise import replay_blocks
 from pitchframe.schemas import FRAME_KEY
 
 DECISION_MILLIS = 850
@@ -85,6 +87,62 @@ def _exit(reach: int, wait: int, decisions: int) -> dict:
     return {"reach": int(reach), "wait": int(wait), "decisions": int(decisions)}
 
 
+@dataclass(frozen=True)
+class FrameTimer:
+    """A ``StepRule`` that runs a ``DecisionTimer`` over a block's frames, given in any order.
+
+    A state is the timer's state and the time of the last frame. How long a block's first frame
+    lasted depends on the block before it, so a transition has the timer's transition for the
+    ``rest`` only, or ``None`` if none of those frames is owned.
+    """
+
+    timer: DecisionTimer
+
+    start = (DecisionTimer.start, None)
+    result_type = DecisionTimer.result_type
+    transition_type = (
+        "struct<first: bigint, first_is_owned: boolean, last: bigint, "
+        f"rest: {DecisionTimer.transition_type}>"
+    )
+
+    def summarize(self, steps: dict[str, np.ndarray]) -> dict:
+        order = np.argsort(steps["frame_id"])
+        times, owned = steps["time"][order], steps["is_owned"][order]
+        durations = np.diff(times).clip(0)[owned[1:]]
+        return {
+            "first": int(times[0]),
+            "first_is_owned": bool(owned[0]),
+            "last": int(times[-1]),
+            "rest": self.timer.summarize(durations) if len(durations) else None,
+        }
+
+    def compose(self, first: dict, second: dict) -> dict:
+        parts = [*filter(None, [first["rest"]]), *self._parts(first["last"], second)]
+        rest = reduce(self.timer.compose, parts) if parts else None
+        return {**first, "last": second["last"], "rest": rest}
+
+    def advance(self, state: tuple, transition: dict) -> tuple:
+        timed, last = state
+        return reduce(self.timer.advance, self._parts(last, transition), timed), transition["last"]
+
+    def replay(self, state: tuple, steps: dict[str, np.ndarray]) -> np.ndarray:
+        """The number of the decision made at each frame, and 0 where none is."""
+        (timed, last), order = state, np.argsort(steps["frame_id"])
+        times, owned = steps["time"][order], steps["is_owned"][order]
+        durations = np.diff(times, prepend=times[0] if last is None else last).clip(0)
+        numbers = np.zeros(len(order), np.int64)
+        numbers[order[owned]] = self.timer.replay(timed, durations[owned])
+        return numbers
+
+    def _parts(self, before: int | None, transition: dict) -> Iterator[dict]:
+        """The timer's transitions over a whole stretch, given the time of the frame before it."""
+        if transition["first_is_owned"]:
+            duration = 0 if before is None else max(transition["first"] - before, 0)
+            yield self.timer.summarize(np.array([duration]))
+        if transition["rest"]:
+            yield transition["rest"]
+
+
 def decision_frames(tracking: DataFrame, interval_millis: int = DECISION_MILLIS) -> DataFrame:
     """The first owned frame of each match, and then one whenever the timer has run out.
 
@@ -98,15 +156,11 @@ def decisions_among(frames: DataFrame, interval_millis: int = DECISION_MILLIS) -
     if interval_millis < 1:
         raise ValueError("the interval between decisions must be at least a millisecond")
     kept = [name for name in frames.columns if name not in (*FRAME_KEY, "owner_id")]
-    owned = (
-        with_millis(frames)
-        .where(F.col("owner_id").isNotNull())
-        .select(*FRAME_KEY, BLOCK, F.col("owner_id").alias("player_id"), *kept, "millis")
-    )
-    timer = DecisionTimer(interval_millis)
-    step = F.greatest("millis", F.lit(0))
+    clock = {"time": whole_millis(F.col("elapsed_s")), "is_owned": F.isnotnull("owner_id")}
+    blocks = pack_blocks(frames.withColumns(clock), ["match_id"], "frame_id")
+    timer = FrameTimer(DecisionTimer(interval_millis))
     return (
-        with_stepwise(owned, ["match_id"], "frame_id", step, timer, "decision_no")
+        replay_blocks(blocks, ["match_id"], F.col(MEMBERS), timer, "decision_no")
         .where(F.col("decision_no") > 0)
-        .select(*FRAME_KEY, "decision_no", "player_id", *kept)
+        .select(*FRAME_KEY, "decision_no", F.col("owner_id").alias("player_id"), *kept)
     )

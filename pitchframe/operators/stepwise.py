@@ -41,28 +41,13 @@ class StepRule(Protocol):
         """The result at each step of a block that was entered in ``state``."""
 
 
-def with_stepwise(
-    rows: DataFrame, keys: Sequence[str], position: str, step: Column, rule: StepRule, name: str
-) -> DataFrame:
-    """Add the column ``name``: the result of applying ``rule`` to ``step`` along each sequence.
-
-    ``rows`` are distinct and have their ``block``, as they come from ``with_running``, whose
-    partitioning is reused. ``step`` is never null.
-    """
-    group = [*keys, BLOCK]
-    others = [column for column in rows.columns if column not in (*group, position)]
-    member = F.struct(position, step.alias("step"), *others)
-    blocks = rows.groupBy(*group).agg(F.sort_array(F.collect_list(member)).alias(MEMBERS))
-    replayed = replay_blocks(blocks, keys, F.col(MEMBERS)["step"], rule, name)
-    return replayed.select(*rows.columns, name)
-
-
 def replay_blocks(
     blocks: DataFrame, keys: Sequence[str], steps: Column, rule: StepRule, name: str
 ) -> DataFrame:
     """One row per member of the packed ``blocks``, with the result of ``rule`` as ``name``.
 
-    ``steps`` has an element per member. If those are structs, ``rule`` gets an array per field.
+    ``steps`` has an element per member, in the same order. If those are structs, ``rule`` gets an
+    array per field.
     """
     group = [*keys, BLOCK]
     transitions = blocks.select(*group, _summarize(rule, steps).alias("transition"))

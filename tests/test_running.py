@@ -10,10 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pitchframe.operators.decisions import DecisionTimer
-from pitchframe.operators.running import CountSince, Latest, RunNumber, Total, with_running
-from pitchframe.operators.stamina import Reservoir
-from pitchframe.operators.stepwise import with_stepwise
+from pitchframe.operators.decisions import DecisionTimer, FrameTimer
+from pitchframe.operators.running import (
+    MEMBERS,
+    CountSince,
+    Latest,
+    RunNumber,
+    Total,
+    pack_blocks,
+    with_running,
+)
+from pitchframe.operators.stamina import Reservoir, StaminaEstimate
+from pitchframe.operators.stepwise import replay_blocks
 from pitchframe.sources.inputs import small_table
 from tests.comparing import values
 
@@ -61,23 +69,23 @@ def test_folds_equal_a_walk_through_the_sequence(spark, sequences):
 
 
 def test_a_step_rule_equals_a_walk_through_the_sequence(spark, sequences):
-    copied = with_copies(spark, sequences)
-    rows = with_running(copied, ["key"], ["position"], through={"n": Total(F.lit(1))})
-    step = F.coalesce("v", F.lit(-10)).cast("double")
-    levels = with_stepwise(rows, ["key"], "position", step, Reservoir(40.0), "level")
+    blocks = pack_blocks(with_copies(spark, sequences).fillna(-10), ["key"], "position")
+    blocks = blocks.withColumn(MEMBERS, F.sort_array(MEMBERS))
+    changes = F.col(MEMBERS)["v"].cast("array<double>")
+    levels = replay_blocks(blocks, ["key"], changes, Reservoir(40.0), "level")
     steps = [(key, at, -10 if v is None else v) for key, at, v in sequences]
     walked = one_by_one(steps, lambda level, v: min(40, max(0, level + v)), 0)
     assert values(levels, "level", by=["key", "position"]) == [later for _, later in walked]
 
 
-def in_stretches(rule, sections):
+def in_stretches(rule, sections, steps_of=np.array):
     """Replay blocks from entry states that come from composed transitions alone."""
     results, earlier = [], []
     for blocks in sections:
-        own = [rule.summarize(np.array(block)) for block in blocks]
+        own = [rule.summarize(steps_of(block)) for block in blocks]
         for index, block in enumerate(blocks):
             lead_in = [reduce(rule.compose, part) for part in (earlier, own[:index]) if part]
-            results += list(rule.replay(reduce(rule.advance, lead_in, rule.start), np.array(block)))
+            results += list(rule.replay(reduce(rule.advance, lead_in, rule.start), steps_of(block)))
         earlier.append(reduce(rule.compose, own))
     return results
 
@@ -109,3 +117,23 @@ def test_the_reservoir_does_not_depend_on_the_cuts(sections):
     found = in_stretches(Reservoir(100.0), sections)
     assert found == pytest.approx(list(walked)[1:], abs=1e-9)
     assert all(0 <= level <= 100 for level in found)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(sections_of(st.none()), st.integers(0, 999))
+def test_rules_over_frames_do_not_depend_on_the_cuts(shape, seed):
+    random, count = np.random.default_rng(seed), len(flat(shape))
+    times = np.cumsum(random.choice([1, 3, 7, 90], count))
+    fields = {"frame_id": np.arange(count), "time": times, "elapsed_s": times.astype(float)}
+    fields |= {name: random.random(count) < 0.6 for name in ("is_owned", "has_ball")}
+    fields |= {name: random.choice([np.nan, 0, 0, 0, 60], count) for name in ("x", "y")}
+    fields["stamina"] = random.choice([np.nan, np.nan, np.nan, 60], count)
+    frames = iter(range(count))
+    sections = [[[next(frames) for _ in block] for block in blocks] for blocks in shape]
+
+    def steps_of(block):
+        return {name: field[block] for name, field in fields.items()}
+
+    for rule in (FrameTimer(DecisionTimer(8)), StaminaEstimate(still=3.0)):
+        uncut = in_stretches(rule, [[flat(sections)]], steps_of)
+        np.testing.assert_allclose(in_stretches(rule, sections, steps_of), uncut, atol=1e-9)
