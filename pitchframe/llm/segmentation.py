@@ -1,18 +1,20 @@
 """N-best SentencePiece segmentations of whole texts, and decoding them again.
 
-A segmentation's score is the sum of its pieces' log probabilities. No piece reaches across the
-start of a word, so a text's lattice is a chain of word lattices, and each distinct word of a batch
-is solved once. A text's runners-up differ from its best path only in the words where the
-second-best path is closest, so only those need the A-star search of ``lattice``.
+A segmentation's score is the sum of its pieces' log probabilities. A text is cut into words
+wherever no piece can reach across: at blanks, and between characters that no piece joins, which
+also divides scripts written without blanks. Its lattice is thus a chain of word lattices, and each
+distinct word of a batch is solved once. A text's runners-up differ from its best path only in the
+words where the second-best path is closest, so only those need the A-star search of ``lattice``.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +46,7 @@ class PieceModel:
 
     normalizer: SentencePieceProcessor
     trie: PieceTrie
+    unjoined: np.ndarray
     surfaces: Ragged
     byte_ids: list[int]
     unknown_id: int
@@ -80,6 +83,7 @@ class PieceModel:
         return cls(
             library,
             PieceTrie.build(ids, scores, scores[usable].min() - _FALLBACK_PENALTY),
+            _unjoined_bytes(ids),
             Ragged.of_bytes(pa.array(surfaces)),
             sorted(byte_ids, key=surfaces.__getitem__),
             library.unk_id(),
@@ -143,6 +147,7 @@ class PieceModel:
         cut = np.zeros(len(utf8.values) + 1, bool)
         cut[marks] = True
         cut[marks + len(mark)] = False
+        cut[1:-1] |= self.unjoined[utf8.values[:-1], utf8.values[1:]]
         cut[utf8.offsets] = True
         cuts = np.flatnonzero(cut)
         coded = pc.dictionary_encode(Ragged(utf8.values, cuts).to_binary())
@@ -171,6 +176,15 @@ class PieceModel:
         return pieces.with_values(rows).expand(Ragged.stack([plain, Ragged.of_lists(spelt)]))
 
 
+def _unjoined_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """At ``[a, b]``, whether byte ``b`` starts a character and follows ``a`` in no piece."""
+    unjoined = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+    for piece in pieces:
+        for pair in pairwise(piece.encode()):
+            unjoined[pair] = False
+    return unjoined
+
+
 def _zipf_log_probabilities(scores: np.ndarray) -> np.ndarray:
     ranks = 1 + np.argsort(np.argsort(-scores, kind="stable"))
     return -np.log(ranks * (1 / ranks).sum())

@@ -13,7 +13,7 @@ from pitchframe.sources.inputs import small_table
 from tests.comparing import plan_of
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing
 
-FRAGMENTS = ("the", "in", "g", "aa", " ", " ", "é", "\n", "😀", "🦩", "<s>", "1")
+FRAGMENTS = ("the", "in", "g", "aa", " ", " ", "é", "\n", "😀", "🦩", "<s>", "1", "你好", ".,", "’s")
 SHORT_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=5).map("".join)
 
 
@@ -71,6 +71,13 @@ def test_every_segmentation_of_odd_and_repeated_rows_decodes_to_its_text(spark,
     assert encode_n_best(docs.limit(0), model).collect() == []
 
 
+def test_a_text_without_blanks_is_solved_in_short_words(model):
+    text = "你好世界，" * 20_000
+    (encoding,) = model.encode(pa.array([text]), 3).to_pylist()
+    assert [model.normalizer.decode(list(ids)) for _, ids in spelt_out(encoding)] == [text]
+    assert model._words(pa.array([text]))[1].lengths.max() <= 5
+
+
 def test_decoding_follows_the_library_and_survives_bad_ids(spark, model):
     library = model.normalizer
     good = [library.encode(" Hello  wörld 🦩", add_bos=True, add_eos=True), [0], [229], []]
