@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import batch_function, struct_of, whole_text
 from pitchframe.llm.byte_pairs import BytePairModel
 from pitchframe.llm.hilbert import MOST_KEY_BITS, Curve
 from pitchframe.llm.ordering import with_range
-from pitchframe.llm.ragged import Ragged, offsets_of
+from pitchframe.llm.ragged import Ragged, offsets_of, ranges
 from pitchframe.sources.workspace import Workspace
 
 # Copies share a key. A salt in the bits that a double has to spare spreads them over many ranges.
@@ -54,17 +54,17 @@ def pack_along_curve(
         ended = Ragged(values, offsets_of(ids.lengths + 1))
         return struct_of(curve_key=curve.keys(ids), doc_tokens=ended.lengths, ids=ended.to_binary())
 
-    def widen(pieces: pa.Array) -> pa.Array:
-        stored = Ragged.of_bytes(pieces)
+    def split_ids(documents: pa.Array, positions: pa.Array) -> pa.Array:
+        stored = Ragged.of_bytes(documents)
         ids = stored.values.view(narrow).astype(_PACKED_ID)
-        return Ragged(ids, stored.offsets // narrow.itemsize).to_binary()
+        return _split(Ragged(ids, stored.offsets // narrow.itemsize), positions.to_numpy(), length)
 
     tokens = batch_function(tokenize, "curve_key bigint, doc_tokens bigint, ids binary")
     tokenized = docs.select(F.col(id_col).alias("doc_id"), tokens(whole_text(text_col)).alias("t"))
     with Workspace(docs.sparkSession, "packing") as workspace:
-        pieces = _cut(_lay_out(workspace.keep(tokenized.select("doc_id", "t.*"))), length)
-    ids = F.substring("ids", pieces.start * narrow.itemsize + 1, pieces.length * narrow.itemsize)
-    return pieces.withColumn("token_ids", batch_function(widen, "binary")(ids)).drop("ids")
+        placed = _lay_out(workspace.keep(tokenized.select("doc_id", "t.*")))
+    pieces = batch_function(split_ids, "array<binary>")("ids", "position")
+    return _piece_rows(placed, pieces, length)
 
 
 def _lay_out(tokenized: DataFrame) -> DataFrame:
@@ -84,21 +84,35 @@ def _lay_out(tokenized: DataFrame) -> DataFrame:
     return placed.withColumn("position", F.col("origin") + in_range)
 
 
-def _cut(placed: DataFrame, length: int) -> DataFrame:
-    """One row for each sequence that a document reaches into."""
-    reached = F.expr(f"sequence(position div {length}, (position + doc_tokens - 1) div {length})")
-    position, sequence_start = F.col("position"), F.col("sequence_id") * length
+def _split(ids: Ragged, positions: np.ndarray, length: int) -> pa.Array:
+    """Each document's ids as a list of pieces, cut wherever a sequence ends."""
+    leads = positions % length
+    numbers = ranges(np.zeros_like(leads), (leads + ids.lengths - 1) // length + 1)
+    rows = numbers.row_numbers()
+    starts = ids.offsets[rows] + np.maximum(numbers.values * length - leads[rows], 0)
+    pieces = Ragged(ids.values, np.append(starts, ids.offsets[-1]))
+    return pa.ListArray.from_arrays(pa.array(numbers.offsets, pa.int32()), pieces.to_binary())
+
+
+def _piece_rows(placed: DataFrame, pieces: Column, length: int) -> DataFrame:
+    """One row for each of a document's ``pieces``.
+
+    A row holds its own ids only. With all of them, a document would cost the square of its length.
+    """
+    exploded = placed.select("*", F.posexplode(pieces).alias("number", "token_ids"))
+    sequence_id = F.expr(f"position div {length}") + F.col("number")
+    position, sequence_start = F.col("position"), sequence_id * length
     first = F.greatest(position, sequence_start)
     end = F.least(position + F.col("doc_tokens"), sequence_start + length)
-    return placed.withColumn("sequence_id", F.explode(reached)).select(
+    return exploded.select(
         "doc_id",
         (first - position).alias("start"),
         (end - first).alias("length"),
         "doc_tokens",
-        "sequence_id",
+        sequence_id.alias("sequence_id"),
         (first - sequence_start).alias("offset"),
         "curve_key",
-        "ids",
+        "token_ids",
     )
 
 

@@ -1,5 +1,6 @@
 """Packing loses no token, leaves no gap, and puts similar documents side by side."""
 
+import re
 import zlib
 from collections import Counter
 from itertools import groupby, pairwise, product
@@ -14,7 +15,7 @@ from pitchframe.llm.hilbert import hilbert_keys
 from pitchframe.llm.packing import assemble_sequences, pack_along_curve
 from pitchframe.llm.storage import load
 from pitchframe.session import overridden
-from tests.comparing import values
+from tests.comparing import plan_of, values
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing
 
 
@@ -54,6 +55,13 @@ def test_odd_and_repeated_rows_can_be_put_together_again(spark, byte_pairs, libr
     assert Counter(map(tuple, rebuilt)) == Counter(expected)
 
 
+def test_the_pieces_of_a_long_document_do_not_each_carry_all_its_ids(spark, byte_pairs):
+    pieces = pack_along_curve(documents(spark, [(1, " the" * 500_000)]), byte_pairs, length=16)
+    after_the_split, _ = plan_of(pieces).split("split_ids(")
+    assert "Generate" in after_the_split and not re.search(r"\bids#", after_the_split)
+    assert pieces.agg(F.count("*"), F.sum(F.length("token_ids"))).first() == (31_251, 4 * 500_001)
+
+
 def test_neighbours_share_a_language_however_the_input_is_divided(spark, byte_pairs):
     random, languages = Random(2), (("ka", "lo", "mi"), ("ste", "rn", "ung"), ("qu", "eau", "ix"))
     docs = documents(spark, [(n, prose(random, 300, languages[n % 3])) for n in range(150)])
