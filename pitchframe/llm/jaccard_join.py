@@ -42,6 +42,19 @@ class Links(NamedTuple):
     pairs: DataFrame
     membership: DataFrame
 
+    def counts(self) -> DataFrame:
+        """For each row of ``membership``, its ``doc_id`` and ``n_links`` to the other rows.
+
+        Links to copies are counted from the sizes of their groups, without being listed.
+        """
+        copies = self.membership.groupBy("original").agg(F.count("*").alias("copies"))
+        both_ways = "stack(2, doc_id, other_id, other_id, doc_id) AS (linked, original)"
+        across = join_summary(self.pairs.selectExpr(both_ways).distinct(), copies, "original")
+        own = copies.selectExpr("original", "copies - 1 AS n_links")
+        shares = own.union(across.select("linked", "copies"))
+        totals = shares.groupBy("original").agg(F.sum("n_links").alias("n_links"))
+        return join_summary(self.membership, totals, "original").select("doc_id", "n_links")
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -68,11 +81,20 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose id is null or the smallest of its class."""
+    """The rows of ``docs``, unchanged, whose id is null or the smallest of its class.
+
+    Of rows that repeat both an id and a text with words, one stays.
+    """
     with Workspace(docs.sparkSession, "jaccard-join") as workspace:
         join = _GroupedJoin(docs, width, threshold, id_col, text_col, workspace)
         surplus = workspace.keep(join.components().select(F.col("node").alias(id_col)))
-    return docs.join(broadcast_if_few(surplus), docs[id_col] == surplus[id_col], "left_anti")
+        repeated = workspace.keep(join.repeated_ids().subtract(surplus))
+    set_aside = broadcast_if_few(surplus.union(repeated))
+    single = docs.join(set_aside, docs[id_col] == set_aside[id_col], "left_anti")
+    if repeated.isEmpty():
+        return single
+    repeats = docs.join(broadcast_if_few(repeated), docs[id_col] == repeated.doc_id, "left_semi")
+    return single.union(repeats.dropDuplicates([id_col, text_col]))
 
 
 def similar_pairs(
@@ -142,6 +164,10 @@ class _GroupedJoin:
             classes, ration = self._joined(classes, pairs), 8 * ration
         return classes
 
+    def repeated_ids(self) -> DataFrame:
+        """The ids that several rows with words have."""
+        return self._profiles.groupBy("doc_id").count().where("count > 1").select("doc_id")
+
     def _joined(self, known_links: DataFrame, pairs: DataFrame) -> DataFrame:
         links = self.verify(pairs).select("doc_id", "other_id")
         return connected_components(known_links.union(links), self._workspace)

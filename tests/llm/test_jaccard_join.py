@@ -1,6 +1,7 @@
 """The prefix join finds exactly the links that comparing all pairs finds."""
 
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 from random import Random
@@ -68,13 +69,15 @@ def test_classes_are_those_of_all_links(spark, rows, monkeypatch, width, thresho
 def test_no_link_between_different_sets_is_lost(spark, rows):
     found = similar_pairs(documents(spark, rows), width=4, threshold=0.75)
     original = dict(found.membership.collect())
-    expected = set()
+    expected, n_links = set(), Counter()
     for one, other, shared, union in links_by_brute_force(rows, 4, 0.75):
+        n_links.update((one, other))
         assert (original[one] == original[other]) == (shared == union)
         if shared < union:
             expected.add((*sorted((original[one], original[other]), reverse=True), shared, union))
     assert any(4 * shared == 3 * union for *_, shared, union in expected)
     assert sorted(found.pairs.collect()) == sorted(expected)
+    assert dict(found.counts().collect()) == {doc_id: n_links[doc_id] for doc_id in original}
 
 
 @pytest.fixture
@@ -117,12 +120,13 @@ def test_a_family_that_no_pivot_connects_is_joined_by_rations(spark, examined, m
     assert sum(examined) < 25_000
 
 
-def test_null_ids_wordless_texts_and_repeats_of_a_kept_row_stay(spark):
+def test_null_ids_and_wordless_texts_stay_and_a_repeated_row_stays_once(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (2, "c"), (3, "c"), (None, "c"), (4, ""), (5, "")]
+    rows += [(6, "d"), (6, "e"), (6, "e"), (3, "c")]
     docs = with_clashing(documents(spark, rows), "node", "group", "size", "component_id")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id", by="doc_id") == [None, 1, 1, 4, 5]
+    assert values(kept, "doc_id", by="doc_id") == [None, 1, 4, 5, 6, 6]
 
 
 def test_an_empty_table_has_no_classes(spark):
