@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles link at a similarity of 0.8.
 
-    A row without words or without an id is in no group and stays, and so do repeats of a kept id.
+    A row without words or without an id is in no group and stays. A repeated row stays once.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
