@@ -29,8 +29,9 @@ from pitchframe.sources.workspace import Workspace
 
 # Added to a neighbour's cosine distance, so that an identical example does not silence the others.
 _SOFTENING = 0.05
-# Abuse tends to be repeated, so a term's second use in a text is evidence too, but no later one.
-_USES_PER_TEXT = 2
+# Abuse tends to be repeated, so a term's first few uses in a text are all evidence. With only a few
+# toxic examples in a language, those repeats are what makes its terms significant.
+_USES_PER_TEXT = 5
 _JUDGEMENT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 _log = logging.getLogger(__name__)
