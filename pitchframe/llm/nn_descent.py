@@ -4,7 +4,8 @@ Every vector keeps a short list of the nearest ones seen so far, first filled fr
 projections. Each pass then introduces a vector's neighbours to each other, since a neighbour's
 neighbour is likely to be near too (Dong et al., "Efficient k-nearest neighbor graph construction
 for generic similarity measures", 2011). A list that fills up with links is enlarged. The passes go
-on until they stop finding links and an audit against brute force shows enough recall.
+on until they stop finding links and an audit against brute force shows enough recall. A lone pair
+has no neighbour to introduce it and may escape the audit, so the projections alone must find it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from pitchframe.sources.workspace import Workspace
 
 _VECTORS_PER_PROJECTION_CELL = 64
 _MOST_VECTORS_PER_CELL = 1024
+_FEWEST_PROJECTIONS = 8
+_VECTORS_PER_PROBE = 20
+_PROBES_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -37,27 +41,39 @@ class Descent:
 
     A list starts with room for ``neighbours`` and doubles while links fill it. A vector that fills
     even ``most_neighbours`` is crowded: its links are counted against its whole component instead.
-    The search ends when a pass adds at most ``settled_share`` to the links and the audit, of at
-    most ``probes`` vectors against all others, reaches ``recall``. While the audit falls short, a
-    pass also draws new ``projections``. It is an error to need more than ``most_passes``.
+
+    The search ends when three things hold. Enough projections were drawn for a pair at the
+    threshold to share a cell with probability ``recall``. A pass changes the links, and those among
+    uncrowded vectors, by at most ``settled_share``. And the audit, of one vector in twenty but no
+    fewer than about ``probes`` against all others, does not fall short of ``recall``.
+
+    While recall is short or unknown, a pass draws new ``projections``, by default enough for that
+    probability at once. It is an error to need more than ``most_passes``.
     """
 
     threshold: float = 0.95
     neighbours: int = 6
     most_neighbours: int = 96
-    projections: int = 8
+    projections: int | None = None
     probes: int = 4096
     recall: float = 0.99
     settled_share: float = 0.001
     most_passes: int = 40
     seed: int = 0
 
+    def projections_needed(self, bits: int) -> int:
+        """How many projections of ``bits`` bits find ``recall`` of the pairs at the threshold."""
+        same_side = 1 - math.acos(min(max(self.threshold, 0.0), 1.0)) / math.pi
+        if (same_cell := same_side**bits) == 1:
+            return 1
+        return math.ceil(math.log(max(1 - self.recall, math.ulp(1))) / math.log1p(-same_cell))
+
 
 class NearDuplicates(NamedTuple):
-    """A row per vector, the audited share of links found, and the number of passes it took."""
+    """A row per vector, the audited share of links found (None if unknown), and the passes made."""
 
     vectors: DataFrame
-    recall: float
+    recall: float | None
     passes: int
 
 
@@ -87,8 +103,7 @@ def near_duplicate_vectors(
         distinct = rows.where("vector IS NOT NULL").groupBy("vector")
         nodes = distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
         graph = _NeighbourGraph(workspace.store(nodes), descent, workspace)
-        passes = graph.descend()
-        linked = workspace.store(graph.linked_nodes())
+        linked, recall, passes = graph.descend()
         n_links = F.coalesce(F.expr("linked_copies + copies - 1"), F.lit(0))
         result = rows.join(linked, "vector", "left").select(
             "vec_id",
@@ -96,7 +111,7 @@ def near_duplicate_vectors(
             F.coalesce("component_id", "vec_id").alias("component_id"),
         )
         result = result.withColumn("kept", F.expr("vec_id <=> component_id"))
-        return NearDuplicates(workspace.keep(result), graph.audit(linked), passes)
+        return NearDuplicates(workspace.keep(result), recall, passes)
 
 
 class _NeighbourGraph:
@@ -105,37 +120,61 @@ class _NeighbourGraph:
     def __init__(self, nodes: DataFrame, descent: Descent, workspace: Workspace) -> None:
         self._nodes, self._descent, self._workspace = nodes, descent, workspace
         self._is_link = F.col("cosine") >= descent.threshold
-        probes = nodes.orderBy(F.xxhash64("node", F.lit(descent.seed))).limit(descent.probes)
-        self._truth = workspace.store(true_link_counts(probes.toArrow(), nodes, descent.threshold))
+        self._count = nodes.count()
+        self._bits = (self._count // _VECTORS_PER_PROJECTION_CELL).bit_length()
+        self._truth = self._probe_links()
         self._edges = nodes.limit(0).selectExpr("node", "node AS other", "0D AS cosine")
         self._lists = self._describe_lists()
 
-    def descend(self) -> int:
-        """Refine the lists until they are settled and pass the audit. Returns the passes made."""
+    def descend(self) -> tuple[DataFrame, float | None, int]:
+        """Refine the lists until they are settled and pass the audit.
+
+        Returns the ``linked_nodes``, their audited recall and the passes made.
+        """
         descent = self._descent
-        links, recall = 0, 0.0
+        needed = descent.projections_needed(self._bits)
+        at_once = descent.projections or max(needed, _FEWEST_PROJECTIONS)
+        drawn, links, recall = 0, (0, 0), None
         for number in range(descent.most_passes):
             cells = self._neighbourhood_cells(number)
-            if number == 0 or recall < descent.recall:
-                cells = cells.unionByName(self._projection_cells(number))
+            if drawn < needed or recall is None or recall < descent.recall:
+                cells = cells.unionByName(self._projection_cells(number, at_once))
+                drawn += at_once
             superseded = self._edges, self._lists
             self._edges = self._workspace.store(self._improved(self._offers(cells, number)))
             self._lists = self._workspace.store(self._describe_lists())
             self._workspace.release(*superseded)
-            recall = self.audit(self._lists, up_to=descent.most_neighbours)
-            before, links = links, self._lists.agg(F.sum("links")).first()[0] or 0
-            settled = number > 0 and links - before <= descent.settled_share * links
-            if settled and recall >= descent.recall:
-                return number + 1
-        raise RuntimeError(f"unsettled after {descent.most_passes} passes; recall is {recall:.3f}")
-
-    def audit(self, found: DataFrame, up_to: float = math.inf) -> float:
-        """The mean share of their true links that the probes have; 1 if they have none."""
-        # There is at most a row per probe.
-        checked = found.join(F.broadcast(self._truth), "node")
-        share = F.least(F.col("links") / F.least("true_links", F.lit(up_to)), F.lit(1.0))
-        probes = self._truth.count()
-        return (checked.agg(F.sum(share)).first()[0] or 0.0) / probes if probes else 1.0
+            before, links = links, self._link_totals()
+            settled = number > 0 and all(
+                abs(now - then) <= descent.settled_share * now for then, now in zip(before, links)
+            )
+            if settled and drawn >= needed:
+                # Links to crowded vectors need not be listed, so only the result can be judged.
+                linked = self._workspace.store(self.linked_nodes())
+                recall = self.audit(linked)
+                if recall is None or recall >= descent.recall:
+                    return linked, recall, number + 1
+                self._workspace.release(linked)
+            else:
+                recall = self.audit(self._lists, up_to=descent.most_neighbours)
+        audited = "unknown" if recall is None else f"{recall:.3f}"
+        raise RuntimeError(
+            f"unsettled after {descent.most_passes} passes and {drawn} of {needed} projections; "
+            f"recall is {audited}"
+        )
+
+    def audit(self, found: DataFrame, up_to: float = math.inf) -> float | None:
+        """The mean share of their true links that the probes have, in the class where it is lowest.
+
+        Families are easy to find and would hide the loss of pairs, so probes with few links, with
+        more, and crowded ones are judged apart. If no probe has a link, the share is unknown.
+        """
+        true_links, descent = F.col("true_links"), self._descent
+        few, crowded = true_links < descent.neighbours, true_links >= descent.most_neighbours
+        checked = self._truth.join(found.select("node", "links"), "node", "left").fillna(0, "links")
+        share = F.least(F.col("links") / F.least(true_links, F.lit(up_to)), F.lit(1.0))
+        means = (F.avg(F.when(inside, share)) for inside in (few, ~few & ~crowded, crowded))
+        return min((mean for mean in checked.agg(*means).first() if mean is not None), default=None)
 
     def linked_nodes(self) -> DataFrame:
         """The nodes with their ``component_id``, ``links`` and ``linked_copies``."""
@@ -160,6 +199,30 @@ class _NeighbourGraph:
         totals = partial.groupBy("node").agg(*(F.sum(n).alias(n) for n in partial.columns[1:]))
         return nodes.join(totals, "node", "left").fillna(0, ["links", "linked_copies"])
 
+    def _probe_links(self) -> DataFrame:
+        """The ``true_links`` of the probes that have any, found a block of probes at a time."""
+        descent, nodes = self._descent, self._nodes
+        probes = min(self._count, max(descent.probes, self._count // _VECTORS_PER_PROBE))
+        place = F.pmod(F.xxhash64("node", F.lit(descent.seed)), F.lit(self._count))
+        truth = nodes.limit(0).selectExpr("node", "0L AS true_links")
+        for start in range(0, probes, _PROBES_PER_BLOCK):
+            end = min(start + _PROBES_PER_BLOCK, probes)
+            block = nodes.where(place.between(start, end - 1)).toArrow()
+            counts = true_link_counts(block, nodes, descent.threshold)
+            superseded, truth = truth, self._workspace.store(truth.union(counts))
+            self._workspace.release(superseded)
+        return truth
+
+    def _link_totals(self) -> tuple[int, int]:
+        """How many links are listed, and how many of them join two uncrowded vectors."""
+        crowded = self._lists.where(F.col("links") >= self._descent.most_neighbours)
+        links = self._edges.where(self._is_link)
+        for end in ("node", "other"):
+            marks = crowded.selectExpr(f"node AS {end}", f"true AS crowded_{end}")
+            links = join_summary(links, marks, end, how="left")
+        uncrowded = F.isnull("crowded_node") & F.isnull("crowded_other")
+        return tuple(links.agg(F.count("*"), F.count_if(uncrowded)).first())
+
     def _describe_lists(self) -> DataFrame:
         """Each list's ``links``, its smallest linked node, and the cosine a newcomer must reach."""
         full = F.count("*") >= self._descent.neighbours
@@ -174,12 +237,11 @@ class _NeighbourGraph:
             )
         )
 
-    def _projection_cells(self, number: int) -> DataFrame:
-        """Cells of the vectors that agree in the leading bits of a random code."""
-        bits = (self._nodes.count() // _VECTORS_PER_PROJECTION_CELL).bit_length()
-        codes = sign_codes("vector", self._descent.projections, (self._descent.seed, number))
+    def _projection_cells(self, number: int, count: int) -> DataFrame:
+        """Cells of the vectors that agree in the leading bits of one of ``count`` random codes."""
+        codes = sign_codes("vector", count, (self._descent.seed, number))
         coded = self._nodes.select("node", F.size("vector").alias("size"), codes.alias("codes"))
-        cell = F.xxhash64("size", "projection", F.shiftright("order", CODE_BITS - bits))
+        cell = F.xxhash64("size", "projection", F.shiftright("order", CODE_BITS - self._bits))
         return coded.select("*", F.posexplode("codes").alias("projection", "order")).select(
             cell.alias("cell"), "node", "order"
         )

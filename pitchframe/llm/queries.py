@@ -137,6 +137,6 @@ def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vector's links at a cosine of 0.95 or more, its class, and the audited recall."""
+    """Every vector's links at a cosine of 0.95 or more, its class, and the recall if known."""
     found = near_duplicate_vectors(load(spark, data_dir, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))

@@ -57,7 +57,8 @@ def sign_codes(vector: Column | str, count: int, seed: tuple[int, ...]) -> Colum
     def project_vectors(vectors: pa.Array) -> pa.Array:
         rows, _ = _unit_rows(vectors)
         planes = np.random.default_rng(seed).standard_normal((rows.shape[1], count * CODE_BITS))
-        codes = (rows @ planes > 0).reshape(-1, CODE_BITS) @ (1 << np.arange(CODE_BITS))
+        signs = (rows @ of_one_code > 0 for of_one_code in np.hsplit(planes, count))
+        codes = np.column_stack([bits @ (1 << np.arange(CODE_BITS)) for bits in signs]).ravel()
         return Ragged(codes, np.arange(len(rows) + 1) * count).to_lists()
 
     return batch_function(project_vectors, "array<bigint>", filtered_on=True)(vector)

@@ -1,14 +1,16 @@
 """NN-descent finds the links that comparing all vectors finds, and never a false one."""
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from pitchframe.llm import queries, vectors
+from pitchframe.llm import nn_descent, queries, vectors
 from pitchframe.llm.nn_descent import Descent, near_duplicate_vectors
 from pitchframe.llm.storage import load
 from pitchframe.sources.inputs import small_table
+from pitchframe.sources.workspace import Workspace
 from tests.comparing import values
 from tests.llm.samples import components, with_clashing
 
@@ -60,6 +62,49 @@ def test_the_descent_makes_up_for_a_poor_start(spark, matrix):
     assert_nearly_all_links(values(result.vectors, *COLUMNS, by="vec_id"), by_brute_force(matrix))
 
 
+def graph_of(spark, matrix, descent, workspace):
+    rows = embeddings(spark, enumerate(matrix.tolist()))
+    nodes = rows.selectExpr("vec_id AS node", "embedding AS vector", "1L AS copies")
+    return nn_descent._NeighbourGraph(nodes, descent, workspace)
+
+
+@pytest.mark.parametrize("bits", [0, 9, 14, 18, 24])
+def test_a_pair_at_the_threshold_shares_a_cell_at_every_size(bits):
+    same_cell = (1 - math.acos(0.95) / math.pi) ** bits
+    assert 1 - (1 - same_cell) ** Descent().projections_needed(bits) >= 0.99
+
+
+def test_pairs_that_no_probe_sees_are_found_and_their_recall_is_unknown(spark, monkeypatch):
+    # Cells as fine as those of ten million vectors, and probes that happen to have no links.
+    monkeypatch.setattr(nn_descent, "_VECTORS_PER_PROJECTION_CELL", Fraction(64 * 600, 10**7))
+    monkeypatch.setattr(
+        nn_descent, "true_link_counts", lambda *given: vectors.true_link_counts(*given).limit(0)
+    )
+    planes = np.linalg.qr(np.random.default_rng(3).normal(size=(300, 64, 2))).Q
+    pairs = np.vstack([planes @ [1, 0], planes @ [0.951, math.sqrt(1 - 0.951**2)]])
+    result = near_duplicate_vectors(embeddings(spark, enumerate(pairs.tolist())))
+    assert result.vectors.where("NOT kept").count() >= 0.99 * 300
+    assert result.recall is None
+
+
+def test_families_do_not_hide_a_lost_pair_from_the_audit(spark):
+    sizes = [400, 90, 90, 90, 2]
+    links = np.repeat([399, 89, 89, 89, 0], sizes).tolist()
+    found = small_table(spark, enumerate(links), "node bigint, links bigint")
+    with Workspace(spark, "test") as workspace:
+        graph = graph_of(spark, np.repeat(np.eye(5), sizes, 0), Descent(), workspace)
+        assert graph.audit(found) == 0
+
+
+def test_the_probes_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(nn_descent, "_PROBES_PER_BLOCK", 40, raising=False)
+    with Workspace(spark, "test") as workspace:
+        graph = graph_of(spark, np.ones((2000, 2)), Descent(probes=10), workspace)
+        probes = graph._truth.collect()
+    assert 70 <= len(probes) == len({probe.node for probe in probes}) <= 130
+    assert {probe.true_links for probe in probes} == {1999}
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [[1.0, 1.0], [1e300, 1.1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]
