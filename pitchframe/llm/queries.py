@@ -12,6 +12,7 @@ from pitchframe.llm.jaccard_join import similarity_classes
 from pitchframe.llm.nn_descent import near_duplicate_vectors
 from pitchframe.llm.packing import pack_along_curve
 from pitchframe.llm.pseudonyms import pseudonymize
+from pitchframe.llm.quality import judge_quality
 from pitchframe.llm.segmentation import PieceModel, decode, encode_n_best
 from pitchframe.llm.sharding import SlotMap
 from pitchframe.llm.storage import load, vocabulary_path
@@ -140,3 +141,12 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95 or more, its class, and the recall if known."""
     found = near_duplicate_vectors(load(spark, data_dir, "embeddings"))
     return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word counts and repeated passages, and whether the rules keep it."""
+    return judge_quality(load(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "failed_rules"),
+        *("covered_fraction", "longest_repeat", "n_passages", "repeated_spans"),
+    )

@@ -29,3 +29,42 @@ reached AS (
 SELECT doc_id, n_shingles, min(origin) AS component_id
 FROM sized JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+# A word lies in a repeat of so many words or more exactly if it lies in a window of that many which
+# occurs twice, so windows state what the suffix array finds.
+QUALITY_VERDICTS = r"""
+WITH
+worded AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+placed AS MATERIALIZED (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+windows AS (
+    SELECT row_no, place, width, count(*) OVER ahead AS filled,
+        md5(string_agg(word, ' ') OVER ahead) AS phrase
+    FROM placed, (VALUES (3), (5), (201)) AS widths(width)
+    WINDOW ahead AS (
+        PARTITION BY row_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)),
+repeated AS (
+    SELECT row_no, width, place FROM windows WHERE filled = width
+    QUALIFY count(*) OVER (PARTITION BY row_no, width, phrase) > 1),
+covered AS (
+    SELECT row_no, count(*) FILTER (width = 3) AS in_phrases,
+        sum(length(word)) FILTER (width = 5) AS in_passages, bool_or(width = 201) AS too_long
+    FROM (SELECT DISTINCT row_no, width, unnest(range(place, place + width)) AS place FROM repeated)
+    JOIN placed USING (row_no, place) GROUP BY row_no),
+lined AS (
+    SELECT *, list_filter(string_split(text, chr(10)),
+        lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+    FROM worded)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(in_phrases, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+    coalesce(in_passages, 0) / greatest(word_chars, 1) AS covered_fraction,
+    NOT (base_failed OR covered_fraction > 0.3e0 OR coalesce(too_long, false)) AS kept
+FROM lined LEFT JOIN covered USING (row_no)
+"""
