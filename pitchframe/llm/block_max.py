@@ -1,9 +1,11 @@
-"""Exact top-k search by inner product in a block-max inverted index.
+"""Exact top-k search by inner product in a block-max inverted index, for many queries at once.
 
-The indexed rows are cut into blocks, and every posting list records its largest weight in each. A
-query's score in a block cannot exceed its weights times those maxima, so blocks are opened best
-bound first until none of the rest can beat the k-th score (after Ding and Suel, "Faster top-k
-document retrieval using block-max indexes", 2011).
+Most of the cost of a long query lies in the few posting lists that hold a good share of all rows.
+These long lists are cut into blocks of rows, and each records its largest weight in every block.
+A search first adds up the short lists, which gives a score that the k-th best must reach. In a
+block, the long lists can add no more than the query's weights times their maxima, so only the
+blocks in which that could reach the score are opened (after Ding and Suel, "Faster top-k document
+retrieval using block-max indexes", 2011).
 """
 
 from __future__ import annotations
@@ -12,70 +14,126 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pitchframe.llm.ragged import Ragged, run_starts
+from pitchframe.llm.ragged import Ragged, offsets_of
+
+# The size of the table of scores in which some of the queries are answered together.
+_SCORES_AT_ONCE = 1 << 20
+# Scores are rounded, so that the order in which they were added up does not break ties.
+_DECIMALS = 12
+_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
     """Posting lists of sparse vectors with positive weights.
 
-    ``blocks`` lists for each term the blocks that hold it. ``maxima`` and the rows of ``postings``
-    run parallel to those entries, and ``weights`` to the values of ``postings``.
+    ``postings`` holds the rows in each term's list, with ``weights`` beside them, unless the term
+    has a number in ``long_lists``. For each block, ``block_lists`` names the long lists that reach
+    into it and ``block_weights`` has their weights by row. ``maxima`` is by long list and block.
     """
 
     block_size: int
-    blocks: Ragged
-    maxima: np.ndarray
     postings: Ragged
     weights: np.ndarray
+    long_lists: np.ndarray
+    block_lists: list[np.ndarray]
+    block_weights: list[np.ndarray]
+    maxima: np.ndarray
 
     @classmethod
     def build(
-        cls, terms: Ragged, weights: np.ndarray, dimensions: int, block_size: int = 64
+        cls,
+        terms: Ragged,
+        weights: np.ndarray,
+        dimensions: int,
+        block_size: int = 64,
+        long_share: float = 1 / 16,
     ) -> BlockMaxIndex:
         """Index the rows of ``terms``. Bounds are tightest if similar rows are adjacent."""
-        order = np.argsort(terms.values, kind="stable")
-        term, row, weights = terms.values[order], terms.row_numbers()[order], weights[order]
-        starts = np.flatnonzero(run_starts(term) | run_starts(row // block_size))
-        term_offsets = np.searchsorted(term[starts], np.arange(dimensions + 1))
+        lengths = np.bincount(terms.values, minlength=dimensions)
+        is_long = lengths > max(long_share * len(terms), 1)
+        long_lists = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
+        rows, lists = terms.row_numbers(), long_lists[terms.values]
+
+        starts = range(0, max(len(terms), 1), block_size)
+        block_lists, block_weights, maxima = [], [], np.zeros((is_long.sum(), len(starts)))
+        for block, start in enumerate(starts):
+            inside = np.arange(*terms.offsets[[start, min(start + block_size, len(terms))]])
+            inside = inside[lists[inside] >= 0]
+            present, places = np.unique(lists[inside], return_inverse=True)
+            table = np.zeros((len(present), block_size))
+            table[places, rows[inside] - start] = weights[inside]
+            maxima[present, block] = table.max(axis=1)
+            block_lists.append(present)
+            block_weights.append(table)
+
+        short = np.flatnonzero(lists < 0)
+        short = short[np.argsort(terms.values[short], kind="stable")]
+        postings = Ragged(rows[short].astype(np.int32), offsets_of(lengths * ~is_long))
         return cls(
-            block_size,
-            Ragged(row[starts] // block_size, term_offsets),
-            np.maximum.reduceat(weights, starts),
-            Ragged(row.astype(np.int32), np.append(starts, len(row))),
-            weights,
+            block_size, postings, weights[short], long_lists, block_lists, block_weights, maxima
         )
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` best rows that share a term with the query, and their scores, best first.
+    def nearest(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
+        """For each query, the ``k`` best rows that share a term with it, and their scores.
 
-        Ties go to the lower row. Bounds and scores add their terms in the same order, so rounding
-        cannot lift a score above its bound.
+        The best comes first, and ties go to the lower row.
         """
-        places = self.blocks.places(terms)
-        entries, factors = places.values, np.repeat(weights, places.lengths)
-        block_of = self.blocks.values[entries]
-        bounds = np.bincount(block_of, factors * self.maxima[entries])
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        at_once = 2
-        while len(waiting):
-            opened = np.zeros(len(bounds), bool)
-            opened[waiting[:at_once]] = True
-            chosen = opened[block_of]
-            new_rows, new_scores = self._score(entries[chosen], factors[chosen])
-            rows, scores = np.append(rows, new_rows), np.append(scores, new_scores)
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            waiting = waiting[at_once:]
-            if len(rows) == k:
-                wins_tie = (bounds[waiting] == scores[-1]) & (waiting * self.block_size < rows[-1])
-                waiting = waiting[(bounds[waiting] > scores[-1]) | wins_tie]
-            at_once *= 8
-        return rows, scores
-
-    def _score(self, entries: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = self.postings.places(entries)
-        rows, numbers = np.unique(self.postings.values[places.values], return_inverse=True)
-        products = np.repeat(factors, places.lengths) * self.weights[places.values]
-        return rows, np.bincount(numbers, products)
+        at_once = max(1, _SCORES_AT_ONCE // (len(self.block_lists) * self.block_size))
+        answers = []
+        for queries in np.array_split(np.arange(len(terms)), len(terms) // at_once + 1):
+            places = terms.places(queries)
+            some = places.with_values(terms.values[places.values])
+            answers.append(self._search(some, weights[places.values], k))
+        rows, scores = zip(*answers)
+        return Ragged.stack(rows), np.concatenate(scores)
+
+    def _search(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
+        scores = self._short_list_scores(terms, weights)
+        queries, lists = terms.row_numbers(), self.long_lists[terms.values]
+        factors = np.zeros((len(terms), len(self.maxima)))
+        factors[queries[lists >= 0], lists[lists >= 0]] = weights[lists >= 0]
+        best = scores.max(axis=2)
+        bounds = best + factors @ self.maxima
+        # The most promising block is opened first, which raises the score to be reached.
+        first = np.arange(bounds.shape[1]) == bounds.argmax(axis=1, keepdims=True)
+        self._open(first, factors, scores, best)
+        floors = np.maximum(_kth_largest(scores[first], k), _kth_largest(best, k))
+        self._open(~first & (bounds >= floors), factors, scores, best)
+
+        floors = np.maximum(floors, _kth_largest(best, k))
+        queries, blocks = np.nonzero(best >= floors)
+        cells, steps = np.nonzero(scores[queries, blocks] >= floors[queries])
+        queries, blocks = queries[cells], blocks[cells]
+        found = scores[queries, blocks, steps].round(_DECIMALS)
+        ranked = np.lexsort((-found, queries))
+        winners = ranked[np.arange(len(ranked)) - np.searchsorted(queries, queries) < k]
+        offsets = np.searchsorted(queries[winners], np.arange(len(terms) + 1))
+        return Ragged((blocks * self.block_size + steps)[winners], offsets), found[winners]
+
+    def _short_list_scores(self, terms: Ragged, weights: np.ndarray) -> np.ndarray:
+        """By query, block and row. A query at a time keeps its postings in the processor's cache."""
+        blocks = len(self.block_lists)
+        scores = np.empty((len(terms), blocks * self.block_size))
+        for own, query, factors in zip(scores, terms, terms.with_values(weights)):
+            places = self.postings.places(query)
+            products = self.weights.take(places.values) * np.repeat(factors, places.lengths)
+            own[:] = np.bincount(self.postings.values.take(places.values), products, len(own))
+        return scores.reshape(len(terms), blocks, self.block_size)
+
+    def _open(
+        self, wanted: np.ndarray, factors: np.ndarray, scores: np.ndarray, best: np.ndarray
+    ) -> None:
+        """Add the long lists to the ``scores`` of the ``wanted`` pairs of query and block."""
+        for block in np.flatnonzero(wanted.any(axis=0)):
+            queries = np.flatnonzero(wanted[:, block])
+            own = factors[queries].take(self.block_lists[block], axis=1)
+            whole = scores[queries, block] + own @ self.block_weights[block]
+            scores[queries, block], best[queries, block] = whole, whole.max(axis=1)
+
+
+def _kth_largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """From some rows' scores for each query, a positive one that all its winners reach."""
+    enough = k <= scores.shape[1]
+    reached = np.sort(scores, axis=1)[:, [-k]] if enough else np.zeros((len(scores), 1))
+    return np.maximum(reached - _SLACK, np.finfo(float).tiny)

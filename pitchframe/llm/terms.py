@@ -1,30 +1,157 @@
-"""The terms of texts, and sparse TF-IDF vectors over a vocabulary of them.
+"""The terms of texts, and their TF-IDF vectors over the whole vocabulary of a corpus.
 
-A word is a run of letters and digits in any script, lower-cased. Its terms are the word itself and
-its stems, which are its first few bytes and let a rare word form count like its relatives.
+A word is a run of letters and digits in any script, lower-cased. Its terms are the word itself and,
+if it is long enough, its stem: its first five bytes, which let a rare word form count like its
+relatives. A term is known by a 64-bit hash, and every term has a dimension of its own.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pitchframe.llm.batches import in_portions, struct_of
 from pitchframe.llm.ragged import Ragged, offsets_of
 from pitchframe.llm.words import character_classes, span_hashes, word_spans
+from pitchframe.operators.joins import join_summary
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = 5
+TERM_LIST = "array<struct<term: bigint, uses: bigint>>"
+
+
+class TermCounts(NamedTuple):
+    """The distinct ``terms`` of some texts. Each text ``holds`` some, by number, ``uses`` times."""
+
+    terms: np.ndarray
+    holds: Ragged
+    uses: np.ndarray
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> TermCounts:
+        """Count every term of every text."""
+        words, terms = _words_and_terms(texts)
+        numbers, distinct = pd.factorize(terms.values)
+        used = words.expand(terms.with_values(numbers))
+        cells, uses = np.unique(used.row_numbers() << 32 | used.values, return_counts=True)
+        offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
+        return cls(distinct, Ragged(cells & 0xFFFFFFFF, offsets), uses)
+
+    @classmethod
+    def of_lists(cls, column: pa.Array) -> TermCounts:
+        """Undo ``to_lists``."""
+        terms, uses = (field.to_numpy() for field in column.flatten().flatten())
+        numbers, distinct = pd.factorize(terms)
+        return cls(distinct, Ragged(numbers, offsets_of(column.value_lengths().to_numpy())), uses)
+
+    def only(self, wanted: np.ndarray) -> TermCounts:
+        """The counts of the terms that are marked as ``wanted``."""
+        kept = np.flatnonzero(wanted[self.holds.values])
+        holds = Ragged(self.holds.values[kept], np.searchsorted(kept, self.holds.offsets))
+        return TermCounts(self.terms, holds, self.uses[kept])
+
+    def to_lists(self) -> pa.Array:
+        """A ``TERM_LIST`` for each text."""
+        entries = struct_of(term=self.terms[self.holds.values], uses=self.uses)
+        return self.holds.with_values(entries).to_lists()
+
+
+def term_holders(texts: DataFrame) -> DataFrame:
+    """For every ``term``, how many rows hold it in their ``text``, and how many ``marked`` ones."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches):
+            terms, holds, _ = TermCounts.of_texts(batch["text"])
+            marked = holds.take(np.flatnonzero(batch["marked"]))
+            counts = [np.bincount(rows.values, minlength=len(terms)) for rows in (holds, marked)]
+            yield pa.record_batch([terms, *counts], ["term", "holders", "marked"])
+
+    schema = "term bigint, holders bigint, marked bigint"
+    partial = texts.select("text", "marked").mapInArrow(tally, schema)
+    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
+
+
+def inverse_document_frequency(holders: Column, documents: int) -> Column:
+    """The smoothed IDF of a term with so many ``holders`` among all ``documents``."""
+    return 1 + F.log((1 + documents) / (1 + holders))
+
+
+class Vectors(NamedTuple):
+    """Texts as vectors of unit length over the terms at hand, which are their ``dimensions``.
+
+    ``norms`` are the lengths before scaling. The ``rare`` terms still have to be added to them.
+    """
+
+    dimensions: Ragged
+    values: np.ndarray
+    norms: np.ndarray
+    rare: TermCounts
+
+
+@dataclass(frozen=True)
+class WeightsAtHand:
+    """The bounded part of the term weights that is sent to every task."""
+
+    terms: pd.Index
+    weights: np.ndarray
+
+    def vectors(self, counts: TermCounts) -> Vectors:
+        """Give each term ``1 + ln uses`` times its weight."""
+        dimension = self.terms.get_indexer(counts.terms)
+        _, holds, uses = counts.only(dimension >= 0)
+        dimensions = holds.with_values(dimension[holds.values])
+        values = (1 + np.log(uses)) * self.weights[dimensions.values]
+        norms = np.sqrt(holds.with_values(values**2).sums())
+        values /= np.repeat(norms, holds.lengths)
+        return Vectors(dimensions, values, norms, counts.only(dimension < 0))
+
+
+@dataclass(frozen=True)
+class TermWeights:
+    """A ``table`` of every ``term`` of a corpus with its ``holders`` and its ``weight``.
+
+    It grows with the corpus. Tasks are therefore sent only the common terms, which would be the hot
+    keys of a join, and the rare ones are joined. A term outside the corpus has ``unseen_weight``.
+    """
+
+    table: DataFrame
+    unseen_weight: Column
+
+    def at_hand(self, needed: np.ndarray, most_common: int) -> WeightsAtHand:
+        """The weights of the ``needed`` terms, and of at most so many of the commonest."""
+        magnitude = F.floor(4 * F.log2("holders")).alias("magnitude")
+        histogram = self.table.groupBy(magnitude).count().toArrow()
+        magnitudes, counts = histogram.sort_by([("magnitude", "descending")]).columns
+        too_rare = magnitudes.to_numpy()[np.cumsum(counts.to_numpy()) > most_common].max(initial=-1)
+        listed = self.table.sparkSession.createDataFrame(pa.table({"needed": needed}))
+        marked = self.table.join(F.broadcast(listed), F.col("term") == F.col("needed"), "left")
+        chosen = marked.where((magnitude > int(too_rare)) | F.isnotnull("needed"))
+        terms, weights = chosen.select("term", "weight").toArrow().sort_by("term").columns
+        return WeightsAtHand(pd.Index(terms.to_numpy()), weights.to_numpy())
+
+    def with_whole_norm(self, texts: DataFrame, row_id: str) -> DataFrame:
+        """Add ``whole_norm`` to stored rows with the ``norm`` and ``rare`` terms of ``Vectors``."""
+        rare = texts.select(row_id, F.inline("rare"))
+        value = (1 + F.log("uses")) * F.coalesce("weight", self.unseen_weight)
+        weighed = join_summary(rare, self.table, "term", how="left")
+        squares = weighed.groupBy(row_id).agg(F.sum(value * value).alias("squares"))
+        whole = F.sqrt(F.col("norm") * F.col("norm") + F.coalesce("squares", F.lit(0.0)))
+        return texts.join(squares, row_id, "left").withColumn("whole_norm", whole).drop("squares")
 
 
 def _in_word(character: str) -> bool:
     return unicodedata.category(character)[0] in "LMN"
 
 
-def words_and_terms(texts: pa.Array) -> tuple[Ragged, Ragged]:
+def _words_and_terms(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text as numbers of words, and the hashed terms of the word with each number."""
     utf8 = Ragged.of_bytes(pc.utf8_lower(texts))
     words, lengths = word_spans(utf8, character_classes(utf8.values, _in_word).view(bool))
@@ -33,56 +160,7 @@ def words_and_terms(texts: pa.Array) -> tuple[Ragged, Ragged]:
     example[numbers] = np.arange(len(numbers))
     starts, lengths = words.values[example], lengths[example]
     # Inverting its hash tells a stem from the word that is spelt like it.
-    stems = [~span_hashes(utf8.values, starts, np.minimum(lengths, size)) for size in STEM_BYTES]
-    present = lengths[:, None] >= (1, *STEM_BYTES)
-    terms = np.column_stack([hashes, *stems])[present].view(np.int64)
+    stems = ~span_hashes(utf8.values, starts, np.minimum(lengths, STEM_BYTES))
+    present = lengths[:, None] >= (1, STEM_BYTES)
+    terms = np.column_stack([hashes, stems])[present].view(np.int64)
     return words.with_values(numbers), Ragged(terms, offsets_of(present.sum(axis=1)))
-
-
-def tally_terms(texts: pa.Array, marked: np.ndarray, most_per_text: int) -> pa.RecordBatch:
-    """Each ``term`` with its ``uses`` in all texts and in the ``marked`` ones."""
-    words, terms = words_and_terms(texts)
-    numbers, distinct = pd.factorize(terms.values)
-    used = words.expand(terms.with_values(numbers))
-    cells, counts = np.unique(used.values * len(used) + used.row_numbers(), return_counts=True)
-    numbers, rows = np.divmod(cells, len(used))
-    uses = np.minimum(counts, most_per_text)
-    by_term = Ragged(uses, np.searchsorted(numbers, np.arange(len(distinct) + 1)))
-    marked_uses = by_term.with_values(uses * marked[rows]).sums()
-    return pa.record_batch({"term": distinct, "uses": by_term.sums(), "marked": marked_uses})
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A dimension for each of the hashed ``terms``, and a last one for all words without any."""
-
-    terms: pd.Index
-
-    @property
-    def dimensions(self) -> int:
-        """The length of the vectors."""
-        return len(self.terms) + 1
-
-    def count(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The dimensions that occur in each text, in ascending order, and how often each does."""
-        words, terms = words_and_terms(texts)
-        found = self.terms.get_indexer(terms.values)
-        known = terms.with_values((found >= 0).astype(np.int64)).sums()
-        found[terms.offsets[:-1][known == 0]] = len(self.terms)
-        used = words.expand(Ragged(found[found >= 0], offsets_of(np.maximum(known, 1))))
-        cells = used.row_numbers() * self.dimensions + used.values
-        cells, counts = np.unique(cells, return_counts=True)
-        offsets = np.searchsorted(cells, np.arange(len(words) + 1) * self.dimensions)
-        return Ragged(cells % self.dimensions, offsets), counts
-
-
-def inverse_document_frequencies(holding: np.ndarray, documents: int) -> np.ndarray:
-    """Smoothed IDF weights from the number of documents ``holding`` each term."""
-    return 1 + np.log((1 + documents) / (1 + holding))
-
-
-def unit_weights(dimensions: Ragged, counts: np.ndarray, idf: np.ndarray) -> Ragged:
-    """The weights ``(1 + ln count) * idf``, scaled so that each row has unit length."""
-    weights = (1 + np.log(counts)) * idf[dimensions.values]
-    norms = np.sqrt(dimensions.with_values(weights**2).sums())
-    return dimensions.with_values(weights / np.repeat(norms, dimensions.lengths))

@@ -1,104 +1,138 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Abuse is a few words in a long text, so over all words a document's nearest neighbours would merely
-share its topic. The vocabulary therefore holds the terms that are significantly commoner in toxic
-examples, and all other words share one dimension. The neighbours, found in a block-max index, vote
-with weights that fall with their distance, and a logistic curve turns the vote into a probability.
+Every term of a text has a dimension and counts in the cosine, with ``1 + ln uses`` times its weight.
+That weight is the term's IDF over the whole corpus times an emphasis. Abuse is a few words in a
+long text, so by IDF alone the nearest neighbours would merely share a topic. The emphasis is 1 for
+an ordinary term and rises with the evidence that toxic examples hold it. It never removes a term.
+
+The neighbours, found in a block-max index, vote with weights that fall with their distance, and a
+logistic curve turns the vote into a probability.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchframe.llm.batches import batch_function, in_portions, struct_of, whole_text
+from pitchframe.llm.batches import batch_function, struct_of, whole_text
 from pitchframe.llm.block_max import BlockMaxIndex
-from pitchframe.llm.ragged import Ragged, offsets_of
-from pitchframe.llm.terms import Vocabulary, inverse_document_frequencies, tally_terms, unit_weights
-from pitchframe.session import cached
+from pitchframe.llm.storage import broadcast_if_few
+from pitchframe.llm.terms import (
+    TERM_LIST,
+    TermCounts,
+    TermWeights,
+    WeightsAtHand,
+    inverse_document_frequency,
+    term_holders,
+)
 from pitchframe.sources.workspace import Workspace
 
 # Added to a neighbour's cosine distance, so that an identical example does not silence the others.
-_SOFTENING = 0.05
-# Abuse tends to be repeated, so a term's first few uses in a text are all evidence. With only a few
-# toxic examples in a language, those repeats are what makes its terms significant.
-_USES_PER_TEXT = 5
-_JUDGEMENT = "score double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
+SOFTENING = 0.05
+# The clean share among a term's holders is taken this many standard errors too high.
+CAUTION = 2.0
+# Steep enough for a few sure terms to outweigh a long text, and for chance ones to gain little.
+EMPHASIS_POWER = 2.5
+
+_EVIDENCE = "array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How a model is fitted. The three bounds also bound what is sent to every task.
+    """How a model is fitted.
 
     The examples are a sample, by a hash of their id, of at most ``most_examples`` labelled
-    documents with at most ``most_postings`` vocabulary terms between them. The vocabulary has at
-    most ``most_terms`` terms. Each is at least ``least_lift`` times as common in toxic examples as
-    in the others, and about a share of ``false_discovery_rate`` of them is so by chance.
+    documents. All of them set the emphasis and the calibration. The index takes toxic and clean
+    ones in turn, each with all its terms, as long as they fit into ``most_postings``.
+
+    A term that only toxic examples hold, and many of them, weighs up to ``most_emphasis`` times its
+    IDF; 1 gives plain TF-IDF. ``common_terms`` changes no result: it says for how many terms
+    outside the index the weight is sent to the tasks instead of being joined.
     """
 
     neighbours: int = 7
-    most_examples: int = 50_000
-    most_postings: int = 2_000_000
-    most_terms: int = 20_000
-    least_lift: float = 4.0
-    false_discovery_rate: float = 0.01
+    most_examples: int = 20_000
+    most_postings: int = 1_000_000
+    most_emphasis: float = 300.0
+    common_terms: int = 500_000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Indexed examples, and the ``slope`` and ``intercept`` that calibrate their votes."""
+class IndexedExamples:
+    """What every task is sent: the examples' ``ids``, ``labels`` and vectors, row by row."""
 
-    vocabulary: Vocabulary
-    idf: np.ndarray
+    ids: np.ndarray
+    labels: np.ndarray
+    weights: WeightsAtHand
     index: BlockMaxIndex
-    example_ids: np.ndarray
-    example_labels: np.ndarray
+
+    def search(self, text: Column | str, k: int) -> Column:
+        """A text's ``k`` ``nearest`` examples, with the ``norm`` and ``rare`` terms of its vector.
+
+        No example holds a rare term, so those change no ranking. They lengthen the text's vector,
+        by which the cosines have yet to be divided.
+        """
+
+        def search_examples(texts: pa.Array) -> pa.Array:
+            vectors = self.weights.vectors(TermCounts.of_texts(texts))
+            rows, cosines = self.index.nearest(vectors.dimensions, vectors.values, k)
+            ids, labels = self.ids[rows.values], self.labels[rows.values]
+            nearest = rows.with_values(struct_of(doc_id=ids, toxic=labels, cosine=cosines))
+            rare = vectors.rare.to_lists()
+            return struct_of(nearest=nearest.to_lists(), norm=vectors.norms, rare=rare)
+
+        schema = f"nearest {_EVIDENCE}, norm double, rare {TERM_LIST}"
+        return batch_function(search_examples, schema)(whole_text(text))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Term weights, examples, and the ``slope`` and ``intercept`` that calibrate their votes.
+
+    The weights are a table under ``spark.checkpoint.dir``, which must stay while the model is used.
+    """
+
+    weights: TermWeights
+    examples: IndexedExamples
     neighbours: int
     slope: float = 0.0
     intercept: float = -math.inf
 
-    def judge(self, text: Column | str) -> Column:
-        """A text's ``score``, and as ``evidence`` the examples that voted, nearest first."""
+    def evidence(self, texts: DataFrame, k: int, workspace: Workspace) -> DataFrame:
+        """For rows of a ``key`` and a ``text``, the key and the ``k`` nearest examples."""
+        found = self.examples.search("text", k).alias("found")
+        numbered = texts.select(F.monotonically_increasing_id().alias("row"), "key", found)
+        searched = workspace.store(numbered.select("row", "key", "found.*"))
+
+        def with_whole_cosine(example: Column) -> Column:
+            cosine = example["cosine"] * F.col("norm") / F.col("whole_norm")
+            return example.withField("cosine", F.least(F.round(cosine, 12), F.lit(1.0)))
 
-        def judge_texts(texts: pa.Array) -> pa.Array:
-            rows, cosines = self.nearest(*self.vocabulary.count(texts), self.neighbours)
-            scores = _sigmoid(self.slope * self.votes(rows, cosines) + self.intercept)
-            ids, labels = self.example_ids[rows.values], self.example_labels[rows.values]
-            evidence = rows.with_values(struct_of(doc_id=ids, toxic=labels, cosine=cosines))
-            return struct_of(score=scores, evidence=evidence.to_lists())
+        evidence = F.transform("nearest", with_whole_cosine).alias("evidence")
+        return self.weights.with_whole_norm(searched, "row").select("key", evidence)
 
-        return batch_function(judge_texts, _JUDGEMENT, filtered_on=True)(whole_text(text))
+    def score(self, evidence: Column | str) -> Column:
+        """The probability that a text with this evidence is toxic."""
+        return 1 / (1 + F.exp(-(self.slope * vote(evidence) + self.intercept)))
 
-    def nearest(self, dimensions: Ragged, counts: np.ndarray, k: int) -> tuple[Ragged, np.ndarray]:
-        """For each counted text, the rows of its ``k`` nearest examples, and their cosines."""
 
-        @cache
-        def search(terms: bytes, weights: bytes) -> tuple[np.ndarray, ...]:
-            return self.index.nearest(np.frombuffer(terms, np.int64), np.frombuffer(weights), k)
+def vote(evidence: Column | str) -> Column:
+    """The toxic share of the distance-weighted votes of some examples; 0 without any."""
 
-        queries = zip(dimensions, unit_weights(dimensions, counts, self.idf))
-        answers = (search(terms.tobytes(), weights.tobytes()) for terms, weights in queries)
-        rows, cosines = zip(*answers)
-        found = Ragged(np.concatenate(rows), offsets_of([len(each) for each in rows]))
-        return found, np.minimum(np.concatenate(cosines), 1.0)
+    def total(counted: Column | str) -> Column:
+        weights = F.transform(counted, lambda it: it["cosine"] / (1 - it["cosine"] + SOFTENING))
+        return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
 
-    def votes(self, rows: Ragged, cosines: np.ndarray, voting: np.ndarray | int = 1) -> np.ndarray:
-        """The toxic share of each text's distance-weighted votes; 0 without any."""
-        weights = voting * cosines / (1 - cosines + _SOFTENING)
-        toxic = rows.with_values(weights * self.example_labels[rows.values]).sums()
-        total = rows.with_values(weights).sums()
-        return np.divide(toxic, total, out=np.zeros_like(total), where=total > 0)
+    toxic = F.filter(evidence, lambda example: example["toxic"] == 1)
+    return F.coalesce(F.try_divide(total(toxic), total(evidence)), F.lit(0.0))
 
 
 def fit_toxicity(
@@ -110,9 +144,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the ``docs`` whose integer id has a ``toxic`` mark of 0 or 1 in ``labels``.
 
-    Document frequencies are counted over all ``docs``. Null ids and other marks are ignored. Copies
-    of a text are one example, and an id or text that is marked both ways counts as toxic. With no
-    toxic example, or no telling term, the model warns and scores every text 0.
+    Document frequencies are counted for all terms over all rows of ``docs``. Null ids and other
+    marks are ignored. Copies of a text are one example, and an id or text that is marked both ways
+    counts as toxic. Without examples of both kinds, as for an empty table, the model warns and
+    scores every text 0.
     """
     corpus = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), whole_text(text_col).alias("text")
@@ -121,40 +156,52 @@ def fit_toxicity(
     marks = marks.where(F.col("toxic").isin(0, 1))
     with Workspace(docs.sparkSession, "toxicity") as workspace:
         examples = workspace.store(_sample_examples(corpus, marks, settings.most_examples))
-        vocabulary = _telling_terms(examples, settings)
-        counted = workspace.store(_counted(examples, vocabulary))
-        counted = _within_budget(counted, settings.most_postings)
-        model = _indexed(counted, vocabulary, _corpus_idf(corpus, vocabulary), settings.neighbours)
-        if vocabulary.terms.empty:
+        toxic_share = examples.agg(F.avg("toxic")).first()[0] or 0.0
+        emphasis = _emphasis(examples, toxic_share, settings.most_emphasis)
+        weights = _term_weights(corpus, emphasis, workspace)
+        indexed = _indexed(_within_budget(examples, settings.most_postings), weights, settings)
+        model = ToxicityModel(weights, indexed, settings.neighbours)
+        if toxic_share in (0, 1):
             _log.warning("the labelled examples show no sign of toxicity; every score will be 0")
             return model
-        return _calibrated(model, counted)
+        return _calibrated(model, examples, workspace)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score``, ``predicted`` (1 from 0.5 up) and ``evidence`` to every row, with no shuffle.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Add ``score``, ``predicted`` (1 from 0.5 up) and the voters as ``evidence``, nearest first.
 
-    The score depends on the whole text and on nothing else. A null, empty or wordless text has no
-    evidence and the lowest score. Equally near examples are taken in a fixed order. Repeated rows
-    stay repeated, and other columns pass through unless a new one has their name and replaces them.
+    The score depends on the whole text and on nothing else. The id, which may be null, only spreads
+    copies over the cluster. A null, empty or wordless text has no evidence and the lowest score.
+    Equally near examples are taken in a fixed order. Repeated rows stay repeated, an empty table
+    stays empty, and other columns pass through unless a new one has their name and replaces them.
     """
-    score = F.col("evidence.score")
-    return docs.withColumn("evidence", model.judge(text_col)).withColumns(
-        {
-            "score": score,
-            "predicted": (score >= 0.5).cast("int"),
-            "evidence": F.col("evidence.evidence"),
-        }
-    )
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, that score below 0.5."""
-    return docs.where(model.judge(text_col)["score"] < 0.5)
+    key = _row_key(id_col, text_col)
+    with Workspace(docs.sparkSession, "toxicity") as workspace:
+        texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+        found = model.evidence(texts, model.neighbours, workspace).dropDuplicates(["key"])
+        judged = workspace.keep(found.withColumn("score", model.score("evidence")))
+    # The key takes the name of a new column, so that it cannot clash with one of the caller's.
+    keyed = docs.withColumn("predicted", key).drop("score", "evidence")
+    joined = keyed.join(judged.withColumnRenamed("key", "predicted"), "predicted").drop("predicted")
+    return joined.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, to which ``score_toxicity`` gives less than 0.5."""
+    key = _row_key(docs[id_col], docs[text_col])
+    with Workspace(docs.sparkSession, "toxicity") as workspace:
+        texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+        found = model.evidence(texts, model.neighbours, workspace)
+        toxic = workspace.keep(found.where(model.score("evidence") >= 0.5).select("key").distinct())
+    return docs.join(broadcast_if_few(toxic), key == toxic["key"], "left_anti")
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
+def _row_key(doc_id: Column | str, text: Column | str) -> Column:
+    return F.struct(F.xxhash64(doc_id).alias("id"), F.xxhash64(text).alias("text"))
 
 
 def _sample_examples(corpus: DataFrame, marks: DataFrame, most: int) -> DataFrame:
@@ -165,91 +212,82 @@ def _sample_examples(corpus: DataFrame, marks: DataFrame, most: int) -> DataFram
     return texts.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
 
 
-def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> Vocabulary:
-    """The terms that a one-sided G-test ties to toxic examples, cut off by Benjamini-Hochberg."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_portions(batches):
-            yield tally_terms(batch["text"], batch["toxic"].to_numpy() == 1, _USES_PER_TEXT)
-
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
-
-    texts = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    total, toxic = (F.lit(count * _USES_PER_TEXT) for count in texts)
-    partial = examples.mapInArrow(tally, "term bigint, uses bigint, marked bigint")
-    terms = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("uses", "marked")))
-    uses, marked = F.col("uses"), F.col("marked")
-    commoner = marked * (total - toxic) >= (uses - marked) * toxic * settings.least_lift
-    apart = log_likelihood(marked, uses) + log_likelihood(toxic - marked, total - uses)
-    g = F.when(commoner, 2 * (apart - log_likelihood(toxic, total)))
-    tested = terms.where(uses > _USES_PER_TEXT).select("term", F.greatest(g, F.lit(0.0)).alias("g"))
-    with cached(tested):
-        step = settings.false_discovery_rate / max(tested.count(), 1)
-        best = tested.orderBy(F.desc("g"), "term").limit(settings.most_terms).toArrow()
-    chances = np.array([math.erfc(math.sqrt(g / 2)) / 2 for g in best["g"].to_pylist()])
-    passing = np.flatnonzero(chances <= step * np.arange(1, len(best) + 1))
-    return Vocabulary(pd.Index(best["term"].to_numpy()[: passing.max(initial=-1) + 1]))
+def _emphasis(examples: DataFrame, toxic_share: float, most: float) -> DataFrame:
+    """The terms whose ``emphasis`` is above 1.
 
+    It is a power of how many times rarer clean examples are among the term's holders than among
+    all examples. Their share is taken at Wilson's upper bound, so few holders prove little.
+    """
+    tallies = term_holders(examples.withColumn("marked", F.col("toxic") == 0))
+    holders, clean = F.col("holders"), F.col("marked")
+    spread = CAUTION * F.sqrt(clean * (holders - clean) / holders + CAUTION**2 / 4)
+    at_most = (clean + CAUTION**2 / 2 + spread) / (holders + CAUTION**2)
+    emphasis = F.least(((1 - toxic_share) / at_most) ** EMPHASIS_POWER, F.lit(most))
+    return tallies.select("term", emphasis.alias("emphasis")).where("emphasis > 1")
 
-def _corpus_idf(corpus: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    size = vocabulary.dimensions
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holding = np.zeros(size, np.int64)
-        for batch in in_portions(batches):
-            holding += np.bincount(vocabulary.count(batch["text"])[0].values, minlength=size)
-        yield pa.record_batch({"dimension": np.flatnonzero(holding), "texts": holding[holding > 0]})
+def _term_weights(corpus: DataFrame, emphasis: DataFrame, workspace: Workspace) -> TermWeights:
+    documents = corpus.count()
+    terms = term_holders(corpus.withColumn("marked", F.lit(False))).join(emphasis, "term", "left")
+    idf = inverse_document_frequency(F.col("holders"), documents)
+    weight = (idf * F.coalesce("emphasis", F.lit(1.0))).alias("weight")
+    table = workspace.keep(terms.select("term", "holders", weight))
+    return TermWeights(table, inverse_document_frequency(F.lit(0), documents))
 
-    partial = corpus.select("text").mapInArrow(tally, "dimension bigint, texts bigint")
-    dimensions, texts = partial.groupBy("dimension").sum("texts").toArrow().columns
-    holding = np.bincount(dimensions.to_numpy(), texts.to_numpy(), minlength=size)
-    return inverse_document_frequencies(holding, corpus.count())
 
+def _within_budget(examples: DataFrame, most_postings: int) -> pa.Table:
+    """The examples that fit the index, with their ``terms``. Toxic and clean ones take turns."""
 
-def _counted(examples: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count_terms(texts: pa.Array) -> pa.Array:
-        dimensions, counts = vocabulary.count(texts)
-        counts = dimensions.with_values(counts)
-        return struct_of(dimensions=dimensions.to_lists(), counts=counts.to_lists())
+        return TermCounts.of_texts(texts).to_lists()
+
+    def count_postings(texts: pa.Array) -> pa.Array:
+        return pa.array(TermCounts.of_texts(texts).holds.lengths)
+
+    drawn = examples.withColumn("draw", F.xxhash64("doc_id", "text"))
+    postings = batch_function(count_postings, "bigint", filtered_on=True)("text").alias("postings")
+    # These windows see one small row for each of a bounded number of examples.
+    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("draw"))
+    chosen = (
+        drawn.select("draw", "toxic", postings)
+        .where(F.col("postings") <= most_postings / 2)
+        .withColumn("turn", turn)
+        .withColumn("filled", F.sum("postings").over(Window.orderBy("turn", "toxic")))
+        .where(F.col("filled") <= most_postings)
+    )
+    terms = batch_function(count_terms, TERM_LIST)("text").alias("terms")
+    fitting = drawn.join(F.broadcast(chosen), "draw", "left_semi")
+    return fitting.select("draw", "doc_id", "toxic", terms).toArrow().sort_by("draw")
 
-    terms = batch_function(count_terms, "dimensions array<bigint>, counts array<bigint>")("text")
-    return examples.withColumn("terms", terms).select("doc_id", "toxic", "terms.*")
 
+def _indexed(chosen: pa.Table, weights: TermWeights, settings: ToxicitySettings) -> IndexedExamples:
+    chosen = chosen.take(_block_order(chosen))
+    counts = TermCounts.of_lists(chosen["terms"].combine_chunks())
+    at_hand = weights.at_hand(counts.terms, settings.common_terms)
+    vectors = at_hand.vectors(counts)
+    index = BlockMaxIndex.build(vectors.dimensions, vectors.values, len(at_hand.terms))
+    return IndexedExamples(chosen["doc_id"].to_numpy(), chosen["toxic"].to_numpy(), at_hand, index)
 
-def _within_budget(counted: DataFrame, most_postings: int) -> DataFrame:
-    """The examples that fit the index, in the order in which they were drawn."""
-    drawn = counted.withColumn("draw", F.xxhash64("doc_id"))
-    sizes = drawn.select("draw", F.size("counts").alias("size")).toArrow().sort_by("draw")
-    excess = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > most_postings]
-    return drawn.where(F.col("draw") < int(excess[0])) if len(excess) else drawn
 
+def _block_order(chosen: pa.Table) -> np.ndarray:
+    """Bounds are tight in blocks of one label, language and length.
 
-def _indexed(
-    counted: DataFrame, vocabulary: Vocabulary, idf: np.ndarray, neighbours: int
-) -> ToxicityModel:
-    # Examples with the same most telling term become neighbours, which tightens the block bounds.
-    keyed = counted.withColumn("first", F.array_min("dimensions")).toArrow()
-    table = keyed.sort_by([("first", "ascending"), ("draw", "ascending")])
-    dimensions = Ragged.of_lists(table["dimensions"].combine_chunks())
-    counts = Ragged.of_lists(table["counts"].combine_chunks())
-    weights = unit_weights(dimensions, counts.values, idf)
-    index = BlockMaxIndex.build(dimensions, weights.values, vocabulary.dimensions)
-    ids, labels = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-    return ToxicityModel(vocabulary, idf, index, ids, labels, neighbours)
-
-
-def _calibrated(model: ToxicityModel, counted: DataFrame) -> ToxicityModel:
-    """Fit Platt's curve to the vote that each example gets from all the others."""
-
-    def vote_without_self(dimensions: pa.Array, counts: pa.Array, ids: pa.Array) -> pa.Array:
-        counts = Ragged.of_lists(counts).values
-        rows, cosines = model.nearest(Ragged.of_lists(dimensions), counts, model.neighbours + 1)
-        others = model.example_ids[rows.values] != np.repeat(ids.to_numpy(), rows.lengths)
-        return pa.array(model.votes(rows, cosines, others))
-
-    vote = batch_function(vote_without_self, "double")("dimensions", "counts", "doc_id")
-    votes, labels = map(np.asarray, counted.select(vote, "toxic").toArrow().columns)
+    The common term that a text uses most stands for its language.
+    """
+    _, holds, uses = TermCounts.of_lists(chosen["terms"].combine_chunks())
+    prominence = uses * np.bincount(holds.values)[holds.values]
+    by_text = zip(holds, holds.with_values(prominence))
+    language = [terms[own.argmax()] if len(terms) else -1 for terms, own in by_text]
+    return np.lexsort((holds.lengths, language, chosen["toxic"].to_numpy()))
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame, workspace: Workspace) -> ToxicityModel:
+    """Fit Platt's curve to the vote that each example gets from the others."""
+    texts = examples.select(F.struct("doc_id", "toxic").alias("key"), "text")
+    others = F.filter("evidence", lambda example: example["doc_id"] != F.col("key.doc_id"))
+    found = model.evidence(texts, model.neighbours + 1, workspace)
+    voted = found.select(vote(F.slice(others, 1, model.neighbours)), "key.toxic")
+    votes, labels = map(np.asarray, voted.toArrow().columns)
     order = np.lexsort((labels, votes))
     slope, intercept = platt_curve(votes[order], labels[order] == 1)
     return replace(model, slope=slope, intercept=intercept)
@@ -261,10 +299,10 @@ def platt_curve(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     inputs = np.column_stack([votes, np.ones_like(votes)])
     curve = np.zeros(2)
     for _ in range(200):
-        fitted = _sigmoid(inputs @ curve)
+        fitted = np.exp(-np.logaddexp(0, -inputs @ curve))
         curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + 1e-6 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
-        curve += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-6:
+        curve += step / max(1.0, np.abs(inputs @ step).max())
+        if np.abs(inputs @ step).max() < 1e-9:
             return float(curve[0]), float(curve[1])
     raise ArithmeticError("the calibration of the votes did not converge")
