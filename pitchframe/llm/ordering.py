@@ -1,10 +1,15 @@
-"""Cutting an ordered table into ranges, so that no window has to span all of it."""
+"""Working along an ordered table in ranges, so that no window has to span all of it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitchframe.sources.workspace import Workspace
 
 _RANGES_PER_PARTITION = 8
 _SAMPLES_PER_RANGE = 16
@@ -27,3 +32,53 @@ def with_range(rows: DataFrame, key: Column) -> DataFrame:
     splits = [-np.inf, *bounds.tolist(), np.inf]
     ranged = Bucketizer(splits=splits, inputCol="range_key", outputCol="range").transform(keyed)
     return ranged.withColumn("range", ranged["range"].cast("int")).drop("range_key")
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``text``, and the ``next_text`` by id; after the last, the first.
+
+    The ids are cut into ranges, and each range's first id also visits the range before it. The
+    texts are thus shuffled once, and no window spans the table.
+
+    Null ids come first, and rows that share an id follow each other in the order of their texts.
+    A null text stays null, a lone row is its own next, and an empty table gives no rows.
+    """
+    key = F.coalesce(F.col("doc_id").cast("double"), F.lit(-1e300))
+    ranged = with_range(docs.select("doc_id", "text"), key)
+    # One row per range, and the number of ranges is bounded.
+    firsts = ranged.groupBy("range").agg(F.min(F.struct("doc_id"))["doc_id"].alias("first_id"))
+    before = F.lag("range").over(Window.orderBy("range"))
+    hosts = firsts.withColumn("host", F.coalesce(before, F.max("range").over(Window.partitionBy())))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_id"))
+    roles = F.when(is_first, F.lit([False, True])).otherwise(F.lit([False]))
+    rows = ranged.join(F.broadcast(hosts), "range").withColumn("visiting", F.explode(roles))
+    home = F.when(F.col("visiting"), F.col("host")).otherwise(F.col("range"))
+    in_order = Window.partitionBy(home).orderBy("visiting", "doc_id", "text")
+    followed = rows.withColumn("next_text", F.lead("text").over(in_order))
+    return followed.where(~F.col("visiting")).select("doc_id", "text", "next_text")
+
+
+def with_position(
+    rows: DataFrame, group: str, order: Sequence[str], workspace: Workspace
+) -> DataFrame:
+    """Add each row's ``position`` in its ``group``, gapless from 0, and the ``group_size``.
+
+    The rows are sorted by range and stored, which spreads a large group, or even one row repeated
+    without end, over many tasks. A window then sees only one count per group and task. Nulls come
+    first, and rows that tie in ``order`` take their positions in any order.
+    """
+    distinct = rows.withColumn("position", F.monotonically_increasing_id())
+    # Storing these numbers keeps a retried task from dealing equal rows out differently.
+    ascending = workspace.store(distinct).orderBy(group, *order, "position")
+    places = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    placed = workspace.store(ascending.withColumns(places))
+
+    # A struct is never null, so the rows of a null group are joined like any others.
+    placed = placed.withColumn("piece", F.struct(group, "task"))
+    pieces = placed.groupBy("piece").agg(F.min("position").alias("first"), F.count("*").alias("n"))
+    own = Window.partitionBy(F.col("piece")[group])
+    earlier = F.sum("n").over(own.orderBy("first")) - F.col("n")
+    size = F.sum("n").over(own).alias("group_size")
+    shifts = pieces.select("piece", (earlier - F.col("first")).alias("shift"), size)
+    position = (F.col("position") + F.col("shift")).alias("position")
+    return placed.join(shifts, "piece").select(*rows.columns, position, "group_size")
