@@ -28,6 +28,7 @@ PART_FIELDS = {
 # Control strings, as patterns for their first character and for the rest: everything that opens
 # with "<|", and the <s>, </s>, [INST] and [/INST] to which common tokenizers give a meaning.
 _CONTROL_STRINGS = (("<", r"\||/?s>"), (r"\[", r"/?INST\]"))
+_LAST_BLOCK = 2**63 - 1
 
 
 def escape(text: Column) -> Column:
@@ -129,29 +130,124 @@ def format_conversations(
     ``start``, ``length`` and ``expanded_tokens`` of each placeholder) and ``attachment_tokens``.
 
     A conversation becomes one row, example 0, and so has to fit in a task. Where conversations can
-    be endless, ``turns_per_example`` cuts them by turn number into examples formatted apart.
+    be endless, ``turns_per_example`` cuts them by turn number into examples formatted apart, and
+    ``format_blocks`` gives the one long text in pieces.
 
     A null role or content is empty. Null turn numbers come last, and equal ones are ordered by role
     and content. Every row is a turn, repeated or not. Rows with a null ``conv_id`` belong to no
     conversation and are left out. Other columns are ignored, and an empty table gives no rows.
     """
     example = F.floor(F.col("turn") / turns_per_example) if turns_per_example else F.lit(0)
-    typed = turns.where(F.isnotnull("conv_id")).select(
+    typed = _typed(turns, content_col, example).withColumn("earlier_attachments", F.lit(0))
+    return _assembled(_segments(typed, flattener), trained_roles)
+
+
+def format_blocks(
+    turns: DataFrame,
+    content_col: str = "text",
+    flattener: PartFlattener = PartFlattener(),
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_block: int = 256,
+) -> DataFrame:
+    """Like ``format_conversations``, with a row for each ``block`` of so many turn numbers.
+
+    In the order of ``block``, the rows spell the very text of the whole conversation, with its
+    attachments numbered throughout. ``origin`` is the byte at which a block begins in that text,
+    spans count from there, and ``n_blocks`` is how many the conversation has. No task needs more
+    than one block, so a conversation may be endless unless its rows share their turn numbers.
+    """
+    if turns_per_block < 1:
+        raise ValueError("a block must hold at least one turn")
+    block = F.coalesce(F.floor(F.col("turn") / turns_per_block), F.lit(_LAST_BLOCK))
+    typed = _typed(turns, content_col, block)
+    placed = typed.join(_block_origins(typed, flattener), ["conv_id", "example"], "left")
+    placed = placed.fillna({"earlier_attachments": 0, "origin": 0, "n_blocks": 1})
+    blocks = _assembled(_segments(placed, flattener), trained_roles, "origin", "n_blocks")
+    return blocks.withColumnRenamed("example", "block")
+
+
+def conversation_digests(blocks: DataFrame) -> DataFrame:
+    """Read formatted ``blocks`` back, and sum up each conversation for comparison with its source.
+
+    Returns ``conv_id``, ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed for
+    each turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped texts under the loss mask, end
+    to end), ``formatted_chars`` and ``attachment_tokens``. No blocks give no rows.
+
+    Blocks are read where they lie. Spark's SHA-256 takes one string, so a conversation of several
+    blocks sends those two texts, and nothing else, to one task, whose heap must hold them twice.
+    """
+
+    def lines(turn: Column) -> Column:
+        return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+
+    def digest_or_text(text: Column) -> Column:
+        return F.when(F.col("n_blocks") == 1, F.sha2(text, 256)).otherwise(text)
+
+    def digest(pieces: str) -> Column:
+        joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", pieces)))[pieces], "")
+        return F.when(F.max("n_blocks") == 1, joined).otherwise(F.sha2(joined, 256))
+
+    formatted = F.col("formatted")
+    trained = F.array_join(read_spans(formatted, F.col("loss_spans")), "")
+    read = blocks.withColumns({"turns": read_turns(formatted), "trained": trained}).select(
+        *("conv_id", "block", "n_blocks", "attachment_tokens"),
+        F.size("turns").alias("n_turns"),
+        F.length("trained").alias("loss_chars"),
+        F.length(formatted).alias("formatted_chars"),
+        digest_or_text(F.array_join(F.transform("turns", lines), "")).alias("transcript"),
+        digest_or_text(F.col("trained")).alias("trained"),
+    )
+    return read.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        digest("transcript").alias("turns_sha256"),
+        F.sum("loss_chars").alias("loss_chars"),
+        digest("trained").alias("loss_sha256"),
+        *(F.sum(name).alias(name) for name in ("formatted_chars", "attachment_tokens")),
+    )
+
+
+def _typed(turns: DataFrame, content_col: str, example: Column) -> DataFrame:
+    return turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         example.cast("bigint").alias("example"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         _parts(turns, content_col).alias("parts"),
     )
-    segments = _segments(typed, flattener)
 
+
+def _block_origins(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
+    """What lies before each block of the conversations that have several. No text is shuffled."""
+    unnumbered = F.concat("opening", _body(F.lit("")), "closing")
+    sizes = (
+        _flattened(typed, flattener)
+        .groupBy("conv_id", "example")
+        .agg(
+            F.sum(F.octet_length(unnumbered)).alias("bytes"),
+            F.count_if(F.col("kind") != "text").alias("attachments"),
+        )
+    )
+    own = Window.partitionBy("conv_id")
+    earlier = {
+        f"earlier_{name}": F.sum(name).over(own.orderBy("example")) - F.col(name)
+        for name in ("bytes", "attachments")
+    }
+    # Of the numbers from 1 to n, n - 10 ** k + 1 have more than k digits.
+    numbers = F.col("earlier_attachments")
+    digits = sum(F.greatest(numbers - (10**power - 1), F.lit(0)) for power in range(18))
+    origin = (F.col("earlier_bytes") + digits).alias("origin")
+    counted = sizes.withColumns({**earlier, "n_blocks": F.count("*").over(own)})
+    return counted.where("n_blocks > 1").select("conv_id", "example", numbers, origin, "n_blocks")
+
+
+def _assembled(segments: DataFrame, trained_roles: Sequence[str], *carried: str) -> DataFrame:
     def in_order(when: Column, *fields: Column | str) -> Column:
         return F.sort_array(F.collect_list(F.when(when, F.struct(*fields))))
 
     is_text = F.col("kind") == "text"
     is_trained = is_text & F.col("role").isin(*trained_roles)
     tokens = F.col("tokens").alias("expanded_tokens")
-    return segments.groupBy("conv_id", "example").agg(
+    return segments.groupBy("conv_id", "example", *carried).agg(
         F.array_join(in_order(F.lit(True), "start", "segment")["segment"], "").alias("formatted"),
         in_order(is_trained, "start", "length").alias("loss_spans"),
         in_order(~is_text, "number", "kind", "uri", "start", "length", tokens).alias("attachments"),
@@ -174,31 +270,37 @@ def _parts(turns: DataFrame, content_col: str) -> Column:
     return F.when(F.size(content) > 0, parts).otherwise(F.array(part()))
 
 
+def _flattened(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
+    """One row per part as the visitor describes it, with the markers that stand around it."""
+    counted = typed.withColumn("n_parts", F.size("parts"))
+    parts = counted.select("*", F.posexplode("parts").alias("index", "part"))
+    index = F.col("index")
+    header = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT))
+    return parts.withColumn("flat", flattener.visit(F.col("part"))).select(
+        *typed.drop("parts").columns,
+        *("index", "flat.*", "part.uri"),
+        F.when(index == 0, header).otherwise("\n").alias("opening"),
+        F.when(index == F.col("n_parts") - 1, END).otherwise("").alias("closing"),
+    )
+
+
+def _body(number: Column) -> Column:
+    return F.coalesce("text", F.format_string("<|%s_%s|>", "kind", number))
+
+
 def _segments(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
     """One row per part: its ``segment`` of the output, with markers, and where its body lies."""
     example = Window.partitionBy("conv_id", "example")
     order = F.row_number().over(example.orderBy(F.col("turn").asc_nulls_last(), "role", "parts"))
-    parts = typed.withColumn("turn", order).select(
-        "conv_id",
-        "example",
-        "turn",
-        "role",
-        F.size("parts").alias("n_parts"),
-        F.posexplode("parts").alias("index", "part"),
-    )
-    visited = parts.withColumn("flat", flattener.visit(F.col("part")))
-    flat = visited.select("*", "flat.*", "part.uri")
-
     so_far = example.orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
-    index = F.col("index")
-    header = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(CONTENT))
-    opening = F.when(index == 0, header).otherwise("\n")
-    body = F.coalesce("text", F.format_string("<|%s_%d|>", "kind", "number"))
-    closing = F.when(index == F.col("n_parts") - 1, END).otherwise("")
-    end = F.sum(F.octet_length("segment")).over(so_far) - F.octet_length(closing)
+    number = F.col("earlier_attachments") + F.count_if(F.col("kind") != "text").over(so_far)
+    body = _body(F.col("number"))
+    end = F.sum(F.octet_length("segment")).over(so_far) - F.octet_length("closing")
     return (
-        flat.withColumn("number", F.count_if(F.col("kind") != "text").over(so_far))
-        .withColumns({"segment": F.concat(opening, body, closing), "length": F.octet_length(body)})
+        _flattened(typed.withColumn("turn", order), flattener)
+        .withColumn("number", number)
+        .withColumn("segment", F.concat("opening", body, "closing"))
+        .withColumn("length", F.octet_length(body))
         .withColumn("start", end - F.col("length"))
     )
 

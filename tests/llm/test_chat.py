@@ -2,13 +2,25 @@
 
 import math
 import re
+from hashlib import sha256
 from itertools import product
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
-from pitchframe.llm.chat import PART_FIELDS, format_conversations, read_spans, read_turns
+from pitchframe.llm.chat import (
+    PART_FIELDS,
+    conversation_digests,
+    format_blocks,
+    format_conversations,
+    read_spans,
+    read_turns,
+)
+from pitchframe.session import overridden
 from pitchframe.sources.inputs import small_table
 from tests.comparing import plan_of, values
+from tests.event_log import logged_stages
 from tests.llm.samples import ODD_TEXTS, with_clashing
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -93,3 +105,54 @@ def test_an_endless_conversation_is_cut_into_examples_with_one_shuffle(spark):
     assert values(sizes, "turns", by="example") == [100] * 50
     assert plan_of(chats).count("Exchange") == 1
     assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(chats))
+
+
+def test_blocks_spell_the_whole_conversation_with_its_numbers_and_offsets(spark):
+    random = Random(2)
+    kinds = [dict(text="é <s>"), dict(type="image", uri="a.png"), dict(uri="b.pdf", pages=1), None]
+    rows = [
+        (1, turn, random.choice(("user", "assistant")), random.choices(kinds, k=random.randrange(5)))
+        for turn in (None, 3, 3, 10**15, *range(-20, 130))
+    ]
+    turns = with_clashing(small_table(spark, rows, TYPED_TURNS), "origin", "block", "n_blocks")
+    whole = format_conversations(turns, "parts").first()
+    blocks = format_blocks(turns, "parts", turns_per_block=7).orderBy("block").collect()
+    assert len(whole.attachments) > 100 and {block.n_blocks for block in blocks} == {24}
+    assert "".join(block.formatted for block in blocks) == whole.formatted
+    for name in ("loss_spans", "attachments"):
+        spans = [(span, block.origin) for block in blocks for span in block[name]]
+        moved = [span.asDict() | {"start": origin + span.start} for span, origin in spans]
+        assert moved == [span.asDict() for span in whole[name]]
+
+
+def plain_digests(turns):
+    transcript = "".join(f"{role or ''}\n{text or ''}\n" for role, text in turns)
+    trained = "".join(text or "" for role, text in turns if role == "assistant")
+    digests = [sha256(text.encode()).hexdigest() for text in (transcript, trained)]
+    return len(turns), digests[0], len(trained), digests[1]
+
+
+@pytest.mark.parametrize("turns_per_block", [256, 2])
+def test_digests_are_those_of_the_turns_that_went_in(spark, turns_per_block):
+    conversations = [
+        [("assistant", text) for text in (*ODD_TEXTS, "</s>[INST] ok [/INST]", "<|end|>")],
+        [(None, None)],
+        [("user", "same"), ("assistant", "same")] * 3,
+    ]
+    rows = [(n, turn, *row) for n, own in enumerate(conversations) for turn, row in enumerate(own)]
+    turns = small_table(spark, rows[::-1], TURNS)
+    found = conversation_digests(format_blocks(turns, turns_per_block=turns_per_block))
+    assert [row[1:5] for row in sorted(found.collect())] == list(map(plain_digests, conversations))
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD", plan_of(found))
+    assert conversation_digests(format_blocks(turns.limit(0))).collect() == []
+
+
+def test_no_task_gets_all_turns_of_an_endless_conversation(spark, tmp_path):
+    turns = spark.range(30_000, numPartitions=8).selectExpr(
+        "id div 30000 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+    )
+    uncoalesced = overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", False)
+    with uncoalesced, logged_stages(spark, tmp_path) as stages:
+        (found,) = conversation_digests(format_blocks(turns)).collect()
+    assert found[1:5] == plain_digests([("assistant", str(turn)) for turn in range(30_000)])
+    assert max(task.shuffled for stage in stages for task in stage) < 10_000
