@@ -14,7 +14,7 @@ from pitchframe.llm.packing import pack_along_curve
 from pitchframe.llm.pseudonyms import pseudonymize
 from pitchframe.llm.quality import judge_quality
 from pitchframe.llm.segmentation import PieceModel, decode, encode_n_best
-from pitchframe.llm.sharding import SlotMap
+from pitchframe.llm.sharding import SlotMap, measured
 from pitchframe.llm.storage import load, vocabulary_path
 from pitchframe.llm.token_counts import count_tokens
 from pitchframe.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -74,11 +74,10 @@ def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     already holds one, it is rebalanced.
     """
     slot_map = SlotMap(spark, output_folder(spark, out_dir, "slot-map"))
-    docs = slot_map.slotted(load(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = measured(load(spark, data_dir, "documents").select("doc_id", "text"))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
     with Workspace(spark, "sharding") as workspace:
         records = workspace.keep(docs.withColumn("text_crc32", checksum).drop("text"))
-    records = slot_map.with_copies_together(records, SHARDS)
     version = slot_map.rebalance(records, SHARDS)
     return slot_map.place(records, version).select(
         "doc_id",

@@ -1,8 +1,9 @@
 """Sharding by fixed virtual slots, with DataFrame operations only.
 
-A record hashes into one of a few thousand slots and stays there for good. A stored, versioned map
-says which shard holds each slot. Rebalancing edits that map, so only the records of the slots that
-it reassigns have to move.
+A record hashes into one of a few thousand slots, by its group so that copies stay together. A
+stored, versioned map says which shard holds each slot, and which groups are too heavy to stay
+together. Where a record lies thus follows from the record and a version of the map, and from
+nothing else in the table. Rebalancing edits the map, and only the records that it names move.
 """
 
 from __future__ import annotations
@@ -18,7 +19,29 @@ from pitchframe.sources.tables import replace_table
 RECORD_OVERHEAD_BYTES = 8
 # A map is planned in one task and broadcast, which this bound makes safe.
 MOST_SLOTS = 1 << 16
-_MAP_SCHEMA = "virtual_slot int, shard int, previous_shard int, bytes bigint"
+# A group is large from this fraction of a shard's bytes, which bounds the number of large groups.
+_LARGE_GROUP = 1 / 50
+_MAP_SCHEMA = "virtual_slot int, shard int, previous_shard int, bytes bigint, spread array<bigint>"
+
+
+def measured(
+    docs: DataFrame, key_col: str = "doc_id", text_col: str = "text", group_col: str | None = None
+) -> DataFrame:
+    """Add what a ``SlotMap`` needs: each record's ``size``, ``group_hash`` and ``record_hash``.
+
+    The size is that of the UTF-8 text, none if it is null, plus a fixed overhead. A group is the
+    records that agree in ``group_col``, by default the text; null is a value like any other. A
+    repeated row always shares a slot with its copies. An empty table stays empty, and other columns
+    pass through, unless a new one has their name and replaces them.
+    """
+    text_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
+    return docs.withColumns(
+        {
+            "size": text_bytes + RECORD_OVERHEAD_BYTES,
+            "group_hash": F.xxhash64(group_col or text_col),
+            "record_hash": F.xxhash64(key_col, F.xxhash64(text_col)),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -33,52 +56,11 @@ class SlotMap:
         if not 1 <= self.slots <= MOST_SLOTS:
             raise ValueError(f"the number of slots must lie between 1 and {MOST_SLOTS}")
 
-    def slotted(
-        self, docs: DataFrame, key_col: str = "doc_id", text_col: str = "text"
-    ) -> DataFrame:
-        """Add each record's ``size``, ``text_hash``, ``record_hash`` and ``virtual_slot``.
-
-        The size is that of the UTF-8 text, none if it is null, plus a fixed overhead. Records with
-        the same key share a slot, repeated rows included. A record whose key is null is hashed by
-        its text. Other columns pass through, unless a new one has their name and replaces them.
-        """
-        text_hash = F.xxhash64(text_col)
-        slot_hash = F.when(F.isnull(key_col), text_hash).otherwise(F.xxhash64(key_col))
-        text_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("bigint")
-        return docs.withColumns(
-            {
-                "size": text_bytes + RECORD_OVERHEAD_BYTES,
-                "text_hash": text_hash,
-                "record_hash": F.xxhash64(key_col, text_hash),
-                "virtual_slot": self._slot_of(slot_hash),
-            }
-        )
-
-    def with_copies_together(self, records: DataFrame, shards: int) -> DataFrame:
-        """Slot the slotted ``records`` by their text instead, so that copies share a shard.
-
-        Even shards come first. Copies stay spread by their key if they outweigh an even share of
-        ``shards``, or if large groups would leave less than half the bytes to level the shards
-        with. A group is large from a fiftieth of a share, so their list is safe to broadcast.
-        """
-        total, size = records.agg(F.sum("size")).first()[0] or 0, F.col("size")
-        texts = records.groupBy("text_hash").agg(F.sum(size).alias("size"))
-        large = texts.where(size > total / shards / 50)
-        with_lighter = F.sum(size).over(Window.orderBy(size, "text_hash"))
-        judged = large.withColumn("spread", (size > total / shards) | (with_lighter > total / 2))
-        heavy = judged.where("spread").selectExpr("text_hash AS heavy_hash")
-        by_text = F.when(heavy["heavy_hash"].isNull(), self._slot_of(F.col("text_hash")))
-        marked = records.join(F.broadcast(heavy), F.col("text_hash") == heavy["heavy_hash"], "left")
-        slot = by_text.otherwise(F.col("virtual_slot"))
-        return marked.withColumn("virtual_slot", slot).drop(heavy["heavy_hash"])
-
-    def _slot_of(self, hashed: Column) -> Column:
-        return F.pmod(hashed, F.lit(self.slots)).cast("int")
-
     def read(self, version: int | None = None) -> DataFrame:
         """One version of the map, by default the newest.
 
-        It has a row per ``virtual_slot``: its ``shard``, its ``previous_shard`` and its ``bytes``.
+        It has a row per ``virtual_slot``: its ``shard``, its ``previous_shard``, its ``bytes``, and
+        as ``spread`` the hashes of those of its groups whose records are hashed one by one instead.
         """
         for stored in versions.newest_first(self.spark, self.folder):
             if version in (None, stored.number):
@@ -89,36 +71,49 @@ class SlotMap:
         raise FileNotFoundError(f"there is no such slot map in {self.folder}")
 
     def rebalance(self, records: DataFrame, shards: int, tolerance: float = 0.01) -> int:
-        """Store a map that spreads the bytes of slotted ``records`` evenly, and return its version.
+        """Store a map that spreads the bytes of ``measured`` records evenly; return its version.
 
         A shard keeps its slots while it is within ``tolerance`` of an even share, and otherwise as
         many as fit that share. The other slots, and all of them the first time, go to whichever
         shard is lightest, largest slot first; ties go to the lowest shard. A slot is never split,
         so shards can differ by the size of the largest one. Empty slots are dealt out in turn.
+
+        Even shards come before whole groups. A group is spread if it outweighs a share, or if large
+        groups would leave less than half the bytes to level the shards with. It then stays spread
+        in later versions for as long as it is large.
         """
         if not 1 <= shards <= self.slots:
             raise ValueError(f"the number of shards must lie between 1 and {self.slots}")
         version = versions.next_number(self.spark, self.folder)
         if version:
-            before = self.read().select("virtual_slot", F.col("shard").alias("previous_shard"))
+            before = self.read().drop("previous_shard", "bytes")
         else:
             every_slot = self.spark.range(self.slots, numPartitions=1)
-            before = every_slot.selectExpr("int(id) AS virtual_slot", "int(NULL) AS previous_shard")
-        totals = records.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
+            unassigned = "int(NULL) AS shard", "CAST(NULL AS array<bigint>) AS spread"
+            before = every_slot.selectExpr("int(id) AS virtual_slot", *unassigned)
+        spread = _groups_to_spread(records, shards, _spread_groups(before))
+        slotted = self._slotted(records, spread)
+        totals = slotted.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
         weighed = before.join(F.broadcast(totals), "virtual_slot", "left").fillna({"bytes": 0})
+        weighed = weighed.withColumnRenamed("shard", "previous_shard")
         edited = _deal_released(_release_excess(weighed, shards, tolerance), shards)
-        replace_table(edited, self.folder)
+        by_home = spread.groupBy(self._slot_of(F.col("group_hash")).alias("virtual_slot"))
+        lists = by_home.agg(F.sort_array(F.collect_list("group_hash")).alias("spread"))
+        replace_table(edited.join(F.broadcast(lists), "virtual_slot", "left"), self.folder)
         return version
 
     def place(self, records: DataFrame, version: int | None = None) -> DataFrame:
-        """Add to slotted ``records`` their ``shard`` and their ``position`` in it, gapless from 0.
+        """Add to ``measured`` records their ``virtual_slot``, ``shard`` and ``position`` in it.
 
-        A shard is ordered by slot and then by record hash. Positions are counted in sixteen parts
-        per slot, so no task has to see a whole one. Columns that have these names are replaced.
+        Under one version, a record has the same slot and shard whatever other records there are.
+        Positions count gaplessly from 0, by slot and then by record hash, in sixteen parts per slot
+        so that no task has to see a whole one. Columns that have these names are replaced.
         """
+        slot_map = self.read(version)
+        records = self._slotted(records, _spread_groups(slot_map))
         section = F.col("virtual_slot") * 16 + F.shiftright("record_hash", 60)
         counts = records.groupBy("virtual_slot", section.alias("section")).count()
-        sections = counts.join(F.broadcast(self.read(version)), "virtual_slot")
+        sections = counts.join(F.broadcast(slot_map), "virtual_slot")
         running = F.sum("count").over(Window.partitionBy("shard").orderBy("section"))
         origins = sections.select("section", "shard", (running - F.col("count")).alias("position"))
         unplaced = records.drop("shard", "position")
@@ -127,6 +122,16 @@ class SlotMap:
         position = F.col("position") + in_section - 1
         return placed.drop(origins["section"]).withColumn("position", position)
 
+    def _slotted(self, records: DataFrame, spread: DataFrame) -> DataFrame:
+        """Add ``virtual_slot``: by the group's hash, or the record's if the group is ``spread``."""
+        marks = F.broadcast(spread.withColumn("virtual_slot", F.lit(True)))
+        marked = records.drop("virtual_slot").join(marks, "group_hash", "left")
+        hashed = F.when(F.col("virtual_slot"), F.col("record_hash")).otherwise(F.col("group_hash"))
+        return marked.withColumn("virtual_slot", self._slot_of(hashed))
+
+    def _slot_of(self, hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(self.slots)).cast("int")
+
 
 def write_shards(placed: DataFrame, folder: str) -> None:
     """Write placed records to a new ``folder``, with a subfolder for each shard."""
@@ -134,6 +139,21 @@ def write_shards(placed: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("shard").parquet(folder)
 
 
+def _spread_groups(slot_map: DataFrame) -> DataFrame:
+    return slot_map.select(F.explode("spread").alias("group_hash"))
+
+
+def _groups_to_spread(records: DataFrame, shards: int, earlier: DataFrame) -> DataFrame:
+    """Their ``group_hash``. Only large groups come into question, and so at most fifty a shard."""
+    total, size = records.agg(F.sum("size")).first()[0] or 0, F.col("size")
+    groups = records.groupBy("group_hash").agg(F.sum(size).alias("size"))
+    marks = F.broadcast(earlier.withColumn("spread", F.lit(True)))
+    large = groups.where(size > total / shards * _LARGE_GROUP).join(marks, "group_hash", "left")
+    with_lighter = F.sum(size).over(Window.orderBy(size, "group_hash"))
+    spread = F.col("spread") | (size > total / shards) | (with_lighter > total / 2)
+    return large.withColumn("spread", spread).where("spread").select("group_hash")
+
+
 def _release_excess(slots: DataFrame, shards: int, tolerance: float) -> DataFrame:
     """Add ``shard``, which is null for the slots that must find a new one."""
     previous, size = F.col("previous_shard"), F.col("bytes")

@@ -5,9 +5,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from pitchframe.llm import queries
-from pitchframe.llm.sharding import SlotMap, write_shards
+from pitchframe.llm.sharding import SlotMap, measured, write_shards
 from pitchframe.llm.storage import load
 from tests.comparing import plan_of, values
 from tests.llm.samples import ODD_TEXTS, documents, with_clashing
@@ -37,7 +38,7 @@ def moved_share(slot_map):
 
 def test_rebalancing_edits_few_slots_and_keeps_every_version(spark, folder):
     slot_map = SlotMap(spark, folder)
-    records = slot_map.slotted(corpus(spark, 20_000))
+    records = measured(corpus(spark, 20_000), group_col="doc_id")
     assert [slot_map.rebalance(records, shards) for shards in (8, 8, 9, 6)] == [0, 1, 2, 3]
     assert moved_share(slot_map.read(1)) == 0
     assert moved_share(slot_map.read(2)) == pytest.approx(1 / 9, abs=0.01)
@@ -51,7 +52,7 @@ def test_rebalancing_edits_few_slots_and_keeps_every_version(spark, folder):
 @pytest.mark.parametrize("shards, least_whole", [(2, 201), (64, 130)])
 def test_copies_share_a_shard_as_far_as_even_shards_allow(spark, folder, shards, least_whole):
     slot_map = SlotMap(spark, folder)
-    records = slot_map.with_copies_together(slot_map.slotted(corpus(spark, 20_000)), shards)
+    records = measured(corpus(spark, 20_000))
     slot_map.rebalance(records, shards)
     placed = slot_map.place(records).collect()
     shards_per_text = Counter(text for text, _ in {(row.text, row.shard) for row in placed})
@@ -59,12 +60,72 @@ def test_copies_share_a_shard_as_far_as_even_shards_allow(spark, folder, shards,
     assert max(loads_of(placed).values()) < 1.05 * min(loads_of(placed).values())
 
 
+def test_a_version_finds_its_records_however_the_table_grows(spark, folder):
+    def places(rows, version):
+        placed = slot_map.place(measured(documents(spark, rows)), version).where("doc_id < 2000")
+        return values(placed, "virtual_slot", "shard", by="doc_id")
+
+    def texts(ids, text=None):
+        return [(doc_id, text or f"text {doc_id:04d}") for doc_id in ids]
+
+    # One group is too heavy at first and light later. With the other it is the other way round.
+    first = texts(range(100), "once many") + texts(range(100, 110), "soon many")
+    first += texts(range(110, 2000))
+    grown = first + texts(range(2000, 3000)) + texts(range(3000, 3500), "soon many")
+    slot_map = SlotMap(spark, folder)
+    for rows in (first, grown):
+        slot_map.rebalance(measured(documents(spark, rows)), 24)
+    before, after = places(first, 0), places(grown, 1)
+    assert places(grown, 0) == before and places(first[:1], 0) == before[:1]
+    assert len(set(before[:100])) > 90 and len(set(before[100:110])) == 1
+    changed_slot = [doc_id for doc_id in range(2000) if before[doc_id][0] != after[doc_id][0]]
+    assert changed_slot == list(range(100, 110))
+
+
+def spark_hash(*fields):
+    """What ``xxhash64`` gives for strings and 64-bit integers."""
+    hashed = 42
+    for field in fields:
+        data = field.encode() if isinstance(field, str) else field.to_bytes(8, "little", signed=True)
+        hashed = xxhash.xxh64_intdigest(data, hashed)
+    return hashed - (hashed >> 63 << 64)
+
+
+def test_slots_shards_and_positions_equal_a_plain_assignment(spark, folder):
+    docs, shards, slots = corpus(spark, 3000), 5, 256
+    sizes = {tuple(row): len(row.text.encode()) + 8 for row in docs.collect()}
+    hashes = {record: spark_hash(record[0], spark_hash(record[1])) for record in sizes}
+    text_bytes, slot_bytes, slot_of, shard_of, loads = Counter(), Counter(), {}, {}, [0] * shards
+    for (_, text), size in sizes.items():
+        text_bytes[text] += size
+    total, whole, spread = text_bytes.total(), 0, set()
+    for size, _, text in sorted((size, spark_hash(t), t) for t, size in text_bytes.items()):
+        whole += size * (size > total / shards / 50)
+        if size > total / shards or whole > total / 2:
+            spread.add(text)
+    for record, size in sizes.items():
+        slot_of[record] = (hashes[record] if record[1] in spread else spark_hash(record[1])) % slots
+        slot_bytes[slot_of[record]] += size
+    for size, slot in sorted(((size, slot) for slot, size in slot_bytes.items()), reverse=True):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += size
+    expected, filled = [], Counter()
+    for slot, _, doc_id in sorted((slot_of[record], hashes[record], record[0]) for record in sizes):
+        expected.append((doc_id, slot, shard_of[slot], filled[shard_of[slot]]))
+        filled[shard_of[slot]] += 1
+
+    slot_map = SlotMap(spark, folder, slots)
+    slot_map.rebalance(measured(docs), shards)
+    columns = ("doc_id", "virtual_slot", "shard", "position")
+    assert spread and values(slot_map.place(measured(docs)), *columns, by="doc_id") == sorted(expected)
+
+
 def test_odd_and_repeated_rows_are_all_placed_and_written(spark, folder):
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "no id"), (None, None)]
     slot_map = SlotMap(spark, f"{folder}/map", slots=64)
-    names = ("size", "shard", "position", "count", "bytes", "section", "heavy_hash")
+    names = ("size", "shard", "position", "count", "bytes", "section", "spread", "virtual_slot")
     docs = with_clashing(documents(spark, rows), *names)
-    records = slot_map.with_copies_together(slot_map.slotted(docs), 3)
+    records = measured(docs)
     slot_map.rebalance(records, 3)
     write_shards(slot_map.place(records), f"{folder}/shards")
     written = spark.read.parquet(f"{folder}/shards").collect()
@@ -76,7 +137,7 @@ def test_odd_and_repeated_rows_are_all_placed_and_written(spark, folder):
 
 def test_a_map_made_for_an_empty_table_is_fit_for_later_records(spark, folder):
     slot_map = SlotMap(spark, folder)
-    nothing = slot_map.slotted(documents(spark, []))
+    nothing = measured(documents(spark, []))
     slot_map.rebalance(nothing, 4)
     assert slot_map.place(nothing).collect() == []
     assert set(Counter(values(slot_map.read(), "shard", by="virtual_slot")).values()) == {1024}
