@@ -32,7 +32,6 @@ _VECTORS_PER_PROJECTION_CELL = 64
 _MOST_VECTORS_PER_CELL = 1024
 _FEWEST_PROJECTIONS = 8
 _VECTORS_PER_PROBE = 20
-_PROBES_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
@@ -200,18 +199,12 @@ class _NeighbourGraph:
         return nodes.join(totals, "node", "left").fillna(0, ["links", "linked_copies"])
 
     def _probe_links(self) -> DataFrame:
-        """The ``true_links`` of the probes that have any, found a block of probes at a time."""
-        descent, nodes = self._descent, self._nodes
-        probes = min(self._count, max(descent.probes, self._count // _VECTORS_PER_PROBE))
-        place = F.pmod(F.xxhash64("node", F.lit(descent.seed)), F.lit(self._count))
-        truth = nodes.limit(0).selectExpr("node", "0L AS true_links")
-        for start in range(0, probes, _PROBES_PER_BLOCK):
-            end = min(start + _PROBES_PER_BLOCK, probes)
-            block = nodes.where(place.between(start, end - 1)).toArrow()
-            counts = true_link_counts(block, nodes, descent.threshold)
-            superseded, truth = truth, self._workspace.store(truth.union(counts))
-            self._workspace.release(superseded)
-        return truth
+        """The ``true_links`` of the probes that have any."""
+        descent = self._descent
+        probes = max(descent.probes, self._count // _VECTORS_PER_PROBE)
+        place = F.pmod(F.xxhash64("node", F.lit(descent.seed)), F.lit(max(self._count, 1)))
+        counts = true_link_counts(self._nodes, place < probes, descent.threshold)
+        return self._workspace.store(counts)
 
     def _link_totals(self) -> tuple[int, int]:
         """How many links are listed, and how many of them join two uncrowded vectors."""

@@ -5,6 +5,7 @@ Every function takes rows with a ``node`` and a finite, non-zero ``vector``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ CODE_BITS = 62
 # The most vectors that are compared with each other in one matrix product.
 _JOIN_SIDE = 512
 _TILE_SIDE = 2048
+# The components on each side of an audit's tile. The larger it is, the fewer copies are shuffled.
+_AUDIT_SIDE_VALUES = 1 << 22
 
 
 def _unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,21 +100,35 @@ def local_joins(members: DataFrame, threshold: float, fewest: int, most: int) ->
     return by_cell.mapInArrow(join_cells, "node bigint, other bigint, cosine double")
 
 
-def true_link_counts(probes: pa.Table, nodes: DataFrame, threshold: float) -> DataFrame:
-    """For a bounded table of ``probes``, each one's ``true_links`` to all other ``nodes``."""
-    probe_ids = probes["node"].to_numpy()
-    probe_rows = _unit_rows(probes["vector"].combine_chunks())
+def true_link_counts(nodes: DataFrame, is_probe: Column, threshold: float) -> DataFrame:
+    """The ``true_links`` to all other ``nodes`` of each probe that has any, by brute force.
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = np.zeros(len(probe_ids), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), _JOIN_SIDE):
-                block = batch[start : start + _JOIN_SIDE]
-                linked = _cosines(*probe_rows, *_unit_rows(block["vector"])) >= threshold
-                links += (linked & (probe_ids[:, None] != block["node"].to_numpy())).sum(axis=1)
-        yield pa.record_batch({"node": probe_ids[links > 0], "links": links[links > 0]})
+    Every block of probes meets every block of nodes in a tile of bounded size, all in one job.
+    """
 
-    partial = nodes.select("node", "vector").mapInArrow(count_links, "node bigint, links bigint")
+    def count_tile(tile: pa.Table) -> pa.Table:
+        probes, others = _sides(tile)
+        other_ids, other_rows = others["node"].to_numpy(), _unit_side(others)
+        links = np.zeros(len(probes), np.int64)
+        for first in range(0, len(probes), _JOIN_SIDE):
+            some = probes[first : first + _JOIN_SIDE]
+            ids, rows = some["node"].to_numpy(), _unit_side(some)
+            for start in range(0, len(others), _TILE_SIDE):
+                run = slice(start, start + _TILE_SIDE)
+                linked = _cosines(*rows, *(part[run] for part in other_rows)) >= threshold
+                links[first : first + len(ids)] += (linked & (ids[:, None] != other_ids[run])).sum(1)
+        return pa.table({"node": probes["node"], "links": links}).filter(links > 0)
+
+    marked = nodes.select("node", "vector", is_probe.alias("probe"))
+    probes, count, dimensions = marked.agg(
+        F.count_if("probe"), F.count("*"), F.max(F.size("vector"))
+    ).first()
+    side = max(1, _AUDIT_SIDE_VALUES // (dimensions or 1))
+    to_use_all_cores = min(nodes.sparkSession.sparkContext.defaultParallelism, count // _TILE_SIDE)
+    rows, columns = math.ceil(probes / side), max(math.ceil(count / side), to_use_all_cores)
+    sized = marked.withColumns({"rows": F.lit(max(rows, 1)), "columns": F.lit(max(columns, 1))})
+    tiles = _tiled(sized.where("probe"), sized).select("row", "column", "asking", "node", "vector")
+    partial = tiles.groupBy("row", "column").applyInArrow(count_tile, "node bigint, links bigint")
     return partial.groupBy("node").agg(F.sum("links").alias("true_links"))
 
 
@@ -123,10 +140,8 @@ def crowded_link_counts(members: DataFrame, threshold: float) -> DataFrame:
     """
 
     def count_tile(tile: pa.Table) -> pa.Table:
-        asking = tile["asking"].to_numpy()
-        askers, others = tile.filter(asking), tile.filter(~asking)
-        units = (_unit_rows(side["vector"].combine_chunks()) for side in (askers, others))
-        linked = _cosines(*next(units), *next(units)) >= threshold
+        askers, others = _sides(tile)
+        linked = _cosines(*_unit_side(askers), *_unit_side(others)) >= threshold
         linked &= askers["node"].to_numpy()[:, None] != others["node"].to_numpy()
         # A link between two crowded members is counted by each of them in turn.
         answered = linked.T & ~others["crowded"].to_numpy()[:, None]
@@ -141,6 +156,13 @@ def crowded_link_counts(members: DataFrame, threshold: float) -> DataFrame:
         F.ceil(F.count("*") / _TILE_SIDE).alias("columns"),
     )
     sized = join_summary(members, blocks.where("rows > 0"), "component_id")
+    tiles = _tiled(sized.where("crowded"), sized)
+    schema = "node bigint, links bigint, linked_copies bigint"
+    return tiles.groupBy("component_id", "row", "column").applyInArrow(count_tile, schema)
+
+
+def _tiled(askers: DataFrame, others: DataFrame) -> DataFrame:
+    """Copy nodes into a grid of ``rows`` by ``columns``, so that each asker meets each other once."""
 
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), count)
@@ -148,10 +170,17 @@ def crowded_link_counts(members: DataFrame, threshold: float) -> DataFrame:
     def every_block(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    askers = sized.where("crowded").withColumns({"asking": F.lit(True), "row": own_block("rows")})
-    others = sized.withColumns({"asking": F.lit(False), "column": own_block("columns")})
-    tiles = askers.withColumn("column", every_block("columns")).unionByName(
+    askers = askers.withColumns({"asking": F.lit(True), "row": own_block("rows")})
+    others = others.withColumns({"asking": F.lit(False), "column": own_block("columns")})
+    return askers.withColumn("column", every_block("columns")).unionByName(
         others.withColumn("row", every_block("rows"))
     )
-    schema = "node bigint, links bigint, linked_copies bigint"
-    return tiles.groupBy("component_id", "row", "column").applyInArrow(count_tile, schema)
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    asking = tile["asking"].to_numpy()
+    return tile.filter(asking), tile.filter(~asking)
+
+
+def _unit_side(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _unit_rows(side["vector"].combine_chunks())

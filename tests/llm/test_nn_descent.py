@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitchframe.llm import nn_descent, queries, vectors
 from pitchframe.llm.nn_descent import Descent, near_duplicate_vectors
@@ -12,6 +13,7 @@ from pitchframe.llm.storage import load
 from pitchframe.sources.inputs import small_table
 from pitchframe.sources.workspace import Workspace
 from tests.comparing import values
+from tests.event_log import logged_stages
 from tests.llm.samples import components, with_clashing
 
 COLUMNS = ("vec_id", "n_links", "component_id", "kept")
@@ -97,7 +99,7 @@ def test_families_do_not_hide_a_lost_pair_from_the_audit(spark):
 
 
 def test_the_probes_grow_with_the_table(spark, monkeypatch):
-    monkeypatch.setattr(nn_descent, "_PROBES_PER_BLOCK", 40, raising=False)
+    monkeypatch.setattr(vectors, "_AUDIT_SIDE_VALUES", 80)
     with Workspace(spark, "test") as workspace:
         graph = graph_of(spark, np.ones((2000, 2)), Descent(probes=10), workspace)
         probes = graph._truth.collect()
@@ -105,6 +107,21 @@ def test_the_probes_grow_with_the_table(spark, monkeypatch):
     assert {probe.true_links for probe in probes} == {1999}
 
 
+def test_the_audit_takes_the_same_stages_for_any_number_of_probes(
+    spark, matrix, monkeypatch, tmp_path_factory
+):
+    monkeypatch.setattr(vectors, "_AUDIT_SIDE_VALUES", 32 * 200)
+    nodes = embeddings(spark, enumerate(matrix.tolist())).toDF("node", "vector")
+    monkeypatch.setattr(type(nodes), "toArrow", None)
+    linked, stage_counts = [row[:2] for row in by_brute_force(matrix) if row[1]], set()
+    for probes in (50, len(matrix)):
+        with logged_stages(spark, tmp_path_factory.mktemp("events")) as stages:
+            found = vectors.true_link_counts(nodes, F.col("node") < probes, 0.95).collect()
+        assert sorted(found) == [row for row in linked if row[0] < probes]
+        stage_counts.add(len(stages))
+    assert len(stage_counts) == 1
+
+
 def test_unusable_vectors_link_with_nothing_and_repeated_rows_count_once(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [[1.0, 1.0], [1e300, 1.1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]
@@ -125,3 +142,11 @@ def test_the_job_equals_brute_force(spark, small_dir):
     matrix = np.array(values(load(spark, small_dir, "embeddings"), "embedding", by="vec_id"))
     found = queries.embedding_duplicates(spark, small_dir)
     assert values(found, *COLUMNS, by="vec_id") == by_brute_force(matrix)
+
+
+def test_the_job_finds_and_audits_the_links_of_a_table_that_has_some(spark, matrix, folder):
+    embeddings(spark, enumerate(matrix[:700].tolist())).write.parquet(f"{folder}/embeddings.parquet")
+    expected = by_brute_force(matrix[:700])
+    found = values(queries.embedding_duplicates(spark, folder), *COLUMNS, "audited_recall", by="vec_id")
+    assert sum(links for _, links, _, _ in expected) > 1000
+    assert found == [(*row, 1.0) for row in expected]
