@@ -4,20 +4,22 @@ One pass over a text builds modular prefix arrays. From them, the hash of any sp
 time, so any two spans can be compared, and a binary search finds how far two texts agree.
 Positions and lengths count code points from 0. The hashes have 62 bits and are not cryptographic.
 
-All functions work row by row on whole texts, without a shuffle. A null text is empty.
+All functions work row by row on whole texts, without a shuffle. A null text is empty. Ids play no
+part, so repeated rows get the same answer each time, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 import base64
 from bisect import bisect_left
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from pitchframe.llm.batches import batch_function, whole_text
+from pitchframe.llm.batches import batch_function, struct_of, whole_text
 from pitchframe.llm.ragged import Ragged, offsets_of, ranges
 
 # Two primes below 2 ** 31, each with a primitive root as its base.
@@ -82,6 +84,44 @@ class PrefixHashes:
         high, low = (array.span(self._origins[rows] + starts, lengths) for array in self._arrays)
         return high << 31 | low
 
+    def common_ends(self, other: PrefixHashes) -> tuple[np.ndarray, np.ndarray]:
+        """The lengths of the beginning and of the end that each text shares with the ``other``."""
+        rows = np.arange(len(self.lengths))
+
+        def begin_alike(lengths: np.ndarray) -> np.ndarray:
+            return self.span(rows, 0, lengths) == other.span(rows, 0, lengths)
+
+        def end_alike(lengths: np.ndarray) -> np.ndarray:
+            own, others = (it.span(rows, it.lengths - lengths, lengths) for it in (self, other))
+            return own == others
+
+        room = np.minimum(self.lengths, other.lengths)
+        return _longest(begin_alike, room), _longest(end_alike, room)
+
+    def fingerprints(self) -> list[str]:
+        """Each text's ``fingerprint``."""
+        sizes = self.lengths
+        rungs = ranges(np.zeros_like(sizes), np.searchsorted(_RUNGS, sizes, side="right"))
+        rows, lengths = rungs.row_numbers(), np.take(_RUNGS, rungs.values)
+        ends = self.span(rows, 0, lengths), self.span(rows, sizes[rows] - lengths, lengths)
+        ladders = rungs.with_values(np.column_stack(ends).astype("<u4"))
+        whole = self.span(np.arange(len(sizes)), 0, sizes)
+        return [
+            f"{size}:{value:016x}:{base64.b64encode(ladder.tobytes()).decode()}"
+            for size, value, ladder in zip(sizes.tolist(), whole.tolist(), ladders)
+        ]
+
+
+def _longest(agree: Callable[[np.ndarray], np.ndarray], at_most: np.ndarray) -> np.ndarray:
+    """The greatest lengths at which spans ``agree``, by one binary search over all of them."""
+    at_least = np.zeros_like(at_most)
+    while (at_least < at_most).any():
+        tried = (at_least + at_most + 1) // 2
+        equal = agree(tried)
+        at_least = np.where(equal, tried, at_least)
+        at_most = np.where(equal, at_most, tried - 1)
+    return at_least
+
 
 def span_hashes(text: Column | str, starts: Column | str, lengths: Column | str) -> Column:
     """The hashes of the spans given by two arrays. Equal spans of any texts have equal hashes.
@@ -116,13 +156,11 @@ def common_extensions(
         room = np.minimum(left.lengths[rows] - pairs.values, right.lengths[rows] - right_starts)
         inside = (pairs.values >= 0) & (right_starts >= 0) & (room >= 0)
         left_starts, right_starts = pairs.values * inside, right_starts * inside
-        at_least, at_most = np.zeros_like(room), room * inside
-        while (at_least < at_most).any():
-            tried = (at_least + at_most + 1) // 2
-            equal = left.span(rows, left_starts, tried) == right.span(rows, right_starts, tried)
-            at_least = np.where(equal, tried, at_least)
-            at_most = np.where(equal, at_most, tried - 1)
-        return _lists(pairs, at_least, inside)
+
+        def agree(lengths: np.ndarray) -> np.ndarray:
+            return left.span(rows, left_starts, lengths) == right.span(rows, right_starts, lengths)
+
+        return _lists(pairs, _longest(agree, room * inside), inside)
 
     function = batch_function(extend, "array<bigint>")
     return function(whole_text(text), whole_text(other), starts, other_starts)
@@ -150,17 +188,7 @@ def fingerprint(text: Column | str) -> Column:
     """
 
     def fingerprint_texts(texts: pa.Array) -> pa.Array:
-        hashes = PrefixHashes(texts)
-        sizes = hashes.lengths
-        rungs = ranges(np.zeros_like(sizes), np.searchsorted(_RUNGS, sizes, side="right"))
-        rows, lengths = rungs.row_numbers(), np.take(_RUNGS, rungs.values)
-        ends = hashes.span(rows, 0, lengths), hashes.span(rows, sizes[rows] - lengths, lengths)
-        ladders = rungs.with_values(np.column_stack(ends).astype("<u4"))
-        whole = hashes.span(np.arange(len(sizes)), 0, sizes)
-        return pa.array(
-            f"{size}:{value:016x}:{base64.b64encode(ladder.tobytes()).decode()}"
-            for size, value, ladder in zip(sizes.tolist(), whole.tolist(), ladders)
-        )
+        return pa.array(PrefixHashes(texts).fingerprints())
 
     return batch_function(fingerprint_texts, "string")(whole_text(text))
 
@@ -194,6 +222,33 @@ def _likeness(first: str | None, second: str | None) -> float | None:
     return min(common, shorter) / longer
 
 
+def comparison(text: Column | str, **others: Column | str) -> Column:
+    """A text's ``fingerprint``, and under the name of each of the ``others`` how the two compare.
+
+    That is the other's ``fingerprint``, their ``likeness``, and the exact lengths of their
+    ``common_prefix`` and ``common_suffix``. The prefix arrays of each text are built only once.
+    """
+    names = list(others)
+
+    def compare_texts(texts: pa.Array, *other_texts: pa.Array) -> pa.Array:
+        own = PrefixHashes(texts)
+        own_prints = own.fingerprints()
+
+        def compared(other: PrefixHashes) -> pa.Array:
+            prints, (prefix, suffix) = other.fingerprints(), own.common_ends(other)
+            alike = list(map(_likeness, own_prints, prints))
+            return struct_of(
+                fingerprint=prints, likeness=alike, common_prefix=prefix, common_suffix=suffix
+            )
+
+        findings = zip(names, map(compared, map(PrefixHashes, other_texts)))
+        return struct_of(fingerprint=own_prints, **dict(findings))
+
+    finding = "fingerprint: string, likeness: double, common_prefix: bigint, common_suffix: bigint"
+    schema = ", ".join(["fingerprint string", *(f"`{name}` struct<{finding}>" for name in names)])
+    return batch_function(compare_texts, schema)(*map(whole_text, (text, *others.values())))
+
+
 def with_fingerprints(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add or replace ``fingerprint`` in every row. Repeated rows and other columns stay."""
     return docs.withColumn("fingerprint", fingerprint(text_col))

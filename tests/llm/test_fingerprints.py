@@ -1,16 +1,23 @@
 """Hashes answer questions about spans as the texts themselves would."""
 
+from collections import Counter
+from itertools import product
 from os.path import commonprefix
 from random import Random
 
+import pytest
+
 from pitchframe.llm.fingerprints import (
     common_extensions,
+    comparison,
     fingerprint,
     likeness,
     span_hashes,
     with_fingerprints,
 )
+from pitchframe.llm.ordering import with_next_text
 from pitchframe.sources.inputs import small_table
+from tests.comparing import plan_of
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing
 
 # Two texts on which polynomial hashes modulo a power of two collide.
@@ -88,3 +95,30 @@ def test_likeness_is_the_share_of_a_common_beginning_and_end(spark):
         assert 0.8 * share <= value <= share
     assert measured[0] == both_empty == 1
     assert 0.8 < one_edit < 1
+
+
+def test_one_comparison_answers_like_all_the_separate_questions(spark):
+    long = ODD_TEXTS[-1]
+    texts = [*ODD_TEXTS, *REPETITIVE[:4], f"{long[:99_999]}##{long[100_000:]}"]
+    pairs = small_table(spark, product(texts, texts), "text string, other string").coalesce(3)
+    together = comparison("text", other="other", itself="text")
+    prints = fingerprint("text"), fingerprint("other")
+    assert plan_of(pairs.select(together.alias("it")).select("it.*")).count("compare_texts") == 1
+    for text, other, found, own, *apart in pairs.select(
+        "*", together, *prints, likeness(*prints)
+    ).collect():
+        text, other = text or "", other or ""
+        ends = (len(commonprefix([text[::step], other[::step]])) for step in (1, -1))
+        assert found == (own, (*apart, *ends), (own, 1, len(text), len(text)))
+
+
+@pytest.mark.parametrize("count", [0, 1, 400])
+def test_every_row_is_paired_with_the_next_whatever_its_id(spark, count):
+    random = Random(count)
+    ids = [None, 2**63 - 1, 2**63 - 2, *range(-100, 100)]
+    rows = [(random.choice(ids), random.choice([*ODD_TEXTS[:6], *"abcdefg"])) for _ in range(count)]
+    rows += [(doc_id, ODD_TEXTS[-1]) for doc_id in ids[: count // 100]]
+    rows.sort(key=lambda row: [(value is not None, value) for value in row])
+    docs = with_clashing(documents(spark, rows[::-1]), "range", "host", "first_id", "next_text")
+    expected = [(*row, following) for row, (_, following) in zip(rows, rows[1:] + rows[:1])]
+    assert Counter(map(tuple, with_next_text(docs).collect())) == Counter(expected)
