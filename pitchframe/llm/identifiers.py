@@ -29,6 +29,12 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # Calling codes are 1, 7, one of these two-digit codes, or else have three digits.
 _CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
+# The letters of addresses beyond ASCII, as ranges of code points: Latin, Greek and Cyrillic.
+_SCRIPTS = ((0x00C0, 0x024F), (0x0386, 0x03CE), (0x0400, 0x045F))
+_LETTERS = ["".join(filter(str.isalpha, map(chr, range(low, high + 1)))) for low, high in _SCRIPTS]
+_IN_ADDRESS = rf"A-Za-z0-9{''.join(_LETTERS)}\u0300-\u036f"
+_MAILBOX = rf"[{_IN_ADDRESS}][{_IN_ADDRESS}_.%+-]{{0,63}}+"
+
 
 class Format(NamedTuple):
     """A kind of value. Its ``pattern`` has no capturing groups."""
@@ -144,25 +150,44 @@ def _written_like(field: str, number: int) -> str:
     return _MONTHS[number - 1][:3] if len(field) == 3 else _MONTHS[number - 1]
 
 
+def _small_letters(letters: str) -> str:
+    """Those that have a capital of their own, so that case survives a permutation of them."""
+    paired = {one for one in letters if one.isupper() and one.lower().upper() == one}
+    return "".join(one for one in letters if one.upper() in paired and one == one.upper().lower())
+
+
+_ALPHABET_OF = {
+    written: alphabet
+    for alphabet in (digits, ascii_lowercase, *map(_small_letters, _LETTERS))
+    for written in alphabet + alphabet.upper()
+}
+
+
 def _email(value: str, permutation: Permutation) -> str | None:
-    """Keeps the domain, the case and the places of letters and digits. Case does not unlink."""
+    """Keeps the domain, the case and each symbol's script. Case does not unlink.
+
+    Punctuation, accents that are characters of their own, and letters without a capital stay.
+    """
     mailbox, domain = value.split("@")
-    written = re.findall("[A-Za-z0-9]", mailbox)
-    alphabets = [digits if symbol.isdigit() else ascii_lowercase for symbol in written]
-    image = permutation.symbols("".join(written).lower(), alphabets, f"email {domain.lower()}")
-    cased = (new.upper() if old.isupper() else new for old, new in zip(written, image))
-    return f"{_refill(mailbox, '[A-Za-z0-9]', cased)}@{domain}"
+    places = [place for place, symbol in enumerate(mailbox) if symbol in _ALPHABET_OF]
+    if not places:
+        return None
+    written, symbols = list(mailbox), [mailbox[place].lower() for place in places]
+    alphabets = [_ALPHABET_OF[symbol] for symbol in symbols]
+    for place, new in zip(places, permutation.symbols(symbols, alphabets, f"email {domain.lower()}")):
+        written[place] = new.upper() if mailbox[place].isupper() else new
+    return f"{''.join(written)}@{domain}"
 
 
 # Where several formats match at one place, the first that validates is taken.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,63}", _email),
+    Format("email", rf"{_MAILBOX}@(?:[{_IN_ADDRESS}-]{{1,63}}\.)+[A-Za-z]{{2,63}}", _email),
     Format("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", _iban),
     Format("iban", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{1,3}", _iban),
     Format("iban", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){3,7}", _iban),
     Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone),
+    Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
     Format("phone", r"\+1[ .-]?\d{3}[ .-]?\d{3}[ .-]?\d{4}", _phone),
     Format("phone", r"\+[2-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d", _phone),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),

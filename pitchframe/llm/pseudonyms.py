@@ -39,9 +39,13 @@ def pseudonymize(
     keep their length, so each span (``kind``, ``start`` and ``length``, in code points from 0)
     locates both the value and its pseudonym.
 
+    A date keeps the width of each of its fields. ``1976-07-04``, ``1976/07/04`` and ``04.07.1976``
+    thus stay one date, but in other notations a date is only sure to stay linked with itself in the
+    same notation: ``7/4/1976`` and ``07/04/1976`` may become different dates.
+
     A null text stays null and an empty one empty, both without spans. Long texts are searched to
-    their end. Repeated rows stay repeated, and other columns pass through, except for an earlier
-    ``pii_spans``, which is replaced.
+    their end. Repeated rows stay repeated, an empty table stays empty, and other columns pass
+    through, except for an earlier ``pii_spans``, which is replaced.
     """
     return _rewrite(docs, _Rewriter(Permutation.from_secret(secret), kinds), text_col)
 

@@ -1,9 +1,13 @@
 """Pseudonyms keep formats and links. The secret and all personal values here are made up."""
 
+import math
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
+from hashlib import blake2b
 from ipaddress import IPv4Address
+from itertools import product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -19,7 +23,10 @@ VALID = {
     "card": ("4111111111111111", "5500-0000-0000-0004", "3782 822463 10005"),
     "iban": ("GB82WEST12345698765432", "DE89 3704 0044 0532 0130 00", "BE68 5390 0754 7034"),
     "ssn": ("123-45-6789",),
-    "phone": ("+1 (012) 555-0123", "212-555-0199", "+12125550100", "+44 20 7946 0958"),
+    "phone": (
+        *("+1 (012) 555-0123", "212-555-0199", "212 555 0199"),
+        *("+12125550100", "+44 20 7946 0958"),
+    ),
     "ip_address": ("192.0.2.17",),
     "date": ("2024-02-29", "31.12.1999", "7/4/1976", "25/12/1990", "3 May 2001", "March 13, 1988"),
     "email": ("Jo.Doe42@mail.example.com",),
@@ -52,6 +59,45 @@ def test_a_permutation_moves_every_value_and_can_be_undone(size):
     assert [back.number(image, size, "test") for image in images] == list(range(size))
 
 
+def plain_pseudonyms(domain, tweak):
+    """Encipher a whole small domain, and give each value the one whose cipher comes next."""
+    key, size = blake2b(SECRET.encode(), digest_size=32).digest(), len(domain)
+    side = math.ceil(math.sqrt(size))
+
+    def cipher(value):
+        left, right = divmod(value, side)
+        for number in range(10):
+            mask = blake2b(f"{size}:{len(tweak)}:{tweak}{number}:{right}".encode(), key=key)
+            left, right = right, (left + int(mask.hexdigest(), 16)) % side
+        return value if (value := left * side + right) < size else cipher(value)
+
+    cycle = [domain[value] for value in sorted(range(size), key=cipher)]
+    return dict(zip(cycle, cycle[1:] + cycle[:1]))
+
+
+def test_pseudonyms_equal_a_table_of_the_whole_format(spark):
+    days = [str(date(1900, 1, 1) + timedelta(days)) for days in range(73_049)]
+    addresses = list(map(".".join, product("0123456789", repeat=4)))
+    mailboxes = [f"{letter}{digit}@x.org" for letter in ascii_lowercase for digit in range(10)]
+    expected = {}
+    for domain, tweak in ((days, "date"), (addresses, "ip"), (mailboxes, "email x.org")):
+        expected |= Random(1).sample(sorted(plain_pseudonyms(domain, tweak).items()), 260)
+    assert values(rewritten(spark, expected), "text", by="doc_id") == list(expected.values())
+
+
+def test_mailboxes_beyond_ascii_keep_their_scripts_and_come_back(spark):
+    mailboxes = ("josé", "JOSÉ", "Émile.Straße", "jose\u0301", "Ольга", "ΟΔΟΣ", "İÿǅ")
+    texts = [f"— {mailbox}@bücher.example —" for mailbox in mailboxes]
+    found = rewritten(spark, texts)
+    images = [text[2:].partition("@")[0] for text in values(found, "text", by="doc_id")]
+    for mailbox, image in zip(mailboxes, images):
+        assert image != mailbox
+        for test in (str.isascii, str.isupper, str.isalpha):
+            assert list(map(test, image)) == list(map(test, mailbox))
+    assert images[0].upper() == images[1]
+    assert values(restore(found, SECRET), "text", by="doc_id") == texts
+
+
 def test_valid_values_become_other_valid_values_and_come_back(spark):
     kinds = {value: kind for kind, examples in VALID.items() for value in examples}
     texts = [f"Voilà: {value}." for value in kinds]
