@@ -208,7 +208,8 @@ def encode_n_best(
     it; ``segmentations`` spells them out. Ties are broken by the text alone.
 
     A null or empty text has no pieces, a score of 0 and no alternatives. Repeated rows stay
-    repeated, and other columns pass through unless a new one has their name and replaces them.
+    repeated, an empty table stays empty, and other columns pass through unless a new one has their
+    name and replaces them.
     """
     if n_best < 1:
         raise ValueError("at least one segmentation must be asked for")

@@ -17,8 +17,11 @@ def count_tokens(
 
     Tokens are the symbols that survive rank-synchronous merging (see ``byte_pairs``). No begin or
     end token is added, a special string inside a text is one token, and no text is truncated. A
-    null or empty text has 0 bytes and 0 tokens. Repeated rows stay repeated, and other columns
-    pass through unless they have the name of a new one, which replaces them.
+    null or empty text has 0 bytes and 0 tokens. Repeated rows stay repeated, an empty table stays
+    empty, and other columns pass through unless a new one has their name and replaces them.
+
+    A pre-token takes one sweep over its symbols for each rank that occurs in it. Words are cheap,
+    but one run of 400,000 varied letters without a blank takes about twenty seconds.
     """
 
     def surviving_symbols(texts: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """Packing loses no token, leaves no gap, and puts similar documents side by side."""
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -42,6 +43,38 @@ def test_the_curve_visits_every_cell_in_single_steps(dimensions, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def plain_curve_key(ids):
+    """Hash, project and place one document, bit by bit."""
+    axes, bins = np.random.default_rng(0).standard_normal((512, 5)), Counter()
+    for token in ids:
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            token = (token ^ token >> shift) * factor % 2**64
+        bins[token % 512] += 1
+    point = [sum(math.sqrt(n / len(ids)) * axis[at] for at, n in bins.items()) for axis in axes.T]
+    cell = [min(int(256 / (1 + math.exp(-1.702 * value))), 255) for value in point]
+    # The curve enters each smaller cube in a frame whose axes are swapped and mirrored.
+    frame, key = [(axis, 0) for axis in range(5)], 0
+    for level in reversed(range(8)):
+        corner = [cell[axis] >> level & 1 ^ mirrored for axis, mirrored in frame]
+        for place, bit in enumerate(corner):
+            key = 2 * key + (key + bit) % 2
+            if bit:
+                frame[0] = frame[0][0], 1 - frame[0][1]
+            else:
+                frame[0], frame[place] = frame[place], frame[0]
+    return key
+
+
+def test_the_layout_equals_a_plain_walk_along_the_curve(spark, byte_pairs, library_ids):
+    random = Random(9)
+    texts = [None, *(prose(random, random.randint(5, 90)) for _ in range(120))]
+    tokens = []
+    for key, doc_id in sorted((plain_curve_key(library_ids(t)), n) for n, t in enumerate(texts)):
+        tokens += [(doc_id, key, token) for token in (*library_ids(texts[doc_id]), 0)]
+    pieces = in_order(pack_along_curve(documents(spark, enumerate(texts)), byte_pairs, 64), 64)
+    assert [(p.doc_id, p.curve_key, token) for p in pieces for token in ids_of(p.token_ids)] == tokens
+
+
 def test_odd_and_repeated_rows_can_be_put_together_again(spark, byte_pairs, library_ids):
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (3, "another text"), (None, "no id")]
     docs = with_clashing(documents(spark, rows), "t", "ids", "range", "position", "offset")

@@ -1,6 +1,6 @@
 """Each stage's decisions reach the packed sequences. The insult and the card number are made up."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -54,6 +54,27 @@ def test_what_is_packed_is_clean_distinct_and_pseudonymised(spark, folder, monke
     }
 
 
+def test_each_stage_treats_repeated_rows_as_it_says(spark, folder):
+    random = Random(14)
+    learned = [(n, prose(random, 60) + " blorg blorg" * (n % 4 == 0)) for n in range(100)]
+    clean, toxic = (200, f"{prose(random, 60)} {CARD}"), (201, "blorg blorg")
+    ungrouped = [(202, ""), (203, None), (None, "no id")]
+    twice = [clean, toxic, *ungrouped] * 2
+    docs = write_tables(spark, folder, learned + twice, [(n, int(n % 4 == 0)) for n in range(100)])
+    results = {}
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder).where("doc_id IS NULL OR doc_id >= 200")
+        results[name] = docs.collect()
+    ids = {name: Counter(row.doc_id for row in rows) for name, rows in results.items()}
+    assert ids["toxicity"] == {200: 2, 202: 2, 203: 2, None: 2}
+    assert ids["near_duplicates"] == ids["pii"] == {200: 1, 202: 2, 203: 2, None: 2}
+    assert Counter(piece.doc_id for piece in results["packing"] if piece.start == 0) == ids["pii"]
+    first, second = corpus_pipeline.replace_personal_data(
+        spark, documents(spark, [clean] * 2), folder
+    ).collect()
+    assert first == second != clean
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     write_tables(spark, folder, [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []
