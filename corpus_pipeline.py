@@ -20,7 +20,8 @@ from pitchframe.sources.workspace import Workspace
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not, going by the folder's ``labels``.
 
-    Whole texts are scored. Null and empty ones stay, and repeated rows stay or go together.
+    Whole texts are scored, and one that scores exactly 0.5 goes. Null and empty ones stay, and
+    repeated rows stay or go together, with or without an id.
     """
     return drop_toxic(docs, toxicity_model(docs, sf_dir))
 
@@ -28,18 +29,26 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose 5-word shingles link at a similarity of 0.8.
 
-    A row without words or without an id is in no group and stays. A repeated row stays once.
+    Whole texts are compared. A row without words or without an id is in no group, and stays as
+    often as it is there. Any other repeated row stays once.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pseudonymise every text. No row goes, null stays null, and lengths stay right."""
+    """Pseudonymise every text to its end. Null and empty texts stay, and lengths stay right.
+
+    No row goes. Equal values get equal pseudonyms, so repeated rows stay repeated and equal.
+    """
     return docs.withColumn("text", pseudonymized("text", pseudonym_secret(spark)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences and return the pieces. A null text is just its end token."""
+    """Pack every row into sequences and return the pieces. Other columns are ignored.
+
+    A null or empty text is just its end token, and a long one runs over several sequences. A
+    repeated row is packed each time, and documents that tie on the curve go by a hash of their id.
+    """
     return pack_documents(docs)
 
 
