@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -48,6 +49,11 @@ class Predictor:
         parameters = np.concatenate([part.ravel() for layer in layers for part in layer])
         return cls(Scaler(row.feature_means, row.feature_scales), parameters, row.model_id)
 
+    def digest(self) -> str:
+        """A hash of all its numbers, which tells it from any predictor that scores differently."""
+        numbers = np.array([*self.scaler.means, *self.scaler.scales, *self.parameters], "<f8")
+        return sha256(numbers.tobytes()).hexdigest()
+
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The predictor as one row of a predictors table, saved now."""
         layers = [

@@ -47,8 +47,8 @@ def block_tallies(events: DataFrame, details: Sequence[str] = ()) -> DataFrame:
     return tally_blocks(event_blocks(events, details))
 
 
-def tally_blocks(blocks: DataFrame) -> DataFrame:
-    """Count the events in each of the ``event_blocks``.
+def tally_blocks(blocks: DataFrame, *kept: str) -> DataFrame:
+    """Count the events in each of the ``event_blocks``, beside the ``kept`` columns.
 
     ``passes_before_goal`` holds, for each goal in the block, the block's completed passes before
     it. ``last_event`` is the block's last event, with its details.
@@ -70,6 +70,7 @@ def tally_blocks(blocks: DataFrame) -> DataFrame:
         *counts,
         F.transform(goal_places, lambda place, goals: place - goals).alias("passes_before_goal"),
         F.array_max(MEMBERS).withField("team", F.col("team")).alias("last_event"),
+        *kept,
     )
 
 

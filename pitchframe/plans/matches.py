@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchframe.operators import boards, both_feeds, events, possession, tallies, timeline
 from pitchframe.session import output_folder
 from pitchframe.sources.inputs import load, load_all
-from pitchframe.sources.tables import KeyedTable, replace_table
+from pitchframe.sources.tables import merge_table, replace_table
 
 
 def _events_and_rules(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -62,9 +62,8 @@ def team_stats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def match_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the latest state of every match, replacing the rows of matches already there."""
-    table = KeyedTable(spark, output_folder(spark, out_dir, "match-summary"), ["match_id"])
-    table.upsert(tallies.match_summary(*_events_and_rules(spark, data_dir)))
-    return table.read()
+    summaries = tallies.match_summary(*_events_and_rules(spark, data_dir))
+    return merge_table(summaries, output_folder(spark, out_dir, "match-summary"), ["match_id"])
 
 
 def event_commentary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ from pitchframe.functions.tactics import FULL_STAMINA
 from pitchframe.operators.joins import join_optional
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY, TABLES, TRACKING_KEY
 from pitchframe.session import cached
-from pitchframe.sources.tables import HistoryTable, KeyedTable
+from pitchframe.sources import versions
+from pitchframe.sources.tables import HistoryTable, merge_table, read_table
 
 TRACKING_FAULTS = ("no_position", "off_pitch", "bad_stamina")
 
@@ -70,13 +71,13 @@ class FeedStore(ABC):
             daily = received.groupBy(_received_day(), *self.ledger_key)
             self._ledger.merge(daily.agg(F.count("*").alias("deliveries")))
             # The counts come last, so a day that they account for in full has been stored in full.
-            self._loaded_days.upsert(_rows_per_day(received))
+            merge_table(_rows_per_day(received), self._loaded_days, ["received_day"])
 
     def catch_up(self, feed: DataFrame, instalments: int = 2) -> None:
         """Load the days that are not fully loaded yet, in about so many instalments or more."""
         pending = _rows_per_day(feed)
-        if self._loaded_days.exists():
-            pending = pending.subtract(self._loaded_days.read())
+        if versions.current(self.spark, self._loaded_days):
+            pending = pending.subtract(read_table(self.spark, self._loaded_days))
         days = dict(sorted(pending.collect()))
         capacity = self.spark.sparkContext.defaultParallelism * _ROWS_PER_CORE
         instalments = max(instalments, math.ceil(sum(days.values()) / capacity))
@@ -96,8 +97,8 @@ class FeedStore(ABC):
         return HistoryTable(self.spark, folder, schema, keys, "received_day")
 
     @property
-    def _loaded_days(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/loaded-days", ["received_day"])
+    def _loaded_days(self) -> str:
+        return f"{self.folder}/loaded-days"
 
     def _deliveries(self, *by: str) -> DataFrame:
         """The number of loaded ``deliveries``, copies included."""

@@ -1,22 +1,25 @@
-"""Three ways to write a Parquet table, each of which is safe to repeat after a stop."""
+"""Ways to write a Parquet table, each of which is safe to repeat after a stop."""
 
 from __future__ import annotations
 
+import json
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from heapq import nlargest
 from itertools import batched, chain, pairwise
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchframe.session import cached
 from pitchframe.sources import files, versions
 
-_REVISION = "_revision"
+_LISTING_FILE = "_buckets.json"
 _RANGES_IN_A_FILTER = 16
 _BUCKETS_PER_DOUBLING = 128
 
@@ -53,6 +56,24 @@ def read_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(versions.current_path(spark, folder))
 
 
+def merged(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], precedence: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key: the one with the highest ``precedence`` columns, and at a tie the change."""
+    newer = changes.withColumn("_changed", F.lit(True))
+    both = stored.withColumn("_changed", F.lit(False)).unionByName(newer)
+    row, rank = F.struct(*changes.columns), F.struct(*precedence, "_changed")
+    return both.groupBy(*keys).agg(F.max_by(row, rank).alias("_row")).select("_row.*")
+
+
+def merge_table(changes: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
+    """Replace the table in ``folder``, if any, by itself ``merged`` with ``changes``."""
+    if stored := versions.current(changes.sparkSession, folder):
+        rows = changes.sparkSession.read.schema(changes.schema).parquet(stored.path)
+        changes = merged(rows, changes, keys)
+    return replace_table(changes, folder)
+
+
 @dataclass(frozen=True)
 class HistoryTable:
     """A plain Parquet table of facts that never change, with one row per key.
@@ -111,69 +132,70 @@ class HistoryTable:
                 yield nearby.parquet(*paths).where(narrowing.between(low, high)).select(*self.keys)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table of current state, with one row per key, that takes upserts.
+class _Listing(NamedTuple):
+    """A bucketed table's schema, its number of buckets, and the subfolder of each one in use."""
+
+    schema: dict
+    buckets: int
+    folders: dict[str, str]
+
+
+@dataclass(frozen=True, eq=False)
+class BucketedTable:
+    """Like ``merge_table``, for a table that is too large to be written whole after every batch.
 
-    An upsert writes only the changed rows, and reading keeps the newest row of each key. Every
-    ``compact_every``-th upsert takes in the ones since the last such, and so on in tiers. A row is
-    thus rewritten, and a read opens versions, only logarithmically often in the number of upserts.
-    A row with lower ``precedence`` columns never replaces one with higher ones.
+    It is plain Parquet with one row per key, partitioned by a hash of the ``place`` expressions,
+    which must depend on the ``keys`` alone. An upsert reads only the buckets that it touches, and
+    writes them to a new version, which notes where the others lie. The first fixes their number.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str]
+    place: Sequence[Column | str]
     precedence: Sequence[str] = ()
-    compact_every: int = 8
-
-    def __post_init__(self) -> None:
-        if self.compact_every < 2:
-            raise ValueError("a compaction must take in at least two upserts")
+    buckets: int = 1024
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace the rows of ``changes``: all of them or, after a stop, none."""
-        number = versions.next_number(self.spark, self.folder)
-        rows = changes.withColumn(_REVISION, F.lit(number).cast("bigint"))
-        if (span := self._span(number)) > 1:
-            rows = self._newest(self._revisions(number - span + 1, number).unionByName(rows))
-        with versions.new_version(self.spark, self.folder) as path:
-            rows.sortWithinPartitions(*self.keys).write.parquet(path)
+        listing = self._listing() or _Listing(changes.schema.jsonValue(), self.buckets, {})
+        with cached(changes), versions.new_version(self.spark, self.folder) as path:
+            touched = self._buckets_of(changes, listing)
+            rows = merged(self._read(listing, touched), changes, self.keys, self.precedence)
+            rows = rows.withColumn("bucket", self._bucket(listing)).hint("rebalance", "bucket")
+            rows.sortWithinPartitions("bucket", *self.keys).write.parquet(path, partitionBy="bucket")
+            listing.folders.update(dict.fromkeys(touched, path.rpartition("/")[2]))
+            files.write_bytes(self.spark, f"{path}/{_LISTING_FILE}", json.dumps(listing).encode())
 
     def exists(self) -> bool:
         """Whether there has been an upsert."""
         return versions.next_number(self.spark, self.folder) > 0
 
-    def read(self, after: DataFrame | None = None) -> DataFrame:
-        """The current rows, or what they would be ``after`` upserting some more.
-
-        A filter on their keys reaches the files.
-        """
-        number = versions.next_number(self.spark, self.folder)
-        if not number:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those in the buckets into which the rows ``near`` fall."""
+        listing = self._listing()
+        if not listing:
             raise FileNotFoundError(f"there is no complete table in {self.folder}")
-        rows = self._revisions(0, number)
-        if after is not None:
-            rows = rows.unionByName(after.withColumn(_REVISION, F.lit(number)))
-        return self._newest(rows).drop(_REVISION)
-
-    def _span(self, number: int) -> int:
-        """How many upserts, ending with its own, the version ``number`` holds."""
-        span = 1
-        while (number + 1) % (span * self.compact_every) == 0:
-            span *= self.compact_every
-        return span
-
-    def _revisions(self, first: int, end: int) -> DataFrame:
-        """The rows of the upserts from ``first`` up to, but not including, ``end``."""
-        paths = []
-        while end > first:
-            paths.append(versions.numbered(self.spark, self.folder, end - 1).path)
-            end -= self._span(end - 1)
-        return self.spark.read.parquet(*paths)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        content = F.struct(*(name for name in rows.columns if name not in self.keys))
-        newest = F.max_by(content, F.struct(*self.precedence, _REVISION)).alias("newest")
-        found = rows.groupBy(*self.keys).agg(newest)
-        return found.select(*self.keys, "newest.*").select(*rows.columns)
+        wanted = listing.folders if near is None else self._buckets_of(near, listing)
+        return self._read(listing, wanted)
+
+    def read_after(self, changes: DataFrame) -> DataFrame:
+        """What the rows would be after upserting ``changes``."""
+        return merged(self.read(), changes, self.keys, self.precedence)
+
+    def _listing(self) -> _Listing | None:
+        if version := versions.current(self.spark, self.folder):
+            noted = files.read_bytes(self.spark, f"{version.path}/{_LISTING_FILE}")
+            return _Listing(*json.loads(noted))
+        return None
+
+    def _bucket(self, listing: _Listing) -> Column:
+        return F.pmod(F.xxhash64(*self.place), F.lit(listing.buckets))
+
+    def _buckets_of(self, rows: DataFrame, listing: _Listing) -> list[str]:
+        return [f"bucket={n}" for n in rows.agg(F.collect_set(self._bucket(listing))).first()[0]]
+
+    def _read(self, listing: _Listing, buckets: Iterable[str]) -> DataFrame:
+        stored = listing.folders.keys() & buckets
+        paths = (f"{self.folder}/{listing.folders[bucket]}/{bucket}" for bucket in sorted(stored))
+        return self.spark.read.schema(StructType.fromJson(listing.schema)).parquet(*paths)

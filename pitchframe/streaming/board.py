@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.ml.predictor import Predictor
@@ -19,8 +19,8 @@ from pitchframe.operators.boards import (
 from pitchframe.operators.prediction_log import FIRST_CAPTION
 from pitchframe.operators.tallies import LAST_EVENT_DETAILS, is_finished
 from pitchframe.schemas import FRAME_KEY
-from pitchframe.sources.tables import KeyedTable, covering
-from pitchframe.streaming.events import updated_totals
+from pitchframe.sources.tables import BucketedTable, covering
+from pitchframe.streaming.events import LiveMatchState
 from pitchframe.streaming.feeds import counted
 from pitchframe.streaming.job import Feeds, LiveJob, each_batch
 from pitchframe.streaming.tracking import LiveAdvice, live_frames
@@ -32,7 +32,8 @@ class LiveBoard(LiveJob):
 
     Each feed has its own query and its own tables, so a stalled feed does not hold up the other.
     The board shows a frame as soon as it starts to arrive and corrects it as the rest comes in.
-    All that depends on the rules is worked out on reading, so panels and commentary always agree.
+    Panels and commentary are worked out on reading and the advice is refreshed at every start, so
+    all of them follow the current rules.
     """
 
     roster: DataFrame
@@ -44,12 +45,12 @@ class LiveBoard(LiveJob):
     watermarked = ("tracking",)
 
     @property
-    def _totals(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/totals", ["match_id"])
+    def _state(self) -> LiveMatchState:
+        return LiveMatchState(self.spark, self.folder, self.rules, LAST_EVENT_DETAILS)
 
     @property
-    def _owners(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/owners", ["match_id"], ["frame_id"])
+    def _owners(self) -> BucketedTable:
+        return self.match_table("owners", precedence=["frame_id"])
 
     @property
     def _advice(self) -> LiveAdvice:
@@ -57,11 +58,6 @@ class LiveBoard(LiveJob):
             self.spark, self.folder, self.roster, self.rules, self.predictor, self.pitch
         )
 
-    def _absorb_events(self, events: DataFrame, _: int) -> None:
-        totals = updated_totals(events, self.folder, self.rules, LAST_EVENT_DETAILS)
-        settings = [name for name in self.rules.columns if name != "match_id"]
-        self._totals.upsert(totals.drop(*settings))
-
     def _absorb_frames(self, frames: DataFrame, _: int) -> None:
         self._advice.absorb(frames)
         tracking = frames.select(*FRAME_KEY, F.inline("players"))
@@ -70,25 +66,26 @@ class LiveBoard(LiveJob):
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         return {
-            "events": each_batch(feeds["match_events"], self._absorb_events),
+            **self._state.writers(feeds),
             "tracking": each_batch(live_frames(feeds["tracking"]), self._absorb_frames, "update"),
         }
 
+    def start(self, feeds: Feeds, **trigger: str | bool) -> list[StreamingQuery]:
+        self._advice.refresh()
+        return super().start(feeds, **trigger)
+
     def result(self) -> DataFrame:
         return self._boards(self._owners.read(), self._advice.result())
 
     def result_at_end(self, recordings: Feeds) -> DataFrame:
         # Nothing is held back but rows dated ahead, which are all newer than the latest advice.
         recent = self._advice.since_last_advice(recordings["tracking"])
-        owners = self._owners.read(after=last_owners(counted(recent), self.roster))
+        owners = self._owners.read_after(last_owners(counted(recent), self.roster))
         return self._boards(owners, self._advice.result_at_end(recordings))
 
     def _boards(self, owners: DataFrame, advice: DataFrame) -> DataFrame:
-        matches = (
-            self._totals.read()
-            .join(owners.drop("frame_id"), "match_id", "full")
-            .join(self.rules, "match_id", "full")
-        )
+        totals = self._state.totals(idle_matches=True)
+        matches = totals.join(owners.drop("frame_id"), "match_id", "full")
         return (
             with_last_commentary(matches, self.roster)
             .join(advice, "match_id", "left")

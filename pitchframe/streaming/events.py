@@ -13,63 +13,50 @@ from pyspark.sql.streaming import DataStreamWriter
 from pitchframe.functions import actions
 from pitchframe.functions.numeric import one_if
 from pitchframe.ml.evaluation import confusion_counts, confusion_rates, named
-from pitchframe.operators.joins import join_summary
 from pitchframe.operators.running import BLOCK, MEMBERS, block_of
 from pitchframe.operators.tallies import event_blocks, match_totals, tally_blocks, team_states
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY
-from pitchframe.session import cached
-from pitchframe.sources.tables import KeyedTable, covering
+from pitchframe.sources.tables import BucketedTable
 from pitchframe.streaming.feeds import counted, each_once
 from pitchframe.streaming.job import Feeds, LiveJob, WindowedJob, each_batch
 
 
-def updated_totals(
-    events: DataFrame, folder: str, rules: DataFrame, details: Sequence[str] = ()
-) -> DataFrame:
-    """Add a batch of ``events`` to the blocks in ``folder``, and return their ``match_totals``.
-
-    Only the blocks that the batch falls into are read, tallied and written again. Of the other
-    blocks of its matches, only the tallies are read. Adding an event twice changes nothing.
-    """
-    key = ["match_id", "team", BLOCK]
-    blocks = KeyedTable(events.sparkSession, f"{folder}/blocks", key)
-    tallies = KeyedTable(events.sparkSession, f"{folder}/tallies", key)
-    touched = events.select("match_id", "team", block_of("seq").alias(BLOCK)).distinct()
-    nearby = covering(events, "match_id")
-    if blocks.exists():
-        stored = blocks.read().where(nearby).join(touched, key, "left_semi")
-        known = stored.select("match_id", "team", F.inline(MEMBERS))
-        events = known.unionByName(events.select(*known.columns))
-    with cached(event_blocks(events, details)) as changed:
-        blocks.upsert(changed)
-        tallies.upsert(tally_blocks(changed))
-    matches = touched.select("match_id").distinct()
-    current = join_summary(tallies.read().where(nearby), matches, "match_id", how="left_semi")
-    return match_totals(current, rules.where(nearby))
-
-
 @dataclass(frozen=True, eq=False)
 class LiveMatchState(LiveJob):
     """Keeps both teams' score, progress and statistics current, however late an event arrives.
 
-    As no event is ever too late, events are kept in a table of blocks and the stream has no state.
-    No row of that table grows without bound, and a late event reopens one block only.
+    As no event is ever too late, the stream has no state. A table holds each block of a team's
+    events beside its tally, so no row grows without bound and a late event reopens one block only.
+    Nothing in it depends on the ``rules``, which are applied on reading: after a restart with other
+    rules, even a match without new events follows them. ``details`` are kept of each event.
     """
 
     rules: DataFrame
+    details: Sequence[str] = ()
 
     @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/state", ["match_id", "team"])
-
-    def _absorb(self, events: DataFrame, _: int) -> None:
-        self.table.upsert(team_states(updated_totals(events, self.folder, self.rules)))
+    def table(self) -> BucketedTable:
+        return self.match_table("state", ["team", BLOCK])
+
+    def absorb(self, events: DataFrame) -> None:
+        """Tally the blocks that ``events`` fall into anew. Adding an event twice changes nothing."""
+        table = self.table
+        if table.exists():
+            touched = events.withColumn(BLOCK, block_of("seq")).select(*table.keys)
+            stored = table.read(near=touched).join(touched.distinct(), table.keys, "left_semi")
+            known = stored.select("match_id", "team", F.inline(MEMBERS))
+            events = events.select(*known.columns).union(known)
+        table.upsert(tally_blocks(event_blocks(events, self.details), MEMBERS))
 
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
-        return {"state": each_batch(feeds["match_events"], self._absorb)}
+        return {"state": each_batch(feeds["match_events"], lambda batch, _: self.absorb(batch))}
+
+    def totals(self, idle_matches: bool = False) -> DataFrame:
+        """The ``match_totals`` so far. Only the tallies are read, not the events."""
+        return match_totals(self.table.read().drop(MEMBERS), self.rules, idle_matches)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return team_states(self.totals())
 
 
 @dataclass(frozen=True, eq=False)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pitchframe.functions.clock import utc_day
 from pitchframe.session import cached, is_local, overridden
 from pitchframe.sources import files
-from pitchframe.sources.tables import HistoryTable, replace_table
-from pitchframe.streaming.feeds import Inbox
+from pitchframe.sources.tables import BucketedTable, HistoryTable, replace_table
+from pitchframe.streaming.feeds import WATERMARK_DELAY, Inbox
 
 Feeds = Mapping[str, DataFrame]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# Matches that are live together tend to have nearby ids, so runs of 256 ids share a bucket.
+_MATCH_RUN_BITS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +70,7 @@ class LiveJob(ABC):
         with overridden(self.spark, _PARTITIONS, partitions or self.spark.conf.get(_PARTITIONS)):
             return [
                 (writer.trigger(**trigger) if trigger else writer).start(
-                    checkpointLocation=self._checkpoint(name)
+                    queryName=self._checkpoint(name), checkpointLocation=self._checkpoint(name)
                 )
                 for name, writer in self.writers(feeds).items()
             ]
@@ -87,10 +88,27 @@ class LiveJob(ABC):
     def _checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 
-    def watermark_micros(self, query: str, batch_id: int) -> int:
-        """The watermark under which a batch runs, which Spark logs before it starts the batch."""
-        entry = files.read_bytes(self.spark, f"{self._checkpoint(query)}/offsets/{batch_id}")
-        return json.loads(entry.splitlines()[1])["batchWatermarkMs"] * 1000
+    def watermark_micros(self, query: str) -> int | None:
+        """A time that a running query's watermark has reached, going by its progress reports.
+
+        There is none during the first batch after a start.
+        """
+        (running,) = (it for it in self.spark.streams.active if it.name == self._checkpoint(query))
+        reported = progress["eventTime"] if (progress := running.lastProgress) else {}
+        reached = (
+            datetime.fromisoformat(reported[name]) - lag - datetime.fromtimestamp(0, UTC)
+            for name, lag in (("watermark", timedelta()), ("max", WATERMARK_DELAY))
+            if name in reported
+        )
+        return max((time // timedelta(microseconds=1) for time in reached), default=None)
+
+    def match_table(
+        self, name: str, parts: Sequence[str] = (), precedence: Sequence[str] = ()
+    ) -> BucketedTable:
+        """One of the job's tables of state, with a row for each match and value of ``parts``."""
+        place = [F.shiftright("match_id", _MATCH_RUN_BITS), *parts]
+        keys = ["match_id", *parts]
+        return BucketedTable(self.spark, f"{self.folder}/{name}", keys, place, precedence)
 
     def provisional(self, rows: DataFrame) -> DataFrame:
         """Store output that later rows may still change, in place of the last such."""

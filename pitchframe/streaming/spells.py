@@ -98,14 +98,23 @@ class SpellJob(LiveJob):
         # The open spells are written last, so a batch that left them has been absorbed in full.
         if carried and files.exists(self.spark, f"{carried.path}/_batch-{batch_id}"):
             return
-        is_over = F.col("last_micros") + self._gap_micros <= self.watermark_micros(_QUERY, batch_id)
         ended_at = F.timestamp_micros("last_micros")
         with cached(self.spells(moments, carried)) as spells:
+            is_over = F.col("last_micros") + self._gap_micros <= self._seen_up_to(spells)
             self.table.merge(spells.where(is_over).withColumn("ts", ended_at))
             with versions.new_version(self.spark, self.open_spells) as path:
                 spells.where(~is_over).write.parquet(path)
                 files.write_bytes(self.spark, f"{path}/_batch-{batch_id}", b"")
 
+    def _seen_up_to(self, spells: DataFrame) -> int:
+        """A time up to which all rows have been released, by this batch or an earlier one."""
+        if (watermark := self.watermark_micros(_QUERY)) is not None:
+            return watermark
+        # Rows are released in order of time, and a written spell shows that its gap has passed.
+        released, written = spells.agg(F.max("last_micros")).first()[0], self.table.last_micros()
+        known = [released, None if written is None else written + self._gap_micros]
+        return max((micros for micros in known if micros is not None), default=0)
+
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         moments = self.moments(feeds["tracking"])
         return {_QUERY: each_batch(moments, self._absorb, even_if_empty=True)}

@@ -16,13 +16,13 @@ from pitchframe.operators.situations import build_situations
 from pitchframe.plans import live, live_sql
 from pitchframe.sources import versions
 from pitchframe.sources.inputs import load_all
-from pitchframe.sources.tables import HistoryTable, KeyedTable, read_table
+from pitchframe.sources.tables import BucketedTable, HistoryTable, read_table
 from pitchframe.streaming.board import LiveBoard
 from pitchframe.streaming.events import LiveMatchState, PassAccuracy, TeamActivity
 from pitchframe.streaming.replay import replay
 from pitchframe.streaming.requests import LiveRecommendations
 from pitchframe.streaming.spells import LivePossession, LowStaminaAlerts
-from pitchframe.streaming.tracking import LiveSituations, newest_advice
+from pitchframe.streaming.tracking import LiveAdvice, LiveSituations, newest_advice
 from tests import odd_world
 from tests.building import after, arrow_table, untrained_predictor
 from tests.comparing import assert_same, run_sql, values
@@ -178,17 +178,50 @@ def test_a_row_slipped_into_the_past_is_counted_or_refused_but_never_lost(spark,
         goals(watermarked, known, tied, backdated)
 
 
-def test_match_state_keeps_nothing_in_the_stream_and_rewrites_one_block(spark, table, folder, feed):
+def test_match_state_keeps_nothing_in_the_stream_and_writes_one_bucket(spark, table, folder, feed):
     job = LiveMatchState(spark, folder, table("match_rules"))
-    history = [dict(match_id=match, seq=seq) for match in range(5) for seq in (1, 5000, 9000)]
+    history = [dict(match_id=1000 * n, seq=seq) for n in range(5) for seq in (1, 5000, 9000)]
     assert feed(job, match_events=history) == 0
-    assert feed(job, match_events=[dict(match_id=3, seq=5001)]) == 0
-    for part in ("blocks", "tallies"):
-        written = read_table(spark, f"{folder}/{part}")
-        assert values(written, "match_id", "block", by="block") == [(3, 1)]
+    assert feed(job, match_events=[dict(match_id=3000, seq=5001)]) == 0
+    written = read_table(spark, job.table.folder)
+    assert values(written, "match_id", "block", by="block") == [(3000, 1)]
     assert versions.current(spark, job.table.folder).number == 1
 
 
+def test_a_restart_with_new_rules_equals_a_fresh_run_even_for_an_idle_match(spark, table, folder):
+    outcomes = ("completed", "goal", "completed", "completed")
+    early = [dict(match_id=m, seq=n, outcome=it) for m in (1, 2) for n, it in enumerate(outcomes)]
+    whole = [*early, dict(match_id=2, seq=9, outcome="wide")]
+
+    def state(name, events, target):
+        settings = dict(red_target_score=target, blue_target_score=0, red_passes_per_goal=2)
+        rules = table("match_rules", [dict(settings, match_id=match) for match in (1, 2)])
+        job = LiveMatchState(spark, f"{folder}/{name}", rules)
+        return replay(job, {"match_events": table("match_events", events)}, instalments=1)
+
+    def idle_red(rows):
+        columns = ("passes", "progress", "ready_to_score", "finished")
+        return values(rows, *columns, by=["match_id", "team"])[0]
+
+    assert idle_red(state("resumed", early, target=1)) == (1, 0, False, True)
+    resumed = state("resumed", whole, target=2)
+    assert idle_red(resumed) == (3, 2, True, False)
+    assert_same(resumed, state("fresh", whole, target=2))
+
+
+def test_a_restart_advises_an_idle_match_by_the_new_length_and_predictor(spark, table, folder, feed):
+    carrier = dict(frame_id=60, x=700.0, y=300.0, stamina=50.0, has_ball=True)
+    roster, seen = table("roster", [dict(passing_accuracy=80.0)]), set()
+    for rows, seconds, seed in [([carrier], 120.0, 1), ([], 900.0, 1), ([], 900.0, 2)]:
+        rules = table("match_rules", [dict(match_seconds=seconds)])
+        job = LiveAdvice(spark, folder, roster, rules, untrained_predictor(seed))
+        feed(job, now=2000, tracking=rows)
+        situations = build_situations(table("tracking", [carrier]), roster, rules)
+        assert_same(job.result(), newest_advice(situations, job.predictor))
+        seen.add(job.result().first().fatigue_risk)
+    assert len(seen) == 3
+
+
 def test_the_number_of_state_partitions_can_be_chosen(spark, folder, feed):
     feed(TeamActivity(spark, folder, state_partitions=3), match_events=[dict(seq=1)])
     assert len(list(Path(folder, "checkpoints/rows/state/0").glob("[0-9]*"))) == 3
@@ -227,8 +260,8 @@ def test_predictions_and_passes_pair_up_in_either_order(spark, folder, feed):
     [
         (live.stream_possession_spells, live_sql.UNBROKEN_SPELLS, HistoryTable, "merge"),
         (live.stream_recommendations, live_sql.RECOMMENDATIONS, HistoryTable, "merge"),
-        (live.stream_match_state, live_sql.TEAM_STATES, KeyedTable, "upsert"),
-        (live.stream_match_advice, live_sql.LATEST_ADVICE, KeyedTable, "upsert"),
+        (live.stream_match_state, live_sql.TEAM_STATES, BucketedTable, "upsert"),
+        (live.stream_match_advice, live_sql.LATEST_ADVICE, BucketedTable, "upsert"),
     ],
     ids=["spells", "recommendations", "state", "advice"],
 )

@@ -15,7 +15,14 @@ from pitchframe.sources import files, ingest, versions
 from pitchframe.sources.dataset_csv import UploadStore, parse_lines, write_dataset
 from pitchframe.sources.inputs import load, small_table
 from pitchframe.sources.metrics_json import parse_metrics, read_metrics
-from pitchframe.sources.tables import HistoryTable, KeyedTable, covering, read_table, replace_table
+from pitchframe.sources.tables import (
+    BucketedTable,
+    HistoryTable,
+    covering,
+    merge_table,
+    read_table,
+    replace_table,
+)
 from pitchframe.sources.workspace import Workspace
 from tests.comparing import assert_same, plan_of, run_sql, values
 from tests.event_log import logged_stages
@@ -59,26 +66,46 @@ def test_what_a_killed_merge_left_behind_is_not_added_by_the_next(spark, folder)
     assert values(history.read(), "id", by="id") == [0, 1, 2]
 
 
-def test_upserts_keep_the_newest_row_across_compactions(spark, folder):
-    state = KeyedTable(spark, folder, ["key"], precedence=["frame"], compact_every=2)
+def test_upserts_keep_the_newest_row(spark, folder):
+    state = BucketedTable(spark, folder, ["key"], ["key"], precedence=["frame"])
     changes = [[(1, 5, "a"), (2, 5, "b")], [(1, 4, "older")], [(3, 1, "c")], [(2, 5, "again")], []]
-    for rows in changes:
+    for rows in [[], *changes]:
         state.upsert(small_table(spark, rows, "key int, frame int, text string"))
     assert values(state.read(), "text", by="key") == ["a", "again", "c"]
 
 
-def test_compaction_leaves_older_tiers_alone_and_lists_no_folder(spark, folder, monkeypatch):
+def test_an_upsert_reads_and_writes_only_its_buckets(spark, folder, monkeypatch, tmp_path):
     monkeypatch.delattr(files, "child_names")
-    state, written = KeyedTable(spark, folder, ["id"], compact_every=2), []
-    for number in range(7):
-        state.upsert(spark.range(number, number + 1))
-        written.append(read_table(spark, folder).count())
-    assert written == [1, 2, 1, 4, 1, 2, 1]
-    assert values(state.read(), "id", by="id") == list(range(7))
+    rows = spark.range(4000).withColumn("value", F.lit(0))
+    BucketedTable(spark, folder, ["id"], ["id"], buckets=8).upsert(rows)
+    state, change = BucketedTable(spark, folder, ["id"], ["id"]), spark.sql("SELECT 7L id, 1 value")
+    with logged_stages(spark, tmp_path) as stages:
+        state.upsert(change)
+    scanned = sum(task.scanned for stage in stages for task in stage)
+    assert 400 < read_table(spark, folder).count() == state.read(near=change).count() <= scanned < 600
+    assert values(state.read(), "id", "value", by="id") == [(n, n == 7) for n in range(4000)]
+    assert "Exchange" not in plan_of(state.read())
+
+
+def test_an_upsert_that_stops_before_its_end_changes_nothing(spark, folder, monkeypatch):
+    state = BucketedTable(spark, folder, ["id"], ["id"], buckets=2)
+    state.upsert(spark.range(2))
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(files, "move")
+        state.upsert(spark.range(5))
+    state.upsert(spark.range(9, 10))
+    assert values(state.read(), "id", by="id") == [0, 1, 9]
+
+
+def test_a_merged_table_is_one_plain_version(spark, folder):
+    for rows in ([(1, "a"), (2, "b")], [(2, "new"), (3, "c")], []):
+        merge_table(small_table(spark, rows, "key int, text string"), folder, ["key"])
+    found = read_table(spark, folder).orderBy("key").collect()
+    assert found == [(1, "a"), (2, "new"), (3, "c")]
 
 
 def test_a_batch_of_any_size_reads_only_its_ranges_of_ids(spark, folder):
-    state = KeyedTable(spark, folder, ["id"])
+    state = BucketedTable(spark, folder, ["id"], ["id"], buckets=2)
     state.upsert(spark.range(-5, 60_000).withColumn("value", F.lit(1)))
     far = small_table(spark, [[-(2**63)], [59_000], [2**63 - 1], [None]], "id bigint")
     for count in (0, 3, 25_000):
