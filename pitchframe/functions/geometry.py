@@ -82,7 +82,7 @@ def distance(start: Column, end: Column) -> Column:
     return F.sqrt(squared_distance(start, end))
 
 
-def lerp(start: Column, end: Column, share: float) -> Column:
+def lerp(start: Column, end: Column, share: Column | float) -> Column:
     """The point ``share`` of the way from ``start`` to ``end``."""
     return F.struct(
         *((start[axis] + share * (end[axis] - start[axis])).alias(axis) for axis in ("x", "y"))

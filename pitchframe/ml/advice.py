@@ -9,10 +9,11 @@ from pitchframe.functions import actions
 from pitchframe.functions.clock import match_minute
 from pitchframe.functions.geometry import PITCH, Pitch
 from pitchframe.ml.predictor import Predictor
-from pitchframe.ml.scoring import ADVICE, advise
+from pitchframe.ml.scoring import ADVICE, advise, distinct_requests
 from pitchframe.operators.dataset import has_features
+from pitchframe.operators.nearest import nearest_join
 from pitchframe.operators.situations import event_situations, measured_decisions, with_minute
-from pitchframe.schemas import TRACKING_KEY
+from pitchframe.schemas import EVENT_KEY, FEATURES, TRACKING_KEY
 
 
 def match_advice(
@@ -59,3 +60,30 @@ def advice_vs_action(
             F.count_if(actions.is_turnover()).alias("turnovers"),
         )
     )
+
+
+def similar_plays(
+    requests: DataFrame, plays: DataFrame, predictor: Predictor, count: int = 5
+) -> DataFrame:
+    """For every request with all five features, the ``count`` most similar ``event_situations``.
+
+    Features are compared on the predictor's scales, across all matches. Equally near plays go by
+    match and ``seq``. Each comes with what the player did and how that ended.
+    """
+    point = F.array(*(F.col(name).cast("double") for name in FEATURES)).alias("point")
+    usable = distinct_requests(requests).where(has_features())
+    play = F.struct(*EVENT_KEY, "action_type", "outcome").alias("candidate")
+    found = nearest_join(
+        usable.select(F.col("request_id").alias("query_id"), point),
+        plays.where(has_features()).select(play, point),
+        predictor.scaler.scales,
+        count,
+    )
+    return found.select(
+        F.col("query_id").alias("request_id"),
+        F.col("rank").alias("neighbour_no"),
+        *(f"candidate.{name}" for name in EVENT_KEY),
+        F.col("distance").alias("feature_distance"),
+        "candidate.action_type",
+        "candidate.outcome",
+    )

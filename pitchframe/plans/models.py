@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitchframe.ml import advice, evaluation
 from pitchframe.ml.predictor import chosen_predictor, newest
 from pitchframe.ml.scoring import advise, distinct_requests, predict_labelled
+from pitchframe.operators.situations import event_situations
 from pitchframe.schemas import FEATURES
 from pitchframe.session import output_folder
 from pitchframe.sources.inputs import load, load_all
@@ -86,3 +87,11 @@ def predictor_strategy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     new, old = newest(load(spark, data_dir, "predictors"), 2)
     requests = distinct_requests(load(spark, data_dir, "scoring_requests"))
     return evaluation.strategy_changes(requests, old, new)
+
+
+def similar_plays(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Back every scoring request with the five most similar recorded plays and how they ended."""
+    recorded = load_all(spark, data_dir, "match_events", "tracking", "roster", "match_rules")
+    requests = load(spark, data_dir, "scoring_requests")
+    predictor = chosen_predictor(spark, data_dir, model_dir)
+    return advice.similar_plays(requests, event_situations(*recorded), predictor)

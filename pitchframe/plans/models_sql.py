@@ -117,3 +117,22 @@ FROM (SELECT request_id, {strategy()} AS old_strategy FROM {scored("requests", "
 JOIN (SELECT request_id, {strategy()} AS new_strategy FROM {scored("requests")}) USING (request_id)
 WHERE old_strategy IS NOT NULL GROUP BY old_strategy, new_strategy
 """
+
+_SQUARED_STEPS = " + ".join(
+    f"pow((r.{name} - p.{name}) / feature_scales[{index}], 2)"
+    for index, name in enumerate(FEATURE_NAMES, start=1)
+)
+
+# Measures every request against every play.
+SIMILAR_PLAYS = f"""{WITH_ALL_ROWS},
+measured AS (
+    SELECT request_id, p.match_id, seq, sqrt({_SQUARED_STEPS}) AS feature_distance,
+        action_type, outcome
+    FROM requests r, measured_events p, newest WHERE feature_distance IS NOT NULL)
+SELECT request_id,
+    row_number() OVER (
+        PARTITION BY request_id ORDER BY round(feature_distance, 9), match_id, seq
+    )::INT AS neighbour_no,
+    match_id, seq, feature_distance, action_type, outcome
+FROM measured QUALIFY neighbour_no <= 5
+"""

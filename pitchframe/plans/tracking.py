@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchframe.operators import (
+    ball,
     decisions,
     formation,
     possession,
     prediction_log,
+    resampling,
     situations,
     spatial,
     stamina,
 )
+from pitchframe.session import output_folder
 from pitchframe.sources.inputs import load, load_all
+from pitchframe.sources.tables import replace_table
 
 
 def nearby_defenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +110,14 @@ def stamina_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def team_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high, long, wide and compact each team stands with and without the ball."""
     return formation.team_shape(*load_all(spark, data_dir, "tracking", "roster"))
+
+
+def resample_tracking(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish all tracking at five samples a second, in place of the earlier table."""
+    samples = resampling.resample(load(spark, data_dir, "tracking"))
+    return replace_table(samples, output_folder(spark, out_dir, "resampled-tracking"))
+
+
+def ball_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the ball is in every tracked frame: at a player's feet, in flight, or unknown."""
+    return ball.ball_track(*load_all(spark, data_dir, "tracking", "match_events"))

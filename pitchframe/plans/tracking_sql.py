@@ -212,3 +212,68 @@ FROM shapes s LEFT JOIN hulls USING (match_id, frame_id, team)
     JOIN owned o USING (match_id, frame_id)
 GROUP BY ALL
 """
+
+
+def _bridged(name: str, before: str, after: str) -> str:
+    share = f"(elapsed_ms - {before}.millis) / ({after}.millis - {before}.millis)"
+    return f"""CASE WHEN {before}.millis = elapsed_ms THEN {before}.{name}
+        WHEN {after}.millis - {before}.millis <= 2000
+        THEN {before}.{name} + {share} * ({after}.{name} - {before}.{name}) END"""
+
+
+def _nearest_in_time(rows: str, alias: str, side: str) -> str:
+    return f"""ASOF LEFT JOIN {rows} {alias} ON t.match_id = {alias}.match_id
+        AND t.player_id = {alias}.player_id AND elapsed_ms {side} {alias}.millis"""
+
+
+# Tries every tick within two seconds after any row, and looks up its neighbours on both sides.
+RESAMPLED_TRACKING = f"""{WITH_ALL_ROWS},
+timed AS (SELECT *, round(elapsed_s * 1000)::BIGINT AS millis FROM tracked),
+spots AS (SELECT * FROM timed WHERE x BETWEEN 55 AND 1045 AND y BETWEEN 70 AND 630),
+readings AS (SELECT * FROM timed WHERE stamina BETWEEN 0 AND 100),
+ticks AS (
+    SELECT DISTINCT match_id, player_id, (millis // 200 + step) * 200 AS elapsed_ms
+    FROM timed, range(11) AS steps(step))
+SELECT t.match_id, t.player_id, elapsed_ms, latest.team,
+    {_bridged("x", "a", "b")} AS x, {_bridged("y", "a", "b")} AS y,
+    {_bridged("stamina", "c", "d")} AS stamina,
+    latest.has_ball, a.millis <> elapsed_ms AS is_interpolated
+FROM ticks t {_nearest_in_time("timed", "latest", ">=")}
+    {_nearest_in_time("spots", "a", ">=")} {_nearest_in_time("spots", "b", "<=")}
+    {_nearest_in_time("readings", "c", ">=")} {_nearest_in_time("readings", "d", "<=")}
+WHERE b.millis - a.millis <= 2000
+"""
+
+BALL_TRACKS = f"""{WITH_ALL_ROWS},
+spots AS (SELECT * FROM tracked WHERE x + y IS NOT NULL),
+kicks AS (
+    SELECT e.match_id, e.seq, e.frame_id, e.ts, a.x AS start_x, a.y AS start_y,
+        if(outcome IN ('goal', 'wide'), if(e.team = 'A', 1071, 29), r.x) - a.x AS dx,
+        if(outcome IN ('goal', 'wide'), end_y, r.y) - a.y AS dy, sqrt(dx * dx + dy * dy) AS way
+    FROM played e
+    LEFT JOIN spots a USING (match_id, frame_id, player_id)
+    LEFT JOIN spots r ON r.match_id = e.match_id AND r.frame_id = e.frame_id
+        AND r.player_id = receiver_id AND outcome IN ('completed', 'intercepted', 'blocked')
+    WHERE action_type IN ('pass', 'shot')),
+preceded AS (
+    SELECT f.*,
+        (SELECT max(seq) FROM kicks k WHERE k.match_id = f.match_id AND k.frame_id < f.frame_id)
+            AS seq
+    FROM owned f),
+judged AS (
+    SELECT f.match_id, f.frame_id, s.x, s.y, start_x, start_y, dx, dy,
+        (epoch_us(f.ts) - epoch_us(k.ts)) / 1e6 AS flying,
+        if(660 * flying < way, 660 * flying / way, 1) AS share,
+        CASE WHEN owner_id IS NOT NULL THEN 'owned'
+            WHEN flying BETWEEN 0 AND 2 AND way IS NOT NULL AND NOT EXISTS (
+                SELECT 1 FROM owned o WHERE o.match_id = f.match_id AND o.owner_id IS NOT NULL
+                    AND o.frame_id > k.frame_id AND o.frame_id < f.frame_id) THEN 'kicked'
+            ELSE 'unknown' END AS ball_state
+    FROM preceded f LEFT JOIN kicks k USING (match_id, seq)
+    LEFT JOIN spots s
+        ON s.match_id = f.match_id AND s.frame_id = f.frame_id AND s.player_id = owner_id)
+SELECT match_id, frame_id, ball_state,
+    CASE ball_state WHEN 'owned' THEN x WHEN 'kicked' THEN start_x + share * dx END AS ball_x,
+    CASE ball_state WHEN 'owned' THEN y WHEN 'kicked' THEN start_y + share * dy END AS ball_y
+FROM judged
+"""
