@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pitchframe.llm.ordering import by_group_size, with_position
+from pitchframe.sources.workspace import Workspace
+
 TURN, CONTENT, END = "<|turn|>", "<|content|>", "<|end|>"
 PART_FIELDS = {
     "type": "string",
@@ -28,7 +31,6 @@ PART_FIELDS = {
 # Control strings, as patterns for their first character and for the rest: everything that opens
 # with "<|", and the <s>, </s>, [INST] and [/INST] to which common tokenizers give a meaning.
 _CONTROL_STRINGS = (("<", r"\||/?s>"), (r"\[", r"/?INST\]"))
-_LAST_BLOCK = 2**63 - 1
 
 
 def escape(text: Column) -> Column:
@@ -147,21 +149,28 @@ def format_blocks(
     content_col: str = "text",
     flattener: PartFlattener = PartFlattener(),
     trained_roles: Sequence[str] = ("assistant",),
-    turns_per_block: int = 256,
+    turns_per_block: int = 1024,
 ) -> DataFrame:
-    """Like ``format_conversations``, with a row for each ``block`` of so many turn numbers.
+    """Like ``format_conversations``, with a row for each ``block`` of so many turns.
 
     In the order of ``block``, the rows spell the very text of the whole conversation, with its
     attachments numbered throughout. ``origin`` is the byte at which a block begins in that text,
     spans count from there, and ``n_blocks`` is how many the conversation has. No task needs more
-    than one block, so a conversation may be endless unless its rows share their turn numbers.
+    than one block, so a conversation may be endless, however its turns are numbered.
     """
     if turns_per_block < 1:
         raise ValueError("a block must hold at least one turn")
-    block = F.coalesce(F.floor(F.col("turn") / turns_per_block), F.lit(_LAST_BLOCK))
-    typed = _typed(turns, content_col, block)
-    placed = typed.join(_block_origins(typed, flattener), ["conv_id", "example"], "left")
-    placed = placed.fillna({"earlier_attachments": 0, "origin": 0, "n_blocks": 1})
+    typed = _typed(turns, content_col, F.lit(0))
+    alone = {"earlier_attachments": 0, "origin": 0, "n_blocks": 1}
+    with Workspace(turns.sparkSession, "chat") as workspace:
+        short, long = by_group_size(typed, "conv_id", turns_per_block, workspace)
+        placed = short.withColumns({name: F.lit(n).cast("bigint") for name, n in alone.items()})
+        if long is not None:
+            numbered = with_position(long, "conv_id", _turn_order(), workspace)
+            block = F.expr(f"position DIV {turns_per_block}")
+            cut = workspace.keep(numbered.withColumn("example", block).select(*typed.columns))
+            origins = _block_origins(cut, flattener)
+            placed = placed.unionByName(cut.join(origins, ["conv_id", "example"]))
     blocks = _assembled(_segments(placed, flattener), trained_roles, "origin", "n_blocks")
     return blocks.withColumnRenamed("example", "block")
 
@@ -216,8 +225,12 @@ def _typed(turns: DataFrame, content_col: str, example: Column) -> DataFrame:
     )
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("parts")]
+
+
 def _block_origins(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
-    """What lies before each block of the conversations that have several. No text is shuffled."""
+    """What lies before each block, from a running sum over one small row per block."""
     unnumbered = F.concat("opening", _body(F.lit("")), "closing")
     sizes = (
         _flattened(typed, flattener)
@@ -237,7 +250,7 @@ def _block_origins(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
     digits = sum(F.greatest(numbers - (10**power - 1), F.lit(0)) for power in range(18))
     origin = (F.col("earlier_bytes") + digits).alias("origin")
     counted = sizes.withColumns({**earlier, "n_blocks": F.count("*").over(own)})
-    return counted.where("n_blocks > 1").select("conv_id", "example", numbers, origin, "n_blocks")
+    return counted.select("conv_id", "example", numbers, origin, "n_blocks")
 
 
 def _assembled(segments: DataFrame, trained_roles: Sequence[str], *carried: str) -> DataFrame:
@@ -291,7 +304,7 @@ def _body(number: Column) -> Column:
 def _segments(typed: DataFrame, flattener: PartFlattener) -> DataFrame:
     """One row per part: its ``segment`` of the output, with markers, and where its body lies."""
     example = Window.partitionBy("conv_id", "example")
-    order = F.row_number().over(example.orderBy(F.col("turn").asc_nulls_last(), "role", "parts"))
+    order = F.row_number().over(example.orderBy(*_turn_order()))
     so_far = example.orderBy("turn", "index").rowsBetween(Window.unboundedPreceding, 0)
     number = F.col("earlier_attachments") + F.count_if(F.col("kind") != "text").over(so_far)
     body = _body(F.col("number"))

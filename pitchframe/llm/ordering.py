@@ -9,11 +9,14 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.llm.storage import broadcast_if_few
+from pitchframe.session import overridden
 from pitchframe.sources.workspace import Workspace
 
 _RANGES_PER_PARTITION = 8
 _SAMPLES_PER_RANGE = 16
 MOST_RANGES = 1 << 18
+_SORT_SAMPLE_SETTING = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
 
 
 def with_range(rows: DataFrame, key: Column) -> DataFrame:
@@ -58,8 +61,20 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return followed.where(~F.col("visiting")).select("doc_id", "text", "next_text")
 
 
+def by_group_size(
+    rows: DataFrame, group: str, most_rows: int, workspace: Workspace
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows whose non-null ``group`` has at most so many, and the others if there are any."""
+    sizes = rows.groupBy(group).count()
+    large = workspace.keep(sizes.where(F.col("count") > most_rows).select(group))
+    if large.isEmpty():
+        return rows, None
+    large = broadcast_if_few(large)
+    return rows.join(large, group, "left_anti"), rows.join(large, group, "left_semi")
+
+
 def with_position(
-    rows: DataFrame, group: str, order: Sequence[str], workspace: Workspace
+    rows: DataFrame, group: str, order: Sequence[Column | str], workspace: Workspace
 ) -> DataFrame:
     """Add each row's ``position`` in its ``group``, gapless from 0, and the ``group_size``.
 
@@ -71,7 +86,9 @@ def with_position(
     # Storing these numbers keeps a retried task from dealing equal rows out differently.
     ascending = workspace.store(distinct).orderBy(group, *order, "position")
     places = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
-    placed = workspace.store(ascending.withColumns(places))
+    # The sort's sample holds whole keys, which may be texts.
+    with overridden(rows.sparkSession, _SORT_SAMPLE_SETTING, str(_SAMPLES_PER_RANGE)):
+        placed = workspace.store(ascending.withColumns(places))
 
     # A struct is never null, so the rows of a null group are joined like any others.
     placed = placed.withColumn("piece", F.struct(group, "task"))

@@ -22,9 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import batch_function
-from pitchframe.llm.ordering import with_position
+from pitchframe.llm.ordering import by_group_size, with_position
 from pitchframe.llm.role_edits import MUST_GO, OTHER_ROLE, START, STATES, RoleEditor
-from pitchframe.llm.storage import broadcast_if_few
 from pitchframe.sources.workspace import Workspace
 
 FAULTS = ("blank", "duplicate", "truncated")
@@ -54,16 +53,11 @@ def plan_repairs(
     # A struct is never null, so a null id is joined like any other.
     rows = turns.select(F.struct("conv_id").alias("key"), F.col("turn").cast("bigint"), *texts)
     with Workspace(turns.sparkSession, "repair") as workspace:
-        sizes = rows.groupBy("key").count()
-        long = workspace.keep(sizes.where(F.col("count") > section_rows).select("key"))
-        if long.isEmpty():
-            sections = _whole_conversations(rows)
-        else:
-            long = broadcast_if_few(long)
-            cut = _cut_conversations(rows.join(long, "key", "left_semi"), section_rows, workspace)
-            sections = _whole_conversations(rows.join(long, "key", "left_anti")).unionByName(
-                _with_checkpoints(workspace.keep(cut), editor, workspace)
-            )
+        short, long = by_group_size(rows, "key", section_rows, workspace)
+        sections = _whole_conversations(short)
+        if long is not None:
+            cut = workspace.keep(_cut_conversations(long, section_rows, workspace))
+            sections = sections.unionByName(_with_checkpoints(cut, editor, workspace))
     edits = _edits(editor).alias("edits")
     return sections.select("key.conv_id", "section", "whole", "rows", edits)
 

@@ -117,7 +117,7 @@ def test_blocks_spell_the_whole_conversation_with_its_numbers_and_offsets(spark)
     turns = with_clashing(small_table(spark, rows, TYPED_TURNS), "origin", "block", "n_blocks")
     whole = format_conversations(turns, "parts").first()
     blocks = format_blocks(turns, "parts", turns_per_block=7).orderBy("block").collect()
-    assert len(whole.attachments) > 100 and {block.n_blocks for block in blocks} == {24}
+    assert len(whole.attachments) > 100 and {block.n_blocks for block in blocks} == {22}
     assert "".join(block.formatted for block in blocks) == whole.formatted
     for name in ("loss_spans", "attachments"):
         spans = [(span, block.origin) for block in blocks for span in block[name]]
@@ -149,10 +149,11 @@ def test_digests_are_those_of_the_turns_that_went_in(spark, turns_per_block):
 
 def test_no_task_gets_all_turns_of_an_endless_conversation(spark, tmp_path):
     turns = spark.range(30_000, numPartitions=8).selectExpr(
-        "id div 30000 AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text"
+        "1L AS conv_id", "least(id, 20000) AS turn", "'assistant' AS role", "string(turn) AS text"
     )
     uncoalesced = overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", False)
     with uncoalesced, logged_stages(spark, tmp_path) as stages:
         (found,) = conversation_digests(format_blocks(turns)).collect()
-    assert found[1:5] == plain_digests([("assistant", str(turn)) for turn in range(30_000)])
+    texts = (str(min(turn, 20_000)) for turn in range(30_000))
+    assert found[1:5] == plain_digests([("assistant", text) for text in texts])
     assert max(task.shuffled for stage in stages for task in stage) < 10_000
