@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchframe.llm.batches import batch_function, struct_of, whole_text
@@ -245,16 +245,13 @@ def _within_budget(examples: DataFrame, most_postings: int) -> pa.Table:
         return pa.array(TermCounts.of_texts(texts).holds.lengths)
 
     drawn = examples.withColumn("draw", F.xxhash64("doc_id", "text"))
-    postings = batch_function(count_postings, "bigint", filtered_on=True)("text").alias("postings")
-    # These windows see one small row for each of a bounded number of examples.
-    turn = F.row_number().over(Window.partitionBy("toxic").orderBy("draw"))
-    chosen = (
-        drawn.select("draw", "toxic", postings)
-        .where(F.col("postings") <= most_postings / 2)
-        .withColumn("turn", turn)
-        .withColumn("filled", F.sum("postings").over(Window.orderBy("turn", "toxic")))
-        .where(F.col("filled") <= most_postings)
-    )
+    postings = batch_function(count_postings, "bigint")("text").alias("postings")
+    # Three numbers for each of a bounded number of examples.
+    sizes = drawn.select("draw", "toxic", postings).toArrow().sort_by("draw").to_pandas()
+    sizes = sizes[sizes.postings <= most_postings / 2]
+    queue = sizes.assign(turn=sizes.groupby("toxic").cumcount()).sort_values(["turn", "toxic"])
+    draws = queue.draw[queue.postings.cumsum() <= most_postings]
+    chosen = examples.sparkSession.createDataFrame(pa.table({"draw": draws}))
     terms = batch_function(count_terms, TERM_LIST)("text").alias("terms")
     fitting = drawn.join(F.broadcast(chosen), "draw", "left_semi")
     return fitting.select("draw", "doc_id", "toxic", terms).toArrow().sort_by("draw")
