@@ -112,7 +112,7 @@ class BlockMaxIndex:
         return Ragged((blocks * self.block_size + steps)[winners], offsets), found[winners]
 
     def _short_list_scores(self, terms: Ragged, weights: np.ndarray) -> np.ndarray:
-        """By query, block and row. A query at a time keeps its postings in the processor's cache."""
+        """By query, block and row. One query's postings fit into the processor's cache."""
         blocks = len(self.block_lists)
         scores = np.empty((len(terms), blocks * self.block_size))
         for own, query, factors in zip(scores, terms, terms.with_values(weights)):

@@ -174,7 +174,8 @@ def _email(value: str, permutation: Permutation) -> str | None:
         return None
     written, symbols = list(mailbox), [mailbox[place].lower() for place in places]
     alphabets = [_ALPHABET_OF[symbol] for symbol in symbols]
-    for place, new in zip(places, permutation.symbols(symbols, alphabets, f"email {domain.lower()}")):
+    image = permutation.symbols(symbols, alphabets, f"email {domain.lower()}")
+    for place, new in zip(places, image):
         written[place] = new.upper() if mailbox[place].isupper() else new
     return f"{''.join(written)}@{domain}"
 

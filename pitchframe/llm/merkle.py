@@ -194,7 +194,7 @@ def _with_proof(
 
 
 def _partitions(leaves: DataFrame, layout: ManifestLayout) -> DataFrame:
-    """Each partition's subtree: the runs of each level, as ``runs_0`` and so on, and its ``node``."""
+    """Each partition's subtree: its runs level by level, from ``runs_0``, and its top ``node``."""
     in_order = F.sort_array(F.collect_list(F.struct("position", "leaf")))["leaf"]
     grouped = leaves.groupBy("tree", layout.partition_of("position"))
     partitions = grouped.agg(F.max("group_size").alias("group_size"), in_order.alias("nodes"))

@@ -85,7 +85,7 @@ def judge_quality(
     from 0). The verdict is ``base_failed``, the names of all ``failed_rules``, and ``kept``.
 
     A null or empty text has zeros and is too short. A value exactly on a limit passes. A long text
-    is judged whole, and takes a worker up to 250 bytes a word. Repeated rows stay repeated, an
+    is judged whole, and takes a worker 100 to 350 bytes a word. Repeated rows stay repeated, an
     empty table stays empty, and other columns pass through unless a new one replaces them.
     """
     measures = F.col("kept")

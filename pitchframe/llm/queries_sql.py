@@ -45,7 +45,8 @@ windows AS (
         md5(string_agg(word, ' ') OVER ahead) AS phrase
     FROM placed, (VALUES (3), (5), (201)) AS widths(width)
     WINDOW ahead AS (
-        PARTITION BY row_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)),
+        PARTITION BY row_no, width ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)),
 repeated AS (
     SELECT row_no, width, place FROM windows WHERE filled = width
     QUALIFY count(*) OVER (PARTITION BY row_no, width, phrase) > 1),

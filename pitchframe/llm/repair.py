@@ -135,7 +135,8 @@ def _whole_conversations(rows: DataFrame) -> DataFrame:
     """Short conversations as one section each, with one shuffle."""
     alike = Window.partitionBy("key", "role", "text").orderBy("turn")
     together = rows.repartition("key").withColumn("section", F.lit(0).cast("bigint"))
-    bounds = {"whole": F.lit(True), "state": F.lit(START), "after": F.lit(None).cast("array<double>")}
+    nothing = F.lit(None).cast("array<double>")
+    bounds = {"whole": F.lit(True), "state": F.lit(START), "after": nothing}
     return _packed(together, F.row_number().over(alike) > 1).withColumns(bounds)
 
 
@@ -174,8 +175,10 @@ def _with_checkpoints(rows: DataFrame, editor: RoleEditor, workspace: Workspace)
         return sections.select(["key", "section"]).append_column("after", after)
 
     def exit_states(codes: pa.Array, after: pa.Array) -> pa.Array:
-        sections = zip(codes.to_pylist(), after.to_pylist())
-        exits = [[editor.edits(c, state, a)[-1].next_state for state in STATES] for c, a in sections]
+        exits = [
+            [editor.edits(own, state, costs)[-1].next_state for state in STATES]
+            for own, costs in zip(codes.to_pylist(), after.to_pylist())
+        ]
         return pa.array(exits, pa.list_(pa.int32()))
 
     def chain_forwards(sections: pa.Table) -> pa.Table:
@@ -185,7 +188,7 @@ def _with_checkpoints(rows: DataFrame, editor: RoleEditor, workspace: Workspace)
         return sections.drop_columns("exits").append_column("state", pa.array(states, pa.int32()))
 
     section = ["key", "section"]
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, section bigint, after array<double>"
+    schema = f"{_key_field(rows)}, section bigint, after array<double>"
     packed = _packed(rows, F.col("seen"))
     coded = workspace.store(packed.select(*section, "codes"))
     transfer = batch_function(transfer_costs, "array<array<double>>")("codes").alias("transfer")
@@ -196,6 +199,10 @@ def _with_checkpoints(rows: DataFrame, editor: RoleEditor, workspace: Workspace)
     return packed.join(workspace.keep(bounds), section).withColumn("whole", F.lit(False))
 
 
+def _key_field(rows: DataFrame) -> str:
+    return f"key {rows.schema['key'].dataType.simpleString()}"
+
+
 def _edits(editor: RoleEditor) -> Column:
     """Each edit of a section: its ``letter``, the ``row`` it consumes, its ``role`` and price."""
 
@@ -278,5 +285,5 @@ def _streamed_digests(plan: DataFrame) -> DataFrame:
     lines = _transcript().cast("binary").alias("lines")
     sections = plan.select(F.struct("conv_id").alias("key"), "section", lines)
     in_order = sections.where("length(lines) > 0").repartition("key")
-    schema = f"key {sections.schema['key'].dataType.simpleString()}, streamed string"
+    schema = f"{_key_field(sections)}, streamed string"
     return in_order.sortWithinPartitions("key", "section").mapInArrow(digest_sections, schema)

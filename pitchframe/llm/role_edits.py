@@ -1,4 +1,4 @@
-"""The cheapest edits that make a conversation's roles alternate, by checkpointed dynamic programming.
+"""The cheapest edits that make a conversation's roles alternate: a checkpointed dynamic program.
 
 A sound conversation is empty, or an optional system turn and then one or more pairs of a user and
 an assistant turn. Roles are known by their initials, so that is the language ``(s?(ua)+)?``.
@@ -18,7 +18,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
@@ -111,7 +111,8 @@ class RoleEditor:
     def _tight_edits(self, code: str, state: int, before: Costs, after: Costs) -> Iterator[Edit]:
         """Any insertions in front of a row, and then the edit of the row itself."""
         for edit in self._choices[code, state]:
-            if edit.price + (before if edit.letter == "I" else after)[edit.next_state] == before[state]:
+            remaining = before if edit.letter == "I" else after
+            if edit.price + remaining[edit.next_state] == before[state]:
                 yield edit
                 if edit.letter == "I":
                     yield from self._tight_edits(code, edit.next_state, before, after)
@@ -121,7 +122,7 @@ class RoleEditor:
     def _choices(self) -> dict[tuple[str, int], list[Edit]]:
         roles = f"sua{OTHER_ROLE}"
         codes = roles + roles.upper() + MUST_GO + _END
-        return {(code, state): list(self._allowed(code, state)) for code in codes for state in STATES}
+        return {place: list(self._allowed(*place)) for place in product(codes, STATES)}
 
     def _allowed(self, code: str, state: int) -> Iterator[Edit]:
         """The edits that are possible at a row, in ASCII order."""

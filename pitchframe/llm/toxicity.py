@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-Every term of a text has a dimension and counts in the cosine, with ``1 + ln uses`` times its weight.
-That weight is the term's IDF over the whole corpus times an emphasis. Abuse is a few words in a
+Every term of a text has a dimension and counts in the cosine, with ``1 + ln uses`` times its
+weight. That is the term's IDF over the whole corpus times an emphasis. Abuse is a few words in a
 long text, so by IDF alone the nearest neighbours would merely share a topic. The emphasis is 1 for
 an ordinary term and rises with the evidence that toxic examples hold it. It never removes a term.
 

@@ -116,7 +116,8 @@ def true_link_counts(nodes: DataFrame, is_probe: Column, threshold: float) -> Da
             for start in range(0, len(others), _TILE_SIDE):
                 run = slice(start, start + _TILE_SIDE)
                 linked = _cosines(*rows, *(part[run] for part in other_rows)) >= threshold
-                links[first : first + len(ids)] += (linked & (ids[:, None] != other_ids[run])).sum(1)
+                linked &= ids[:, None] != other_ids[run]
+                links[first : first + len(ids)] += linked.sum(axis=1)
         return pa.table({"node": probes["node"], "links": links}).filter(links > 0)
 
     marked = nodes.select("node", "vector", is_probe.alias("probe"))
@@ -162,7 +163,7 @@ def crowded_link_counts(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _tiled(askers: DataFrame, others: DataFrame) -> DataFrame:
-    """Copy nodes into a grid of ``rows`` by ``columns``, so that each asker meets each other once."""
+    """Copy nodes into ``rows`` by ``columns`` tiles, so that each asker meets each other once."""
 
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("node"), count)

@@ -108,10 +108,10 @@ def test_an_endless_conversation_is_cut_into_examples_with_one_shuffle(spark):
 
 
 def test_blocks_spell_the_whole_conversation_with_its_numbers_and_offsets(spark):
-    random = Random(2)
+    random, roles = Random(2), ("user", "assistant")
     kinds = [dict(text="é <s>"), dict(type="image", uri="a.png"), dict(uri="b.pdf", pages=1), None]
     rows = [
-        (1, turn, random.choice(("user", "assistant")), random.choices(kinds, k=random.randrange(5)))
+        (1, turn, random.choice(roles), random.choices(kinds, k=random.randrange(5)))
         for turn in (None, 3, 3, 10**15, *range(-20, 130))
     ]
     turns = with_clashing(small_table(spark, rows, TYPED_TURNS), "origin", "block", "n_blocks")

@@ -5,7 +5,6 @@ from hashlib import sha256
 from itertools import batched, groupby
 
 import pytest
-from pyspark.sql import functions as F
 
 from pitchframe.llm.merkle import Manifest, ManifestLayout, build_manifest, proof_digest
 from pitchframe.session import overridden
@@ -106,7 +105,7 @@ def test_a_saved_manifest_exposes_changed_added_and_lost_records(
     original, lost, *others = odd_records
     changed, added = (*original[:4], ""), (99, "a", None, None, "new")
     records = small_table(spark, [changed, added, *others], SCHEMA)
-    unknown, forged = manifest.verify(records).where("NOT verified").sort(F.desc("doc_id")).collect()
+    forged, unknown = manifest.verify(records).where("NOT verified").sort("doc_id").collect()
     assert tuple(unknown) == (99, None, None, None, None, None, False)
     node = leaf_of(changed)
     for left, right in forged.proof:

@@ -145,8 +145,9 @@ def test_the_job_equals_brute_force(spark, small_dir):
 
 
 def test_the_job_finds_and_audits_the_links_of_a_table_that_has_some(spark, matrix, folder):
-    embeddings(spark, enumerate(matrix[:700].tolist())).write.parquet(f"{folder}/embeddings.parquet")
+    table = embeddings(spark, enumerate(matrix[:700].tolist()))
     expected = by_brute_force(matrix[:700])
-    found = values(queries.embedding_duplicates(spark, folder), *COLUMNS, "audited_recall", by="vec_id")
+    table.write.parquet(f"{folder}/embeddings.parquet")
+    found = queries.embedding_duplicates(spark, folder)
     assert sum(links for _, links, _, _ in expected) > 1000
-    assert found == [(*row, 1.0) for row in expected]
+    assert values(found, *COLUMNS, "audited_recall", by="vec_id") == [(*it, 1) for it in expected]

@@ -72,7 +72,8 @@ def test_the_layout_equals_a_plain_walk_along_the_curve(spark, byte_pairs, libra
     for key, doc_id in sorted((plain_curve_key(library_ids(t)), n) for n, t in enumerate(texts)):
         tokens += [(doc_id, key, token) for token in (*library_ids(texts[doc_id]), 0)]
     pieces = in_order(pack_along_curve(documents(spark, enumerate(texts)), byte_pairs, 64), 64)
-    assert [(p.doc_id, p.curve_key, token) for p in pieces for token in ids_of(p.token_ids)] == tokens
+    found = [(it.doc_id, it.curve_key, token) for it in pieces for token in ids_of(it.token_ids)]
+    assert found == tokens
 
 
 def test_odd_and_repeated_rows_can_be_put_together_again(spark, byte_pairs, library_ids):

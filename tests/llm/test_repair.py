@@ -90,12 +90,12 @@ def summary(edits):
 
 
 def awkward_conversations():
-    random = Random(5)
+    random, endings = Random(5), (".", "! \n", "?", "", ".\xa0")
     roles = ("user", "assistant") * 4 + ("system", "tool", "User", "admin", "", None)
     for conv_id, size in [(None, 9), (-1, 150), *enumerate(random.choices(range(1, 14), k=120))]:
         for _ in range(size):
             turn = random.choice([None, *range(-2, size + 3)])
-            sentence = f"é{random.randrange(2 * size)}{random.choice(['.', '! \n', '?', '', '.\xa0'])}"
+            sentence = f"é{random.randrange(2 * size)}{random.choice(endings)}"
             text = random.choice([sentence] * 20 + list(ODD_TEXTS[:6]))
             yield from [(conv_id, turn, random.choice(roles), text)] * random.choice([1] * 9 + [3])
     yield from [(1000, None, "user", f"{ODD_TEXTS[-1]}."), (1001, None, None, None)]

@@ -1,6 +1,7 @@
 """Shards are even, positions have no gaps, and rebalancing moves little."""
 
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 
@@ -86,7 +87,7 @@ def spark_hash(*fields):
     """What ``xxhash64`` gives for strings and 64-bit integers."""
     hashed = 42
     for field in fields:
-        data = field.encode() if isinstance(field, str) else field.to_bytes(8, "little", signed=True)
+        data = field.encode() if isinstance(field, str) else struct.pack("<q", field)
         hashed = xxhash.xxh64_intdigest(data, hashed)
     return hashed - (hashed >> 63 << 64)
 
@@ -116,8 +117,8 @@ def test_slots_shards_and_positions_equal_a_plain_assignment(spark, folder):
 
     slot_map = SlotMap(spark, folder, slots)
     slot_map.rebalance(measured(docs), shards)
-    columns = ("doc_id", "virtual_slot", "shard", "position")
-    assert spread and values(slot_map.place(measured(docs)), *columns, by="doc_id") == sorted(expected)
+    placed = slot_map.place(measured(docs)).select("doc_id", "virtual_slot", "shard", "position")
+    assert spread and sorted(placed.collect()) == sorted(expected)
 
 
 def test_odd_and_repeated_rows_are_all_placed_and_written(spark, folder):
