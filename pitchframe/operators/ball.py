@@ -83,8 +83,8 @@ def _frames_and_kicks(
         actions.ended("goal", "wide", event=event),
         F.struct(behind_goal.alias("x"), event["end_y"].alias("y")),
     ).when(event["outcome"].isNotNull(), spot_of(event["receiver_id"]))
-    start = spot_of(event["player_id"])
-    kick = F.struct("event.seq", "frame_id", "event.ts", start.alias("start"), target.alias("target"))
+    way = spot_of(event["player_id"]).alias("start"), target.alias("target")
+    kick = F.struct("event.seq", "frame_id", "event.ts", *way)
     return (
         assemble_frames(tracking, ["has_ball"], ["ts"])
         .join(kicks.agg(F.max(details).alias("event")), list(FRAME_KEY), "full")

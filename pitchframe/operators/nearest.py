@@ -92,8 +92,8 @@ def nearest_join(
     with Workspace(queries.sparkSession, "nearest") as workspace:
         # Of the candidates at one point, only the first few can ever be among the nearest.
         twins = F.row_number().over(Window.partitionBy("point").orderBy("candidate"))
-        able = candidates.select("point", "candidate", twins.alias("rank")).where(F.col("rank") <= k)
-        points = workspace.store(able.drop("rank"))
+        ranked = candidates.select("point", "candidate", twins.alias("rank"))
+        points = workspace.store(ranked.where(F.col("rank") <= k).drop("rank"))
         tree = _grow_tree(points, scales)
         home = tree.cells(F.lit(-1.0))[0].alias("cell")
         points = workspace.store(points.select("*", home))

@@ -163,7 +163,8 @@ class BucketedTable:
             touched = self._buckets_of(changes, listing)
             rows = merged(self._read(listing, touched), changes, self.keys, self.precedence)
             rows = rows.withColumn("bucket", self._bucket(listing)).hint("rebalance", "bucket")
-            rows.sortWithinPartitions("bucket", *self.keys).write.parquet(path, partitionBy="bucket")
+            in_order = rows.sortWithinPartitions("bucket", *self.keys)
+            in_order.write.parquet(path, partitionBy="bucket")
             listing.folders.update(dict.fromkeys(touched, path.rpartition("/")[2]))
             files.write_bytes(self.spark, f"{path}/{_LISTING_FILE}", json.dumps(listing).encode())
 

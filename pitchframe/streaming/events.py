@@ -36,10 +36,10 @@ class LiveMatchState(LiveJob):
 
     @property
     def table(self) -> BucketedTable:
-        return self.match_table("state", ["team", BLOCK])
+        return self.match_table("state", ["match_id", "team", BLOCK], placed_by=["match_id", BLOCK])
 
     def absorb(self, events: DataFrame) -> None:
-        """Tally the blocks that ``events`` fall into anew. Adding an event twice changes nothing."""
+        """Tally anew the blocks that ``events`` fall into. A known event changes nothing."""
         table = self.table
         if table.exists():
             touched = events.withColumn(BLOCK, block_of("seq")).select(*table.keys)

@@ -21,8 +21,8 @@ from pitchframe.streaming.feeds import WATERMARK_DELAY, Inbox
 Feeds = Mapping[str, DataFrame]
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-# Matches that are live together tend to have nearby ids, so runs of 256 ids share a bucket.
-_MATCH_RUN_BITS = 8
+# What is live at one time tends to have nearby numbers, so runs of 256 numbers share a bucket.
+_RUN_BITS = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,11 +34,15 @@ class LiveJob(ABC):
     Streaming state is cut into ``state_partitions``, which the first start fixes for the life of
     the checkpoint. The default is ``spark.sql.shuffle.partitions``, whatever executors happen to be
     there. Only a local session in which that is unset gets one partition per core instead.
+
+    A table of match state is cut into ``state_buckets``, which its first batch fixes. Every batch
+    rewrites the buckets that it touches, so choose enough for one to stay small.
     """
 
     spark: SparkSession
     folder: str
     state_partitions: int | None = field(default=None, kw_only=True)
+    state_buckets: int = field(default=4096, kw_only=True)
 
     # The feeds that are read under a watermark, and so must arrive in order of delivery.
     watermarked: ClassVar[tuple[str, ...]] = ()
@@ -103,12 +107,16 @@ class LiveJob(ABC):
         return max((time // timedelta(microseconds=1) for time in reached), default=None)
 
     def match_table(
-        self, name: str, parts: Sequence[str] = (), precedence: Sequence[str] = ()
+        self,
+        name: str,
+        keys: Sequence[str] = ("match_id",),
+        placed_by: Sequence[str] = ("match_id",),
+        precedence: Sequence[str] = (),
     ) -> BucketedTable:
-        """One of the job's tables of state, with a row for each match and value of ``parts``."""
-        place = [F.shiftright("match_id", _MATCH_RUN_BITS), *parts]
-        keys = ["match_id", *parts]
-        return BucketedTable(self.spark, f"{self.folder}/{name}", keys, place, precedence)
+        """One of the job's tables of state, bucketed by runs of the integer keys ``placed_by``."""
+        folder = f"{self.folder}/{name}"
+        place = [F.shiftright(key, _RUN_BITS) for key in placed_by]
+        return BucketedTable(self.spark, folder, keys, place, precedence, self.state_buckets)
 
     def provisional(self, rows: DataFrame) -> DataFrame:
         """Store output that later rows may still change, in place of the last such."""

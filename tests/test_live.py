@@ -180,11 +180,11 @@ def test_a_row_slipped_into_the_past_is_counted_or_refused_but_never_lost(spark,
 
 def test_match_state_keeps_nothing_in_the_stream_and_writes_one_bucket(spark, table, folder, feed):
     job = LiveMatchState(spark, folder, table("match_rules"))
-    history = [dict(match_id=1000 * n, seq=seq) for n in range(5) for seq in (1, 5000, 9000)]
+    history = [dict(match_id=1000 * n, seq=seq) for n in range(5) for seq in (1, 2**22, 2**23)]
     assert feed(job, match_events=history) == 0
-    assert feed(job, match_events=[dict(match_id=3000, seq=5001)]) == 0
+    assert feed(job, match_events=[dict(match_id=3000, seq=2**22 + 1)]) == 0
     written = read_table(spark, job.table.folder)
-    assert values(written, "match_id", "block", by="block") == [(3000, 1)]
+    assert values(written, "match_id", "block", by="block") == [(3000, 2**10)]
     assert versions.current(spark, job.table.folder).number == 1
 
 
@@ -209,7 +209,7 @@ def test_a_restart_with_new_rules_equals_a_fresh_run_even_for_an_idle_match(spar
     assert_same(resumed, state("fresh", whole, target=2))
 
 
-def test_a_restart_advises_an_idle_match_by_the_new_length_and_predictor(spark, table, folder, feed):
+def test_a_restart_advises_an_idle_match_by_the_new_rules_and_model(spark, table, folder, feed):
     carrier = dict(frame_id=60, x=700.0, y=300.0, stamina=50.0, has_ball=True)
     roster, seen = table("roster", [dict(passing_accuracy=80.0)]), set()
     for rows, seconds, seed in [([carrier], 120.0, 1), ([], 900.0, 1), ([], 900.0, 2)]:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchframe.operators import boards, decisions, events, possession, spatial, stamina, timeline
+from pitchframe.operators.ball import ball_track
 from pitchframe.operators.joins import join_summary
+from pitchframe.operators.resampling import resample
 from pitchframe.plans import dataset, matches, models, play, tracking
 from pitchframe.session import overridden
 from pitchframe.sources.ingest import EventStore
@@ -103,8 +105,9 @@ def test_the_join_of_a_hot_key_to_its_summary_is_split(spark, as_if_large):
 
 def test_a_single_endless_match_is_spread_over_all_tasks(spark, table, as_if_large):
     ids = spark.range(4000).select((F.col("id") * 100).alias("id"))
-    player = dict(match_id=1, team="A", player_id=1, receiver_id=2, x=9.0, y=9.0, stamina=50.0)
+    player = dict(match_id=1, team="A", player_id=1, receiver_id=2, x=99.0, y=99.0, stamina=50.0)
     constants = {**player, "has_ball": True, "action_type": "pass", "outcome": "completed"}
+    constants |= {"ts": KICK_OFF, "end_y": 340.0}
     feed = ids.withColumns(
         {name: F.lit(value) for name, value in constants.items()}
         | {"seq": F.col("id"), "frame_id": F.col("id"), "elapsed_s": F.col("id") / 100}
@@ -117,6 +120,8 @@ def test_a_single_endless_match_is_spread_over_all_tasks(spark, table, as_if_lar
         decisions.decision_frames(feed),
         stamina.stamina_curve(feed),
         spatial.nearby_defenders(feed),
+        resample(feed, tick_millis=1000, longest_gap_millis=500),
+        ball_track(feed, feed),
     ):
         tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
         assert len(tasks) == 4000

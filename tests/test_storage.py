@@ -82,7 +82,8 @@ def test_an_upsert_reads_and_writes_only_its_buckets(spark, folder, monkeypatch,
     with logged_stages(spark, tmp_path) as stages:
         state.upsert(change)
     scanned = sum(task.scanned for stage in stages for task in stage)
-    assert 400 < read_table(spark, folder).count() == state.read(near=change).count() <= scanned < 600
+    written = read_table(spark, folder).count()
+    assert 400 < written == state.read(near=change).count() <= scanned < 600
     assert values(state.read(), "id", "value", by="id") == [(n, n == 7) for n in range(4000)]
     assert "Exchange" not in plan_of(state.read())
 
