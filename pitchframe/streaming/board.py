@@ -46,7 +46,8 @@ class LiveBoard(LiveJob):
 
     @property
     def _state(self) -> LiveMatchState:
-        return LiveMatchState(self.spark, self.folder, self.rules, LAST_EVENT_DETAILS)
+        inputs = self.rules, LAST_EVENT_DETAILS
+        return LiveMatchState(self.spark, self.folder, *inputs, state_buckets=self.state_buckets)
 
     @property
     def _owners(self) -> BucketedTable:
@@ -54,9 +55,8 @@ class LiveBoard(LiveJob):
 
     @property
     def _advice(self) -> LiveAdvice:
-        return LiveAdvice(
-            self.spark, self.folder, self.roster, self.rules, self.predictor, self.pitch
-        )
+        inputs = self.roster, self.rules, self.predictor, self.pitch
+        return LiveAdvice(self.spark, self.folder, *inputs, state_buckets=self.state_buckets)
 
     def _absorb_frames(self, frames: DataFrame, _: int) -> None:
         self._advice.absorb(frames)

@@ -42,7 +42,7 @@ class LiveJob(ABC):
     spark: SparkSession
     folder: str
     state_partitions: int | None = field(default=None, kw_only=True)
-    state_buckets: int = field(default=4096, kw_only=True)
+    state_buckets: int = field(default=BucketedTable.buckets, kw_only=True)
 
     # The feeds that are read under a watermark, and so must arrive in order of delivery.
     watermarked: ClassVar[tuple[str, ...]] = ()
