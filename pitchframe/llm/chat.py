@@ -193,7 +193,8 @@ def conversation_digests(blocks: DataFrame) -> DataFrame:
         return F.when(F.col("n_blocks") == 1, F.sha2(text, 256)).otherwise(text)
 
     def digest(pieces: str) -> Column:
-        joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", pieces)))[pieces], "")
+        # Unlike ``array_join``, this allocates its result once instead of doubling a buffer.
+        joined = F.concat_ws("", F.sort_array(F.collect_list(F.struct("block", pieces)))[pieces])
         return F.when(F.max("n_blocks") == 1, joined).otherwise(F.sha2(joined, 256))
 
     formatted = F.col("formatted")
