@@ -25,7 +25,7 @@ from pitchframe.llm.words import character_classes, span_hashes, word_spans
 from pitchframe.operators.joins import join_summary
 
 STEM_BYTES = 5
-TERM_LIST = "array<struct<term: bigint, uses: bigint>>"
+TERM_LIST = "array<struct<term: bigint, uses: int>>"
 
 
 class TermCounts(NamedTuple):
@@ -43,14 +43,19 @@ class TermCounts(NamedTuple):
         used = words.expand(terms.with_values(numbers))
         cells, uses = np.unique(used.row_numbers() << 32 | used.values, return_counts=True)
         offsets = np.searchsorted(cells, np.arange(len(texts) + 1) << 32)
-        return cls(distinct, Ragged(cells & 0xFFFFFFFF, offsets), uses)
+        return cls(distinct, Ragged(cells & 0xFFFFFFFF, offsets), uses.astype(np.int32))
 
     @classmethod
-    def of_lists(cls, column: pa.Array) -> TermCounts:
+    def of_lists(cls, column: pa.ChunkedArray) -> TermCounts:
         """Undo ``to_lists``."""
-        terms, uses = (field.to_numpy() for field in column.flatten().flatten())
+        terms, uses = map(np.asarray, pc.list_flatten(column).flatten())
         numbers, distinct = pd.factorize(terms)
-        return cls(distinct, Ragged(numbers, offsets_of(column.value_lengths().to_numpy())), uses)
+        return cls(distinct, Ragged(numbers, offsets_of(pc.list_value_length(column))), uses)
+
+    def take(self, texts: np.ndarray) -> TermCounts:
+        """The counts of the named texts, in the order named."""
+        places = self.holds.places(texts).values
+        return TermCounts(self.terms, self.holds.take(texts), self.uses[places])
 
     def only(self, wanted: np.ndarray) -> TermCounts:
         """The counts of the terms that are marked as ``wanted``."""
@@ -125,17 +130,21 @@ class TermWeights:
     table: DataFrame
     unseen_weight: Column
 
-    def at_hand(self, needed: np.ndarray, most_common: int) -> WeightsAtHand:
+    def at_hand(self, needed: pd.Index, most_common: int) -> WeightsAtHand:
         """The weights of the ``needed`` terms, and of at most so many of the commonest."""
         magnitude = F.floor(4 * F.log2("holders")).alias("magnitude")
         histogram = self.table.groupBy(magnitude).count().toArrow()
         magnitudes, counts = histogram.sort_by([("magnitude", "descending")]).columns
         too_rare = magnitudes.to_numpy()[np.cumsum(counts.to_numpy()) > most_common].max(initial=-1)
-        listed = self.table.sparkSession.createDataFrame(pa.table({"needed": needed}))
-        marked = self.table.join(F.broadcast(listed), F.col("term") == F.col("needed"), "left")
-        chosen = marked.where((magnitude > int(too_rare)) | F.isnotnull("needed"))
-        terms, weights = chosen.select("term", "weight").toArrow().sort_by("term").columns
-        return WeightsAtHand(pd.Index(terms.to_numpy()), weights.to_numpy())
+
+        @F.arrow_udf("boolean")
+        def is_needed(terms: pa.Array) -> pa.Array:
+            return pa.array(needed.get_indexer(terms.to_numpy()) >= 0)
+
+        chosen = self.table.where((magnitude > int(too_rare)) | is_needed("term"))
+        terms, weights = map(np.asarray, chosen.select("term", "weight").toArrow().columns)
+        order = np.argsort(terms)
+        return WeightsAtHand(pd.Index(terms[order]), weights[order])
 
     def with_whole_norm(self, texts: DataFrame, row_id: str) -> DataFrame:
         """Add ``whole_norm`` to stored rows with the ``norm`` and ``rare`` terms of ``Vectors``."""

@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,23 +77,30 @@ class IndexedExamples:
     weights: WeightsAtHand
     index: BlockMaxIndex
 
-    def search(self, text: Column | str, k: int) -> Column:
-        """A text's ``k`` ``nearest`` examples, with the ``norm`` and ``rare`` terms of its vector.
+    @contextmanager
+    def search(self, texts: DataFrame, k: int) -> Iterator[Column]:
+        """The ``k`` ``nearest`` examples of each ``text``, with its ``norm`` and ``rare`` terms.
 
         No example holds a rare term, so those change no ranking. They lengthen the text's vector,
-        by which the cosines have yet to be divided.
+        by which the cosines have yet to be divided. The column is good for the ``with`` block, at
+        whose end the broadcast index is released.
         """
+        parts = self.ids, self.labels, vars(self.weights), vars(self.index)
+        shared = texts.sparkSession.sparkContext.broadcast(parts)
 
         def search_examples(texts: pa.Array) -> pa.Array:
-            vectors = self.weights.vectors(TermCounts.of_texts(texts))
-            rows, cosines = self.index.nearest(vectors.dimensions, vectors.values, k)
-            ids, labels = self.ids[rows.values], self.labels[rows.values]
-            nearest = rows.with_values(struct_of(doc_id=ids, toxic=labels, cosine=cosines))
-            rare = vectors.rare.to_lists()
-            return struct_of(nearest=nearest.to_lists(), norm=vectors.norms, rare=rare)
+            ids, labels, weights, index = shared.value
+            vectors = WeightsAtHand(**weights).vectors(TermCounts.of_texts(texts))
+            rows, cosines = BlockMaxIndex(**index).nearest(vectors.dimensions, vectors.values, k)
+            found = struct_of(doc_id=ids[rows.values], toxic=labels[rows.values], cosine=cosines)
+            nearest = rows.with_values(found).to_lists()
+            return struct_of(nearest=nearest, norm=vectors.norms, rare=vectors.rare.to_lists())
 
         schema = f"nearest {_EVIDENCE}, norm double, rare {TERM_LIST}"
-        return batch_function(search_examples, schema)(whole_text(text))
+        try:
+            yield batch_function(search_examples, schema)(whole_text("text"))
+        finally:
+            shared.destroy()
 
 
 @dataclass(frozen=True)
@@ -108,9 +118,9 @@ class ToxicityModel:
 
     def evidence(self, texts: DataFrame, k: int, workspace: Workspace) -> DataFrame:
         """For rows of a ``key`` and a ``text``, the key and the ``k`` nearest examples."""
-        found = self.examples.search("text", k).alias("found")
-        numbered = texts.select(F.monotonically_increasing_id().alias("row"), "key", found)
-        searched = workspace.store(numbered.select("row", "key", "found.*"))
+        with self.examples.search(texts, k) as found:
+            rows = texts.withColumns({"row": F.monotonically_increasing_id(), "found": found})
+            searched = workspace.store(rows.select("row", "key", "found.*"))
 
         def with_whole_cosine(example: Column) -> Column:
             cosine = example["cosine"] * F.col("norm") / F.col("whole_norm")
@@ -254,28 +264,27 @@ def _within_budget(examples: DataFrame, most_postings: int) -> pa.Table:
     chosen = examples.sparkSession.createDataFrame(pa.table({"draw": draws}))
     terms = batch_function(count_terms, TERM_LIST)("text").alias("terms")
     fitting = drawn.join(F.broadcast(chosen), "draw", "left_semi")
-    return fitting.select("draw", "doc_id", "toxic", terms).toArrow().sort_by("draw")
+    return fitting.select("draw", "doc_id", "toxic", terms).toArrow()
 
 
 def _indexed(chosen: pa.Table, weights: TermWeights, settings: ToxicitySettings) -> IndexedExamples:
-    chosen = chosen.take(_block_order(chosen))
-    counts = TermCounts.of_lists(chosen["terms"].combine_chunks())
-    at_hand = weights.at_hand(counts.terms, settings.common_terms)
+    ids, labels, draws = (np.array(chosen[name]) for name in ("doc_id", "toxic", "draw"))
+    counts = TermCounts.of_lists(chosen["terms"])
+    # Bounds are tight in blocks of one label, language and length.
+    order = np.lexsort((draws, counts.holds.lengths, _language_marks(counts), labels))
+    counts = counts.take(order)
+    at_hand = weights.at_hand(pd.Index(counts.terms), settings.common_terms)
     vectors = at_hand.vectors(counts)
     index = BlockMaxIndex.build(vectors.dimensions, vectors.values, len(at_hand.terms))
-    return IndexedExamples(chosen["doc_id"].to_numpy(), chosen["toxic"].to_numpy(), at_hand, index)
+    return IndexedExamples(ids[order], labels[order], at_hand, index)
 
 
-def _block_order(chosen: pa.Table) -> np.ndarray:
-    """Bounds are tight in blocks of one label, language and length.
-
-    The common term that a text uses most stands for its language.
-    """
-    _, holds, uses = TermCounts.of_lists(chosen["terms"].combine_chunks())
-    prominence = uses * np.bincount(holds.values)[holds.values]
-    by_text = zip(holds, holds.with_values(prominence))
-    language = [terms[own.argmax()] if len(terms) else -1 for terms, own in by_text]
-    return np.lexsort((holds.lengths, language, chosen["toxic"].to_numpy()))
+def _language_marks(counts: TermCounts) -> list[int]:
+    """The common term that each text uses most, which stands for its language."""
+    terms, holds, uses = counts
+    prominence = holds.with_values(uses * np.bincount(holds.values)[holds.values])
+    leading = (terms[held[own == own.max(initial=0)]] for held, own in zip(holds, prominence))
+    return [max(candidates, default=0) for candidates in leading]
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame, workspace: Workspace) -> ToxicityModel:
