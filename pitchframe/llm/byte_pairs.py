@@ -3,6 +3,9 @@
 The distinct pre-tokens of a batch lie end to end in one array of symbols. In each sweep, every
 pre-token applies its own lowest-ranked pair, all at the same time, and those without a mergeable
 pair retire. The symbols that survive are the tokens.
+
+No token spans two neighbouring bytes that no merge joins. Pre-tokens are cut between such bytes
+first, so that a very long one is not swept whole for every rank that occurs anywhere in it.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ class BytePairModel:
     byte_ids: np.ndarray
     pairs_by_rank: pd.Index
     merged_ids: np.ndarray
+    joinable: np.ndarray
     special_ids: dict[bytes, int]
 
     @classmethod
@@ -53,11 +57,16 @@ class BytePairModel:
             merge.split(" ") if isinstance(merge, str) else merge
             for merge in config["model"]["merges"]
         ]
+        byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
+        joinable = np.zeros((256, 256), bool)
+        for left, right in merges:
+            joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         return cls(
             size,
-            np.array([ids[symbol] for symbol in _byte_symbols()], np.int32),
+            np.array([ids[symbol] for symbol in byte_of], np.int32),
             pd.Index([ids[left] * (size + 1) + ids[right] for left, right in merges]),
             np.array([ids[left + right] for left, right in merges], np.int32),
+            joinable,
             specials,
         )
 
@@ -79,21 +88,30 @@ class BytePairModel:
         specials = pa.array(list(self.special_ids), pa.binary())
         special = pc.index_in(coded.dictionary, specials).fill_null(-1).to_numpy()
         special_ids = np.array(list(self.special_ids.values()), np.int32)
-        merged, order = self._merge(Ragged.of_bytes(coded.dictionary))
-        tokens = Ragged.stack([Ragged(special_ids, np.arange(len(specials) + 1)), *merged])
-        numbers = np.empty(len(order), np.int64)
-        numbers[order] = np.arange(len(order)) + len(specials)
+        merged = self._merge_in_fragments(Ragged.of_bytes(coded.dictionary))
+        tokens = Ragged.stack([Ragged(special_ids, np.arange(len(specials) + 1)), merged])
+        numbers = np.arange(len(merged)) + len(specials)
         numbers = np.where(special < 0, numbers, special)[coded.indices.to_numpy()]
         return Ragged(numbers, np.searchsorted(cuts, utf8.offsets)), tokens
 
-    def _merge(self, pre_tokens: Ragged) -> tuple[list[Ragged], np.ndarray]:
-        """The tokens of the pre-tokens that retire in each sweep, and which pre-tokens they are."""
-        # A symbol outside the vocabulary ends each pre-token, so no pair spans two of them.
+    def _merge_in_fragments(self, pre_tokens: Ragged) -> Ragged:
+        """The tokens of each pre-token, put together from those of its fragments."""
+        data = pre_tokens.values
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = ~self.joinable[data[:-1], data[1:]]
+        cut[pre_tokens.offsets] = True
+        cuts = np.flatnonzero(cut)
+        tokens = self._merge(Ragged(data, cuts))
+        return Ragged(tokens.values, tokens.offsets[np.searchsorted(cuts, pre_tokens.offsets)])
+
+    def _merge(self, fragments: Ragged) -> Ragged:
+        """The symbols of each fragment that survive all sweeps."""
+        # A symbol outside the vocabulary ends each fragment, so no pair spans two of them.
         stop = self.size
-        symbols = np.insert(self.byte_ids[pre_tokens.values], pre_tokens.offsets[1:], stop)
+        symbols = np.insert(self.byte_ids[fragments.values], fragments.offsets[1:], stop)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
-        active = np.arange(len(pre_tokens))
-        retired, order = [], [active[:0]]
+        active = np.arange(len(fragments))
+        retired, order = [Ragged(symbols[:0], offsets_of(active[:0]))], [active[:0]]
         while len(active):
             ends = np.flatnonzero(symbols == stop) + 1
             lengths = np.diff(ends, prepend=0)
@@ -116,7 +134,7 @@ class BytePairModel:
             sites = np.flatnonzero(ranks == _OUTDATED)
             for lefts in (sites - 1, sites):
                 ranks[lefts] = self._ranks(symbols[lefts], symbols[lefts + 1])
-        return retired, np.concatenate(order)
+        return Ragged.stack(retired).take(np.argsort(np.concatenate(order)))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) * (self.size + 1) + right

@@ -20,8 +20,9 @@ def count_tokens(
     null or empty text has 0 bytes and 0 tokens. Repeated rows stay repeated, an empty table stays
     empty, and other columns pass through unless a new one has their name and replaces them.
 
-    A pre-token takes one sweep over its symbols for each rank that occurs in it. Words are cheap,
-    but one run of 400,000 varied letters without a blank takes about twenty seconds.
+    A pre-token is cut wherever no merge joins two neighbouring bytes, and each fragment takes one
+    sweep over its symbols for each rank that occurs in it. Only a long, varied run without any
+    such place is slow: up to twenty seconds for 400,000 letters.
     """
 
     def surviving_symbols(texts: pa.Array) -> pa.Array:

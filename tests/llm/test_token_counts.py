@@ -1,5 +1,8 @@
 """Merging whole batches gives the tokens of the tokenizer's own library."""
 
+from random import Random
+from string import ascii_letters, digits, punctuation
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -28,6 +31,25 @@ def test_ids_equal_the_librarys_whatever_shares_the_batch(byte_pairs, library_id
     assert [ids.tolist() for ids in found] == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("alphabet", [ascii_letters, digits, punctuation, "acgt", "äßéñжя中文"])
+def test_one_long_pre_token_gets_the_librarys_ids(byte_pairs, library_ids, alphabet):
+    text = "".join(Random(0).choices(alphabet, k=20_000))
+    assert byte_pairs.encode(pa.array([text]))[0].tolist() == library_ids(text)
+
+
+def test_a_long_run_of_letters_is_swept_in_short_fragments(byte_pairs, library_ids, monkeypatch):
+    longest, merge = [], BytePairModel._merge
+
+    def recording(model, fragments):
+        longest.append(fragments.lengths.max())
+        return merge(model, fragments)
+
+    monkeypatch.setattr(BytePairModel, "_merge", recording)
+    text = "".join(Random(0).choices(ascii_letters, k=400_000))
+    assert byte_pairs.count(pa.array([text])).tolist() == [len(library_ids(text))]
+    assert max(longest) < 200
+
+
 def test_odd_and_repeated_rows_are_all_counted(spark, byte_pairs, library_ids, monkeypatch):
     monkeypatch.setattr(batches, "PORTION_BYTES", 40)
     rows = [*enumerate(ODD_TEXTS), (3, "x"), (None, "no id")]
