@@ -6,7 +6,7 @@ import hashlib
 import math
 import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -49,6 +49,7 @@ class Shingling:
 
         Any fixed order of shingles gives the same links. This table only has to keep the common
         ones out of prefixes, and counters that are shared by many rare ones do that well enough.
+        Only the counters in use leave a task, in the narrowest type that holds those of a stripe.
         """
         bits = min(max((4 * docs.count()).bit_length(), _FEWEST_COUNTER_BITS), _MOST_COUNTER_BITS)
 
@@ -61,15 +62,17 @@ class Shingling:
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = defaultdict(np.uint64)
-            for batch in batches:
-                for row in batch.to_pylist():
-                    totals[row["stripe"]] += np.frombuffer(row["counters"], np.uint32)
+            for stripe, counts in _stripes_of(batches):
+                totals[stripe] += counts
             yield from _stripe_rows(totals)
 
-        schema = "stripe bigint, counters binary"
+        schema = "stripe bigint, used binary, counts binary"
         partial = docs.select("text").mapInArrow(count, schema)
         stripes = partial.repartition("stripe").mapInArrow(add_up, schema).toArrow()
-        return np.frombuffer(b"".join(stripes.sort_by("stripe")["counters"].to_pylist()), np.uint32)
+        table = np.zeros(1 << bits, np.uint32).reshape(-1, _COUNTERS_PER_STRIPE)
+        for stripe, counts in _stripes_of(stripes.to_batches()):
+            table[stripe] = counts
+        return table.ravel()
 
     def profile(self, text: Column | str, frequencies: np.ndarray) -> Column:
         """A set's ``size``, 128-bit digest, ``prefix`` of rarest shingles and ``parity`` bitmap.
@@ -129,9 +132,23 @@ def _counter_of(shingles: np.ndarray, counters: np.ndarray) -> np.ndarray:
 
 
 def _stripe_rows(stripes: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for stripe, counts in stripes.items():
-        saturated = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
-        yield pa.record_batch({"stripe": [stripe], "counters": [saturated.tobytes()]})
+    """A row for each stripe in use: a bitmap of its ``used`` counters, and their ``counts``."""
+    for stripe, counters in stripes.items():
+        if (used := counters > 0).any():
+            saturated = np.minimum(counters[used], np.iinfo(np.uint32).max)
+            counts = saturated.astype(np.min_scalar_type(saturated.max())).tobytes()
+            bitmap = np.packbits(used).tobytes()
+            yield pa.record_batch({"stripe": [stripe], "used": [bitmap], "counts": [counts]})
+
+
+def _stripes_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Undo ``_stripe_rows``."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            used = np.flatnonzero(np.unpackbits(np.frombuffer(row["used"], np.uint8)).view(bool))
+            counters = np.zeros(_COUNTERS_PER_STRIPE, np.uint32)
+            counters[used] = np.frombuffer(row["counts"], f"u{len(row['counts']) // len(used)}")
+            yield row["stripe"], counters
 
 
 def _parity(shingles: np.ndarray) -> bytes:

@@ -6,11 +6,14 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from pitchframe.llm import jaccard_join, queries, queries_sql
+from pitchframe.llm import jaccard_join, queries, queries_sql, shingle_sets
 from pitchframe.llm.components import connected_components
 from pitchframe.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from pitchframe.llm.words import shingle_hashes
 from pitchframe.sources.inputs import small_table
 from pitchframe.sources.workspace import Workspace
 from tests.comparing import assert_same, run_sql, values
@@ -129,6 +132,25 @@ def test_null_ids_and_wordless_texts_stay_and_a_repeated_row_stays_once(spark):
     assert values(kept, "doc_id", by="doc_id") == [None, 1, 4, 5, 6, 6]
 
 
+def test_the_counters_of_many_tasks_add_up_to_those_of_all_texts(spark):
+    texts = ["again " * 70_000, "often " * 300, "", *(prose(Random(n), 40) for n in range(20))]
+    docs = documents(spark, list(enumerate(texts))).repartition(3)
+    counted = shingle_sets.Shingling(3, Fraction(9, 10)).frequencies(docs)
+    hashes = shingle_hashes(pa.array(texts), 3).values.tolist()
+    expected = Counter((value >> 32) % len(counted) for value in hashes)
+    assert {place: counted[place] for place in np.flatnonzero(counted)} == expected
+
+
+def test_only_counters_in_use_are_sent_and_huge_counts_saturate():
+    stripes = np.zeros((4, shingle_sets._COUNTERS_PER_STRIPE), np.uint64)
+    stripes[1, [0, -1]], stripes[2, 5], stripes[3, 9] = 255, 256, 1 << 40
+    sent = list(shingle_sets._stripe_rows(dict(enumerate(stripes))))
+    assert [len(batch["counts"][0].as_py()) for batch in sent] == [2, 2, 4]
+    numbers, received = zip(*shingle_sets._stripes_of(sent))
+    assert numbers == (1, 2, 3)
+    assert np.array_equal(received, np.minimum(stripes[1:], 2**32 - 1))
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
