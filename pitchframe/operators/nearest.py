@@ -1,9 +1,10 @@
 """An exact nearest-neighbour join between two large tables of points in a few dimensions.
 
-A k-d tree, grown on a sample of bounded size, cuts the candidates into cells. Each query first
-searches its own cell, which tells it how far its answers can be at most. It then visits only the
-other cells that reach into that radius (after Lu et al., "Efficient processing of k nearest
-neighbor joins using MapReduce", 2012). A crowded cell is searched in tiles of bounded size.
+A k-d tree, grown on a sample of bounded size, cuts the candidates into large cells, each outlined
+by the bounding boxes of its parts. A query first searches the nearest cell, which tells it how far
+its answers can be at most. It then visits only the other cells with a box inside that radius, and
+brings back only what lies within it (after Lu et al., "Efficient processing of k nearest neighbor
+joins using MapReduce", 2012). A crowded cell is searched in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -16,17 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchframe.operators.boxes import Boxes, distances
 from pitchframe.sources.workspace import Workspace
 
 # Distances that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
-_CELL_POINTS = 512
-_SAMPLES_PER_CELL = 16
-# This bounds the sample, the tree, and the table of cell sizes that is broadcast.
+_CELL_POINTS = 16_384
+# The tree goes on for this many levels below a cell, to cut it into the parts that outline it.
+_PART_LEVELS = 6
+_SAMPLES_PER_PART = 16
+# This bounds the sample, the tree, the boxes, and the table of cell sizes that is broadcast.
 _DEEPEST_TREE = 17
-_TILE_SIDE = 8192
-_DISTANCES_AT_ONCE = 1 << 16
+_TILE_SIDE = 32_768
+_LEAF_POINTS = 32
 
 
 @dataclass(frozen=True)
@@ -53,28 +57,76 @@ class _Tree:
             waiting |= {2 * node: points[~above], 2 * node + 1: points[above]}
         return cls(depth, axes, cuts, scales)
 
-    def cells(self, radius: Column) -> Column:
-        """The cell of a row's ``point``, followed by all others that come within ``radius``."""
+    def part(self) -> Column:
+        """The leaf, counted from 0, in which a row's ``point`` lies."""
 
-        @F.arrow_udf("array<bigint>")
-        def reach_cells(lists: pa.Array, radii: pa.Array) -> pa.Array:
-            points, radii = _matrix(lists, len(self.scales)), radii.to_numpy()
-            rows, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), points * 0
+        @F.arrow_udf("bigint")
+        def find_part(lists: pa.Array) -> pa.Array:
+            points = _matrix(lists, len(self.scales))
+            rows, nodes = np.arange(len(points)), np.ones(len(points), int)
             for _ in range(self.depth):
-                axes = self.axes[nodes]
-                above, far_gaps = points[rows, axes] > self.cuts[nodes], gaps.copy()
-                with np.errstate(over="ignore"):
-                    to_cut = (points[rows, axes] - self.cuts[nodes]) / self.scales[axes]
-                    far_gaps[np.arange(len(rows)), axes] = to_cut
-                    crosses = np.linalg.norm(far_gaps, axis=1) <= radii[rows]
-                nodes = np.append(2 * nodes + above, (2 * nodes + ~above)[crosses])
-                rows, gaps = np.append(rows, rows[crosses]), np.vstack([gaps, far_gaps[crosses]])
-            order = np.argsort(rows, kind="stable")
-            offsets = np.searchsorted(rows[order], np.arange(len(points) + 1))
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), nodes[order])
-
-        # Spark would otherwise run it once more for every filter that it infers from a join.
-        return reach_cells.asNondeterministic()("point", radius)
+                nodes = 2 * nodes + (points[rows, self.axes[nodes]] > self.cuts[nodes])
+            return pa.array(nodes - (1 << self.depth))
+
+        return find_part("point")
+
+
+@dataclass(frozen=True)
+class _Outline:
+    """Where the candidates lie. Box ``n`` belongs to ``cells[n]``, which is -1 if it spans several.
+
+    The cuts alone would leave the outer cells open, and within reach of every far-off query.
+    """
+
+    boxes: Boxes
+    cells: np.ndarray
+
+    @classmethod
+    def measure(cls, points: DataFrame, tree: _Tree, part_levels: int) -> _Outline:
+        """Enclose all the points of each ``part``."""
+        axes = [F.col("point")[axis] for axis in range(len(tree.scales))]
+        ends = F.array(*map(F.min, axes), *map(F.max, axes)).alias("ends")
+        found = points.groupBy("part").agg(ends).toArrow()
+        corners = np.full((2 * len(axes), 1 << tree.depth), np.nan)
+        corners[:, found["part"].to_numpy()] = _matrix(found["ends"], len(corners)).T
+        cells = np.full(2 << tree.depth, -1)
+        for below in range(part_levels + 1):
+            first = 1 << (tree.depth - part_levels + below)
+            cells[first : 2 * first] = np.arange(first) >> below
+        return cls(Boxes.around(*np.split(corners, 2), tree.scales), cells)
+
+    def nearest_cell(self) -> Column:
+        """The cell with the box that is nearest to a row's ``point``."""
+
+        @F.arrow_udf("bigint")
+        def find_cell(lists: pa.Array) -> pa.Array:
+            points = _by_axis(lists, len(self.boxes.scales))
+            cells, radii = np.zeros(len(lists), int), np.full(len(lists), np.inf)
+            for rows, leaves, gaps in self.boxes.walk(points, radii):
+                cells[rows], radii[rows] = self.cells[leaves], np.nextafter(gaps, -1)
+            return pa.array(cells)
+
+        return find_cell("point")
+
+    def other_cells(self) -> Column:
+        """The cells besides a row's ``cell`` that have a box within ``radius`` of its ``point``."""
+
+        @F.arrow_udf("array<bigint>")
+        def reach_cells(lists: pa.Array, own: pa.Array, radii: pa.Array) -> pa.Array:
+            points, own = _by_axis(lists, len(self.boxes.scales)), own.to_numpy()
+            latest, visits = own.copy(), [np.empty((2, 0), int)]
+
+            def is_new(rows: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+                return (self.cells[boxes] != own[rows]) & (self.cells[boxes] != latest[rows])
+
+            for rows, leaves, _ in self.boxes.walk(points, radii.to_numpy(), is_new):
+                latest[rows] = self.cells[leaves]
+                visits.append(np.vstack([rows, latest[rows]]))
+            rows, cells = np.hstack(visits)
+            return _lists(np.bincount(rows, minlength=len(own)), pa.array(cells[rows.argsort()]))
+
+        # Spark would otherwise run it once more for every filter that it infers.
+        return reach_cells.asNondeterministic()("point", "cell", "radius")
 
 
 def nearest_join(
@@ -94,60 +146,66 @@ def nearest_join(
         twins = F.row_number().over(Window.partitionBy("point").orderBy("candidate"))
         ranked = candidates.select("point", "candidate", twins.alias("rank"))
         points = workspace.store(ranked.where(F.col("rank") <= k).drop("rank"))
-        tree = _grow_tree(points, scales)
-        home = tree.cells(F.lit(-1.0))[0].alias("cell")
-        points = workspace.store(points.select("*", home))
-        queries = workspace.store(queries.select("query_id", "point", home))
-        nearby = workspace.store(_ranked(_search(queries, points, scales, k), k))
+        count = points.count()
+        cell_levels = min((count // _CELL_POINTS).bit_length(), _DEEPEST_TREE)
+        part_levels = min(_PART_LEVELS, _DEEPEST_TREE - cell_levels)
+        tree = _grow_tree(points, count, cell_levels + part_levels, scales)
+        points = workspace.store(points.withColumn("part", tree.part()))
+        outline = _Outline.measure(points, tree, part_levels)
+        points = points.withColumn("cell", F.shiftright("part", part_levels)).drop("part")
 
-        enough = F.when(F.count("*") == k, F.max("distance")).alias("farthest")
-        bounded = queries.join(nearby.groupBy("query_id").agg(enough), "query_id", "left")
-        radius = F.coalesce("farthest", F.lit(np.inf)) * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS
-        visits = bounded.select("*", F.posexplode(tree.cells(radius))).where("pos > 0")
-        visitors = workspace.store(visits.selectExpr("query_id", "point", "col AS cell"))
-        found = nearby.drop("rank").union(_search(visitors, points, scales, k))
-        return workspace.keep(_ranked(found, k).drop("rounded"))
+        start = {"cell": outline.nearest_cell(), "radius": F.lit(np.inf)}
+        queries = workspace.store(queries.select("query_id", "point").withColumns(start))
+        nearby = workspace.store(_search(queries, points, scales, k))
+
+        # The radius from any one tile of the first cell holds all answers.
+        bounded = nearby.where(F.col("column") == 0).drop("column", "neighbours")
+        visitors = workspace.store(bounded.withColumn("cell", F.explode(outline.other_cells())))
+        return workspace.keep(_ranked(nearby.union(_search(visitors, points, scales, k)), k))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return np.asarray(pa.chunked_array(lists).combine_chunks().flatten()).reshape(-1, dimensions)
 
 
-def _grow_tree(points: DataFrame, scales: np.ndarray) -> _Tree:
-    count = points.count()
-    depth = min((count // _CELL_POINTS).bit_length(), _DEEPEST_TREE)
-    share = min(1.0, (_SAMPLES_PER_CELL << depth) / max(count, 1))
+def _by_axis(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    return np.ascontiguousarray(_matrix(lists, dimensions).T)
+
+
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, lengths.cumsum()), pa.int32()), values)
+
+
+def _grow_tree(points: DataFrame, count: int, depth: int, scales: np.ndarray) -> _Tree:
+    share = min(1.0, (_SAMPLES_PER_PART << depth) / max(count, 1))
     sample = points.select("point").sample(share, seed=0).toArrow()["point"]
     return _Tree.grow(_matrix(sample, len(scales)), depth, scales)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("rounded", "candidate"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+    lists = found.select("query_id", "neighbours").where(F.size("neighbours") > 0)
+    pairs = lists.repartition("query_id").select("query_id", F.inline("neighbours"))
+    rounded = F.rint(F.col("distance") * 10.0**TIE_DECIMALS) / 10.0**TIE_DECIMALS
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(rounded, "candidate"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _search(queries: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -> DataFrame:
-    """For each query, the ``k`` nearest in every tile of the points in its ``cell``."""
+    """One row per query and tile of its ``cell``, with the ``k`` nearest within its ``radius``.
+
+    Where there are that many ``neighbours``, the radius has shrunk to the farthest of them.
+    """
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
         offered = offered.take(offered["place"].to_numpy().argsort())
-        here, there = (_matrix(side["point"], len(scales)) for side in (asking, offered))
-        best, distances = [], []
-        for some in np.array_split(here, len(here) * len(there) // _DISTANCES_AT_ONCE + 1):
-            with np.errstate(over="ignore"):
-                steps = ((a[:, None] - b) / scale for a, b, scale in zip(some.T, there.T, scales))
-                lengths = np.sqrt(sum(step * step for step in steps))
-            best.append(_smallest(lengths.round(TIE_DECIMALS), k))
-            distances.append(np.take_along_axis(lengths, best[-1], axis=1))
-        best, distances = np.vstack(best), np.vstack(distances).ravel()
-        return pa.table(
-            {
-                "query_id": np.repeat(asking["query_id"].to_numpy(), best.shape[1]),
-                "candidate": offered["candidate"].take(best.ravel()),
-                "distance": distances,
-                "rounded": distances.round(TIE_DECIMALS),
-            }
-        )
+        here, there = (_by_axis(side["point"], len(scales)) for side in (asking, offered))
+        radii = asking["radius"].to_numpy().copy()
+        places, lengths = _nearest(here, there, radii, scales, k)
+        found = places < len(offered)
+        chosen = offered["candidate"].combine_chunks().take(places[found])
+        neighbours = pa.StructArray.from_arrays([chosen, lengths[found]], ["candidate", "distance"])
+        answered = asking.select(kept).append_column("radius", pa.array(radii))
+        return answered.append_column("neighbours", _lists(found.sum(axis=1), neighbours))
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
@@ -156,21 +214,58 @@ def _search(queries: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -
         placed = rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))
         return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
 
-    tile = ["cell", "row", "column"]
+    tile, kept = ["cell", "row", "column"], ["query_id", "point", "cell", "column"]
     sizes = F.broadcast(blocks(queries, "rows").join(blocks(points, "columns"), "cell"))
     place = F.row_number().over(Window.partitionBy(tile).orderBy("candidate"))
-    asking = tiled(queries, "query_id", "row", "column").select(*tile, "query_id", "point")
+    asking = tiled(queries, "query_id", "row", "column").select(
+        *tile, F.col("query_id").cast("bigint"), "point", "radius"
+    )
     offered = tiled(points, "candidate", "column", "row").withColumn("place", place)
     candidate = points.schema["candidate"].dataType.simpleString()
-    schema = f"query_id bigint, candidate {candidate}, distance double, rounded double"
+    schema = (
+        "query_id bigint, point array<double>, cell bigint, column bigint, radius double, "
+        f"neighbours array<struct<candidate: {candidate}, distance: double>>"
+    )
     return asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(search_tile, schema)
 
 
-def _smallest(values: np.ndarray, k: int) -> np.ndarray:
-    """The columns of the ``k`` smallest values in each row. Ties go to the lower column."""
-    if k >= values.shape[1]:
-        return np.broadcast_to(np.arange(values.shape[1]), values.shape)
-    limit = np.partition(values, k - 1, axis=1)[:, [k - 1]]
-    below, tied = values < limit, values == limit
-    chosen = below | tied & (tied.cumsum(axis=1) <= k - below.sum(axis=1, keepdims=True))
-    return chosen.nonzero()[1].reshape(-1, k)
+def _leaves(points: np.ndarray, scales: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Halve a tile into equal leaves, filled up with NaN: their points' places, and the points."""
+    count = points.shape[1]
+    depth = (count // _LEAF_POINTS).bit_length()
+    filling = -count % (1 << depth) if count else 1
+    points = np.pad(points, [(0, 0), (0, filling)], constant_values=np.nan)
+    places = np.arange(points.shape[1])[None]
+    for _ in range(depth):
+        members = points[:, places]
+        widths = np.fmax.reduce(members, axis=2) - np.fmin.reduce(members, axis=2)
+        along_widest = members[(widths.T / scales).argmax(axis=1), np.arange(len(places))]
+        places = np.take_along_axis(places, along_widest.argsort(), 1).reshape(2 * len(places), -1)
+    return places, points.take(places, axis=1)
+
+
+def _nearest(
+    here: np.ndarray, there: np.ndarray, radii: np.ndarray, scales: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places ``there`` of the ``k`` nearest to each point ``here``, and their distances.
+
+    Ties go to the lower place. ``radii`` shrink on the way, and what is lacking within them gets
+    the place after the last.
+    """
+    lacking, (places, members) = there.shape[1], _leaves(there, scales)
+    boxes = Boxes.around(np.fmin.reduce(members, axis=2), np.fmax.reduce(members, axis=2), scales)
+    best, shortest = np.full((len(radii), k), lacking), np.full((len(radii), k), np.inf)
+    for rows, reached, _ in boxes.walk(here, radii):
+        leaves = reached - boxes.first_leaf
+        lengths = distances(here[:, rows, None], (axis[leaves] for axis in members), scales)
+        within = lengths <= radii[rows, None]
+        gains = within.any(axis=1)
+        rows, within = rows[gains], within[gains]
+        rivals = np.hstack([best[rows], np.where(within, places[leaves[gains]], lacking)])
+        lengths = np.hstack([shortest[rows], np.where(within, lengths[gains], np.inf)])
+        order = np.lexsort((rivals, lengths.round(TIE_DECIMALS)))[:, :k]
+        best[rows], shortest[rows] = (np.take_along_axis(it, order, 1) for it in (rivals, lengths))
+        # A point slightly farther than the last may still be tied with it.
+        reach = shortest[rows, -1] * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS
+        radii[rows] = np.minimum(radii[rows], reach)
+    return best, shortest

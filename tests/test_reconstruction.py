@@ -8,6 +8,7 @@ from pitchframe.operators.ball import ball_track
 from pitchframe.operators.resampling import resample
 from pitchframe.sources.inputs import small_table
 from tests.comparing import plan_of, values
+from tests.event_log import logged_stages
 
 
 def readings(table, *rows, start=0):
@@ -82,3 +83,14 @@ def test_the_nearest_are_those_of_brute_force_despite_ties_and_crowds(spark, mon
         distances = np.linalg.norm((queries[:, None] - points) / scales, axis=2).round(9)
     expected = np.argsort(distances, axis=1, kind="stable")[:, :5]
     assert nearest_of(spark, queries, points, scales, 5) == expected.ravel().tolist()
+
+
+def test_far_off_queries_are_not_sent_to_every_cell(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(nearest, "_CELL_POINTS", 64)
+    random = np.random.default_rng(5)
+    points, queries = random.random((4000, 3)), random.random((2000, 3)) + [2, 0, 0]
+    with logged_stages(spark, tmp_path) as stages:
+        found = nearest_of(spark, queries, points, np.ones(3), 5)
+    distances = np.linalg.norm(queries[:, None] - points, axis=2).round(9)
+    assert found == np.argsort(distances, axis=1, kind="stable")[:, :5].ravel().tolist()
+    assert sum(task.shuffled for tasks in stages for task in tasks) < 25 * len(queries)
