@@ -24,6 +24,7 @@ from pitchframe.sources.dataset_csv import read_dataset
 from pitchframe.sources.inputs import load
 from tests.building import untrained_predictor
 from tests.comparing import assert_same, run_sql
+from tests.event_log import logged_stages
 
 BRIEF = TrainingSettings(epochs=3, shard_rows=2500)
 
@@ -334,3 +335,14 @@ def test_a_baseline_that_has_not_converged_is_reported(spark, small_dir, caplog)
     assert "not converged" not in caplog.text
     pass_models.logistic_baseline(load(spark, small_dir, "situations"), most_passes=2)
     assert "not converged in 2 passes" in caplog.text
+
+
+def test_a_pass_over_hundreds_of_shards_shuffles_nothing(spark, tmp_path):
+    rows = generate_situations(spark.range(3000), 1).withColumn("validates", F.lit(False))
+    rows = rows.withColumn("model", F.explode(F.lit([1, 2])))
+    with shards.sharded(rows, ["situation_id"], 1, 10, 3000, models=2) as packed:
+        packed.packed.count()
+        with logged_stages(spark, tmp_path) as stages:
+            totals = packed.total(lambda shard: np.full(1, 1.0 * shard.model * len(shard.labels)))
+    assert {model: total[0] for model, total in totals.items()} == {1: 3000, 2: 6000}
+    assert sum(task.shuffled for tasks in stages for task in tasks) == 0
