@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,14 +18,17 @@ from pitchframe.operators.boards import (
     scoreboard_panels,
     with_last_commentary,
 )
+from pitchframe.operators.dataset import has_features
 from pitchframe.operators.prediction_log import FIRST_CAPTION
 from pitchframe.operators.tallies import LAST_EVENT_DETAILS, is_finished
 from pitchframe.schemas import FRAME_KEY
+from pitchframe.session import cached
+from pitchframe.sources import versions
 from pitchframe.sources.tables import BucketedTable, covering
 from pitchframe.streaming.events import LiveMatchState
 from pitchframe.streaming.feeds import counted
-from pitchframe.streaming.job import Feeds, LiveJob, each_batch
-from pitchframe.streaming.tracking import LiveAdvice, live_frames
+from pitchframe.streaming.job import Backlog, Feeds, LiveJob
+from pitchframe.streaming.tracking import LiveAdvice, batch_situations, live_frames
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +48,7 @@ class LiveBoard(LiveJob):
     pitch: Pitch = PITCH
 
     watermarked = ("tracking",)
+    takes_any_batch = True
 
     @property
     def _state(self) -> LiveMatchState:
@@ -58,7 +64,34 @@ class LiveBoard(LiveJob):
         inputs = self.roster, self.rules, self.predictor, self.pitch
         return LiveAdvice(self.spark, self.folder, *inputs, state_buckets=self.state_buckets)
 
-    def _absorb_frames(self, frames: DataFrame, _: int) -> None:
+    def _absorb_tracking(self, batch: DataFrame, _: int) -> None:
+        folder = f"{self.folder}/open-frames"
+        backlog = Backlog.of(batch, versions.current(self.spark, folder))
+        with self._not_superseded(backlog.rows) as rows, cached(live_frames(rows)) as frames:
+            if not self._owners.exists() or not frames.isEmpty():
+                self._absorb_frames(frames)
+            with versions.new_version(self.spark, folder) as path:
+                backlog.save(rows, path)
+
+    @contextmanager
+    def _not_superseded(self, tracking: DataFrame) -> Iterator[DataFrame]:
+        """Each match's rows from the last frame on whose carrier has all five features.
+
+        The carrier's own row shows that, and no further row can undo it. Earlier frames can
+        therefore give neither the latest advice nor the last owner, whatever else arrives.
+        """
+        with cached(live_frames(tracking.where("has_ball"))) as carriers:
+            situations = batch_situations(carriers, self.roster, self.rules, self.pitch)
+            usable = situations.where(has_features()).groupBy("match_id")
+            with cached(usable.agg(F.max("frame_id").alias("advised"))) as newest:
+                # Once its size is known, a small table is joined without shuffling the feed.
+                newest.count()
+                matters = F.col("advised").isNull() | (F.col("frame_id") >= F.col("advised"))
+                rows = tracking.join(newest, "match_id", "left").where(matters)
+                with cached(rows.select(*tracking.columns)) as kept:
+                    yield kept
+
+    def _absorb_frames(self, frames: DataFrame) -> None:
         self._advice.absorb(frames)
         tracking = frames.select(*FRAME_KEY, F.inline("players"))
         roster = self.roster.where(covering(tracking, "player_id"))
@@ -67,7 +100,7 @@ class LiveBoard(LiveJob):
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
         return {
             **self._state.writers(feeds),
-            "tracking": each_batch(live_frames(feeds["tracking"]), self._absorb_frames, "update"),
+            "tracking": feeds["tracking"].writeStream.foreachBatch(self._absorb_tracking),
         }
 
     def start(self, feeds: Feeds, **trigger: str | bool) -> list[StreamingQuery]:

@@ -34,6 +34,8 @@ class LiveMatchState(LiveJob):
     rules: DataFrame
     details: Sequence[str] = ()
 
+    takes_any_batch = True
+
     @property
     def table(self) -> BucketedTable:
         return self.match_table("state", ["match_id", "team", BLOCK], placed_by=["match_id", BLOCK])

@@ -311,3 +311,21 @@ def test_a_restarted_live_board_ends_where_the_batch_jobs_do(spark, growing, fol
     for row in advice.collect():
         assert found[row.match_id]["advice_text"] == row.recommended_strategy
     assert_same(live.live_match_board(spark, odd_dir, folder), board)
+
+
+def test_a_board_takes_a_long_feed_in_few_batches_and_completes_its_frames(
+    spark, table, folder, monkeypatch
+):
+    monkeypatch.setattr("pitchframe.streaming.replay._ROWS_PER_CORE", 1)
+    spot = dict(x=700.0, y=300.0)
+    rows = [dict(spot, frame_id=n, stamina=90.0 - n, has_ball=True) for n in range(30)]
+    rows += [dict(spot, frame_id=30, has_ball=True)]
+    rows += [dict(spot, frame_id=n, player_id=2, team="B", delay=99) for n in range(15, 30)]
+    tracking, rules = table("tracking", rows), table("match_rules")
+    roster = table("roster", [dict(passing_accuracy=80.0)])
+    job = LiveBoard(spark, folder, roster, rules, untrained_predictor(), "untrained")
+    replay(job, {"match_events": table("match_events"), "tracking": tracking}, instalments=2)
+    expected = newest_advice(build_situations(tracking, roster, rules), job.predictor)
+    assert_same(LiveAdvice(spark, folder, roster, rules, job.predictor).result(), expected)
+    assert len(list(Path(job.inbox("tracking").folder).iterdir())) == 2
+    assert not Path(folder, "checkpoints/tracking/state").exists()
