@@ -6,7 +6,7 @@ import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,20 +95,6 @@ class LiveJob(ABC):
     def _checkpoint(self, query: str) -> str:
         return f"{self.folder}/checkpoints/{query}"
 
-    def watermark_micros(self, query: str) -> int | None:
-        """A time that a running query's watermark has reached, going by its progress reports.
-
-        There is none during the first batch after a start.
-        """
-        (running,) = (it for it in self.spark.streams.active if it.name == self._checkpoint(query))
-        reported = progress["eventTime"] if (progress := running.lastProgress) else {}
-        reached = (
-            datetime.fromisoformat(reported[name]) - lag - datetime.fromtimestamp(0, UTC)
-            for name, lag in (("watermark", timedelta()), ("max", WATERMARK_DELAY))
-            if name in reported
-        )
-        return max((time // timedelta(microseconds=1) for time in reached), default=None)
-
     def match_table(
         self,
         name: str,
@@ -236,12 +222,7 @@ class TimedTable:
         return last_day.agg(F.max("micros")).first()[0]
 
 
-def each_batch(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    mode: str = "append",
-    even_if_empty: bool = False,
-) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that computes each batch once and gives it to ``handle``, which must be repeatable.
 
     Empty batches are normally skipped, but the first always lets ``handle`` create its tables.
@@ -249,10 +230,10 @@ def each_batch(
 
     def handle_cached(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            if rows.count() or batch_id == 0 or even_if_empty:
+            if rows.count() or batch_id == 0:
                 # Stateful queries switch adaptive execution off. The count has committed their
                 # state, and what follows is batch work whose skewed joins need splitting.
                 with overridden(rows.sparkSession, "spark.sql.adaptive.enabled", True):
                     handle(rows, batch_id)
 
-    return stream.writeStream.outputMode(mode).foreachBatch(handle_cached)
+    return stream.writeStream.foreachBatch(handle_cached)

@@ -20,28 +20,33 @@ from pitchframe.schemas import TRACKING_KEY
 from pitchframe.session import cached
 from pitchframe.sources import files, versions
 from pitchframe.streaming.feeds import counted, each_once
-from pitchframe.streaming.job import Feeds, LiveJob, TimedTable, each_batch, later_than
-
-_QUERY = "spells"
+from pitchframe.streaming.job import Backlog, Feeds, LiveJob, TimedTable, later_than
 
 
 @dataclass(frozen=True, eq=False)
 class SpellJob(LiveJob):
     """Writes each spell of rows at most ``gap`` apart, once it can no longer change.
 
-    The stream only makes rows final, keyed by frame. Each batch of them is then joined to the
-    spells left open by the batch before, block by block, so even a backlog of one player in one
-    endless match is spread over the cluster. Nothing stays open for idle matches.
+    Rows wait in a ``Backlog`` until they are final. Each batch joins those to the spells left open
+    by the batch before, block by block, so even a long recording of one player in one endless
+    match is spread over the cluster. Nothing stays open for idle matches.
     """
 
     gap: timedelta
 
     watermarked = ("tracking",)
+    takes_any_batch = True
 
     # The output's columns, those that name a sequence, and those whose change also ends a spell.
     schema: ClassVar[str]
     sequence: ClassVar[tuple[str, ...]]
     constant: ClassVar[tuple[str, ...]] = ()
+    # What is read of the feed besides the key and the times.
+    measured: ClassVar[tuple[str, ...]]
+
+    def wanted(self) -> Column:
+        """Whether a row of the feed can bear on a spell."""
+        return F.lit(True)
 
     @abstractmethod
     def moments(self, tracking: DataFrame) -> DataFrame:
@@ -93,31 +98,24 @@ class SpellJob(LiveJob):
     def _gap_micros(self) -> int:
         return self.gap // timedelta(microseconds=1)
 
-    def _absorb(self, moments: DataFrame, batch_id: int) -> None:
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         carried = versions.current(self.spark, self.open_spells)
         # The open spells are written last, so a batch that left them has been absorbed in full.
         if carried and files.exists(self.spark, f"{carried.path}/_batch-{batch_id}"):
             return
-        ended_at = F.timestamp_micros("last_micros")
-        with cached(self.spells(moments, carried)) as spells:
-            is_over = F.col("last_micros") + self._gap_micros <= self._seen_up_to(spells)
-            self.table.merge(spells.where(is_over).withColumn("ts", ended_at))
+        ended_at, backlog = F.timestamp_micros("last_micros"), Backlog.of(batch, carried)
+        gap_ends_at = F.timestamp_micros(F.col("last_micros") + self._gap_micros)
+        is_open = later_than(gap_ends_at, backlog.watermark)
+        with cached(self.spells(self.moments(backlog.final()), carried)) as spells:
+            self.table.merge(spells.where(~is_open).withColumn("ts", ended_at))
             with versions.new_version(self.spark, self.open_spells) as path:
-                spells.where(~is_over).write.parquet(path)
+                spells.where(is_open).write.parquet(path)
+                backlog.save(backlog.rows.where(self.wanted()), path)
                 files.write_bytes(self.spark, f"{path}/_batch-{batch_id}", b"")
 
-    def _seen_up_to(self, spells: DataFrame) -> int:
-        """A time up to which all rows have been released, by this batch or an earlier one."""
-        if (watermark := self.watermark_micros(_QUERY)) is not None:
-            return watermark
-        # Rows are released in order of time, and a written spell shows that its gap has passed.
-        released, written = spells.agg(F.max("last_micros")).first()[0], self.table.last_micros()
-        known = [released, None if written is None else written + self._gap_micros]
-        return max((micros for micros in known if micros is not None), default=0)
-
     def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
-        moments = self.moments(feeds["tracking"])
-        return {_QUERY: each_batch(moments, self._absorb, even_if_empty=True)}
+        rows = feeds["tracking"].select(*TRACKING_KEY, "ts", "received_at", *self.measured)
+        return {"spells": rows.writeStream.foreachBatch(self._absorb)}
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -143,6 +141,7 @@ class LivePossession(SpellJob):
     )
     sequence = ("match_id",)
     constant = ("owner_id", "team")
+    measured = ("team", "has_ball")
 
     def moments(self, tracking: DataFrame) -> DataFrame:
         owners = frame_owners(counted(tracking), clock="ts")
@@ -163,9 +162,13 @@ class LowStaminaAlerts(SpellJob):
         "readings bigint, min_stamina double"
     )
     sequence = ("match_id", "player_id")
+    measured = ("stamina",)
+
+    def wanted(self) -> Column:
+        return is_exhausted(F.col("stamina"))
 
     def moments(self, tracking: DataFrame) -> DataFrame:
-        low = counted(tracking, is_exhausted(F.col("stamina")))
+        low = counted(tracking, self.wanted())
         figures = {"readings": F.lit(1).cast("bigint"), "min_stamina": F.col("stamina")}
         return each_once(low, *TRACKING_KEY, "stamina").withColumns(figures)
 

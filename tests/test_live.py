@@ -329,3 +329,16 @@ def test_a_board_takes_a_long_feed_in_few_batches_and_completes_its_frames(
     assert_same(LiveAdvice(spark, folder, roster, rules, job.predictor).result(), expected)
     assert len(list(Path(job.inbox("tracking").folder).iterdir())) == 2
     assert not Path(folder, "checkpoints/tracking/state").exists()
+
+
+def test_alerts_take_a_long_feed_in_few_batches_and_hold_only_recent_low_readings(
+    spark, table, folder, monkeypatch
+):
+    monkeypatch.setattr("pitchframe.streaming.replay._ROWS_PER_CORE", 60)
+    rows = [dict(frame_id=n, player_id=it, stamina=it) for n in range(1000) for it in (9, 90)]
+    job = LowStaminaAlerts(spark, folder)
+    alerts = replay(job, {"tracking": table("tracking", rows)}, instalments=2)
+    assert values(alerts, "player_id", "readings", by="first_frame_id") == [(9, 1000)]
+    assert len(list(Path(job.inbox("tracking").folder).iterdir())) == 2
+    held = spark.read.parquet(f"{versions.current_path(spark, job.open_spells)}/_backlog/rows")
+    assert values(held, "frame_id", by="frame_id") == list(range(399, 1000))
