@@ -18,6 +18,8 @@ JOB_DEFAULTS = {
     # Feeds compress to a few bytes a row, so even a megabyte is worth sharing between cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "512k",
+    # A task that groups what it reads holds all of it, and 128 MB are over 15 million feed rows.
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 # On a cluster, streaming state is kept on disk so that it may outgrow the heap.

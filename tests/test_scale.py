@@ -2,6 +2,8 @@
 
 import re
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from pitchframe.operators import boards, decisions, events, possession, spatial,
 from pitchframe.operators.ball import ball_track
 from pitchframe.operators.joins import join_summary
 from pitchframe.operators.resampling import resample
-from pitchframe.plans import dataset, matches, models, play, tracking
+from pitchframe.plans import dataset, intake, matches, models, play, tracking
 from pitchframe.session import overridden
 from pitchframe.sources.ingest import EventStore
 from pitchframe.streaming.spells import LowStaminaAlerts
-from tests.building import KICK_OFF
+from tests.building import KICK_OFF, arrow_table
 from tests.comparing import plan_of
 from tests.event_log import logged_stages
 
@@ -158,3 +160,34 @@ def test_no_stage_gathers_the_null_receivers_or_one_players_readings(
     shuffled = [[task.shuffled for task in tasks] for tasks in stages]
     large = [counts for counts in shuffled if sum(counts) >= size / 2]
     assert len(large) > 8 and all(max(counts) < sum(counts) / 4 for counts in large)
+
+
+@pytest.fixture
+def as_if_on_one_core(spark):
+    """Size the tasks as for tables so large that no core is ever short of work."""
+    with (
+        overridden(spark, "spark.sql.files.minPartitionNum", "1"),
+        overridden(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", False),
+    ):
+        yield
+
+
+@pytest.fixture
+def largest_share_read(spark, as_if_on_one_core, tmp_path):
+    """The largest share of a tracking file of about 40 MB that any one task of a job reads."""
+    size, row = 500_000, arrow_table("tracking", [dict(x=99.0, y=99.0, stamina=50.0)])
+    rows = row.take(np.zeros(size, int)).drop_columns("frame_id")
+    rows = rows.append_column("frame_id", [np.arange(size)])
+    plain = dict(compression="none", use_dictionary=False, row_group_size=10_000)
+    pq.write_table(rows, tmp_path / "tracking.parquet", **plain)
+
+    def run(job):
+        with logged_stages(spark, tmp_path) as stages:
+            job(spark, str(tmp_path))
+        return max(task.scanned for tasks in stages for task in tasks) / size
+
+    return run
+
+
+def test_a_loading_task_holds_a_bounded_part_of_the_feed(largest_share_read):
+    assert 0 < largest_share_read(intake.ingest_tracking) < 0.6
