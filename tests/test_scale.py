@@ -191,3 +191,7 @@ def largest_share_read(spark, as_if_on_one_core, tmp_path):
 
 def test_a_loading_task_holds_a_bounded_part_of_the_feed(largest_share_read):
     assert 0 < largest_share_read(intake.ingest_tracking) < 0.6
+
+
+def test_a_task_sorts_a_bounded_part_of_the_feed_for_its_keepers(largest_share_read):
+    assert 0 < largest_share_read(lambda *given: tracking.acting_keeper(*given).toArrow()) < 0.6
