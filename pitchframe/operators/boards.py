@@ -185,8 +185,11 @@ def last_owners(tracking: DataFrame, roster: DataFrame) -> DataFrame:
         shirt=or_unknown(F.col("shirt_number")),
         role=or_unknown(F.col("role_name")),
     )
+    # A maximum of structs sorts its input, so a numeric one first leaves two rows per player.
     return (
-        tracking.groupBy("match_id")
+        tracking.groupBy("match_id", "player_id", "team", "has_ball")
+        .agg(F.max("frame_id").alias("frame_id"))
+        .groupBy("match_id")
         .agg(F.max(rank).alias("last"))
         .select("match_id", "last.frame_id", "last.has_ball", "last.player_id", "last.team")
         .join(roster.select("player_id", "shirt_number", "role_name"), "player_id", "left")

@@ -195,3 +195,9 @@ def test_a_loading_task_holds_a_bounded_part_of_the_feed(largest_share_read):
 
 def test_a_task_sorts_a_bounded_part_of_the_feed_for_its_keepers(largest_share_read):
     assert 0 < largest_share_read(lambda *given: tracking.acting_keeper(*given).toArrow()) < 0.6
+
+
+def test_the_last_owners_are_found_without_sorting_the_feed(table):
+    plan = plan_of(boards.last_owners(table("tracking", [{}]), table("roster", [{}])))
+    first_step = plan.partition("LocalTableScan")[0].splitlines()[-2]
+    assert "HashAggregate" in first_step and "partial_max(frame_id" in first_step
