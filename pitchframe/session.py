@@ -20,6 +20,8 @@ JOB_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A task that groups what it reads holds all of it, and 128 MB are over 15 million feed rows.
     "spark.sql.files.maxPartitionBytes": "16m",
+    # Shuffled feed rows likewise take about eight times their size once they are grouped.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 # On a cluster, streaming state is kept on disk so that it may outgrow the heap.

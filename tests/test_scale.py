@@ -201,3 +201,12 @@ def test_the_last_owners_are_found_without_sorting_the_feed(table):
     plan = plan_of(boards.last_owners(table("tracking", [{}]), table("roster", [{}])))
     first_step = plan.partition("LocalTableScan")[0].splitlines()[-2]
     assert "HashAggregate" in first_step and "partial_max(frame_id" in first_step
+
+
+def test_a_task_gets_a_bounded_part_of_the_distinct_readings(spark, as_if_on_one_core, tmp_path):
+    size = 1_500_000
+    ids = {name: F.xxhash64("id", F.lit(name)) for name in ("match_id", "frame_id")}
+    feed = spark.range(size).withColumns(ids | {"player_id": F.lit(1), "stamina": F.rand(1)})
+    with logged_stages(spark, tmp_path) as stages:
+        assert [row.readings for row in stamina.stamina_quantiles(feed).collect()] == [size]
+    assert max(task.shuffled for tasks in stages for task in tasks) < 0.6 * size
