@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ INTERCEPTION_SHARE = 0.55
 # The interception point is computed, so equal distances to it can differ by rounding.
 _TIE_TOLERANCE = 1e-9
 
+_KEEPER_KEY = (*FRAME_KEY, "team")
+
 
 def nearby_defenders(tracking: DataFrame, pitch: Pitch = PITCH) -> DataFrame:
     """For every player and frame, the number of opponents within the press radius."""
@@ -86,17 +90,44 @@ def likely_interceptor(
     )
 
 
-def acting_keeper(tracking: DataFrame, pitch: Pitch = PITCH) -> DataFrame:
-    """For every frame and team, the player most in line with the goal, whatever their role."""
-    candidate = F.struct(
+def _best_of_each_batch(candidates: DataFrame) -> DataFrame:
+    """Thin out the candidates for keeper to the best per frame and team in every Arrow batch."""
+    names = [*candidates.columns, "row"]
+
+    @F.arrow_udf("boolean")
+    def is_best(*columns: pa.Array) -> pa.Array:
+        rows = np.arange(len(columns[0]))
+        batch = pa.table([*columns, rows], names=names)
+        # It takes two stable sorts to rank as Spark does, with nulls first but NaN last.
+        ranked = batch.sort_by("keeper_id", null_placement="at_start").sort_by("centre_offset")
+        best = ranked.group_by(_KEEPER_KEY, use_threads=False).aggregate([("row", "first")])
+        return pa.array(np.isin(rows, best["row_first"]))
+
+    # The verdict depends on the other rows, so Spark must not move it before a join or a filter.
+    return candidates.where(is_best.asNondeterministic()(*candidates.columns))
+
+
+def acting_keeper(
+    tracking: DataFrame, pitch: Pitch = PITCH, partitions: int | None = None
+) -> DataFrame:
+    """For every frame and team, the player most in line with the goal, whatever their role.
+
+    A reading task sorts one batch at a time, however much it reads. The best candidates of all
+    batches then meet in ``partitions`` tasks, or by default in the session's shuffle partitions.
+    """
+    candidates = tracking.where(F.col("y").isNotNull()).select(
+        *_KEEPER_KEY,
         pitch.centre_offset(F.col("y")).alias("centre_offset"),
         F.col("player_id").alias("keeper_id"),
     )
+    layout = (partitions, *_KEEPER_KEY) if partitions else _KEEPER_KEY
+    # The minimum of a struct makes a task sort all its rows, so it has to follow the shuffle.
     return (
-        tracking.where(F.col("y").isNotNull())
-        .groupBy(*FRAME_KEY, "team")
-        .agg(F.min(candidate).alias("keeper"))
-        .select(*FRAME_KEY, "team", "keeper.keeper_id", "keeper.centre_offset")
+        _best_of_each_batch(candidates)
+        .repartition(*layout)
+        .groupBy(*_KEEPER_KEY)
+        .agg(F.min(F.struct("centre_offset", "keeper_id")).alias("keeper"))
+        .select(*_KEEPER_KEY, "keeper.keeper_id", "keeper.centre_offset")
     )
 
 

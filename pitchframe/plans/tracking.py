@@ -19,6 +19,9 @@ from pitchframe.session import output_folder
 from pitchframe.sources.inputs import load, load_all
 from pitchframe.sources.tables import replace_table
 
+# If the rows of a frame lie far apart, all of them reach the tasks that pick the keepers.
+_ROWS_PER_KEEPER_TASK = 4_000_000
+
 
 def nearby_defenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of pressing opponents for every player in every frame."""
@@ -42,7 +45,10 @@ def likely_interceptor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acting_keeper(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's acting goalkeeper in every frame."""
-    return spatial.acting_keeper(load(spark, data_dir, "tracking"))
+    tracking = load(spark, data_dir, "tracking")
+    needed = tracking.count() // _ROWS_PER_KEEPER_TASK + 1
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    return spatial.acting_keeper(tracking, partitions=partitions)
 
 
 def position_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,6 +197,29 @@ def test_a_task_sorts_a_bounded_part_of_the_feed_for_its_keepers(largest_share_r
     assert 0 < largest_share_read(lambda *given: tracking.acting_keeper(*given).toArrow()) < 0.6
 
 
+def test_keepers_are_picked_without_a_sort_before_the_shuffle(table):
+    plan = plan_of(spatial.acting_keeper(table("tracking", [dict(y=99.0)] * 2)))
+    _, shuffle, reading = plan.partition("Exchange")
+    assert shuffle and "Sort" not in reading and "Aggregate" not in reading
+
+
+def test_a_longer_feed_gets_more_tasks_for_its_keepers(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tracking, "_ROWS_PER_KEEPER_TASK", 200, raising=False)
+    feed = table("tracking", [dict(frame_id=frame, y=99.0) for frame in range(6000)])
+    feed.write.parquet(str(tmp_path / "tracking.parquet"))
+    with logged_stages(spark, tmp_path) as stages:
+        assert len(tracking.acting_keeper(spark, str(tmp_path)).toArrow()) == 6000
+    assert 0 < max(task.shuffled for tasks in stages for task in tasks) < 300
+
+
+def test_copies_of_a_keeper_fall_away_before_the_shuffle(spark, table, tmp_path):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(50_000)))
+    feed = table("tracking", [dict(player_id=7, y=99.0)]).withColumn("copy", copies)
+    with logged_stages(spark, tmp_path) as stages:
+        assert [row.keeper_id for row in spatial.acting_keeper(feed).collect()] == [7]
+    assert max(task.shuffled for tasks in stages for task in tasks) < 10
+
+
 def test_the_last_owners_are_found_without_sorting_the_feed(table):
     plan = plan_of(boards.last_owners(table("tracking", [{}]), table("roster", [{}])))
     first_step = plan.partition("LocalTableScan")[0].splitlines()[-2]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchframe.functions.geometry import Pitch
 from pitchframe.operators import decisions, possession, prediction_log, spatial, stamina
+from pitchframe.session import overridden
 from tests.comparing import values
 
 
@@ -46,6 +47,33 @@ def test_ties_go_by_roster_order(crowded):
     assert values(spatial.acting_keeper(crowded), "keeper_id", by="team") == [1, 6]
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 1000])
+def test_the_keeper_does_not_depend_on_how_rows_are_batched(spark, table, batch_rows):
+    frames = [
+        [(5, 350.0), (9, None), (4, 330.0), (3, 329.0), (4, 330.0)],
+        [(1, float("nan")), (2, float("inf")), (3, 900.0)],
+        [(1, 341.0), (None, 339.0)],
+        [(None, 300.0), (2**62 + 1, 340.0), (2**62 + 2, 340.0)],
+        [(1, None)],
+    ]
+    rows = [
+        dict(frame_id=frame, team=team, player_id=player, y=y)
+        for frame, places in enumerate(frames)
+        for player, y in places
+        for team in ("A", None)
+    ]
+    with overridden(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows)):
+        keepers = spatial.acting_keeper(table("tracking", rows).coalesce(1))
+        found = values(keepers, "keeper_id", "centre_offset", by=["team", "frame_id"])
+    assert found == [(4, 10.0), (3, 560.0), (None, 1.0), (2**62 + 1, 0.0)] * 2
+
+
+def test_players_whom_a_join_leaves_out_do_not_displace_the_keeper(crowded, table):
+    chosen = table("roster", [dict(player_id=player) for player in (0, 2, 5, 9)])
+    keepers = spatial.acting_keeper(crowded.coalesce(1).join(chosen, "player_id", "left_semi"))
+    assert values(keepers, "keeper_id", by="team") == [2, 9]
+
+
 def test_each_forward_option_has_its_own_interceptor(crowded):
     found = spatial.likely_interceptor(crowded)
     assert values(found, "receiver_id", "interceptor_id", by="receiver_id") == [(2, 7), (3, 8)]
