@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchframe.functions import actions
 from pitchframe.functions.numeric import one_if
-from pitchframe.ml.evaluation import confusion_counts, confusion_rates, named
+from pitchframe.ml.evaluation import CONFUSION, confusion_counts, confusion_rates, named
 from pitchframe.operators.running import BLOCK, MEMBERS, block_of
 from pitchframe.operators.tallies import event_blocks, match_totals, tally_blocks, team_states
 from pitchframe.schemas import EVENT_KEY, FRAME_KEY
+from pitchframe.session import overridden
+from pitchframe.sources import files, versions
 from pitchframe.sources.tables import BucketedTable
-from pitchframe.streaming.feeds import counted, each_once
-from pitchframe.streaming.job import Feeds, LiveJob, WindowedJob, each_batch
+from pitchframe.streaming.feeds import WATERMARK_DELAY, counted, each_once
+from pitchframe.streaming.job import Feeds, LiveJob, TimedTable, WindowedJob, each_batch, later_than
+
+_COUNTS = ", ".join(f"{name} bigint" for name in CONFUSION)
+_HOURS = f"hour_start timestamp, {_COUNTS}, pass_accuracy double"
+
+_HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+_PARTITION_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,7 +101,11 @@ class PassAccuracy(WindowedJob):
     """Appends an hourly confusion matrix of the shown pass probabilities against pass outcomes.
 
     A prediction and a pass pair up if they share a frame and lie within ``tolerance`` of each
-    other, which also bounds how long either waits in state.
+    other, which also bounds how long either waits.
+
+    A join of two streams would put every row into streaming state, only to take nearly all of them
+    out again. Here each batch is joined as plain tables. It leaves the next one its hourly counts
+    and the last minutes of rows, to which a copy or a partner may still come.
     """
 
     tolerance: timedelta = timedelta(minutes=1)
@@ -104,23 +117,97 @@ class PassAccuracy(WindowedJob):
     def lookback(self) -> timedelta:
         return self.tolerance
 
+    @property
+    def table(self) -> TimedTable:
+        return TimedTable(self.spark, f"{self.folder}/hours", _HOURS, ["hour_start"])
+
+    @property
+    def carried(self) -> str:
+        """The folder of what a batch leaves for the next, with one version per batch."""
+        return f"{self.folder}/carried"
+
     def rows(self, feeds: Feeds) -> DataFrame:
         probability = F.col("pass_success_probability")
         predictions = counted(feeds["prediction_log"], probability.isNotNull())
         shown = each_once(predictions, *FRAME_KEY, probability)
         resolved = counted(feeds["match_events"], actions.is_resolved_pass())
         passes = each_once(resolved, *EVENT_KEY, "frame_id", "outcome")
-        slack = F.lit(self.tolerance)
-        belong_together = [
-            *(passes[name] == shown[name] for name in FRAME_KEY),
-            shown["ts"].between(passes["ts"] - slack, passes["ts"] + slack),
-        ]
-        counts = confusion_counts(probability, one_if(actions.is_completed()))
-        figures = {**counts, "pass_accuracy": confusion_rates(counts)["pass_accuracy"]}
+        ts, slack = F.col("ts"), F.lit(self.tolerance)
+        figures = _with_accuracy(confusion_counts(probability, one_if(actions.is_completed())))
         return (
-            passes.join(shown, belong_together)
-            .select(passes["ts"], "outcome", probability)
+            passes.join(shown.withColumnRenamed("ts", "shown_at"), list(FRAME_KEY))
+            .where(F.col("shown_at").between(ts - slack, ts + slack))
             .groupBy(F.window("ts", "1 hour"))
             .agg(*named(figures))
             .select(F.col("window.start").alias("hour_start"), *figures)
         )
+
+    def writers(self, feeds: Feeds) -> dict[str, DataStreamWriter]:
+        def marked(feed: str, *columns: str) -> DataFrame:
+            needed = feeds[feed].select(*FRAME_KEY, "ts", "received_at", *columns)
+            return needed.withColumn("feed", F.lit(feed))
+
+        predictions = marked("prediction_log", "pass_success_probability")
+        events = marked("match_events", "seq", "outcome")
+        both = predictions.unionByName(events, allowMissingColumns=True)
+        return {"hours": each_batch(both, self._absorb)}
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        spark, ts, slack = batch.sparkSession, F.col("ts"), F.lit(self.tolerance)
+        is_pass = F.col("feed") == "match_events"
+        wanted = actions.is_resolved_pass() | F.col("pass_success_probability").isNotNull()
+        rows, clocks, open_hours = counted(batch, wanted), {}, None
+        if saved := versions.current(spark, self.carried):
+            absorbed_id, clocks = json.loads(files.read_bytes(spark, f"{saved.path}/progress.json"))
+            # A version comes into force last, so the batch that left it has been absorbed in full.
+            if absorbed_id == batch_id:
+                return
+            earlier = self._watermark(clocks)
+            waiting = spark.read.schema(batch.schema).parquet(f"{saved.path}/waiting")
+            rows = rows.where(later_than(ts, earlier)).union(waiting)
+            open_hours = self._hours_in(saved.path).where(self._is_open(earlier))
+        for feed, latest in batch.groupBy("feed").agg(F.max(F.unix_micros(ts))).dropna().collect():
+            clocks[feed] = max(latest, clocks.get(feed, latest))
+        watermark = self._watermark(clocks)
+
+        # A pass waits for predictions up to a tolerance after it, and needs those as far before it.
+        waits = later_than(ts + F.when(is_pass, slack).otherwise(slack * 2), watermark)
+        due = {"match_events": rows.where(is_pass & ~waits), "prediction_log": rows.where(~is_pass)}
+        with versions.new_version(spark, self.carried) as path:
+            # Partitions of the usual size are joined by hashing. Larger ones are sorted, and spill.
+            with overridden(spark, _HASH_JOIN_LIMIT, spark.conf.get(_PARTITION_SIZE)):
+                _added_up(self.rows(due), open_hours).write.parquet(f"{path}/hours")
+            finished = self._hours_in(path).where(~self._is_open(watermark))
+            self.table.merge(finished.withColumn("ts", F.col("hour_start")))
+            rows.where(waits).distinct().write.parquet(f"{path}/waiting")
+            progress = json.dumps([batch_id, clocks]).encode()
+            files.write_bytes(spark, f"{path}/progress.json", progress)
+
+    def _watermark(self, clocks: Mapping[str, int]) -> int | None:
+        """The time up to which both feeds are complete, given the latest ``ts`` of each."""
+        if len(clocks) < len(self.watermarked):
+            return None
+        return min(clocks.values()) - WATERMARK_DELAY // timedelta(microseconds=1)
+
+    def _is_open(self, watermark: int | None) -> Column:
+        """Whether a pass of the hour may still come or be waiting."""
+        ends_at = F.col("hour_start") + F.lit(timedelta(hours=1))
+        return later_than(ends_at + F.lit(self.tolerance), watermark)
+
+    def _hours_in(self, path: str) -> DataFrame:
+        return self.spark.read.schema(_HOURS).parquet(f"{path}/hours")
+
+
+def _with_accuracy(counts: Mapping[str, Column]) -> dict[str, Column]:
+    return {**counts, "pass_accuracy": confusion_rates(counts)["pass_accuracy"]}
+
+
+def _added_up(hours: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """The figures of each hour, over its counts in ``hours`` and any ``earlier`` ones."""
+    if earlier is None:
+        return hours
+    totals = _with_accuracy({name: F.sum(name) for name in CONFUSION})
+    return hours.union(earlier).groupBy("hour_start").agg(*named(totals))

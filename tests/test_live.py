@@ -255,6 +255,73 @@ def test_predictions_and_passes_pair_up_in_either_order(spark, folder, feed):
     assert values(job.result(), "true_positives", "false_positives", by="hour_start") == [(1, 1)]
 
 
+def foreseen_passes(*seconds):
+    """Both feeds of a completed pass at each of these seconds, which was predicted to arrive."""
+    return dict(
+        prediction_log=[dict(frame_id=second, pass_success_probability=0.9) for second in seconds],
+        match_events=[dict(seq=second, outcome="completed") for second in seconds],
+    )
+
+
+def test_pass_accuracy_holds_only_the_rows_that_can_still_be_paired(spark, folder, feed):
+    job = PassAccuracy(spark, folder)
+
+    def held(name):
+        waiting = spark.read.parquet(f"{versions.current_path(spark, job.carried)}/waiting")
+        return values(waiting.where(F.col("feed") == name), "frame_id", by="frame_id")
+
+    assert feed(job, **foreseen_passes(*range(2000))) == 0
+    assert not list(Path(folder).glob("checkpoints/*/state"))
+    assert held("match_events") == list(range(1339, 2000))
+    assert held("prediction_log") == list(range(1279, 2000))
+    assert values(job.result(), "true_positives", by="hour_start") == [600]
+    feed(job, now=9000, **foreseen_passes(5, 1399, 1999, 2000))
+    assert held("match_events") == held("prediction_log") == []
+    assert values(job.result(), "true_positives", by="hour_start") == [600, 1401]
+
+
+def test_passes_wait_for_a_prediction_feed_that_lags(spark, folder, feed):
+    job, both = PassAccuracy(spark, folder), foreseen_passes(1, 2, 9000)
+    feed(job, prediction_log=[], match_events=both["match_events"])
+    for prediction in both["prediction_log"]:
+        assert job.result().isEmpty()
+        feed(job, prediction_log=[prediction], match_events=[])
+    assert values(job.result(), "true_positives", by="hour_start") == [2]
+
+
+def test_pass_accuracy_counts_copies_once_and_passes_over_odd_rows(spark, table, folder):
+    def hours(name, both):
+        recordings = {feed: table(feed, rows) for feed, rows in both.items()}
+        found = replay(PassAccuracy(spark, f"{folder}/{name}"), recordings)
+        return values(found, "true_positives", "false_positives", "pass_accuracy", by="hour_start")
+
+    both = foreseen_passes(1, 1, 2, 3, 4, 5, 9000)
+    predictions, passes = both.values()
+    predictions[2]["match_id"] = passes[2]["match_id"] = None
+    predictions[3]["pass_success_probability"] = passes[4]["outcome"] = None
+    passes[5]["delay"] = 601
+    passes += [dict(passes[0], delay=600), dict(seq=77, frame_id=1, outcome="intercepted")]
+    assert hours("odd", both) == [(1, 1, 0.5), (1, 0, 1.0)]
+    assert hours("empty", foreseen_passes()) == []
+
+
+@pytest.mark.parametrize("owner, step", [(HistoryTable, "merge"), (PassAccuracy, "_absorb")])
+def test_a_batch_that_is_run_again_counts_no_pass_twice(
+    spark, folder, feed, monkeypatch, owner, step
+):
+    job, run = PassAccuracy(spark, folder), getattr(owner, step)
+
+    def stop_afterwards(*arguments):
+        run(*arguments)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(owner, step, stop_afterwards)
+        feed(job, **foreseen_passes(1, 700, 2000))
+    feed(job, now=9000, **foreseen_passes())
+    assert values(job.result(), "true_positives", by="hour_start") == [1, 2]
+
+
 @pytest.mark.parametrize(
     "job, statement, writer, method",
     [
