Load each instalment of ingest_tracking from one cached copy

Symptom: ingest_tracking read 32.4 million rows to load a feed of 8.0 million.
Evidence: The quarantine read back the 7.8 million keys that the history had just been given, each instalment was cached twice, and each table made its own pass to find the days it touches.
Fix: The history is asked before it grows, and one cache and one pass over it serve all three tables. A key with a good and a bad row still keeps only the good one. ingest_match_events loads the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1850 -> 1454 s, shuffle 11.34 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 30.96 -> 23.14 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 8782 -> 6967 s, shuffle 78.25 -> 78.20 GB, spill 0.00 -> 0.00 GB, read 201.70 -> 140.12 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 282 MB; with hot keys, at 1 GB of input CPU 1566 -> 1733 s, shuffle 11.34 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 30.96 -> 23.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -61,15 +61,24 @@ class FeedStore(ABC):
         end = datetime.combine(last_day + timedelta(1), time(), UTC)
         instalment = feed.where((F.col("received_at") >= start) & (F.col("received_at") < end))
 
-        content = [name for name in feed.columns if name != "received_at"]
+        history, quarantine, ledger = self.history, self.quarantine, self._ledger
         is_good = F.col("reason").isNull()
-        with cached(instalment) as received:
-            distinct = received.groupBy(*content).agg(F.min("received_at").alias("received_at"))
-            with cached(self.with_reason(distinct).withColumn("day", utc_day("ts"))) as rows:
-                self.history.merge(rows.where(is_good), unless_in=[self.quarantine])
-                self.quarantine.merge(rows.where(~is_good), unless_in=[self.history])
-            daily = received.groupBy(_received_day(), *self.ledger_key)
-            self._ledger.merge(daily.agg(F.count("*").alias("deliveries")))
+        with cached(self.with_reason(instalment)) as received:
+            dated = received.select("*", utc_day("ts").alias("day"), _received_day())
+            extents = history.extent(is_good), quarantine.extent(~is_good), ledger.extent()
+            good_extent, bad_extent, ledger_extent = dated.agg(*extents).first()
+
+            good = _first_copies(received.where(is_good).drop("reason"))
+            bad = _first_copies(received.where(~is_good))
+            # Asking the history before it grows saves reading the whole instalment back from it.
+            bad = quarantine.absent_from([history], bad, bad_extent)
+            near_bad = dated.where(~is_good | F.col("day").isin(bad_extent.partitions))
+            bad = bad.join(self._disputed_keys(near_bad), list(self.row_key), "left_anti")
+            history.merge(good, unless_in=[quarantine], extent=good_extent)
+            quarantine.merge(bad, extent=bad_extent)
+
+            daily = dated.groupBy("received_day", *self.ledger_key)
+            ledger.merge(daily.agg(F.count("*").alias("deliveries")), extent=ledger_extent)
             # The counts come last, so a day that they account for in full has been stored in full.
             merge_table(_rows_per_day(received), self._loaded_days, ["received_day"])
 
@@ -84,6 +93,12 @@ class FeedStore(ABC):
         for span in batched(days, max(1, math.ceil(len(days) / instalments))):
             self.load(feed, span[0], span[-1])
 
+    def _disputed_keys(self, rows: DataFrame) -> DataFrame:
+        """The keys that have both a good row and a bad one, of which only the good one is kept."""
+        is_good = F.col("reason").isNull()
+        mixed = (F.bool_or(is_good) & F.bool_or(~is_good)).alias("mixed")
+        return rows.groupBy(*self.row_key).agg(mixed).where("mixed").drop("mixed")
+
     def _by_day(self, name: str, columns: str) -> HistoryTable:
         schema = f"{columns}, day date"
         return HistoryTable(self.spark, f"{self.folder}/{name}", schema, self.row_key, "day")
@@ -107,6 +122,13 @@ class FeedStore(ABC):
         return latest.groupBy(*by).agg(F.sum("deliveries").alias("deliveries"))
 
 
+def _first_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row as it was first received, with the ``day`` under which it is stored."""
+    content = [name for name in rows.columns if name != "received_at"]
+    distinct = rows.groupBy(*content).agg(F.min("received_at").alias("received_at"))
+    return distinct.withColumn("day", utc_day("ts"))
+
+
 def _received_day() -> Column:
     return utc_day("received_at").alias("received_day")
 

@@ -12,7 +12,7 @@ from itertools import batched, chain, pairwise
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,14 +96,38 @@ class HistoryTable:
         files.make_folder(self.spark, self.folder)
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
-    def merge(self, rows: DataFrame, unless_in: Sequence[HistoryTable] = ()) -> None:
+    def merge(
+        self, rows: DataFrame, unless_in: Sequence[HistoryTable] = (), extent: Row | None = None
+    ) -> None:
         """Add the ``rows`` whose key is neither here nor in one of the tables ``unless_in``.
 
-        ``rows`` must be distinct by key. They are read twice, so cache them if they are costly.
+        ``rows`` must be distinct by key. Unless their ``extent`` is given they are read twice, so
+        cache them if they are costly.
         """
-        for known in self._keys_near(rows, [table.folder for table in (self, *unless_in)]):
+        new = self.absent_from([self, *unless_in], rows, extent)
+        self._append(new.select(*StructType.fromDDL(self.schema).names))
+
+    def absent_from(
+        self, tables: Sequence[HistoryTable], rows: DataFrame, extent: Row | None = None
+    ) -> DataFrame:
+        """The ``rows`` whose key is in none of the files that ``tables`` have at this moment."""
+        for known in self._keys_near(rows, [table.folder for table in tables], extent):
             rows = rows.join(known, list(self.keys), "left_anti")
-        self._append(rows.select(*StructType.fromDDL(self.schema).names))
+        return rows
+
+    def extent(self, wanted: Column | None = None) -> Column:
+        """An aggregate of the range and the ``partitions`` that the ``wanted`` rows fall into."""
+
+        def of_wanted(name: str) -> Column:
+            return F.col(name) if wanted is None else F.when(wanted, F.col(name))
+
+        narrowing = of_wanted(self._narrowing)
+        partitions = F.collect_set(of_wanted(self.partition)) if self.partition else F.array()
+        return F.struct(F.min(narrowing), F.max(narrowing), partitions.alias("partitions"))
+
+    @property
+    def _narrowing(self) -> str:
+        return self.narrow_by or self.keys[0]
 
     def _append(self, rows: DataFrame) -> None:
         partitions = [self.partition] if self.partition else []
@@ -113,14 +137,15 @@ class HistoryTable:
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").parquet(self.folder)
 
-    def _keys_near(self, rows: DataFrame, folders: Sequence[str]) -> Iterator[DataFrame]:
+    def _keys_near(
+        self, rows: DataFrame, folders: Sequence[str], extent: Row | None
+    ) -> Iterator[DataFrame]:
         """Each folder's keys that might be among ``rows``. Other partitions are not even listed."""
         stored = {folder: files.child_names(self.spark, folder) for folder in folders}
         if not any(stored.values()):
             return
-        narrowing = F.col(self.narrow_by or self.keys[0])
-        partitions = F.collect_set(self.partition) if self.partition else F.array()
-        low, high, touched = rows.agg(F.min(narrowing), F.max(narrowing), partitions).first()
+        narrowing = F.col(self._narrowing)
+        low, high, touched = extent or rows.agg(self.extent()).first()[0]
         wanted = {f"{self.partition}={value}" for value in touched}
         for folder, names in stored.items():
             if self.partition:

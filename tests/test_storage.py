@@ -297,6 +297,31 @@ def test_an_instalment_reads_the_feed_once(spark, table, folder):
     assert reads.value == store.report().count() == 10
 
 
+def test_a_load_does_not_read_back_what_it_has_just_stored(spark, table, folder, tmp_path):
+    size, store = 3000, ingest.TrackingStore(spark, folder)
+    rows = [dict(frame_id=n, x=100 if n % 100 else None, y=100) for n in range(size)]
+    table("tracking", rows).coalesce(1).write.parquet(f"{folder}/tracking.parquet")
+    with logged_stages(spark, tmp_path) as stages:
+        store.load(load(spark, folder, "tracking"), *WHOLE_YEAR)
+    assert size <= sum(task.scanned for tasks in stages for task in tasks) < 1.1 * size
+    assert values(store.report(), "stored_rows", "no_position_rows", by="match_id") == [(2970, 30)]
+
+
+def test_a_key_keeps_its_first_verdict_and_at_a_tie_the_good_one(spark, table, folder):
+    good, bad, later = dict(x=100, y=100), dict(x=0, y=100), dict(delay=200_000)
+    deliveries = [(bad, good, bad), (good, bad | later), (bad, good | later), (bad, bad | later)]
+    rows = [dict(row, frame_id=n) for n, copies in enumerate(deliveries) for row in copies]
+    # A null in the key equals nothing, so neither of these rows displaces the other.
+    rows += [dict(row, frame_id=9, player_id=None) for row in (good, good, bad)]
+    store = ingest.TrackingStore(spark, folder)
+    store.load(table("tracking"), *WHOLE_YEAR)
+    assert store.report().isEmpty()
+    store.catch_up(table("tracking", rows))
+    assert values(store.history.read(), "frame_id", by="frame_id") == [0, 1, 9]
+    assert values(store.quarantine.read(), "frame_id", by="frame_id") == [2, 3, 9]
+    assert values(store.report(), "delivered_rows", "repeated_rows", by="match_id") == [(12, 6)]
+
+
 def test_catching_up_with_nothing_new_reads_no_ledger(spark, odd_dir, folder, tmp_path):
     feed = load(spark, odd_dir, "match_events")
     store = ingest.EventStore(spark, folder, load(spark, odd_dir, "roster"))
