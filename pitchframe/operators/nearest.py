@@ -4,7 +4,8 @@ A k-d tree, grown on a sample of bounded size, cuts the candidates into large ce
 by the bounding boxes of its parts. A query first searches the nearest cell, which tells it how far
 its answers can be at most. It then visits only the other cells with a box inside that radius, and
 brings back only what lies within it (after Lu et al., "Efficient processing of k nearest neighbor
-joins using MapReduce", 2012). A crowded cell is searched in tiles of bounded size.
+joins using MapReduce", 2012). A crowded cell is searched in tiles of bounded size. Only the answers
+of a query that searched several tiles are shuffled together.
 """
 
 from __future__ import annotations
@@ -108,25 +109,18 @@ class _Outline:
 
         return find_cell("point")
 
-    def other_cells(self) -> Column:
-        """The cells besides a row's ``cell`` that have a box within ``radius`` of its ``point``."""
+    def other_cells(self, points: np.ndarray, own: np.ndarray, radii: np.ndarray) -> pa.Array:
+        """For each point, the cells besides its ``own`` that have a box within its radius."""
+        latest, visits = own.copy(), [np.empty((2, 0), int)]
 
-        @F.arrow_udf("array<bigint>")
-        def reach_cells(lists: pa.Array, own: pa.Array, radii: pa.Array) -> pa.Array:
-            points, own = _by_axis(lists, len(self.boxes.scales)), own.to_numpy()
-            latest, visits = own.copy(), [np.empty((2, 0), int)]
+        def is_new(rows: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+            return (self.cells[boxes] != own[rows]) & (self.cells[boxes] != latest[rows])
 
-            def is_new(rows: np.ndarray, boxes: np.ndarray) -> np.ndarray:
-                return (self.cells[boxes] != own[rows]) & (self.cells[boxes] != latest[rows])
-
-            for rows, leaves, _ in self.boxes.walk(points, radii.to_numpy(), is_new):
-                latest[rows] = self.cells[leaves]
-                visits.append(np.vstack([rows, latest[rows]]))
-            rows, cells = np.hstack(visits)
-            return _lists(np.bincount(rows, minlength=len(own)), pa.array(cells[rows.argsort()]))
-
-        # Spark would otherwise run it once more for every filter that it infers.
-        return reach_cells.asNondeterministic()("point", "cell", "radius")
+        for rows, leaves, _ in self.boxes.walk(points, radii, is_new):
+            latest[rows] = self.cells[leaves]
+            visits.append(np.vstack([rows, latest[rows]]))
+        rows, cells = np.hstack(visits)
+        return _lists(np.bincount(rows, minlength=len(own)), pa.array(cells[rows.argsort()]))
 
 
 def nearest_join(
@@ -156,12 +150,18 @@ def nearest_join(
 
         start = {"cell": outline.nearest_cell(), "radius": F.lit(np.inf)}
         queries = workspace.store(queries.select("query_id", "point").withColumns(start))
-        nearby = workspace.store(_search(queries, points, scales, k))
+        nearby = workspace.store(_search(queries, points, scales, k, outline))
 
         # The radius from any one tile of the first cell holds all answers.
-        bounded = nearby.where(F.col("column") == 0).drop("column", "neighbours")
-        visitors = workspace.store(bounded.withColumn("cell", F.explode(outline.other_cells())))
-        return workspace.keep(_ranked(nearby.union(_search(visitors, points, scales, k)), k))
+        bounded = nearby.where(F.col("column") == 0)
+        visitors = bounded.select("query_id", "point", "radius", F.explode("others").alias("cell"))
+        farther = _search(visitors, points, scales, k)
+
+        # Should queries share an id after all, their answers are ranked together.
+        ids_differ = queries.groupBy("query_id").count().where(F.col("count") > 1).isEmpty()
+        is_settled = F.lit(ids_differ) & (F.col("columns") == 1) & (F.size("others") == 0)
+        rivals = nearby.where(~is_settled).drop("others").union(farther)
+        return workspace.keep(_ranked(rivals, k).union(_as_listed(nearby.where(is_settled))))
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -183,17 +183,30 @@ def _grow_tree(points: DataFrame, count: int, depth: int, scales: np.ndarray) ->
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    lists = found.select("query_id", "neighbours").where(F.size("neighbours") > 0)
-    pairs = lists.repartition("query_id").select("query_id", F.inline("neighbours"))
+    # Plain rows take fewer bytes in a shuffle than the lists do.
+    pairs = found.select("query_id", F.inline("neighbours")).repartition("query_id")
     rounded = F.rint(F.col("distance") * 10.0**TIE_DECIMALS) / 10.0**TIE_DECIMALS
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(rounded, "candidate"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _search(queries: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -> DataFrame:
+def _as_listed(found: DataFrame) -> DataFrame:
+    """Like ``_ranked`` without a shuffle, for queries that have one list of ``neighbours`` only."""
+    pairs = found.select("query_id", F.posexplode("neighbours").alias("place", "neighbour"))
+    return pairs.select("query_id", "neighbour.*", (F.col("place") + 1).alias("rank"))
+
+
+def _search(
+    queries: DataFrame,
+    points: DataFrame,
+    scales: np.ndarray,
+    k: int,
+    outline: _Outline | None = None,
+) -> DataFrame:
     """One row per query and tile of its ``cell``, with the ``k`` nearest within its ``radius``.
 
-    Where there are that many ``neighbours``, the radius has shrunk to the farthest of them.
+    Where there are that many ``neighbours``, the radius has shrunk to the farthest of them. Given
+    an ``outline``, a row also names the ``others`` among the cells that are then still in reach.
     """
 
     def search_tile(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -205,7 +218,11 @@ def _search(queries: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -
         chosen = offered["candidate"].combine_chunks().take(places[found])
         neighbours = pa.StructArray.from_arrays([chosen, lengths[found]], ["candidate", "distance"])
         answered = asking.select(kept).append_column("radius", pa.array(radii))
-        return answered.append_column("neighbours", _lists(found.sum(axis=1), neighbours))
+        answered = answered.append_column("neighbours", _lists(found.sum(axis=1), neighbours))
+        if outline:
+            others = outline.other_cells(here, asking["cell"].to_numpy(), radii)
+            answered = answered.append_column("others", others)
+        return answered
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
@@ -214,18 +231,20 @@ def _search(queries: DataFrame, points: DataFrame, scales: np.ndarray, k: int) -
         placed = rows.join(sizes, "cell").withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))
         return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(f"{across}s") - 1)))
 
-    tile, kept = ["cell", "row", "column"], ["query_id", "point", "cell", "column"]
+    tile, kept = ["cell", "row", "column"], ["query_id", "point", "cell", "column", "columns"]
     sizes = F.broadcast(blocks(queries, "rows").join(blocks(points, "columns"), "cell"))
     place = F.row_number().over(Window.partitionBy(tile).orderBy("candidate"))
     asking = tiled(queries, "query_id", "row", "column").select(
-        *tile, F.col("query_id").cast("bigint"), "point", "radius"
+        *tile, "columns", F.col("query_id").cast("bigint"), "point", "radius"
     )
-    offered = tiled(points, "candidate", "column", "row").withColumn("place", place)
+    offered = tiled(points, "candidate", "column", "row").drop("columns").withColumn("place", place)
     candidate = points.schema["candidate"].dataType.simpleString()
     schema = (
-        "query_id bigint, point array<double>, cell bigint, column bigint, radius double, "
-        f"neighbours array<struct<candidate: {candidate}, distance: double>>"
+        "query_id bigint, point array<double>, cell bigint, column bigint, columns bigint, "
+        f"radius double, neighbours array<struct<candidate: {candidate}, distance: double>>"
     )
+    if outline:
+        schema += ", others array<bigint>"
     return asking.groupBy(tile).cogroup(offered.groupBy(tile)).applyInArrow(search_tile, schema)
 
 

@@ -3,10 +3,13 @@
 import numpy as np
 import pytest
 
+from pitchframe.ml.advice import similar_plays
 from pitchframe.operators import nearest
 from pitchframe.operators.ball import ball_track
 from pitchframe.operators.resampling import resample
+from pitchframe.schemas import FEATURES
 from pitchframe.sources.inputs import small_table
+from tests.building import untrained_predictor
 from tests.comparing import plan_of, values
 from tests.event_log import logged_stages
 
@@ -94,3 +97,36 @@ def test_far_off_queries_are_not_sent_to_every_cell(spark, monkeypatch, tmp_path
     distances = np.linalg.norm(queries[:, None] - points, axis=2).round(9)
     assert found == np.argsort(distances, axis=1, kind="stable")[:, :5].ravel().tolist()
     assert sum(task.shuffled for tasks in stages for task in tasks) < 25 * len(queries)
+
+
+def test_answers_that_one_cell_settles_are_not_shuffled_again(spark, tmp_path):
+    random = np.random.default_rng(6)
+    points, queries = random.random((50, 3)), random.random((4000, 3))
+    asked = small_table(spark, enumerate(queries.tolist()), "query_id bigint, point array<double>")
+    rows = [({"id": number}, point) for number, point in enumerate(points.tolist())]
+    offered = small_table(spark, rows, "candidate struct<id: bigint>, point array<double>")
+    with logged_stages(spark, tmp_path) as stages:
+        found = nearest.nearest_join(asked, offered, np.ones(3), 5)
+    *_, writing = stages
+    assert sum(task.scanned for task in writing) == len(queries)
+    assert not any(task.shuffled for task in writing)
+    distances = np.linalg.norm(queries[:, None] - points, axis=2).round(9)
+    expected = np.argsort(distances, axis=1, kind="stable")[:, :5].tolist()
+    ranked = [pair for ids in expected for pair in enumerate(ids, start=1)]
+    assert values(found, "rank", "candidate.id", by=["query_id", "rank"]) == ranked
+
+
+@pytest.mark.parametrize(
+    "ids, seqs", [((1, 2), [1, 2, 9, 8]), ((1, 1), [1, 9]), ((None, None), [1, 9])]
+)
+def test_a_request_id_gets_one_list_of_plays_whatever_its_rows(spark, table, ids, seqs):
+    level = dict.fromkeys(FEATURES, 1.0)
+    asked = [dict(level, request_id=number, stamina=at) for number, at in zip(ids, (1.0, 9.0))]
+    requests = table("scoring_requests", [*asked, *asked, dict(level, request_id=3, stamina=None)])
+    features = {name: "1" for name in FEATURES} | {"stamina": "seq"}
+    plays = table("match_events", [dict(seq=seq) for seq in range(1, 10)]).selectExpr(
+        "*", *(f"{value} AS {name}" for name, value in features.items())
+    )
+    found = similar_plays(requests, plays, untrained_predictor(), count=2)
+    listed = values(found, "seq", "outcome", by=["request_id", "neighbour_no"])
+    assert listed == [(seq, None) for seq in seqs]
